@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from playtally.storage import OwnFolders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_created = OwnFolders()
+_scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,13 +35,24 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
     path = f"{shared_folder(spark)}/playtally/{label}-{uuid.uuid4().hex}"
-    _created.add(path)
+    if created := _scope.get():
+        created.add(path)
     return path
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove this process's scratch folders. Frames that read from them stop working."""
-    _created.remove(spark)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block creates when it ends, and no others.
+
+    Frames that read from them stop working then. Outside any scope scratch folders stay.
+    """
+    created = OwnFolders()
+    outer = _scope.set(created)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        created.remove(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

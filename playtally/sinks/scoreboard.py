@@ -44,6 +44,10 @@ class Scoreboard:
             self.last_seen.write(gains, batch_id)
         return events
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been added in full."""
+        return self.last_seen.next_batch() == 0
+
     def read(self) -> DataFrame:
         """One row per item with its ``total`` and ``last_ts``."""
         return self._scores().select("content_id", "total", "last_ts")

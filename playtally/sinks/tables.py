@@ -119,7 +119,9 @@ class BatchTable:
 
         ``pick`` selects whole keys before they are combined, so that the others are never shuffled.
         """
-        spans = [span for span in self._current(self._spans()) if before is None or span.last < before]
+        spans = [span for span in self._current(self._spans()) if before is None or span.first < before]
+        if spans and before is not None and spans[-1].last >= before:
+            raise ValueError(f"{self.path} no longer holds its state before batch {before}")
         return self._combined(spans, pick)
 
     def next_batch(self) -> int:

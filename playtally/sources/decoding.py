@@ -139,13 +139,15 @@ def decode_changes(messages: DataFrame, schema: StructType, key: str = "id") ->
     complaint = F.format_string(
         "malformed change envelope at partition %d, offset %d", "log_partition", "log_offset"
     )
-    checked = with_evaluated(parsed, "row", F.when(well_formed, row).otherwise(F.raise_error(complaint)))
+    # Everything is taken from behind the check, so no later filter can be moved in front of it.
+    parts = F.struct(op, F.col("envelope.source.ts_ms"), row.alias("row"))
+    checked = with_evaluated(parsed, "change", F.when(well_formed, parts).otherwise(F.raise_error(complaint)))
     return checked.select(
         *LOG_ORDER,
-        op.alias("op"),
-        (op == "d").alias("deleted"),
-        integer_field(F.col("envelope.source.ts_ms")).alias("commit_ms"),
-        *typed_fields(F.col("row"), schema),
+        "change.op",
+        (F.col("change.op") == "d").alias("deleted"),
+        integer_field(F.col("change.ts_ms")).alias("commit_ms"),
+        *typed_fields(F.col("change.row"), schema),
     )
 
 

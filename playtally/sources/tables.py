@@ -18,8 +18,14 @@ from playtally.session import shuffle_partitions
 def read_table(
     spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read the chosen columns of a Parquet table under its declared schema."""
-    return spark.read.schema(only(schema, *columns) if columns else schema).parquet(path)
+    """Read the chosen columns of a Parquet file or tree of folders under its declared schema."""
+    chosen = only(schema, *columns) if columns else schema
+    return spark.read.schema(chosen).option("recursiveFileLookup", True).parquet(path)
+
+
+def read_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a file of numbered lines that are offered for insert. A line delivered twice counts once."""
+    return read_table(spark, path, schema).distinct()
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +39,13 @@ def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def read_content_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue rows offered for insert. A line that was delivered twice counts once."""
-    return read_table(spark, f"{data_dir}/content_staging.parquet", CONTENT_LOAD).distinct()
+    """Catalogue rows offered for insert."""
+    return read_load(spark, f"{data_dir}/content_staging.parquet", CONTENT_LOAD)
 
 
 def read_event_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events offered for insert. A line that was delivered twice counts once."""
-    return read_table(spark, f"{data_dir}/event_staging.parquet", EVENT_LOAD).distinct()
+    """Events offered for insert."""
+    return read_load(spark, f"{data_dir}/event_staging.parquet", EVENT_LOAD)
 
 
 def read_database_table(
@@ -51,20 +57,22 @@ def read_database_table(
     connections: int | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read the columns of ``schema`` over JDBC, in parallel ranges of a numeric or time column."""
-
-    def reader(**more: str) -> DataFrame:
-        return spark.read.format("jdbc").options(url=url, **(options or {}), **more).load()
-
-    bounds = f"SELECT MIN({split_column}) AS low, MAX({split_column}) AS high FROM {table}"
-    low, high = reader(query=bounds).first()
-    ranges = {}
-    if low is not None:
-        ranges = {
-            "partitionColumn": split_column,
-            "lowerBound": str(low),
-            "upperBound": str(high),
-            "numPartitions": str(connections or shuffle_partitions(spark)),
-        }
-    rows = reader(dbtable=table, fetchsize="10000", **ranges)
-    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    """Read the columns of ``schema`` over JDBC, in parallel ranges of a serial column.
+
+    Rows that are inserted after this call are left out, so a growing table reads the same every time.
+    """
+
+    def load(**more: object) -> DataFrame:
+        return spark.read.load(format="jdbc", url=url, **(options or {}), **more)
+
+    low, high = load(query=f"SELECT MIN({split_column}) AS low, MAX({split_column}) AS high FROM {table}").first()
+    rows = load(
+        dbtable=table,
+        partitionColumn=split_column,
+        lowerBound=low or 0,
+        upperBound=high or 0,
+        numPartitions=connections or shuffle_partitions(spark),
+        fetchsize=10_000,
+    )
+    typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
+    return rows.where(F.col(split_column) <= F.lit(high)).select(*typed)

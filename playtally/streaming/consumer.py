@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from playtally.scratch import scratch_scope
 from playtally.sinks.tables import BatchTable, Transform
 from playtally.sources.topics import Topic
 from playtally.storage import Location
@@ -66,11 +67,16 @@ class Consumer:
         mode: str = "append",
     ) -> StreamingQuery:
         """Hand each micro-batch and its number to ``process``. Waits for the end unless continuous."""
+
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                process(batch, batch_id)
+
         self.claim(stream.sparkSession, outputs)
         trigger = {"processingTime": self.interval} if self.continuous else {"availableNow": True}
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(process)
+            .foreachBatch(process_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -211,6 +211,13 @@ class WatermarkedEnrichment:
         return versions.where(recent).unionByName(in_force)
 
 
+def enrich_behind_watermark(
+    spark: SparkSession, events: Topic, catalogue: Topic, sink: Topic, consumer: Consumer
+) -> StreamingQuery:
+    """Run ``WatermarkedEnrichment`` with its default delay and retention."""
+    return WatermarkedEnrichment(spark, consumer).run(events, catalogue, sink)
+
+
 def _timed_events(messages: DataFrame) -> DataFrame:
     return decode_flat(messages, _EVENT_FIELDS).dropna(subset=["id", "event_ts"])
 

@@ -127,27 +127,37 @@ def deliver_everywhere(
     return follow_enriched_changes(spark, events, catalogue, consumer, deliver, outputs)
 
 
-def backfill_then_follow(
-    spark: SparkSession, history: DataFrame, topic: Topic, consumer: Consumer, scoreboard: Scoreboard
-) -> StreamingQuery:
-    """Score an exported history, then continue from a topic of flat events that overlaps with it.
+class ScoreboardBackfill:
+    """Scores an exported history, then continues from a topic of flat events that overlaps with it.
 
     No event id counts twice. The history is the scoreboard's batch 0, so a restart finds it done.
     """
-    fields = only(EVENT, "id", "content_id", "event_ts")
-    firsts = FirstDeliveries(spark, consumer, record(LOG_PLACE, fields))
 
-    def score(events: DataFrame, batch_id: int) -> None:
-        timed = events.withColumn("ts_epoch", F.unix_seconds(F.coalesce("event_ts", "log_ts")))
-        scoreboard.add(timed.where(F.col("content_id") != ""), batch_id)
+    _FIELDS = only(EVENT, "id", "content_id", "event_ts")
 
-    def process(messages: DataFrame, batch_id: int) -> None:
-        new = firsts.admit(decode_flat(messages, fields).dropna(subset=["id"]), batch_id)
-        exported = matching(new, "id")(history.select("id"))
-        score(new.join(exported, "id", "left_anti"), batch_id + 1)
-
-    consumer.claim(spark, [scoreboard.path])
-    # Exported events count as logged before any message, in the order of their ids.
-    before_the_log = dict(zip(LOG_ORDER, [F.timestamp_seconds(F.lit(0)), F.lit(-1), F.col("id")]))
-    score(history.withColumns(before_the_log), 0)
-    return consumer.run(consumer.subscribe(spark, topic), process, [scoreboard.path])
+    def __init__(self, history: DataFrame, consumer: Consumer, scoreboard: Scoreboard) -> None:
+        self.spark, self.history, self.consumer, self.scoreboard = history.sparkSession, history, consumer, scoreboard
+
+    def publish_history(self) -> None:
+        """Score the history unless that was done before."""
+        self.consumer.claim(self.spark, [self.scoreboard.path])
+        if self.scoreboard.is_empty():
+            # Exported events count as logged before any message, in the order of their ids.
+            before_the_log = dict(zip(LOG_ORDER, [F.timestamp_seconds(F.lit(0)), F.lit(-1), F.col("id")]))
+            self._score(self.history.withColumns(before_the_log), 0)
+
+    def run(self, topic: Topic) -> StreamingQuery:
+        """Publish the history if need be, then follow the topic."""
+        self.publish_history()
+        firsts = FirstDeliveries(self.spark, self.consumer, record(LOG_PLACE, self._FIELDS))
+
+        def process(messages: DataFrame, batch_id: int) -> None:
+            new = firsts.admit(decode_flat(messages, self._FIELDS).dropna(subset=["id"]), batch_id)
+            exported = matching(new, "id")(self.history.select("id"))
+            self._score(new.join(exported, "id", "left_anti"), batch_id + 1)
+
+        return self.consumer.run(self.consumer.subscribe(self.spark, topic), process, [self.scoreboard.path])
+
+    def _score(self, events: DataFrame, batch_id: int) -> None:
+        timed = events.withColumn("ts_epoch", F.unix_seconds(F.coalesce("event_ts", "log_ts")))
+        self.scoreboard.add(timed.where(F.col("content_id") != ""), batch_id)

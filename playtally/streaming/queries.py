@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import CATALOGUE_EXPORTED_AT
 from playtally.schemas import CONTENT, ENRICHED, ENRICHED_WITH_TEXT_TIME, LOG_POSITION
-from playtally.scratch import scratch_folder
+from playtally.scratch import materialize, scratch_folder
 from playtally.sinks.clients import AcceptingReceiver, DeviceRejectingReceiver, RefusingScoreStore
 from playtally.sinks.delivery import Outbox
 from playtally.sinks.files import publish
@@ -146,8 +146,10 @@ def backfilled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the scoreboard from the export and continue from the overlapping topic; each item's two parts."""
     folder, consumer = _workspace(spark)
     scoreboard = Scoreboard(spark, f"{folder}/scores")
-    fanout.backfill_then_follow(spark, read_events(spark, data_dir), _flat(data_dir), consumer, scoreboard)
-    history = scoreboard.totals.read(before=1).withColumnRenamed("total", "history")
+    job = fanout.ScoreboardBackfill(read_events(spark, data_dir), consumer, scoreboard)
+    job.publish_history()
+    history = materialize(scoreboard.totals.read().withColumnRenamed("total", "history"))
+    job.run(_flat(data_dir))
     backfilled = F.coalesce("history", F.lit(0.0)).cast("long")
     streamed = F.col("total").cast("long") - backfilled
     scores = scoreboard.totals.read().join(history, "content_id", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from playtally.sources.envelopes import accepted_messages
 from playtally.sources.topics import Topic
 from playtally.streaming.consumer import Consumer
 
+log = logging.getLogger(__name__)
+
 
 class RunningScores:
     """Each item's total and last-seen time, kept in Spark's state store.
@@ -31,8 +34,14 @@ class RunningScores:
         self._scores = GroupedTable(spark, path, schema, ["content_id"])
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        def publish(changed: DataFrame, batch_id: int) -> None:
+            with cached(changed):
+                # The state store commits only what is read, and the table skips a replayed batch.
+                log.info("batch %d changed the scores of %d items", batch_id, changed.count())
+                self._scores.replace(changed, batch_id)
+
         scores = tally(accepted_messages(consumer.subscribe(self.spark, topic)))
-        return consumer.run(scores, self._scores.replace, [self.path], mode="update")
+        return consumer.run(scores, publish, [self.path], mode="update")
 
     def read(self) -> DataFrame:
         """One row per item."""

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playtally.operators.skew import HOT_GROUP_ROWS, HOT_GROUP_SHARE, SMALL_INPUT_BYTES
-from playtally.scratch import release_scratch
+from playtally.scratch import scratch_scope
 from playtally.session import build_session
 from tests.support import settings
 
@@ -33,8 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    release_scratch(session)
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")
