@@ -10,10 +10,10 @@ from playtally.analytics import content, estimates, graphs, traffic, users
 from playtally.defaults import CATALOGUE_EXPORTED_AT, SEED
 from playtally.operators.scores import leaderboards, tally
 from playtally.schemas import CONTENT, only
-from playtally.scratch import scratch_folder
+from playtally.scratch import scratch_path
 from playtally.sinks.files import publish
 from playtally.sources.decoding import decode_changes
-from playtally.sources.envelopes import accepted_messages
+from playtally.sources.envelopes import item_hits
 from playtally.sources.tables import read_catalogue, read_events
 from playtally.sources.topics import archived_topic
 
@@ -32,13 +32,13 @@ def sampled_items(spark: SparkSession, data_dir: str, *, count: int = 10, seed:
 
 def top_items(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The items with the most messages in the mixed topic, and those seen most recently."""
-    return leaderboards(tally(accepted_messages(archived_topic(data_dir, "event_mixed_log").read(spark))), k)
+    return leaderboards(tally(item_hits(archived_topic(data_dir, "event_mixed_log").read(spark))), k)
 
 
 def content_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily per-item summary that dashboards read, as stored by event date."""
     summary = content.daily_engagement(read_events(spark, data_dir), read_catalogue(spark, data_dir))
-    return publish(summary, f"{scratch_folder(spark, 'report')}/daily", by_date=True)
+    return publish(summary, scratch_path(spark, "daily"), by_date=True)
 
 
 def top_content_by_type(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -121,7 +121,7 @@ def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day reach by content type, answered from stored daily summaries alone."""
     daily = estimates.daily_audience_sketches(read_events(spark, data_dir), read_catalogue(spark, data_dir))
-    return estimates.rolling_reach(publish(daily, f"{scratch_folder(spark, 'report')}/audiences"))
+    return estimates.rolling_reach(publish(daily, scratch_path(spark, "audiences")))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

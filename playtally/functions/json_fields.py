@@ -2,6 +2,9 @@
 
 Documents are parsed with every member declared as text and are typed afterwards, one field at a
 time. A quoted number therefore still counts, and an unfit field is null without spoiling the others.
+
+The rules take and return Spark SQL text. A stream plans its decoder anew for every micro-batch, and
+one expression string reaches the JVM in one call where a tree of columns takes hundreds.
 """
 
 from __future__ import annotations
@@ -12,8 +15,8 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, St
 
 from playtally.schemas import record
 
-# Spark's parser allows these two extensions unless told otherwise.
-STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Parser options, as arguments of ``map``. Spark allows these two extensions unless told otherwise.
+STRICT_SYNTAX = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
@@ -21,47 +24,59 @@ _WALL_CLOCK = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{
 _ZONE = r"(Z|[-+][0-9]{2}:[0-9]{2})"
 
 
-def utf8_text(raw: Column) -> Column:
+def utf8_text(raw: str) -> str:
     """Bytes as text; null if they are not valid UTF-8."""
-    return F.try_validate_utf8(raw.cast("string"))
+    return f"try_validate_utf8(CAST({raw} AS STRING))"
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> str:
     """Whether text is exactly one valid JSON value of any kind.
 
     Spark's parsers stop at the end of the first value and ignore what follows. The text is therefore
     scanned inside an object and inside an array: nothing but one value is valid in both places.
     """
-    as_member = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    as_element = F.concat(F.lit("["), text, F.lit("]"))
-    closed = F.from_json(as_member, "closed boolean", STRICT_SYNTAX)["closed"]
-    return closed.isNotNull() & F.json_array_length(as_element).eqNullSafe(1)
+    as_member = f"""concat('{{"value":', {text}, ',"closed":true}}')"""
+    return f"""(
+        from_json({as_member}, 'closed boolean', map({STRICT_SYNTAX})).closed IS NOT NULL
+        AND json_array_length(concat('[', {text}, ']')) <=> 1
+    )"""
+
+
+def why_unreadable(raw: str) -> str:
+    """For bytes that hold no JSON object: ``tombstone``, ``bad_utf8``, ``bad_json`` or ``not_object``."""
+    return f"""CASE
+        WHEN {raw} IS NULL THEN 'tombstone'
+        WHEN {utf8_text(raw)} IS NULL THEN 'bad_utf8'
+        WHEN {is_json(f"CAST({raw} AS STRING)")} THEN 'not_object'
+        ELSE 'bad_json'
+    END"""
 
 
-def integer_field(text: Column, data_type: DataType | str = "long") -> Column:
+def integer_field(text: str, type_name: str = "bigint") -> str:
     """Digits with an optional minus, within the range of the type."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS {type_name}) END"
 
 
-def number_field(text: Column) -> Column:
+def number_field(text: str) -> str:
     """A decimal number, with or without a fraction and an exponent."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE) END"
 
 
-def time_field(text: Column) -> Column:
+def time_field(text: str) -> str:
     """A full ISO-8601 date and time, cut to milliseconds. One without a zone is in UTC."""
-    zoned = F.when(text.rlike(_WALL_CLOCK + _ZONE + r"\z"), text).when(
-        text.rlike(_WALL_CLOCK + r"\z"), F.concat(text, F.lit("Z"))
-    )
-    return F.timestamp_millis(F.unix_millis(zoned.try_cast(TimestampType())))
+    zoned = rf"""CASE
+        WHEN {text} RLIKE r'{_WALL_CLOCK}{_ZONE}\z' THEN {text}
+        WHEN {text} RLIKE r'{_WALL_CLOCK}\z' THEN concat({text}, 'Z')
+    END"""
+    return f"timestamp_millis(unix_millis(try_cast({zoned} AS TIMESTAMP_LTZ)))"
 
 
-def typed_field(text: Column, data_type: DataType) -> Column:
+def typed_field(text: str, data_type: DataType) -> str:
     """A member's text as a value of the given type; null if it does not fit."""
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, IntegralType):
-        return integer_field(text, data_type)
+        return integer_field(text, data_type.simpleString())
     if isinstance(data_type, DoubleType):
         return number_field(text)
     if isinstance(data_type, TimestampType):
@@ -69,14 +84,14 @@ def typed_field(text: Column, data_type: DataType) -> Column:
     raise TypeError(f"no JSON field rule for {data_type.simpleString()}")
 
 
-def text_members(schema: StructType) -> StructType:
-    """The schema to parse with: the same names, all as text."""
-    return record(**dict.fromkeys(schema.names, "string"))
+def text_members(schema: StructType) -> str:
+    """The members to parse for a schema, as the inside of a struct type: the same names, all as text."""
+    return ", ".join(f"`{name}`: string" for name in schema.names)
 
 
-def typed_fields(members: Column, schema: StructType) -> list[Column]:
+def typed_fields(members: str, schema: StructType) -> list[str]:
     """The columns of ``schema``, taken from a struct that was parsed with ``text_members``."""
-    return [typed_field(members[field.name], field.dataType).alias(field.name) for field in schema]
+    return [f"{typed_field(f'{members}.`{field.name}`', field.dataType)} AS `{field.name}`" for field in schema]
 
 
 def payload_field(name: str) -> Column:

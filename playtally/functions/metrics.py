@@ -10,35 +10,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # From here on neighbouring doubles are more than a hundredth apart, so there is nothing to round.
-_COARSER_THAN_HUNDREDTHS = 2.0**46
+_COARSER_THAN_HUNDREDTHS = 2**46
 
 
-def engagement_seconds(duration_ms: Column) -> Column:
+def engagement_seconds(duration_ms: str) -> Column:
     """Seconds engaged, to two decimals, halves away from zero."""
-    return F.round(duration_ms / 1000.0, 2)
+    return _to_hundredths(f"{duration_ms} / 1000D")
 
 
-def engagement_pct(duration_ms: Column, length_seconds: Column) -> Column:
+def engagement_pct(duration_ms: str, length_seconds: str) -> Column:
     """Unrounded seconds over the item's length, to two decimals; null for a null or zero length.
 
     Despite its name this is a ratio. It is neither multiplied by 100 nor capped at 1.
     """
-    return F.round(F.try_divide(duration_ms / 1000.0, length_seconds), 2)
+    return _to_hundredths(f"try_divide({duration_ms} / 1000D, {length_seconds})")
 
 
-def posted_seconds(duration_ms: Column) -> Column:
+def posted_seconds(duration_ms: str) -> Column:
     """Seconds to two decimals, rounded by the double's exact binary value, exact halves to even.
 
     Multiplying by 100 can land on a half that the exact product misses. Because 100 = 128 - 32 + 4
     and each of those steps is exact, the product's error can be recovered and decides the direction.
     """
-    seconds = duration_ms / 1000.0
-    hundredths = seconds * 100.0
-    error = seconds * 128.0 - hundredths - seconds * 32.0 + seconds * 4.0
-    on_half = F.abs(hundredths - F.rint(hundredths)) == 0.5
-    nudge = F.when(on_half, F.signum(error) * 0.5).otherwise(0.0)
-    rounded = F.rint(hundredths + nudge) / 100.0
-    return F.when(F.abs(seconds) < _COARSER_THAN_HUNDREDTHS, rounded).otherwise(seconds)
+    seconds = f"({duration_ms} / 1000D)"
+    hundredths = f"({seconds} * 100)"
+    error = f"{seconds} * 128 - {hundredths} - {seconds} * 32 + {seconds} * 4"
+    nudge = f"if(abs({hundredths} - rint({hundredths})) = 0.5D, signum({error}) / 2, 0)"
+    return F.expr(f"if(abs({seconds}) < {_COARSER_THAN_HUNDREDTHS}, rint({hundredths} + {nudge}) / 100, {seconds})")
 
 
 def is_event(event_type: str) -> Column:
@@ -48,5 +46,14 @@ def is_event(event_type: str) -> Column:
 
 def play_ms() -> Column:
     """An event row's play time: the positive duration of a play, and 0 for anything else."""
-    duration = F.col("duration_ms")
-    return F.when(is_event("play") & (duration > 0), duration).otherwise(0).cast("long")
+    return F.expr("if(event_type = 'play' AND duration_ms > 0, bigint(duration_ms), 0)")
+
+
+def _to_hundredths(number: str) -> Column:
+    """What ``round(number, 2)`` gives below 10^12, without printing every number to find its digits.
+
+    A double's shortest decimal form reaches a half exactly if the double reaches the one nearest to it.
+    """
+    below = f"floor(abs({number}) * 100)"
+    hundredths = f"{below} + int(abs({number}) >= ({below} + 0.5D) / 100)"
+    return F.expr(f"bigint(signum({number})) * ({hundredths}) / 100D")

@@ -24,6 +24,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = L
     return _one_per_key(rows, keys, order, F.min_by)
 
 
+def as_initial_changes(rows: DataFrame, key: str = "id") -> DataFrame:
+    """An exported table as a change frame: inserts, in the order of a serial key, before any message."""
+    return rows.selectExpr(
+        "*", "timestamp_seconds(0) AS log_ts", "-1 AS log_partition", f"{key} AS log_offset", "false AS deleted"
+    )
+
+
 def snapshot(changes: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
     """The table after all changes: each key's last one decides, and deleted keys vanish."""
     latest = last_per_key(changes.select(*columns, "deleted", *LOG_ORDER), [key])

@@ -34,12 +34,11 @@ def content_rules() -> list[Rule]:
 
 def event_rules() -> list[Rule]:
     """The row constraints of the event table, in the order in which they are reported."""
-    payload = F.col("raw_payload")
     return [
         Rule("bad_content_id", "content_id", ~F.col("content_id").rlike(_UUID)),
         Rule("bad_user_id", "user_id", ~F.col("user_id").rlike(_UUID)),
         Rule("bad_type", "event_type", ~F.col("event_type").isin(*EVENT_TYPES)),
-        Rule("bad_payload", "raw_payload", payload.isNotNull() & ~is_json(payload)),
+        Rule("bad_payload", "raw_payload", F.expr(f"raw_payload IS NOT NULL AND NOT {is_json('raw_payload')}")),
     ]
 
 

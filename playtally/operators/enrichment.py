@@ -48,11 +48,10 @@ def with_item_as_of(events: DataFrame, versions: DataFrame, at: str) -> DataFram
 
 def enriched_columns(matched: DataFrame, *keep: str) -> DataFrame:
     """The ten enriched columns of events that have met their item, after the columns to ``keep``."""
-    duration = F.col("duration_ms")
     derived = {
         "event_ts": cut_to_millis("event_ts"),
-        "engagement_seconds": engagement_seconds(duration),
-        "engagement_pct": engagement_pct(duration, F.col("length_seconds")),
+        "engagement_seconds": engagement_seconds("duration_ms"),
+        "engagement_pct": engagement_pct("duration_ms", "length_seconds"),
     }
     return matched.withColumns(derived).select(*keep, *ENRICHED.names)
 

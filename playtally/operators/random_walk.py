@@ -8,16 +8,17 @@ rule with a guarantee.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import lookup_join
+from playtally.operators.skew import hot_groups
 from playtally.scratch import materialize
+from playtally.session import shuffle_partitions
 
 _STEPS_PER_PASS = 8
 
@@ -28,49 +29,59 @@ def walk_shares(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolera
     ``nodes`` has one column. ``edges`` has ``from_id``, ``to_id`` and ``weight``. The walk follows an
     edge with probability ``follow``, in proportion to the weights, and otherwise jumps anywhere.
     """
+    # Every step shuffles the nodes, so they travel as numbers. Storing these makes them stable.
+    numbered = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     edges = materialize(edges)
-    outflow = edges.groupBy("from_id").agg(F.sum("weight").alias("outflow"))
-    chance = follow * F.col("weight") / F.col("outflow")
-    flows = materialize(
-        lookup_join(edges, outflow, ["from_id"], "inner").select(
-            F.col("from_id").alias("node"), "to_id", chance.alias("chance")
-        )
-    ).where(F.col("node").isNotNull() & F.col("to_id").isNotNull())
-
-    state = nodes.toDF("node").withColumns({"x": F.lit(0.0), "r": F.lit(1.0)})
-    worst, total = 1.0, 1.0
+    origins = edges.groupBy("from_id").agg(F.sum("weight").alias("outflow"))
+    flows = lookup_join(edges, origins.join(numbered.toDF("from_id", "node"), "from_id"), ["from_id"], "inner")
+    flows = lookup_join(flows, numbered.toDF("to_id", "target"), ["to_id"], "inner")
+    push = _pusher(materialize(flows.selectExpr("node", "target", f"{follow}D * weight / outflow AS chance")))
+
+    state, worst, total = numbered.selectExpr("node", "0D AS x", "1D AS r"), 1.0, 1.0
     # Dividing by the total can double a relative error.
     while worst > tolerance / (2 + tolerance):
-        state, worst, total = _improve(state, flows)
-    return state.select(F.col("node").alias(nodes.columns[0]), (F.col("x") / total).alias("score"))
+        state, worst, total = _improve(state, push)
+    return numbered.join(state, "node").select(*nodes.columns, (F.col("x") / total).alias("score"))
+
+
+def _pusher(flows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """One step along the edges. Those of a hot node are dealt over all tasks, which each get its value."""
+    lanes, hot = shuffle_partitions(flows.sparkSession), hot_groups(flows, ["node"])
+    if hot is not None:
+        flows = flows.withColumn("lane", F.when(hot, F.pmod(F.hash("target"), F.lit(lanes))).otherwise(0))
+
+    def push(residual: DataFrame) -> DataFrame:
+        if hot is not None:
+            last_lane = F.when(hot, lanes - 1).otherwise(0)
+            residual = residual.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        moved = flows.join(residual.hint("shuffle_hash"), ["node"] if hot is None else ["node", "lane"])
+        return moved.groupBy(F.expr("target AS node")).agg(F.expr("sum(r * chance) AS r")).where("node IS NOT NULL")
 
+    return push
 
-def _improve(state: DataFrame, flows: DataFrame) -> tuple[DataFrame, float, float]:
+
+def _improve(state: DataFrame, push: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, float, float]:
     """Push the residual along the edges several times. Returns the state, its worst residual and total.
 
     Instead of the last step it continues from the blend of all steps that has the least residual
-    (reduced rank extrapolation), which about thirds the number of shuffles. The blend is taken only
+    (reduced rank extrapolation), which saves more than half of the shuffles. The blend is taken only
     if it is better, so convergence is never slower than that of the plain iteration.
     """
-    names = [f"r{step}" for step in range(_STEPS_PER_PASS + 1)]
-    trail, residual = [state.withColumnRenamed("r", names[0])], state
-    for name in names[1:]:
-        pushed = flows.join(residual, "node").groupBy(F.col("to_id").alias("node"))
-        residual = pushed.agg(F.sum(F.col("r") * F.col("chance")).alias("r"))
-        trail.append(residual.withColumnRenamed("r", name))
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), trail)
-    steps = materialize(stacked.groupBy("node").agg(*[_sum(F.col(name)).alias(name) for name in ["x", *names]]))
-
-    candidates = []
-    for blend in (_least_residual_blend(steps, names), np.eye(len(names))[-1]):
-        # Step k's guess holds the residuals of the steps before it.
-        guess = F.col("x") + _weighted(names, 1 - np.cumsum(blend))
-        candidates.append((guess, _weighted(names, blend)))
-    figures = steps.agg(
-        *[F.array(_sum(F.abs(r)), F.coalesce(F.max(F.abs(r)), F.lit(0.0)), _sum(x)) for x, r in candidates]
-    ).first()
-    (_, worst, total), (x, r) = min(zip(figures, candidates), key=lambda scored: scored[0][0])
-    return steps.select("node", x.alias("x"), r.alias("r")), worst, total
+    residuals = [state]
+    for _ in range(_STEPS_PER_PASS):
+        residuals.append(push(residuals[-1]))
+    names = [f"r{step}" for step in range(len(residuals))]
+    entries = [residual.selectExpr("node", f"{step} AS step", "r") for step, residual in enumerate(residuals)]
+    stacked = reduce(DataFrame.union, entries).union(state.selectExpr("node", "-1", "x"))
+    columns = [F.expr(f"sum(if(step = {step}, r, 0)) AS {name}") for step, name in enumerate(["x", *names], -1)]
+    steps = materialize(stacked.groupBy("node").agg(*columns))
+
+    # The guess of a step holds the residuals of the steps before it.
+    blends = _least_residual_blend(steps, names), np.eye(len(names))[-1]
+    candidates = [(f"x + {_weighted(names, 1 - np.cumsum(blend))}", _weighted(names, blend)) for blend in blends]
+    figures = steps.selectExpr(*[f"array(sum(abs({r})), max(abs({r})), sum({x}))" for x, r in candidates]).first()
+    (_, worst, total), (x, r) = min(zip(figures, candidates), key=lambda scored: scored[0][0] or 0)
+    return steps.selectExpr("node", f"{x} AS x", f"{r} AS r"), worst or 0, total
 
 
 def _least_residual_blend(steps: DataFrame, names: Sequence[str]) -> np.ndarray:
@@ -85,9 +96,5 @@ def _least_residual_blend(steps: DataFrame, names: Sequence[str]) -> np.ndarray:
     return blend / blend.sum()
 
 
-def _weighted(names: Sequence[str], weights: np.ndarray) -> Column:
-    return reduce(operator.add, [F.col(name) * float(weight) for name, weight in zip(names, weights)])
-
-
-def _sum(values: Column) -> Column:
-    return F.coalesce(F.sum(values), F.lit(0.0))
+def _weighted(names: Sequence[str], weights: np.ndarray) -> str:
+    return " + ".join(f"{name} * {weight:.17e}" for name, weight in zip(names, weights))

@@ -88,8 +88,8 @@ def restate(
         F.col("content_type").alias("new_content_type"),
         "old_length_seconds",
         F.col("length_seconds").alias("new_length_seconds"),
-        engagement_pct(F.col("duration_ms"), F.col("old_length_seconds")).alias("old_pct"),
-        engagement_pct(F.col("duration_ms"), F.col("length_seconds")).alias("new_pct"),
+        engagement_pct("duration_ms", "old_length_seconds").alias("old_pct"),
+        engagement_pct("duration_ms", "length_seconds").alias("new_pct"),
     )
 
 

@@ -16,14 +16,12 @@ from playtally.operators.changelog import snapshot, version_history
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.plans import audits, enriched_store, loading, maintenance, seeding
 from playtally.schemas import CONTENT, ENRICHED, EVENT, LOG_POSITION, only
-from playtally.scratch import scratch_folder
-from playtally.sinks.clients import UnreliableReceiver
+from playtally.scratch import scratch_path
 from playtally.sinks.dated import RevisableDays
-from playtally.sinks.delivery import Outbox
 from playtally.sinks.files import publish
 from playtally.sinks.tables import KeyedTable
 from playtally.sources.decoding import decode_changes, decode_flat
-from playtally.sources.envelopes import accepted_messages
+from playtally.sources.envelopes import item_hits
 from playtally.sources.tables import read_catalogue, read_content_load, read_event_load, read_events
 from playtally.sources.topics import archived_topic
 from playtally.sources.versions import versions_by_publication
@@ -32,27 +30,27 @@ from playtally.sources.versions import versions_by_publication
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored event with its item's current type and length, engagement time and completion ratio."""
     enriched = enrich(read_events(spark, data_dir), read_catalogue(spark, data_dir))
-    return publish(enriched, _output(spark, "enriched"))
+    return publish(enriched, scratch_path(spark, "enriched"))
 
 
 def enriched_events_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored event, enriched with the catalogue version that was valid at its own time."""
     versions = versions_by_publication(archived_topic(data_dir, "content_upsert_log").read(spark))
-    return publish(enrich_at_event_time(read_events(spark, data_dir), versions), _output(spark, "enriched"))
+    return publish(enrich_at_event_time(read_events(spark, data_dir), versions), scratch_path(spark, "enriched"))
 
 
 def rebuilt_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the enriched sink with a freshly defined keyed table, and describe it as it is stored."""
     table = f"enriched_events_{uuid.uuid4().hex}"
     events, catalogue = read_events(spark, data_dir), read_catalogue(spark, data_dir)
-    enriched_store.rebuild_sink(events, catalogue, table, _output(spark, "sink"))
+    enriched_store.rebuild_sink(events, catalogue, table, scratch_path(spark, "sink"))
     return enriched_store.describe_sink(spark, table)
 
 
 def restated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the enriched events that catalogue corrections made stale, and list their old and new values."""
     events, catalogue = read_events(spark, data_dir), read_catalogue(spark, data_dir)
-    table = KeyedTable(spark, _output(spark, "enriched"), ENRICHED, "id", base=enrich(events, catalogue))
+    table = KeyedTable(spark, scratch_path(spark, "enriched"), ENRICHED, "id", base=enrich(events, catalogue))
     changes = _item_changes(spark, data_dir, "content_type", "length_seconds")
     return enriched_store.restate(table, events, catalogue, changes)
 
@@ -60,7 +58,7 @@ def restated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def refreshed_days(spark: SparkSession, data_dir: str, *, since: datetime = EVENTS_EXPORTED_AT) -> DataFrame:
     """Apply the changes logged after the export to a store of enriched days; what each day lost and gained."""
     catalogue = read_catalogue(spark, data_dir)
-    store = RevisableDays(spark, _output(spark, "days"), enriched_store.ENRICHED_BY_DAY)
+    store = RevisableDays(spark, scratch_path(spark, "days"), enriched_store.ENRICHED_BY_DAY)
     enriched_store.fill_days(store, read_events(spark, data_dir), catalogue)
     messages = archived_topic(data_dir, "event_cdc_log").read(spark).where(F.col("log_ts") >= since)
     return enriched_store.refresh_days(store, decode_changes(messages, EVENT), catalogue)
@@ -68,7 +66,7 @@ def refreshed_days(spark: SparkSession, data_dir: str, *, since: datetime = EVEN
 
 def bootstrapped_catalogue(spark: SparkSession, data_dir: str, *, now: datetime = EVENTS_EXPORTED_AT) -> DataFrame:
     """Bootstrap a warehouse from the exports, twice to show that it is safe; its items with their event counts."""
-    warehouse = loading.Warehouse(spark, _output(spark, "warehouse"))
+    warehouse = loading.Warehouse(spark, scratch_path(spark, "warehouse"))
     for _ in range(2):
         loading.bootstrap(warehouse, read_catalogue(spark, data_dir), read_events(spark, data_dir), now)
     counts = warehouse.events.read().groupBy(F.col("content_id").alias("id")).count()
@@ -122,24 +120,24 @@ def appended_events(spark: SparkSession, data_dir: str, *, now: datetime = LOADE
 
 def dated_copy_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the event table into dated folders; control totals that prove the copy complete."""
-    return maintenance.copy_manifest(maintenance.copy_by_date(read_events(spark, data_dir), _output(spark, "events")))
+    return maintenance.copy_manifest(maintenance.copy_by_date(read_events(spark, data_dir), scratch_path(spark, "events")))
 
 
 def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported event table, brought up to date with the captured inserts, updates and deletes."""
     changes = decode_changes(archived_topic(data_dir, "event_cdc_log").read(spark), EVENT)
-    return maintenance.merge_changes(read_events(spark, data_dir), changes, _output(spark, "events")).rows
+    return maintenance.merge_changes(read_events(spark, data_dir), changes, scratch_path(spark, "events")).rows
 
 
 def compacted_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the event change log to the last message per key; the kept positions and what they replace."""
-    kept = maintenance.compact_topic(archived_topic(data_dir, "event_cdc_log").read(spark), _output(spark, "topic"))
+    kept = maintenance.compact_topic(archived_topic(data_dir, "event_cdc_log").read(spark), scratch_path(spark, "topic"))
     return kept.select(*LOG_POSITION, "log_ts", F.col("msg_value").isNull().alias("is_tombstone"), "superseded")
 
 
 def removed_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the event table without client retries; each removed id with the id that was kept for it."""
-    return maintenance.remove_retries(read_events(spark, data_dir), _output(spark, "events"))
+    return maintenance.remove_retries(read_events(spark, data_dir), scratch_path(spark, "events"))
 
 
 def replayed_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +148,7 @@ def replayed_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's history table: one validity period per distinct state of each item."""
     history = version_history(_item_changes(spark, data_dir, *CONTENT.names[1:]), CONTENT.names)
-    return publish(history, _output(spark, "history"))
-
-
-def posted_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post every accepted message to an unreliable stand-in receiver; each body with its stored outcome."""
-    outbox = Outbox(spark, _output(spark, "posts"), UnreliableReceiver())
-    outbox.post(accepted_messages(archived_topic(data_dir, "event_mixed_log").read(spark)), batch_id=0)
-    return outbox.read().drop("error")
+    return publish(history, scratch_path(spark, "history"))
 
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +183,7 @@ def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoreboard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeats inflate the scoreboard's totals and late events set its last-seen times back."""
-    return audits.scoreboard_drift(accepted_messages(archived_topic(data_dir, "event_mixed_log").read(spark)))
+    return audits.scoreboard_drift(item_hits(archived_topic(data_dir, "event_mixed_log").read(spark), "id"))
 
 
 def capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,13 +192,9 @@ def capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.capture_lag(decode_changes(messages, only(EVENT, "id")))
 
 
-def _output(spark: SparkSession, name: str) -> str:
-    return f"{scratch_folder(spark, 'job')}/{name}"
-
-
 def _warehouse(spark: SparkSession, data_dir: str) -> loading.Warehouse:
     exports = read_catalogue(spark, data_dir), read_events(spark, data_dir)
-    return loading.Warehouse(spark, _output(spark, "warehouse"), *exports)
+    return loading.Warehouse(spark, scratch_path(spark, "warehouse"), *exports)
 
 
 def _item_changes(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:

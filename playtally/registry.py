@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.analytics import queries as analytics
 from playtally.models import queries as models
 from playtally.plans import queries as plans
+from playtally.sinks import queries as sinks
 from playtally.sources import queries as sources
 from playtally.streaming import queries as streaming
 
@@ -20,7 +21,7 @@ def ready_made_queries() -> dict[str, Query]:
     """The public functions of each package's ``queries`` module."""
     return {
         name: function
-        for module in (sources, plans, streaming, analytics, models)
+        for module in (sources, sinks, plans, streaming, analytics, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

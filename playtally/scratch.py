@@ -40,6 +40,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A place for one output, inside a scratch folder of its own."""
+    return f"{scratch_folder(spark, 'output')}/{name}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that a block creates when it ends, and no others.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from playtally.functions.json_fields import (
     STRICT_SYNTAX,
@@ -20,12 +20,21 @@ from playtally.functions.json_fields import (
     typed_field,
     typed_fields,
     utf8_text,
+    why_unreadable,
 )
-from playtally.schemas import LOG_ORDER, only, record
+from playtally.schemas import LOG_ORDER, only
 
 # Captured operations: insert, snapshot read, update and delete.
 CHANGE_OPS = ("c", "r", "u", "d")
 
+# How every classified message begins. Only one with a reason against it keeps its raw bytes.
+CLASSIFIED = (
+    *LOG_ORDER,
+    "reason",
+    "CASE WHEN reason IS NOT NULL THEN msg_key END AS msg_key",
+    "CASE WHEN reason IS NOT NULL THEN msg_value END AS msg_value",
+)
+
 
 def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
@@ -33,44 +42,25 @@ def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies a plain column's expression into every later filter on it, which would parse
     each message several times. It does not look through a generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_document(rows: DataFrame, name: str, source: str, members: StructType) -> DataFrame:
-    """Parse the bytes in the column ``source`` into the struct ``name``; null unless readable.
+def with_document(rows: DataFrame, name: str, source: str, members: str) -> DataFrame:
+    """Parse the bytes in the column ``source`` into a struct of ``members``; null unless readable.
 
     The text is parsed inside a wrapper that ends with the text's own hash, so a parse that gets as far
     as the hash has left nothing over. Only where the parser reported trouble, which may be no more
     than a member of an unexpected kind, does the syntax get a second look.
     """
-    wrapper = StructType().add("documents", ArrayType(members)).add("seal", "long").add("trouble", "string")
-    text, parsed = F.col("_text"), F.col("_parsed")
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    options = {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "trouble"}
-    clean = parsed["trouble"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["documents"]) == 1)
-    document = F.when(clean | is_json(text), F.get(parsed["documents"], 0))
-    rows = rows.withColumn("_text", utf8_text(F.col(source)))
-    rows = rows.withColumn("_parsed", F.from_json(wrapped, wrapper, options))
-    return with_evaluated(rows, name, document).drop("_text", "_parsed")
-
-
-def why_unreadable(raw: Column) -> Column:
-    """For bytes that are not readable: ``tombstone``, ``bad_utf8``, ``bad_json`` or ``not_object``."""
-    text = utf8_text(raw)
-    return (
-        F.when(raw.isNull(), "tombstone")
-        .when(text.isNull(), "bad_utf8")
-        .when(is_json(text), "not_object")
-        .otherwise("bad_json")
-    )
-
-
-def with_reason(rows: DataFrame, reason: Column) -> DataFrame:
-    """Add the ``reason`` why a message cannot be used. Only such messages keep their raw bytes."""
-    rejected = F.col("reason").isNotNull()
-    evidence = {name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}
-    return rows.withColumn("reason", reason).withColumns(evidence)
+    parsed = f"""from_json(
+        concat('{{"documents":[', _text, '],"seal":', CAST(xxhash64(_text) AS STRING), '}}'),
+        'documents array<struct<{members}>>, seal long, trouble string',
+        map({STRICT_SYNTAX}, 'columnNameOfCorruptRecord', 'trouble')
+    )"""
+    clean = "_parsed.trouble IS NULL AND _parsed.seal = xxhash64(_text) AND size(_parsed.documents) = 1"
+    document = f"CASE WHEN ({clean}) OR {is_json('_text')} THEN get(_parsed.documents, 0) END"
+    rows = rows.selectExpr("*", f"{utf8_text(source)} AS _text").selectExpr("*", f"{parsed} AS _parsed")
+    return with_evaluated(rows, name, F.expr(document)).drop("_text", "_parsed")
 
 
 def classify_flat(messages: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
@@ -78,20 +68,18 @@ def classify_flat(messages: DataFrame, schema: StructType, required: Sequence[st
 
     ``reason`` is set if it is unreadable, or to ``no_<field>`` if it lacks a ``required`` field.
     """
-    document = F.col("document")
     parsed = with_document(messages, "document", "msg_value", text_members(schema))
-    rows = parsed.select(*LOG_ORDER, "msg_key", "msg_value", document, *typed_fields(document, schema))
-    reason = F.when(document.isNull(), why_unreadable(F.col("msg_value")))
-    for name in required:
-        reason = reason.when(F.col(name).isNull(), f"no_{name}")
-    return with_reason(rows, reason).drop("document")
+    missing = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}'" for name in required)
+    reason = f"CASE WHEN document IS NULL THEN {why_unreadable('msg_value')} {missing} END"
+    rows = parsed.selectExpr("*", *typed_fields("document", schema)).withColumn("reason", F.expr(reason))
+    return rows.selectExpr(*CLASSIFIED, *schema.names)
 
 
 def decode_flat(messages: DataFrame, schema: StructType) -> DataFrame:
     """One typed row per readable message. Other messages are skipped, and unfit fields are null."""
-    document = F.col("document")
     parsed = with_document(messages, "document", "msg_value", text_members(schema))
-    return parsed.where(document.isNotNull()).select(*LOG_ORDER, *typed_fields(document, schema))
+    fields = ", ".join(typed_fields("document", schema))
+    return parsed.where("document IS NOT NULL").selectExpr(*LOG_ORDER, f"inline(array(struct({fields})))")
 
 
 def classify_upserts(messages: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
@@ -99,22 +87,16 @@ def classify_upserts(messages: DataFrame, schema: StructType, key: str = "id") -
 
     A readable value replaces its key's row and a null value deletes it. A broken value does neither.
     """
-    parsed = with_document(messages, "key_document", "msg_key", record(**{key: "string"}))
-    parsed = with_document(parsed, "document", "msg_value", text_members(schema))
-    value, document = F.col("msg_value"), F.col("document")
-    row_key = typed_field(F.col("key_document")[key], schema[key].dataType)
-    reason = F.when(row_key.isNull(), "bad_key").when(
-        value.isNotNull() & document.isNull(), why_unreadable(value)
-    )
-    return with_reason(parsed.withColumn("deleted", value.isNull()), reason).select(
-        *LOG_ORDER,
-        "msg_key",
-        "msg_value",
-        "reason",
-        "deleted",
-        row_key.alias(key),
-        *typed_fields(document, only(schema, *[name for name in schema.names if name != key])),
-    )
+    in_key, in_value = only(schema, key), only(schema, *[name for name in schema.names if name != key])
+    parsed = with_document(messages, "key_document", "msg_key", text_members(in_key))
+    parsed = with_document(parsed, "document", "msg_value", text_members(in_value))
+    rows = parsed.selectExpr("*", *typed_fields("key_document", in_key), *typed_fields("document", in_value))
+    reason = f"""CASE
+        WHEN `{key}` IS NULL THEN 'bad_key'
+        WHEN msg_value IS NOT NULL AND document IS NULL THEN {why_unreadable("msg_value")}
+    END"""
+    classified = rows.withColumn("reason", F.expr(reason))
+    return classified.selectExpr(*CLASSIFIED, "msg_value IS NULL AS deleted", *schema.names)
 
 
 def decode_upserts(messages: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
@@ -128,35 +110,33 @@ def decode_changes(messages: DataFrame, schema: StructType, key: str = "id") ->
     Tombstones are no changes. A malformed envelope fails the job: skipping it would leave every
     replica silently wrong.
     """
-    row_members = text_members(schema)
-    members = record(op="string").add("before", row_members).add("after", row_members)
-    members.add("source", record(ts_ms="string"))
-    parsed = with_document(messages.where(F.col("msg_value").isNotNull()), "envelope", "msg_value", members)
-
-    op = F.col("envelope.op")
-    row = F.when(op == "d", F.col("envelope.before")).otherwise(F.col("envelope.after"))
-    well_formed = op.isin(*CHANGE_OPS) & typed_field(row[key], schema[key].dataType).isNotNull()
-    complaint = F.format_string(
-        "malformed change envelope at partition %d, offset %d", "log_partition", "log_offset"
-    )
-    # Everything is taken from behind the check, so no later filter can be moved in front of it.
-    parts = F.struct(op, F.col("envelope.source.ts_ms"), row.alias("row"))
-    checked = with_evaluated(parsed, "change", F.when(well_formed, parts).otherwise(F.raise_error(complaint)))
-    return checked.select(
+    row_type = f"struct<{text_members(schema)}>"
+    members = f"op: string, before: {row_type}, after: {row_type}, source: struct<ts_ms: string>"
+    parsed = with_document(messages.where("msg_value IS NOT NULL"), "envelope", "msg_value", members)
+
+    row = "if(envelope.op = 'd', envelope.before, envelope.after)"
+    # Everything is taken from behind this check, so no later filter can be moved in front of it.
+    change = f"""CASE
+        WHEN envelope.op IN {CHANGE_OPS} AND {typed_field(f"{row}.`{key}`", schema[key].dataType)} IS NOT NULL
+        THEN struct(envelope.op, envelope.source.ts_ms, {row} AS fields)
+        ELSE raise_error(
+            format_string('malformed change envelope at partition %d, offset %d', log_partition, log_offset)
+        )
+    END"""
+    return with_evaluated(parsed, "change", F.expr(change)).selectExpr(
         *LOG_ORDER,
         "change.op",
-        (F.col("change.op") == "d").alias("deleted"),
-        integer_field(F.col("change.ts_ms")).alias("commit_ms"),
-        *typed_fields(F.col("change.row"), schema),
+        "change.op = 'd' AS deleted",
+        f"{integer_field('change.ts_ms')} AS commit_ms",
+        *typed_fields("change.fields", schema),
     )
 
 
 def with_version_time(item_changes: DataFrame) -> DataFrame:
     """Add ``version_ts``: an upsert takes effect when the item is published, a delete when it is logged."""
-    effective = F.when(F.col("deleted"), F.col("log_ts")).otherwise(F.col("publish_ts"))
-    return item_changes.withColumn("version_ts", effective)
+    return item_changes.withColumn("version_ts", F.expr("if(deleted, log_ts, publish_ts)"))
 
 
 def usable(classified: DataFrame) -> DataFrame:
     """The classified messages that have no ``reason`` against them, without their raw bytes."""
-    return classified.where(F.col("reason").isNull()).drop("reason", "msg_key", "msg_value")
+    return classified.where("reason IS NULL").drop("reason", "msg_key", "msg_value")

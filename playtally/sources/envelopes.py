@@ -13,17 +13,17 @@ A message is *accepted* if its record's ``content_id`` is a non-empty JSON strin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import StructType
 
-from playtally.functions.json_fields import text_members, time_field, typed_fields
+from playtally.functions.json_fields import text_members, time_field, typed_fields, why_unreadable
 from playtally.functions.metrics import posted_seconds
-from playtally.schemas import LOG_ORDER, LOG_PLACE, record
-from playtally.sources.decoding import usable, why_unreadable, with_document, with_evaluated, with_reason
+from playtally.schemas import LOG_PLACE, only, record
+from playtally.sources.decoding import CLASSIFIED, usable, with_document, with_evaluated
 
-# Besides content_id. The time stays as it was sent, and a duration may have a fraction.
-_FIELDS = record(
+# A record's fields besides content_id. The time stays as it was sent, and a duration may have a fraction.
+RECORD_FIELDS = record(
     id="long",
     user_id="string",
     event_type="string",
@@ -32,19 +32,48 @@ _FIELDS = record(
     event_ts="string",
     engagement_seconds="double",
 )
-_DELETE_MARK = "__deleted"
 
-ACCEPTED_MESSAGE = record(LOG_PLACE, record(shape="string", content_id="string"), _FIELDS, ts_epoch="long")
+ACCEPTED_MESSAGE = record(LOG_PLACE, record(shape="string", content_id="string"), RECORD_FIELDS, ts_epoch="long")
 
+# Where each shape has its record, in order of precedence.
+SHAPES = {"payload_after": ("payload", "after"), "payload": ("payload",), "after": ("after",), "flat": ()}
 
-def locate_records(messages: DataFrame, flat_deletes: bool = False) -> DataFrame:
+# A null or scalar payload parses like an absent one, so the member names have to be listed. That
+# second scan is needed only if the name occurs in the text, plainly or behind an escape.
+_NAMES_PAYLOAD = r"""
+    (contains(string(msg_value), '"payload"') OR contains(string(msg_value), r'\u00'))
+    AND array_contains(json_object_keys(string(msg_value)), 'payload')
+"""
+
+
+def locate_records(messages: DataFrame, fields: StructType, flat_deletes: bool = False) -> DataFrame:
     """Add the struct ``found``: a message's ``shape`` and ``record``, or the ``reason`` why it has none."""
-    parsed = with_document(messages, "document", "msg_value", _envelope_members())
-    return with_evaluated(parsed, "found", _locate_record(flat_deletes)).drop("document")
+    # As a variant, content_id still shows whether it was a JSON string.
+    members = f"content_id: variant, {text_members(fields)}"
+    holder = f"{members}, __deleted: string, after: struct<{members}>"
+    parsed = with_document(messages, "document", "msg_value", f"{holder}, payload: struct<{holder}>")
+
+    def refuse(reason: str) -> str:
+        return f"struct({reason} AS reason, NULL AS shape, NULL AS record)"
+
+    def take(shape: str) -> str:
+        path = ".".join(["document", *SHAPES[shape]])
+        values = ", ".join(f"{path}.{name}" for name in ["content_id", *fields.names])
+        return f"WHEN {path} IS NOT NULL THEN struct(NULL AS reason, '{shape}' AS shape, struct({values}) AS record)"
+
+    marks = ["document.payload", "document"] if flat_deletes else ["document.payload"]
+    deleted = " OR ".join(f"lower({path}.__deleted) = 'true'" for path in marks)
+    found = f"""CASE
+        WHEN document IS NULL THEN {refuse(why_unreadable("msg_value"))}
+        WHEN document.payload IS NULL AND {_NAMES_PAYLOAD} THEN {refuse("'bad_payload'")}
+        WHEN {deleted} THEN {refuse("'deleted'")}
+        {" ".join(map(take, SHAPES))}
+    END"""
+    return with_evaluated(parsed, "found", F.expr(found))
 
 
 def classify_envelopes(
-    messages: DataFrame, *, flat_deletes: bool = False, pass_seconds: bool = False
+    messages: DataFrame, fields: StructType = RECORD_FIELDS, *, flat_deletes: bool = False, pass_seconds: bool = False
 ) -> DataFrame:
     """Every message with its shape and its record's fields; ``reason`` is set unless it is accepted.
 
@@ -54,27 +83,20 @@ def classify_envelopes(
     ``flat_deletes`` also honours a delete mark at the top of a message, which is ignored by default.
     ``pass_seconds`` lets a record without a duration, such as an enriched one, keep its own seconds.
     """
-    content_id = F.col("found.record.content_id")
-    content_text = F.when(F.schema_of_variant(content_id) == "STRING", content_id.cast("string"))
-    located = with_evaluated(locate_records(messages, flat_deletes), "content_id", content_text)
-    unkeyed = F.when(F.coalesce("content_id", F.lit("")) == "", "no_content_id")
-    rows = with_reason(located, F.coalesce("found.reason", unkeyed)).select(
-        *LOG_ORDER,
-        "msg_key",
-        "msg_value",
-        "reason",
+    item = "CASE WHEN schema_of_variant(found.record.content_id) = 'STRING' THEN string(found.record.content_id) END"
+    located = with_evaluated(locate_records(messages, fields, flat_deletes), "content_id", F.expr(item))
+    reason = "coalesce(found.reason, CASE WHEN coalesce(content_id, '') = '' THEN 'no_content_id' END)"
+    rows = located.withColumn("reason", F.expr(reason)).selectExpr(
+        *CLASSIFIED,
         "found.shape",
         "content_id",
-        *typed_fields(F.col("found.record"), _FIELDS),
-    )
-
-    seconds = posted_seconds(F.col("duration_ms"))
-    return rows.withColumns(
-        {
-            "ts_epoch": F.unix_seconds(F.coalesce(time_field(F.col("event_ts")), "log_ts")),
-            "engagement_seconds": F.coalesce(seconds, "engagement_seconds") if pass_seconds else seconds,
-        }
+        *typed_fields("found.record", fields),
+        f"unix_seconds(coalesce({time_field('found.record.event_ts')}, log_ts)) AS ts_epoch",
     )
+    if "duration_ms" not in fields.names:
+        return rows
+    seconds = posted_seconds("duration_ms")
+    return rows.withColumn("engagement_seconds", F.coalesce(seconds, "engagement_seconds") if pass_seconds else seconds)
 
 
 def accepted_messages(messages: DataFrame) -> DataFrame:
@@ -82,43 +104,6 @@ def accepted_messages(messages: DataFrame) -> DataFrame:
     return usable(classify_envelopes(messages))
 
 
-def _record_members() -> StructType:
-    return text_members(_FIELDS).add("content_id", VariantType())
-
-
-def _envelope_members() -> StructType:
-    def wrapper() -> StructType:
-        return _record_members().add(_DELETE_MARK, "string").add("after", _record_members())
-
-    return wrapper().add("payload", wrapper())
-
-
-def _locate_record(flat_deletes: bool) -> Column:
-    document, payload = F.col("document"), F.col("document.payload")
-    nothing = F.lit(None)
-
-    def refuse(reason: Column | str) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), nothing.alias("shape"), nothing.alias("record"))
-
-    def take(shape: str, path: str) -> Column:
-        members = F.struct(*[f"{path}.{name}" for name in _record_members().names])
-        return F.struct(nothing.alias("reason"), F.lit(shape).alias("shape"), members.alias("record"))
-
-    def marked_deleted(holder: Column) -> Column:
-        return F.lower(holder[_DELETE_MARK]) == "true"
-
-    # A null or scalar payload parses like an absent one, so the member names have to be listed. That
-    # second scan is needed only if the name occurs in the text, plainly or behind an escape.
-    text = F.col("msg_value").cast("string")
-    may_name_payload = text.contains('"payload"') | text.contains("\\u00")
-    names_payload = may_name_payload & F.array_contains(F.json_object_keys(text), "payload")
-    deleted = marked_deleted(payload) | marked_deleted(document) if flat_deletes else marked_deleted(payload)
-    return (
-        F.when(document.isNull(), refuse(why_unreadable(F.col("msg_value"))))
-        .when(payload.isNull() & names_payload, refuse("bad_payload"))
-        .when(deleted, refuse("deleted"))
-        .when(payload["after"].isNotNull(), take("payload_after", "document.payload.after"))
-        .when(payload.isNotNull(), take("payload", "document.payload"))
-        .when(document["after"].isNotNull(), take("after", "document.after"))
-        .otherwise(take("flat", "document"))
-    )
+def item_hits(messages: DataFrame, *more_fields: str) -> DataFrame:
+    """The accepted messages with just their item and time, and any fields that are asked for."""
+    return usable(classify_envelopes(messages, only(RECORD_FIELDS, "event_ts", *more_fields)))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.json_fields import is_json, utf8_text
-from playtally.schemas import EVENT, LOG_POSITION
+from playtally.schemas import EVENT, LOG_POSITION, only
 from playtally.sources.decoding import with_evaluated
-from playtally.sources.envelopes import locate_records
+from playtally.sources.envelopes import RECORD_FIELDS, SHAPES, locate_records
 
 # In valid JSON: a member name with its colon (group 1), or the quotes around a string value (2 and 3).
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -32,7 +32,7 @@ def as_searchable_text(messages: DataFrame) -> DataFrame:
     ``null`` shows as that word, ``binary`` (not UTF-8) in hexadecimal, ``json`` on one line with
     non-ASCII characters unescaped, and any other ``text`` as it is.
     """
-    kinds = {f"{part}_kind": _kind_of_bytes(F.col(f"msg_{part}")) for part in ("key", "value")}
+    kinds = {f"{part}_kind": _kind_of_bytes(f"msg_{part}") for part in ("key", "value")}
     return messages.withColumns(kinds).select(
         *LOG_POSITION,
         "key_kind",
@@ -45,7 +45,7 @@ def as_searchable_text(messages: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Which members the records of each shape carry, of which JSON kind, how often and since when."""
-    records = locate_records(messages).select("found.shape", "log_ts", "msg_value").dropna(subset=["shape"])
+    records = locate_records(messages, only(RECORD_FIELDS, "id")).where("found.shape IS NOT NULL")
     # With every string value emptied, the first character of a member's text tells its kind.
     outline = F.regexp_replace(F.col("msg_value").cast("string"), _NAME_OR_STRING_VALUE, "$1$2$3")
 
@@ -58,14 +58,8 @@ def field_census(messages: DataFrame) -> DataFrame:
             members = members[name]
         return members
 
-    shape = F.col("shape")
-    members = (
-        F.when(shape == "payload_after", members_at("payload", "after"))
-        .when(shape == "payload", members_at("payload"))
-        .when(shape == "after", members_at("after"))
-        .otherwise(members_at())
-    )
-    listed = with_evaluated(records.select("shape", "log_ts", outline.alias("outline")), "members", members)
+    members = F.coalesce(*[F.when(F.col("shape") == shape, members_at(*path)) for shape, path in SHAPES.items()])
+    listed = with_evaluated(records.select("found.shape", "log_ts", outline.alias("outline")), "members", members)
     # Of members with the same name the last one counts, which is the first in reverse.
     entries = listed.withColumn("names", F.reverse(F.map_keys("members"))).select(
         "shape", "log_ts", "names", F.posexplode(F.reverse(F.map_values("members"))).alias("index", "text")
@@ -83,10 +77,14 @@ def field_census(messages: DataFrame) -> DataFrame:
     )
 
 
-def _kind_of_bytes(raw: Column) -> Column:
-    text = utf8_text(raw)
-    return (
-        F.when(raw.isNull(), "null").when(text.isNull(), "binary").when(is_json(text), "json").otherwise("text")
+def _kind_of_bytes(raw: str) -> Column:
+    return F.expr(
+        f"""CASE
+            WHEN {raw} IS NULL THEN 'null'
+            WHEN {utf8_text(raw)} IS NULL THEN 'binary'
+            WHEN {is_json(f"string({raw})")} THEN 'json'
+            ELSE 'text'
+        END"""
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,20 @@ from playtally.schemas import CONTENT, EVENT, LOG_POSITION
 from playtally.sources.decoding import decode_changes, decode_flat, decode_upserts, with_version_time
 from playtally.sources.envelopes import accepted_messages
 from playtally.sources.inspection import as_searchable_text, field_census, partition_report
+from playtally.sources.tables import TABLES, read_table
 from playtally.sources.topics import archived_topic
 
 
+def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stored rows in each table, topic and load file, as a first check of a delivery."""
+
+    def size(name: str) -> DataFrame:
+        table = read_table(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+        return table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+
+    return reduce(DataFrame.union, map(size, TABLES))
+
+
 def topic_scan(spark: SparkSession, data_dir: str, *, since: datetime = CATALOGUE_EXPORTED_AT) -> DataFrame:
     """What each partition of the mixed topic delivers from its beginning and from a given time."""
 

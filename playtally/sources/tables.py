@@ -11,9 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.schemas import CONTENT, CONTENT_LOAD, EVENT, EVENT_LOAD, only
+from playtally.schemas import CONTENT, CONTENT_LOAD, EVENT, EVENT_LOAD, MESSAGE, only
 from playtally.session import shuffle_partitions
 
+# What a data folder holds: two exports, two load files and five archived topics.
+TABLES = {
+    "content_catalog": CONTENT,
+    "engagement_events": EVENT,
+    "content_staging": CONTENT_LOAD,
+    "event_staging": EVENT_LOAD,
+    "content_cdc_log": MESSAGE,
+    "content_upsert_log": MESSAGE,
+    "event_cdc_log": MESSAGE,
+    "event_json_log": MESSAGE,
+    "event_mixed_log": MESSAGE,
+}
+
 
 def read_table(
     spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.times import utc_iso_text
-from playtally.schemas import ENRICHED, EVENT, LOG_ORDER, LOG_PLACE, only, record
+from playtally.operators.changelog import as_initial_changes
+from playtally.schemas import ENRICHED, EVENT, LOG_PLACE, only, record
 from playtally.scratch import cached
 from playtally.sinks.delivery import Outbox
 from playtally.sinks.scoreboard import Scoreboard
@@ -142,9 +143,7 @@ class ScoreboardBackfill:
         """Score the history unless that was done before."""
         self.consumer.claim(self.spark, [self.scoreboard.path])
         if self.scoreboard.is_empty():
-            # Exported events count as logged before any message, in the order of their ids.
-            before_the_log = dict(zip(LOG_ORDER, [F.timestamp_seconds(F.lit(0)), F.lit(-1), F.col("id")]))
-            self._score(self.history.withColumns(before_the_log), 0)
+            self._score(as_initial_changes(self.history), 0)
 
     def run(self, topic: Topic) -> StreamingQuery:
         """Publish the history if need be, then follow the topic."""

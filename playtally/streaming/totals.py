@@ -15,7 +15,7 @@ from playtally.schemas import EVENT, only, record
 from playtally.scratch import cached
 from playtally.sinks.tables import GroupedTable, KeyedTable, matching
 from playtally.sources.decoding import decode_changes
-from playtally.sources.envelopes import accepted_messages
+from playtally.sources.envelopes import item_hits
 from playtally.sources.topics import Topic
 from playtally.streaming.consumer import Consumer
 
@@ -40,7 +40,7 @@ class RunningScores:
                 log.info("batch %d changed the scores of %d items", batch_id, changed.count())
                 self._scores.replace(changed, batch_id)
 
-        scores = tally(accepted_messages(consumer.subscribe(self.spark, topic)))
+        scores = tally(item_hits(consumer.subscribe(self.spark, topic)))
         return consumer.run(scores, publish, [self.path], mode="update")
 
     def read(self) -> DataFrame:
@@ -143,7 +143,7 @@ class HeavyHitters:
     def _merge(self, messages: DataFrame, batch_id: int) -> None:
         earlier = self.summary.read(before=batch_id)
         seen, undercount = earlier.select("all_messages", "undercount").first() or (0, 0)
-        hits = accepted_messages(messages).select("content_id", F.lit(1).alias("messages"), F.lit(1).alias("new"))
+        hits = item_hits(messages).select("content_id", F.lit(1).alias("messages"), F.lit(1).alias("new"))
         counters = earlier.where(F.col("content_id").isNotNull()).select("content_id", "messages")
         merged = hits.unionByName(counters, allowMissingColumns=True).groupBy("content_id")
         with cached(merged.agg(F.sum("messages").alias("messages"), F.count("new").alias("new"))) as counts:

@@ -25,7 +25,7 @@ from playtally.schemas import EVENT, only, record
 from playtally.scratch import cached
 from playtally.sinks.tables import BatchTable, GroupedTable, Transform, summed
 from playtally.sources.decoding import decode_flat
-from playtally.sources.envelopes import accepted_messages
+from playtally.sources.envelopes import item_hits
 from playtally.sources.topics import Topic
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import WATERMARK_DELAY_SECONDS
@@ -97,7 +97,7 @@ class _ItemBoards:
         panes = _Panes(self.spark, consumer, self.windows, totals, summed(keys, "messages"))
 
         def process(messages: DataFrame, batch_id: int) -> None:
-            hits = accepted_messages(messages).withColumn("pane", self.windows.pane(F.col("ts_epoch")))
+            hits = item_hits(messages).withColumn("pane", self.windows.pane(F.col("ts_epoch")))
             changed = panes.add(hits.groupBy(*keys).agg(F.count("*").alias("messages")), batch_id)
             self._boards.replace(self._rank(changed), batch_id)
 

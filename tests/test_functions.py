@@ -19,7 +19,8 @@ from tests.support import frame
 
 def evaluate(spark, expression, values, type_name="string"):
     rows = frame(spark, ({"value": value} for value in values), record(value=type_name))
-    return [row[0] for row in rows.select(expression(F.col("value"))).collect()]
+    result = expression("value")
+    return [row[0] for row in rows.select(F.expr(result) if isinstance(result, str) else result).collect()]
 
 
 def half_away_from_zero(number):
@@ -42,8 +43,8 @@ def half_away_from_zero(number):
     ],
 )
 def test_engagement_measures(spark, duration, length, seconds, ratio):
-    duration, length = F.lit(duration).cast("int"), F.lit(length).cast("int")
-    row = spark.range(1).select(metrics.engagement_seconds(duration), metrics.engagement_pct(duration, length)).first()
+    event = frame(spark, [{"ms": duration, "length": length}], record(ms="integer", length="integer"))
+    row = event.select(metrics.engagement_seconds("ms"), metrics.engagement_pct("ms", "length")).first()
     assert tuple(row) == (seconds, ratio)
 
 
@@ -54,7 +55,7 @@ def test_enrichment_rounds_the_shortest_decimal_form(spark):
         half_away_from_zero(ms / 1000) for ms in durations
     ]
     for length in (1, 10, 60, -30, 1800):
-        found = evaluate(spark, lambda ms: metrics.engagement_pct(ms, F.lit(length)), durations, "integer")
+        found = evaluate(spark, lambda ms: metrics.engagement_pct(ms, str(length)), durations, "integer")
         assert found == [half_away_from_zero(ms / 1000 / length) for ms in durations]
 
 

@@ -197,9 +197,9 @@ def test_overlaps_stay_exact_around_heavy_users(spark, heavy_users):
     assert rows_of(clusters) == in_order(components_of(fans, links))
 
 
-def test_walk_shares_with_a_hub_a_cycle_a_chain_and_dead_ends(spark):
+def test_walk_shares_with_a_hub_a_cycle_a_chain_and_dead_ends(spark, either_scale):
     count = 60
-    edges = [(n, 0, 1) for n in range(1, 20)] + [(0, 1, 3), (0, 20, 1), (21, 22, 1), (22, 21, 1)]
+    edges = [(n, 0, 1) for n in range(1, 20)] + [(0, n, n) for n in range(5, 21)] + [(21, 22, 1), (22, 21, 1)]
     edges += [(n, n + 1, 1) for n in range(25, 55)]
     steps = np.zeros((count, count))
     for origin, target, weight in edges:
