@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from playtally.functions.json_fields import payload_field
 from playtally.operators.components import label_components
+from playtally.operators.evaluation import with_evaluated
 from playtally.operators.joins import lookup_join
 from playtally.operators.ordered import top_per_group
 from playtally.operators.overlap import HEAVY_USER_ITEMS, audiences, best_overlaps
 from playtally.operators.random_walk import walk_shares
 from playtally.operators.sequences import item_moves
 from playtally.scratch import materialize
-from playtally.sources.decoding import with_evaluated
 
 
 def transitions(events: DataFrame) -> DataFrame:

@@ -24,11 +24,6 @@ _WALL_CLOCK = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{
 _ZONE = r"(Z|[-+][0-9]{2}:[0-9]{2})"
 
 
-def utf8_text(raw: str) -> str:
-    """Bytes as text; null if they are not valid UTF-8."""
-    return f"try_validate_utf8(CAST({raw} AS STRING))"
-
-
 def is_json(text: str) -> str:
     """Whether text is exactly one valid JSON value of any kind.
 
@@ -42,16 +37,6 @@ def is_json(text: str) -> str:
     )"""
 
 
-def why_unreadable(raw: str) -> str:
-    """For bytes that hold no JSON object: ``tombstone``, ``bad_utf8``, ``bad_json`` or ``not_object``."""
-    return f"""CASE
-        WHEN {raw} IS NULL THEN 'tombstone'
-        WHEN {utf8_text(raw)} IS NULL THEN 'bad_utf8'
-        WHEN {is_json(f"CAST({raw} AS STRING)")} THEN 'not_object'
-        ELSE 'bad_json'
-    END"""
-
-
 def integer_field(text: str, type_name: str = "bigint") -> str:
     """Digits with an optional minus, within the range of the type."""
     return f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS {type_name}) END"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,8 @@ from playtally.functions.json_fields import (
     text_members,
     typed_field,
     typed_fields,
-    utf8_text,
-    why_unreadable,
 )
+from playtally.operators.evaluation import with_evaluated
 from playtally.schemas import LOG_ORDER, only
 
 # Captured operations: insert, snapshot read, update and delete.
@@ -36,31 +35,37 @@ CLASSIFIED = (
 )
 
 
-def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
-
-    The optimizer copies a plain column's expression into every later filter on it, which would parse
-    each message several times. It does not look through a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_document(rows: DataFrame, name: str, source: str, members: str) -> DataFrame:
-    """Parse the bytes in the column ``source`` into a struct of ``members``; null unless readable.
+    """Read the bytes in the column ``source`` into a struct that has a ``document`` or a ``defect``.
+
+    The document is a struct of ``members``. The defect of unreadable bytes is ``tombstone``,
+    ``bad_utf8``, ``bad_json`` or ``not_object``.
 
     The text is parsed inside a wrapper that ends with the text's own hash, so a parse that gets as far
     as the hash has left nothing over. Only where the parser reported trouble, which may be no more
     than a member of an unexpected kind, does the syntax get a second look.
     """
-    parsed = f"""from_json(
-        concat('{{"documents":[', _text, '],"seal":', CAST(xxhash64(_text) AS STRING), '}}'),
+    text, seal = f"string({source})", f"xxhash64({source})"
+    parse = f"""from_json(
+        concat('{{"documents":[', {text}, '],"seal":', string({seal}), '}}'),
         'documents array<struct<{members}>>, seal long, trouble string',
         map({STRICT_SYNTAX}, 'columnNameOfCorruptRecord', 'trouble')
     )"""
-    clean = "_parsed.trouble IS NULL AND _parsed.seal = xxhash64(_text) AND size(_parsed.documents) = 1"
-    document = f"CASE WHEN ({clean}) OR {is_json('_text')} THEN get(_parsed.documents, 0) END"
-    rows = rows.selectExpr("*", f"{utf8_text(source)} AS _text").selectExpr("*", f"{parsed} AS _parsed")
-    return with_evaluated(rows, name, F.expr(document)).drop("_text", "_parsed")
+    clean = f"parsed.trouble IS NULL AND parsed.seal <=> {seal} AND size(parsed.documents) <=> 1"
+
+    def unreadable(defect: str) -> str:
+        return f"struct('{defect}' AS defect, NULL AS document)"
+
+    reading = f"""CASE
+        WHEN {source} IS NULL THEN {unreadable("tombstone")}
+        WHEN NOT is_valid_utf8({text}) THEN {unreadable("bad_utf8")}
+        ELSE transform(array({parse}), parsed -> CASE
+            WHEN NOT (({clean}) OR {is_json(text)}) THEN {unreadable("bad_json")}
+            WHEN get(parsed.documents, 0) IS NULL THEN {unreadable("not_object")}
+            ELSE struct(NULL AS defect, get(parsed.documents, 0) AS document)
+        END)[0]
+    END"""
+    return with_evaluated(rows, name, F.expr(reading))
 
 
 def classify_flat(messages: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
@@ -68,18 +73,16 @@ def classify_flat(messages: DataFrame, schema: StructType, required: Sequence[st
 
     ``reason`` is set if it is unreadable, or to ``no_<field>`` if it lacks a ``required`` field.
     """
-    parsed = with_document(messages, "document", "msg_value", text_members(schema))
-    missing = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}'" for name in required)
-    reason = f"CASE WHEN document IS NULL THEN {why_unreadable('msg_value')} {missing} END"
-    rows = parsed.selectExpr("*", *typed_fields("document", schema)).withColumn("reason", F.expr(reason))
-    return rows.selectExpr(*CLASSIFIED, *schema.names)
+    parsed = with_document(messages, "_value", "msg_value", text_members(schema))
+    reasons = ["_value.defect", *[f"CASE WHEN {name} IS NULL THEN 'no_{name}' END" for name in required]]
+    rows = parsed.selectExpr("*", _typed_once("_value.document", schema))
+    return rows.withColumn("reason", F.coalesce(*map(F.expr, reasons))).selectExpr(*CLASSIFIED, *schema.names)
 
 
 def decode_flat(messages: DataFrame, schema: StructType) -> DataFrame:
     """One typed row per readable message. Other messages are skipped, and unfit fields are null."""
-    parsed = with_document(messages, "document", "msg_value", text_members(schema))
-    fields = ", ".join(typed_fields("document", schema))
-    return parsed.where("document IS NOT NULL").selectExpr(*LOG_ORDER, f"inline(array(struct({fields})))")
+    parsed = with_document(messages, "_value", "msg_value", text_members(schema))
+    return parsed.where("_value.defect IS NULL").selectExpr(*LOG_ORDER, _typed_once("_value.document", schema))
 
 
 def classify_upserts(messages: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
@@ -88,15 +91,11 @@ def classify_upserts(messages: DataFrame, schema: StructType, key: str = "id") -
     A readable value replaces its key's row and a null value deletes it. A broken value does neither.
     """
     in_key, in_value = only(schema, key), only(schema, *[name for name in schema.names if name != key])
-    parsed = with_document(messages, "key_document", "msg_key", text_members(in_key))
-    parsed = with_document(parsed, "document", "msg_value", text_members(in_value))
-    rows = parsed.selectExpr("*", *typed_fields("key_document", in_key), *typed_fields("document", in_value))
-    reason = f"""CASE
-        WHEN `{key}` IS NULL THEN 'bad_key'
-        WHEN msg_value IS NOT NULL AND document IS NULL THEN {why_unreadable("msg_value")}
-    END"""
-    classified = rows.withColumn("reason", F.expr(reason))
-    return classified.selectExpr(*CLASSIFIED, "msg_value IS NULL AS deleted", *schema.names)
+    parsed = with_document(messages, "_key", "msg_key", text_members(in_key))
+    parsed = with_document(parsed, "_value", "msg_value", text_members(in_value))
+    rows = parsed.selectExpr("*", *typed_fields("_key.document", in_key), *typed_fields("_value.document", in_value))
+    classified = rows.withColumn("reason", F.expr(f"if(`{key}` IS NULL, 'bad_key', nullif(_value.defect, 'tombstone'))"))
+    return classified.selectExpr(*CLASSIFIED, "_value.defect <=> 'tombstone' AS deleted", *schema.names)
 
 
 def decode_upserts(messages: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
@@ -112,7 +111,8 @@ def decode_changes(messages: DataFrame, schema: StructType, key: str = "id") ->
     """
     row_type = f"struct<{text_members(schema)}>"
     members = f"op: string, before: {row_type}, after: {row_type}, source: struct<ts_ms: string>"
-    parsed = with_document(messages.where("msg_value IS NOT NULL"), "envelope", "msg_value", members)
+    parsed = with_document(messages.where("msg_value IS NOT NULL"), "_value", "msg_value", members)
+    parsed = parsed.selectExpr(*LOG_ORDER, "_value.document AS envelope")
 
     row = "if(envelope.op = 'd', envelope.before, envelope.after)"
     # Everything is taken from behind this check, so no later filter can be moved in front of it.
@@ -140,3 +140,8 @@ def with_version_time(item_changes: DataFrame) -> DataFrame:
 def usable(classified: DataFrame) -> DataFrame:
     """The classified messages that have no ``reason`` against them, without their raw bytes."""
     return classified.where("reason IS NULL").drop("reason", "msg_key", "msg_value")
+
+
+def _typed_once(document: str, schema: StructType) -> str:
+    """A document's typed fields from behind a generator, so that a filter on one does not type it again."""
+    return f"inline(array(struct({', '.join(typed_fields(document, schema))})))"

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.functions.json_fields import text_members, time_field, typed_fields, why_unreadable
+from playtally.functions.json_fields import text_members, time_field, typed_fields
 from playtally.functions.metrics import posted_seconds
+from playtally.operators.evaluation import with_evaluated
 from playtally.schemas import LOG_PLACE, only, record
-from playtally.sources.decoding import CLASSIFIED, usable, with_document, with_evaluated
+from playtally.sources.decoding import CLASSIFIED, usable, with_document
 
 # A record's fields besides content_id. The time stays as it was sent, and a duration may have a fraction.
 RECORD_FIELDS = record(
@@ -51,7 +52,7 @@ def locate_records(messages: DataFrame, fields: StructType, flat_deletes: bool =
     # As a variant, content_id still shows whether it was a JSON string.
     members = f"content_id: variant, {text_members(fields)}"
     holder = f"{members}, __deleted: string, after: struct<{members}>"
-    parsed = with_document(messages, "document", "msg_value", f"{holder}, payload: struct<{holder}>")
+    parsed = with_document(messages, "_value", "msg_value", f"{holder}, payload: struct<{holder}>")
 
     def refuse(reason: str) -> str:
         return f"struct({reason} AS reason, NULL AS shape, NULL AS record)"
@@ -64,12 +65,12 @@ def locate_records(messages: DataFrame, fields: StructType, flat_deletes: bool =
     marks = ["document.payload", "document"] if flat_deletes else ["document.payload"]
     deleted = " OR ".join(f"lower({path}.__deleted) = 'true'" for path in marks)
     found = f"""CASE
-        WHEN document IS NULL THEN {refuse(why_unreadable("msg_value"))}
+        WHEN document IS NULL THEN {refuse("defect")}
         WHEN document.payload IS NULL AND {_NAMES_PAYLOAD} THEN {refuse("'bad_payload'")}
         WHEN {deleted} THEN {refuse("'deleted'")}
         {" ".join(map(take, SHAPES))}
     END"""
-    return with_evaluated(parsed, "found", F.expr(found))
+    return with_evaluated(parsed.selectExpr("*", "_value.*"), "found", F.expr(found))
 
 
 def classify_envelopes(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.json_fields import is_json, utf8_text
+from playtally.functions.json_fields import is_json
+from playtally.operators.evaluation import with_evaluated
 from playtally.schemas import EVENT, LOG_POSITION, only
-from playtally.sources.decoding import with_evaluated
 from playtally.sources.envelopes import RECORD_FIELDS, SHAPES, locate_records
 
 # In valid JSON: a member name with its colon (group 1), or the quotes around a string value (2 and 3).
@@ -81,7 +81,7 @@ def _kind_of_bytes(raw: str) -> Column:
     return F.expr(
         f"""CASE
             WHEN {raw} IS NULL THEN 'null'
-            WHEN {utf8_text(raw)} IS NULL THEN 'binary'
+            WHEN NOT is_valid_utf8(string({raw})) THEN 'binary'
             WHEN {is_json(f"string({raw})")} THEN 'json'
             ELSE 'text'
         END"""
