@@ -15,6 +15,7 @@ from playtally.operators.enrichment import enrich, with_current_item
 from playtally.operators.joins import lookup_join
 from playtally.operators.scores import ranked
 from playtally.operators.sequences import highest_point, sweep_intervals
+from playtally.operators.sizes import reusable
 from playtally.schemas import LOG_ORDER
 
 
@@ -119,7 +120,7 @@ def launch_curve(events: DataFrame, item_changes: DataFrame) -> DataFrame:
     since_launch = F.unix_micros("event_ts") - F.unix_micros("publish_ts")
     age = F.greatest(F.floor(since_launch / (DAY * MICROS_PER_SECOND)), F.lit(-1)).cast("int")
     by_age = (
-        lookup_join(events, launches, ["content_id"], "inner")
+        lookup_join(events, reusable(launches), ["content_id"], "inner")
         .groupBy("content_type", age.alias("age_days"))
         .agg(F.count("*").alias("events"), F.count_distinct("content_id").alias("active_items"))
     )
@@ -133,9 +134,10 @@ def peak_plays(events: DataFrame) -> DataFrame:
     """Per item, the most plays that ever ran at once, and the first instant at which they did."""
     plays = events.where((F.col("event_type") == "play") & (F.col("duration_ms") > 0)).dropna(subset=["content_id"])
     start = F.unix_micros("event_ts")
-    running = F.col("open_before") + F.col("starting") - F.col("ending")
+    running = F.col("open_before") + 1
     return (
         sweep_intervals(plays, "content_id", start, start + play_ms() * 1000)
+        .where("is_start")
         .groupBy("content_id")
-        .agg(F.sum("starting").alias("plays"), F.max(running).alias("peak"), highest_point(running).alias("peak_ts"))
+        .agg(F.count("*").alias("plays"), F.max(running).alias("peak"), highest_point(running).alias("peak_ts"))
     )

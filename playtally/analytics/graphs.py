@@ -13,6 +13,7 @@ from playtally.operators.ordered import top_per_group
 from playtally.operators.overlap import HEAVY_USER_ITEMS, audiences, best_overlaps
 from playtally.operators.random_walk import walk_shares
 from playtally.operators.sequences import item_moves
+from playtally.operators.sizes import across_cores
 from playtally.scratch import materialize
 
 
@@ -66,7 +67,7 @@ def address_groups(events: DataFrame) -> DataFrame:
     Each user of an address is linked to its least user only, which connects the same accounts as all
     pairs would.
     """
-    located = with_evaluated(events.where(F.col("user_id").isNotNull()), "ip", payload_field("ip"))
+    located = with_evaluated(across_cores(events.where(F.col("user_id").isNotNull()), "id"), "ip", payload_field("ip"))
     sightings = materialize(located.where(F.col("ip") != "").select("user_id", "ip").distinct())
     anchors = sightings.groupBy("ip").agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
     links = lookup_join(sightings, anchors.where(F.col("users") > 1), ["ip"], "inner")

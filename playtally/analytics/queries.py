@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.analytics import content, estimates, graphs, traffic, users
 from playtally.defaults import CATALOGUE_EXPORTED_AT, SEED
 from playtally.operators.scores import leaderboards, tally
-from playtally.schemas import CONTENT, only
 from playtally.scratch import scratch_path
 from playtally.sinks.files import publish
-from playtally.sources.decoding import decode_changes
+from playtally.sources.archive import read_item_changes, read_messages
 from playtally.sources.envelopes import item_hits
 from playtally.sources.tables import read_catalogue, read_events
-from playtally.sources.topics import archived_topic
 
 
 def recent_content_by_type(
@@ -32,7 +30,7 @@ def sampled_items(spark: SparkSession, data_dir: str, *, count: int = 10, seed:
 
 def top_items(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The items with the most messages in the mixed topic, and those seen most recently."""
-    return leaderboards(tally(item_hits(archived_topic(data_dir, "event_mixed_log").read(spark))), k)
+    return leaderboards(tally(item_hits(read_messages(spark, data_dir, "event_mixed_log"))), k)
 
 
 def content_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +56,7 @@ def content_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_launch_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How engagement builds up and fades in the days after an item is first published, by type."""
-    messages = archived_topic(data_dir, "content_cdc_log").read(spark)
-    changes = decode_changes(messages, only(CONTENT, "id", "content_type", "publish_ts"))
+    changes = read_item_changes(spark, data_dir, "id", "content_type", "publish_ts")
     return content.launch_curve(read_events(spark, data_dir), changes)
 
 

@@ -11,6 +11,7 @@ from playtally.functions.times import MICROS_PER_SECOND, MINUTE, floor_to, utc_d
 from playtally.operators.enrichment import with_current_item
 from playtally.operators.joins import lookup_join
 from playtally.operators.sequences import SESSION_GAP_SECONDS, highest_point, sessionize, sweep_intervals
+from playtally.operators.sizes import across_cores, reusable
 
 # The lengths in days of the periods that active users are counted over.
 _ACTIVITY_PERIODS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
@@ -107,7 +108,7 @@ def compare_arms(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     A user's arm is the first that their payloads name.
     """
-    typed = with_current_item(_of_users(events).withColumn("ab", payload_field("ab")), catalogue)
+    typed = with_current_item(across_cores(_of_users(events), "id").withColumn("ab", payload_field("ab")), catalogue)
     assignment = F.when(F.col("ab").isin("A", "B"), F.struct("event_ts", "id", "ab"))
     per_type = typed.groupBy("user_id", "content_type").agg(
         F.min(assignment).alias("assignment"),
@@ -131,23 +132,23 @@ def compare_arms(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def bursts(events: DataFrame, least_events: int = 20, within_seconds: int = MINUTE) -> DataFrame:
     """The users who once sent at least ``least_events`` events ``within_seconds``, and their peak."""
-    times = _of_users(events).select("user_id", F.unix_micros("event_ts").alias("time"))
+    times = _of_users(events).select("user_id", "id", F.unix_micros("event_ts").alias("time"))
     span = within_seconds * MICROS_PER_SECOND
     # A burst touches at most two fixed periods, so one of them holds half of it. Few users get that far.
     periods = times.groupBy("user_id", floor_to(F.col("time"), span)).count()
     volumes = periods.groupBy("user_id").agg(F.max("count").alias("busiest"))
-    suspects = volumes.where(F.col("busiest") * 2 >= least_events).select("user_id")
+    suspects = reusable(volumes.where(F.col("busiest") * 2 >= least_events).select("user_id"))
     # An event counts for the windows that start less than a span before it, up to its own time.
     swept = sweep_intervals(
         lookup_join(times, suspects, ["user_id"], "left_semi"), "user_id", F.col("time") - span, F.col("time")
     )
     peaks = (
-        swept.where(F.col("ending") > 0)
+        swept.where(~F.col("is_start"))
         .groupBy("user_id")
         .agg(
             F.max("open_before").alias("peak_events"),
             highest_point(F.col("open_before")).alias("peak_start"),
-            F.sum("ending").alias("events"),
+            F.count("*").alias("events"),
         )
     )
     return peaks.where(F.col("peak_events") >= least_events)

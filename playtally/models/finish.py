@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from playtally.models.training import Evaluated, area_under_roc, fit_probability, reported
 from playtally.operators.changelog import first_per_key
 from playtally.operators.enrichment import with_current_item
-from playtally.operators.joins import asof_join, lookup_join
+from playtally.operators.joins import lookup_join, next_join
+from playtally.operators.sizes import reusable
 from playtally.schemas import CONTENT_TYPES
 from playtally.scratch import materialize
 
@@ -24,19 +25,11 @@ def first_plays(events: DataFrame) -> DataFrame:
     pair = ["user_id", "content_id"]
     known = events.dropna(subset=pair)
     plays = known.where(F.col("event_type") == "play").select(*pair, "event_ts", "id", "duration_ms", "device")
-    finishes = known.where(F.col("event_type") == "finish").select(*pair, F.col("event_ts").alias("finish_ts"))
-    # Negated times turn "the latest at or before" into "the earliest at or after".
-    followed = asof_join(
-        first_per_key(plays, pair, ["event_ts", "id"]),
-        finishes,
-        pair,
-        fact_time=-F.unix_micros("event_ts"),
-        version_time=-F.unix_micros("finish_ts"),
-        precedence=F.lit(0),
-        attributes=["finish_ts"],
-    )
+    finishes = known.where(F.col("event_type") == "finish").selectExpr(*pair, "event_ts finish_ts", "id finish_id")
+    firsts = reusable(first_per_key(plays, pair, ["event_ts", "id"]))
+    followed = next_join(firsts, finishes, pair, fact_ts="event_ts", later_ts="finish_ts", later_id="finish_id")
     in_time = F.unix_micros("finish_ts") - F.unix_micros("event_ts") <= FINISH_WITHIN // timedelta(microseconds=1)
-    return followed.withColumn("finished", F.coalesce(in_time, F.lit(False))).drop("id", "finish_ts")
+    return followed.withColumn("finished", F.coalesce(in_time, F.lit(False))).drop("id", "finish_id", "finish_ts")
 
 
 def finish_chances(events: DataFrame, catalogue: DataFrame, cutoff: datetime) -> Evaluated:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from playtally.models.training import Evaluated, reported
 from playtally.operators.joins import lookup_join
 from playtally.operators.ordered import Scan, along_groups, last_before, number_rows, top_per_group
+from playtally.operators.sizes import reusable
 from playtally.scratch import materialize
 
 _PAIR = ["user_id", "content_id"]
@@ -41,62 +42,62 @@ def recommendations(events: DataFrame, cutoff: datetime, k: int = 10) -> Evaluat
     popularity = _units(-F.col("obscurity") / max(history.count(), 1))
     chart = materialize(chart.select("content_id", "rank", popularity.alias("popularity")))
 
-    baseline = materialize(_most_popular_unseen(history, chart, items, k))
-    votes = history.join(_neighbours(history, chart), "content_id").select(
-        "user_id", F.col("neighbour").alias("content_id"), "vote", "popularity"
-    )
+    # From here on an item goes by its rank, which is far shorter than its id.
+    met = materialize(lookup_join(history, chart, ["content_id"], "inner").select("user_id", "rank", "since"))
+    baseline = materialize(lookup_join(_most_popular_unseen(met, items, k), chart, ["rank"], "inner"))
+    votes = lookup_join(met, _neighbours(met, chart), ["rank"], "inner").select("user_id", F.inline("neighbours"))
     scores = (
-        votes.unionByName(baseline.withColumn("vote", F.lit(0)))
-        .unionByName(history.select(*_PAIR, F.lit(True).alias("seen")), allowMissingColumns=True)
-        .groupBy(*_PAIR)
+        votes.unionByName(baseline.select("user_id", "rank", F.lit(0).alias("vote"), "popularity"))
+        .unionByName(met.select("user_id", "rank", F.lit(True).alias("seen")), allowMissingColumns=True)
+        .groupBy("user_id", "rank")
         .agg(((F.sum("vote") + F.max("popularity")) / _SCORE_UNITS).alias("score"), F.max("seen").alias("seen"))
         .where(F.col("seen").isNull())
     )
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), F.asc("content_id")], k)
-    rows = materialize(best.select("user_id", "place", "content_id", "score"))
+    best = materialize(top_per_group(scores, ["user_id"], [F.desc("score"), F.asc("rank")], k))
+    rows = lookup_join(best, chart, ["rank"], "inner").select("user_id", "place", "content_id", "score")
 
     rates = _hit_rates(known.where(F.col("event_ts") >= cutoff), hit_rate=rows, popularity_hit_rate=baseline)
     return reported("recommendations", rows, **rates)
 
 
-def _neighbours(history: DataFrame, chart: DataFrame) -> DataFrame:
-    """Each item's strongest neighbours, with its ``vote`` for them and their ``popularity``."""
+def _neighbours(met: DataFrame, chart: DataFrame) -> DataFrame:
+    """Each item's strongest ``neighbours``: their ``rank``, its ``vote`` for them and their ``popularity``."""
     steps = [f"back_{distance}" for distance in range(1, _LOOK_BACK + 1)]
 
     def with_previous_items(rows: DataFrame, scan: Scan) -> DataFrame:
-        for name, nearer in zip(steps, ["content_id", *steps]):
+        for name, nearer in zip(steps, ["rank", *steps]):
             rows = scan(rows, name, last_before(F.col(nearer)))
-        return rows.select("content_id", F.explode(F.array(*steps)).alias("neighbour"))
+        return rows.select("rank", F.explode(F.array(*steps)).alias("voter"))
 
-    met = along_groups(history, ["user_id"], ["since", "content_id"], with_previous_items).dropna()
-    mirrored = F.struct(F.col("neighbour").alias("content_id"), F.col("content_id").alias("neighbour"))
-    both_ways = met.select(F.inline(F.array(F.struct("content_id", "neighbour"), mirrored)))
-    counts = materialize(both_ways.groupBy("content_id", "neighbour").count())
+    close = along_groups(met, ["user_id"], ["since", "rank"], with_previous_items).dropna()
+    mirrored = F.struct(F.col("voter").alias("rank"), F.col("rank").alias("voter"))
+    both_ways = close.select(F.inline(F.array(F.struct("rank", "voter"), mirrored)))
+    counts = materialize(both_ways.groupBy("voter", "rank").count())
 
-    rated = lookup_join(counts, chart.withColumnRenamed("content_id", "neighbour"), ["neighbour"], "inner")
-    strongest = top_per_group(rated, ["content_id"], [F.desc("count"), F.asc("rank")], _NEIGHBOURS)
-    totals = counts.groupBy("content_id").agg(F.sum("count").alias("total"))
-    vote = _units(F.col("count") / (F.col("total") + _DAMPING))
-    return strongest.join(totals, "content_id").select("content_id", "neighbour", vote.alias("vote"), "popularity")
+    strongest = reusable(top_per_group(counts, ["voter"], [F.desc("count"), F.asc("rank")], _NEIGHBOURS))
+    totals = counts.groupBy("voter").agg(F.sum("count").alias("total"))
+    rated = lookup_join(strongest, chart, ["rank"], "inner").join(totals, "voter")
+    neighbour = F.struct("rank", _units(F.col("count") / (F.col("total") + _DAMPING)).alias("vote"), "popularity")
+    lists = rated.groupBy("voter").agg(F.collect_list(neighbour).alias("neighbours"))
+    return reusable(lists.withColumnRenamed("voter", "rank"))
 
 
-def _most_popular_unseen(history: DataFrame, chart: DataFrame, items: int, k: int) -> DataFrame:
-    """Each user's ``k`` most popular items among those that they have not met.
+def _most_popular_unseen(met: DataFrame, items: int, k: int) -> DataFrame:
+    """The ranks of each user's ``k`` most popular items among those that they have not met.
 
     They lie in the gaps between the ranks that the user has met, and the first ``k`` gaps hold enough.
     """
-    met = lookup_join(history, chart, ["content_id"], "inner").select("user_id", "rank")
-    closed = met.unionByName(history.select("user_id").distinct().withColumn("rank", F.lit(items + 1)))
+    past_the_end = met.select("user_id").distinct().withColumn("rank", F.lit(items + 1))
 
     def first_free_ranks(rows: DataFrame, scan: Scan) -> DataFrame:
         gap_start = F.coalesce("previous", F.lit(0)) + 1
         gaps = scan(rows, "previous", last_before(F.col("rank"))).where(gap_start < F.col("rank"))
         free = F.explode(F.sequence(gap_start, F.least(gap_start + k, "rank") - 1)).alias("rank")
         ranks = top_per_group(gaps, ["user_id"], [F.asc("rank")], k).select("user_id", free)
-        return top_per_group(ranks, ["user_id"], [F.asc("rank")], k)
+        return top_per_group(ranks, ["user_id"], [F.asc("rank")], k).drop("place")
 
-    wanted = along_groups(closed, ["user_id"], ["rank"], first_free_ranks)
-    return wanted.join(chart, "rank").select(*_PAIR, "popularity")
+    closed = met.select("user_id", "rank").union(past_the_end)
+    return reusable(along_groups(closed, ["user_id"], ["rank"], first_free_ranks))
 
 
 def _hit_rates(later: DataFrame, **lists: DataFrame) -> dict[str, float]:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.ordered import Scan, along_groups, last_before, sum_before
+from playtally.operators.sizes import reusable
 from playtally.schemas import LOG_ORDER
 
 
@@ -43,7 +44,7 @@ def version_history(changes: DataFrame, columns: Sequence[str], key: str = "id")
     Changes that leave the state as it was are ignored. A delete ends a period and opens none.
     """
     state = F.when(~F.col("deleted"), F.struct(*[name for name in columns if name != key]))
-    states = changes.select(key, *LOG_ORDER, state.alias("state"))
+    states = reusable(changes.select(key, *LOG_ORDER, state.alias("state")))
 
     def periods(rows: DataFrame, scan: Scan) -> DataFrame:
         rows = scan(rows, "previous", last_before(F.struct("state")))

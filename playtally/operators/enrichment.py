@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.metrics import engagement_pct, engagement_seconds
 from playtally.functions.times import cut_to_millis, utc_text
+from playtally.operators.changelog import last_per_key
 from playtally.operators.joins import asof_join, lookup_join
 from playtally.schemas import ENRICHED, ITEM_ATTRIBUTES, LOG_ORDER, LOG_PLACE, record
 
@@ -27,6 +28,13 @@ def item_versions(changes: DataFrame, takes_effect_at: str) -> DataFrame:
     )
 
 
+def versions_in_force_from(versions: DataFrame, epoch_micros: int) -> DataFrame:
+    """The versions that an event at or after an instant can meet: each item's current one and all later."""
+    later = F.unix_micros("version_ts") > epoch_micros
+    current = last_per_key(versions.where(~later), ["content_id"], ["version_ts", *LOG_ORDER])
+    return versions.where(later).unionByName(current)
+
+
 def with_current_item(events: DataFrame, catalogue: DataFrame, how: str = "left") -> DataFrame:
     """Add the attributes that each event's item has in the catalogue as it stands."""
     items = catalogue.select(F.col("id").alias("content_id"), *ITEM_ATTRIBUTES.names)

@@ -69,12 +69,14 @@ def _earliest_for_all_values(claims: DataFrame, unique: Sequence[str], order: st
     return reduce(lambda left, right: left.join(right, order), earliest)
 
 
-def _replay_chains(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
-    """The winners among the earliest claims of every set of claims that are connected by collisions.
+def _chain_heads(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
+    """Claims under a ``_chain`` that collisions do not cross, each chain cut to what one task can hold.
 
-    No decision depends on a later claim, so a set that is too large for a task is settled from its
-    beginning, and its remainder stays open for the next pass.
+    No decision depends on a later claim, so a chain that is too long is settled from its beginning,
+    and its remainder stays open for the next pass.
     """
+    if claims.count() <= task_rows(claims):
+        return claims.select(F.lit(0).alias("_chain"), order, *unique)
     links = [
         lookup_join(claims, claims.groupBy(name).agg(F.min(order).alias("_rival")), [name]).select(order, "_rival")
         for name in unique
@@ -82,7 +84,12 @@ def _replay_chains(claims: DataFrame, unique: Sequence[str], order: str) -> Data
     chains = connected_components(reduce(DataFrame.unionByName, links)).toDF(order, "_chain")
     chained = claims.join(chains, order, "left").withColumn("_chain", F.coalesce("_chain", order))
     counted = with_running(chained, ["_chain"], [order], "_earlier", sum_before(F.lit(1)))
-    heads = counted.where(F.col("_earlier") < task_rows(claims)).select("_chain", order, *unique)
+    return counted.where(F.col("_earlier") < task_rows(claims)).select("_chain", order, *unique)
+
+
+def _replay_chains(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
+    """The winners among the earliest claims of every chain."""
+    heads = _chain_heads(claims, unique, order)
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, set()

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.draws import Draws
-from playtally.operators.ordered import last_before, number_rows, with_running
-from playtally.operators.skew import hot_groups, is_small
+from playtally.operators.ordered import last_before, number_rows, with_running, with_running_in_one_task
+from playtally.operators.sizes import fits_broadcast, is_small
+from playtally.operators.skew import hot_groups, task_rows
+from playtally.session import shuffle_partitions
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -19,7 +21,7 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     skip the shuffle and meet a broadcast of just those keys' rows; the rest is shuffled evenly.
     """
     keys = list(keys)
-    hot = None if is_small(dimension) else hot_groups(facts, keys)
+    hot = None if is_small(facts) or fits_broadcast(dimension) else hot_groups(facts, keys)
     if hot is None:
         return facts.join(dimension, keys, how)
     # Hot keys are known by their hash, which depends on the type.
@@ -43,6 +45,9 @@ def asof_join(
     Of versions with equal times the one with the greatest ``precedence`` wins. Facts without a match
     get nulls. Both sides are merged into one timeline per key, so the work is a sort and does not
     grow with facts times versions. A version travels as a whole: its nulls hide older values.
+
+    The facts of a hot key are dealt over all tasks, which each get a copy of its versions. If there
+    are too many of those as well, its timeline is cut into ranges of time instead.
     """
     usable = versions.select(
         *keys,
@@ -54,13 +59,47 @@ def asof_join(
     timeline = facts.withColumns({"_time": fact_time, "_is_fact": F.lit(True)}).unionByName(
         usable, allowMissingColumns=True
     )
-    order = ["_time", "_is_fact", "_precedence"]
-    matched = with_running(timeline, keys, order, "_match", last_before(F.col("_version")))
+    order, latest = ["_time", "_is_fact", "_precedence"], last_before(F.col("_version"))
+    hot = hot_groups(timeline, keys)
+    if hot is None:
+        matched = with_running_in_one_task(timeline, keys, order, "_match", latest)
+    elif timeline.where(hot & ~F.col("_is_fact")).count() <= task_rows(timeline):
+        matched = with_running_in_one_task(_dealt_to_lanes(timeline, hot), [*keys, "_lane"], order, "_match", latest)
+    else:
+        matched = with_running(timeline, keys, order, "_match", latest)
     return matched.where("_is_fact").select(*facts.columns, "_match.*")
 
 
+def next_join(
+    facts: DataFrame, later: DataFrame, keys: Sequence[str], fact_ts: str, later_ts: str, later_id: str
+) -> DataFrame:
+    """Give each fact the time and id of its key's earliest ``later`` row at or after its own time.
+
+    Of rows with equal times the one with the least integer id wins. Facts without a match get nulls.
+    """
+    # Negated times and ids turn "the latest at or before" into "the earliest at or after".
+    return asof_join(
+        facts,
+        later,
+        keys,
+        fact_time=-F.unix_micros(fact_ts),
+        version_time=-F.unix_micros(later_ts),
+        precedence=F.bitwise_not(later_id),
+        attributes=[later_id, later_ts],
+    )
+
+
 def random_join(facts: DataFrame, dimension: DataFrame, dimension_key: str, draws: Draws) -> DataFrame:
     """Give each fact one dimension row, drawn uniformly. An empty dimension leaves no facts."""
     numbered, count = number_rows(dimension, [dimension_key], "_pick")
     picked = facts.withColumn("_pick", draws.integer("pick", 0, max(count, 1) - 1))
     return picked.join(numbered, "_pick").drop("_pick")
+
+
+def _dealt_to_lanes(timeline: DataFrame, hot: Column) -> DataFrame:
+    """Add ``_lane``: one of many for a hot fact, every one for a hot version, and 0 for other keys."""
+    lanes = shuffle_partitions(timeline.sparkSession)
+    own = F.array(F.pmod(F.hash(*timeline.columns), F.lit(lanes)))
+    every = F.sequence(F.lit(0), F.lit(lanes - 1))
+    chosen = F.when(~hot, F.array(F.lit(0))).when(F.col("_is_fact"), own).otherwise(every)
+    return timeline.withColumn("_lane", F.explode(chosen))

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from playtally.operators.skew import hot_groups
 from playtally.scratch import materialize
 
+# Spark's generated ids give each task a block of this many.
+ROWS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class Running:
@@ -73,8 +76,7 @@ def along_groups(
     """
 
     def whole(part: DataFrame, name: str, running: Running) -> DataFrame:
-        within = running.fold(running.value).over(_earlier(keys, order))
-        return part.withColumn(name, running.combine(F.lit(None), within))
+        return with_running_in_one_task(part, keys, order, name, running)
 
     def in_ranges(part: DataFrame, name: str, running: Running) -> DataFrame:
         return _scan_ranges(part, keys, order, name, running)
@@ -92,6 +94,19 @@ def with_running(
     return along_groups(rows, keys, order, lambda part, scan: scan(part, name, running))
 
 
+def with_running_in_one_task(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, running: Running
+) -> DataFrame:
+    """``with_running`` as a plain window, for rows that are known to have no hot group."""
+    within = running.fold(running.value).over(_earlier(keys, order))
+    return rows.withColumn(name, running.combine(F.lit(None), within))
+
+
+def row_in_task() -> Column:
+    """A row's position among the rows of its task, from 0 and below ``ROWS_PER_TASK``."""
+    return F.monotonically_increasing_id() % ROWS_PER_TASK
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, first: int = 0, only_if: Column | None = None
 ) -> tuple[DataFrame, int]:
@@ -100,13 +115,15 @@ def number_rows(
     Rows that fail ``only_if`` get null. Each range of the order is numbered on its own; one count per
     range is collected to place them end to end.
     """
-    counts = F.lit(True) if only_if is None else only_if
-    ranged = _cut_into_ranges(rows, order)
-    by_range = dict(ranged.groupBy("_range").agg(F.count_if(counts)).collect())
+    skipped = F.lit(False) if only_if is None else ~only_if.eqNullSafe(True)
+    in_order = rows.repartitionByRange(*order).withColumn("_skipped", skipped).sortWithinPartitions("_skipped", *order)
+    # Spark picks range bounds anew for every execution, so the positions have to be stored.
+    placed = materialize(in_order.withColumns({"_range": F.spark_partition_id(), "_row": row_in_task()}))
+    by_range = dict(placed.where(~F.col("_skipped")).groupBy("_range").count().collect())
     sizes = [by_range.get(index, 0) for index in range(max(by_range, default=0) + 1)]
     starts = F.lit(list(accumulate(sizes, initial=first))).cast("array<long>")
-    number = F.get(starts, "_range") + F.count_if(counts).over(_earlier(["_range"], order))
-    return ranged.withColumn(name, F.when(counts, number)).drop("_range"), sum(sizes)
+    number = F.when(~F.col("_skipped"), F.get(starts, "_range") + F.col("_row"))
+    return placed.withColumn(name, number).drop("_skipped", "_range", "_row"), sum(sizes)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -123,16 +140,12 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    # Spark picks range bounds anew for every execution, so the assignment has to be stored.
-    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-
-
 def _scan_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, running: Running
 ) -> DataFrame:
     # The hash lets even rows that tie in the order spread over several ranges.
-    ranged = _cut_into_ranges(rows, [*keys, *order, F.xxhash64(*rows.columns)])
+    cut = rows.repartitionByRange(*keys, *order, F.xxhash64(*rows.columns))
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     piece = F.struct(*keys, "_range").alias("_piece")
     carried = (
         ranged.groupBy(*keys, "_range")

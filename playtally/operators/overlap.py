@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from playtally.operators.joins import lookup_join
 from playtally.operators.ordered import top_per_group
+from playtally.operators.sizes import reusable
 from playtally.scratch import materialize
 
 # A user with more items than this is heavy.
 HEAVY_USER_ITEMS = 256
-# The longest signature. Heavy users beyond this many are counted the ordinary way.
+# The longest signature. Heavy users beyond this many are counted the ordinary way, split over tasks.
 _SIGNATURE_USERS = 1024
 _PAIR = ["content_id", "other_id", "audience", "other_audience"]
 
@@ -54,7 +55,7 @@ def best_overlaps(
     items = members.groupBy("content_id").agg(F.count("*").alias("audience"), signature.alias("signature"))
     items = materialize(items.where(F.col("audience") >= min_shared))
 
-    pairs = _through_ordinary_users(members.where(~is_heavy), items, min_shared - len(heavy))
+    pairs = _through_ordinary_users(members.where(~is_heavy), items, min_shared - len(heavy), heavy_user_items)
     if len(heavy) >= min_shared:
         # A pair that is found both ways has its full count on the ordinary side.
         both = pairs.unionByName(_through_heavy_users(items, min_shared, partners, every_signature))
@@ -64,18 +65,14 @@ def best_overlaps(
     return qualified.select("content_id", "other_id", "shared_users", either.alias("either_users"))
 
 
-def _through_ordinary_users(members: DataFrame, items: DataFrame, min_ordinary: int) -> DataFrame:
+def _through_ordinary_users(members: DataFrame, items: DataFrame, min_ordinary: int, block_items: int) -> DataFrame:
     """The pairs that share an ordinary user, in both directions, with heavy users counted in."""
     members = lookup_join(members, items, ["content_id"], "left_semi")
-    counted = (
-        members.join(members.withColumnRenamed("content_id", "other_id"), "user_id")
-        .where(F.col("content_id") < F.col("other_id"))
-        .groupBy("content_id", "other_id")
-        .agg(F.count("*").alias("ordinary"))
-        .where(F.col("ordinary") >= min_ordinary)
-        .join(items, "content_id")
-        .join(_as_other(items), "other_id")
-    )
+    met = _meet_in_blocks(members, "user_id", "content_id", "other_id", block_items)
+    together = met.where(F.col("content_id") < F.col("other_id")).groupBy("content_id", "other_id").count()
+    counted = reusable(together.withColumnRenamed("count", "ordinary").where(F.col("ordinary") >= min_ordinary))
+    counted = lookup_join(counted, items, ["content_id"], "inner")
+    counted = lookup_join(counted, _as_other(items), ["other_id"], "inner")
     shared = F.col("ordinary") + F.size(F.array_intersect("signature", "other_signature"))
     mirrored = zip(["other_id", "content_id", "other_audience", "audience"], _PAIR)
     directions = F.array(F.struct(*_PAIR), F.struct(*[F.col(old).alias(new) for old, new in mirrored]))
@@ -94,7 +91,7 @@ def _through_heavy_users(items: DataFrame, min_shared: int, partners: int, every
     probes = items.select("signature").distinct().select("signature", F.explode(lighter).alias("user"))
     common = F.array_intersect("signature", "other_signature")
     related = (
-        probes.join(probes.withColumnRenamed("signature", "other_signature"), "user")
+        _meet_in_blocks(reusable(probes), "user", "signature", "other_signature", HEAVY_USER_ITEMS)
         .where((F.size(common) >= min_shared) & (F.array_max(common) == F.col("user")))
         .select("signature", "other_signature", F.size(common).cast("long").alias("shared_users"))
     )
@@ -105,5 +102,14 @@ def _through_heavy_users(items: DataFrame, min_shared: int, partners: int, every
     return pairs.select(*_PAIR, "shared_users")
 
 
+def _meet_in_blocks(entries: DataFrame, user: str, own: str, other: str, block_size: int) -> DataFrame:
+    """Join each entry to the others of its user. A long list is cut into blocks that go to different tasks."""
+    blocks = entries.groupBy(user).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
+    sized = lookup_join(entries, materialize(blocks), [user]).fillna({"blocks": 1})
+    in_every_block = sized.select(user, own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    in_one_block = sized.select(user, F.col(own).alias(other), F.pmod(F.hash(own), "blocks").alias("block"))
+    return in_every_block.join(in_one_block, [user, "block"])
+
+
 def _as_other(items: DataFrame) -> DataFrame:
     return items.toDF("other_id", "other_audience", "other_signature")

@@ -22,6 +22,9 @@ from playtally.session import shuffle_partitions
 
 _STEPS_PER_PASS = 8
 
+# Adds a named column to the nodes' values: what reaches each node if the last column moves one step.
+Push = Callable[[DataFrame, str], DataFrame]
+
 
 def walk_shares(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each node's ``score``, within the relative ``tolerance`` of its limit. Scores sum to 1.
@@ -35,7 +38,10 @@ def walk_shares(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolera
     origins = edges.groupBy("from_id").agg(F.sum("weight").alias("outflow"))
     flows = lookup_join(edges, origins.join(numbered.toDF("from_id", "node"), "from_id"), ["from_id"], "inner")
     flows = lookup_join(flows, numbered.toDF("to_id", "target"), ["to_id"], "inner")
-    push = _pusher(materialize(flows.selectExpr("node", "target", f"{follow}D * weight / outflow AS chance")))
+    moves = flows.selectExpr("node", "target", f"{follow}D * weight / outflow AS chance", "false AS stays")
+    # An edge of no chance from each node to itself carries the node's earlier values through a step.
+    stays = numbered.selectExpr("node", "node AS target", "0D AS chance", "true AS stays")
+    push = _pusher(materialize(moves.union(stays)))
 
     state, worst, total = numbered.selectExpr("node", "0D AS x", "1D AS r"), 1.0, 1.0
     # Dividing by the total can double a relative error.
@@ -44,37 +50,34 @@ def walk_shares(nodes: DataFrame, edges: DataFrame, follow: float = 0.85, tolera
     return numbered.join(state, "node").select(*nodes.columns, (F.col("x") / total).alias("score"))
 
 
-def _pusher(flows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """One step along the edges. Those of a hot node are dealt over all tasks, which each get its value."""
+def _pusher(flows: DataFrame) -> Push:
+    """One step along the edges. Those of a hot node are dealt over all tasks, which each get its values."""
     lanes, hot = shuffle_partitions(flows.sparkSession), hot_groups(flows, ["node"])
     if hot is not None:
         flows = flows.withColumn("lane", F.when(hot, F.pmod(F.hash("target"), F.lit(lanes))).otherwise(0))
 
-    def push(residual: DataFrame) -> DataFrame:
+    def push(values: DataFrame, name: str) -> DataFrame:
+        _, *earlier = values.columns
         if hot is not None:
             last_lane = F.when(hot, lanes - 1).otherwise(0)
-            residual = residual.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-        moved = flows.join(residual.hint("shuffle_hash"), ["node"] if hot is None else ["node", "lane"])
-        return moved.groupBy(F.expr("target AS node")).agg(F.expr("sum(r * chance) AS r")).where("node IS NOT NULL")
+            values = values.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        moved = flows.join(values.hint("shuffle_hash"), ["node"] if hot is None else ["node", "lane"])
+        kept = [F.expr(f"sum(if(stays, {column}, 0)) AS {column}") for column in earlier]
+        arrived = F.expr(f"sum({earlier[-1]} * chance) AS {name}")
+        return moved.groupBy(F.expr("target AS node")).agg(*kept, arrived)
 
     return push
 
 
-def _improve(state: DataFrame, push: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, float, float]:
+def _improve(state: DataFrame, push: Push) -> tuple[DataFrame, float, float]:
     """Push the residual along the edges several times. Returns the state, its worst residual and total.
 
     Instead of the last step it continues from the blend of all steps that has the least residual
     (reduced rank extrapolation), which saves more than half of the shuffles. The blend is taken only
     if it is better, so convergence is never slower than that of the plain iteration.
     """
-    residuals = [state]
-    for _ in range(_STEPS_PER_PASS):
-        residuals.append(push(residuals[-1]))
-    names = [f"r{step}" for step in range(len(residuals))]
-    entries = [residual.selectExpr("node", f"{step} AS step", "r") for step, residual in enumerate(residuals)]
-    stacked = reduce(DataFrame.union, entries).union(state.selectExpr("node", "-1", "x"))
-    columns = [F.expr(f"sum(if(step = {step}, r, 0)) AS {name}") for step, name in enumerate(["x", *names], -1)]
-    steps = materialize(stacked.groupBy("node").agg(*columns))
+    names = [f"r{step}" for step in range(_STEPS_PER_PASS + 1)]
+    steps = materialize(reduce(push, names[1:], state.withColumnRenamed("r", names[0])))
 
     # The guess of a step holds the residuals of the steps before it.
     blends = _least_residual_blend(steps, names), np.eye(len(names))[-1]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from playtally.functions.times import MICROS_PER_SECOND
 from playtally.operators.changelog import first_per_key
 from playtally.operators.joins import asof_join, lookup_join
-from playtally.operators.skew import is_small, task_rows
+from playtally.operators.sizes import is_small
+from playtally.operators.skew import task_rows
 from playtally.schemas import LOG_ORDER
 from playtally.scratch import materialize
 

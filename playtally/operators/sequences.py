@@ -56,16 +56,16 @@ def item_moves(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
 
 
 def sweep_intervals(intervals: DataFrame, key: str, start: Column, end: Column) -> DataFrame:
-    """One row per key and instant ``at`` which intervals start or end, in epoch microseconds.
+    """Two rows per interval, one ``at`` its start and one at its end, in epoch microseconds.
 
-    ``starting`` and ``ending`` count those intervals, and ``open_before`` the ones that were running
-    just before. The work is a sort of two marks per interval, however many of them overlap.
+    ``is_start`` tells them apart, and ``open_before`` counts the key's intervals that were running just
+    before. At one instant ends come before starts. The work is a sort, however many intervals overlap.
+    Intervals carry an ``id``.
     """
-    marks = intervals.select(key, F.posexplode(F.array(start, end)).alias("is_end", "at"))
-    instants = marks.groupBy(key, "at").agg(
-        F.sum(1 - F.col("is_end")).alias("starting"), F.sum("is_end").alias("ending")
-    )
-    return with_running(instants, [key], ["at"], "open_before", sum_before(F.col("starting") - F.col("ending")))
+    marks = intervals.select(key, "id", F.posexplode(F.array(end, start)).alias("is_start", "at"))
+    marks = marks.withColumn("is_start", F.col("is_start") == 1)
+    step = F.when(F.col("is_start"), 1).otherwise(-1)
+    return with_running(marks, [key], ["at", "is_start", "id"], "open_before", sum_before(step))
 
 
 def highest_point(level: Column, at: str = "at") -> Column:

@@ -13,13 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.sizes import is_small
 from playtally.session import shuffle_partitions
 
-SMALL_INPUT_BYTES = "spark.playtally.smallInputBytes"
 HOT_GROUP_ROWS = "spark.playtally.hotGroupRows"
 HOT_GROUP_SHARE = "spark.playtally.hotGroupShare"
 
-_DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 _DEFAULT_HOT_GROUP_ROWS = 100_000
 _PROBES_PER_HOT_GROUP = 1_000
 
@@ -29,16 +28,6 @@ def task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads fits one task, going by file sizes. Runs no job.
-
-    A source of unknown size, such as a broker or a database, is never small.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size())) < limit
-
-
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the hot groups, or None if there are none.
 

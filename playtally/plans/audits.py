@@ -12,6 +12,7 @@ from playtally.operators.changelog import last_per_key, snapshot
 from playtally.operators.constraints import content_rules, event_rules, repeated_values, violations
 from playtally.operators.joins import lookup_join
 from playtally.operators.quantiles import distribution, percentile
+from playtally.operators.sizes import reusable
 from playtally.schemas import CONTENT, LOG_ORDER
 
 SLOW_CAPTURE_MS = 5000
@@ -43,7 +44,7 @@ def orphaned_events(events: DataFrame, catalogue: DataFrame, item_changes: DataF
     known = catalogue.select("id", F.lit(True).alias("is_listed")).join(latest, "id", "full")
     status = known.select(F.col("id").alias("content_id"), "is_listed", "deleted")
     cause = F.when(F.col("deleted"), "deleted").when(~F.col("deleted"), "not_exported").otherwise("unknown")
-    orphans = lookup_join(named, status, ["content_id"]).where(F.col("is_listed").isNull())
+    orphans = lookup_join(named, reusable(status), ["content_id"]).where(F.col("is_listed").isNull())
     return orphans.select("id", "content_id", "event_ts", cause.alias("cause"))
 
 

@@ -13,10 +13,11 @@ from playtally.functions.times import utc_date
 from playtally.operators.changelog import last_per_key
 from playtally.operators.enrichment import enrich, enriched_columns, item_versions, with_current_item
 from playtally.operators.joins import lookup_join
+from playtally.operators.sizes import reusable
 from playtally.schemas import ENRICHED, ITEM_ATTRIBUTES, LOG_ORDER, record
 from playtally.scratch import materialize
 from playtally.sinks.dated import RevisableDays
-from playtally.sinks.tables import KeyedTable, matching
+from playtally.sinks.tables import KeyedTable, matching_ids
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +68,9 @@ def stale_events(events: DataFrame, catalogue: DataFrame, item_changes: DataFram
     old_names = {name: f"old_{name}" for name in ITEM_ATTRIBUTES.names}
     latest = last_per_key(item_versions(item_changes, "log_ts").drop("version_ts"), ["content_id"])
     packed = latest.select("content_id", *LOG_ORDER, F.struct(*old_names).alias("new"))
-    compared = with_current_item(packed, catalogue).where(F.col("new") != F.struct(*old_names))
+    compared = with_current_item(reusable(packed), catalogue).where(F.col("new") != F.struct(*old_names))
     corrected = compared.withColumnsRenamed(old_names).select("*", "new.*").drop("new")
-    return lookup_join(events.drop("raw_payload"), corrected, ["content_id"], "inner")
+    return lookup_join(events.drop("raw_payload"), reusable(corrected), ["content_id"], "inner")
 
 
 def restate(
@@ -107,7 +108,7 @@ def refresh_days(store: RevisableDays, event_changes: DataFrame, catalogue: Data
     latest = materialize(last_per_key(event_changes.drop("raw_payload"), ["id"]))
     stored, added = store.read(), _enrich_by_day(latest.where(~F.col("deleted")), catalogue)
 
-    steps = {"rows_before": stored, "removed": matching(latest, "id")(stored), "added": added}
+    steps = {"rows_before": stored, "removed": matching_ids(latest)(stored), "added": added}
     before, removed, gained = (rows.select("event_date", F.lit(name).alias("step")) for name, rows in steps.items())
     counts = before.union(removed).union(gained).groupBy("event_date")
     report = materialize(

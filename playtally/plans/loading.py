@@ -19,7 +19,7 @@ from playtally.operators.constraints import content_rules, event_rules, first_vi
 from playtally.operators.inserts import insertable, with_serial_ids
 from playtally.operators.joins import lookup_join
 from playtally.schemas import CONTENT, CONTENT_LOAD, EVENT, record
-from playtally.scratch import materialize
+from playtally.scratch import cached, materialize
 from playtally.sinks.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -172,7 +172,8 @@ def load_events(warehouse: Warehouse, lines: DataFrame, load: str, now: datetime
         unknown = F.when(F.col("item").isNotNull() & F.col("is_known").isNull(), "unknown_content")
         outcome = F.coalesce(first_violation(event_rules()), unknown, F.lit(INSERTED))
         inserted = F.col("outcome") == INSERTED
-        numbered = with_serial_ids(linked.select(*lines.columns, outcome.alias("outcome")), stored, "line_no", inserted)
+        with cached(linked.select(*lines.columns, outcome.alias("outcome"))) as judged:
+            numbered = with_serial_ids(judged, stored, "line_no", inserted)
         lowered = {name: F.when(inserted, F.lower(name)).otherwise(F.col(name)) for name in ("content_id", "user_id")}
         return numbered.withColumns({**lowered, "event_ts": F.coalesce("event_ts", F.when(inserted, now))})
 

@@ -14,7 +14,7 @@ from playtally.operators.repeats import collapse_copies, surplus_copies
 from playtally.schemas import MESSAGE
 from playtally.scratch import cached, materialize
 from playtally.sinks.files import publish
-from playtally.sinks.tables import matching
+from playtally.sinks.tables import matching_ids
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def merge_changes(table: DataFrame, changes: DataFrame, path: str, key: str = "i
     The column ``origin`` tells whether a row was ``kept``, ``replaced`` or ``inserted``.
     """
     latest = materialize(last_per_key(changes, [key]).select(*table.columns, "deleted"))
-    existing = matching(latest, key)(table.select(key)).withColumn("existed", F.lit(True))
+    existing = matching_ids(latest, key)(table.select(key)).withColumn("existed", F.lit(True))
     existed, deleted = F.col("existed").isNotNull(), F.col("deleted")
     with cached(latest.join(existing, key, "left")) as applied:
         written = applied.where(~deleted).select(

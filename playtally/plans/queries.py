@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 from playtally.defaults import CATALOGUE_EXPORTED_AT, EVENTS_EXPORTED_AT, LOADED_AT, SEED
 from playtally.operators.changelog import snapshot, version_history
 from playtally.operators.enrichment import enrich, enrich_at_event_time
+from playtally.operators.sizes import reusable
 from playtally.plans import audits, enriched_store, loading, maintenance, seeding
-from playtally.schemas import CONTENT, ENRICHED, EVENT, LOG_POSITION, only
+from playtally.schemas import CONTENT, ENRICHED, EVENT, LOG_POSITION
 from playtally.scratch import scratch_path
 from playtally.sinks.dated import RevisableDays
 from playtally.sinks.files import publish
 from playtally.sinks.tables import KeyedTable
-from playtally.sources.decoding import decode_changes, decode_flat
+from playtally.sources.archive import (
+    archived_topic,
+    read_event_changes,
+    read_item_changes,
+    read_logged_events,
+    read_messages,
+)
+from playtally.sources.decoding import decode_changes
 from playtally.sources.envelopes import item_hits
 from playtally.sources.tables import read_catalogue, read_content_load, read_event_load, read_events
-from playtally.sources.topics import archived_topic
 from playtally.sources.versions import versions_by_publication
 
 
@@ -35,7 +42,7 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_events_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored event, enriched with the catalogue version that was valid at its own time."""
-    versions = versions_by_publication(archived_topic(data_dir, "content_upsert_log").read(spark))
+    versions = reusable(versions_by_publication(read_messages(spark, data_dir, "content_upsert_log")))
     return publish(enrich_at_event_time(read_events(spark, data_dir), versions), scratch_path(spark, "enriched"))
 
 
@@ -51,7 +58,7 @@ def restated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the enriched events that catalogue corrections made stale, and list their old and new values."""
     events, catalogue = read_events(spark, data_dir), read_catalogue(spark, data_dir)
     table = KeyedTable(spark, scratch_path(spark, "enriched"), ENRICHED, "id", base=enrich(events, catalogue))
-    changes = _item_changes(spark, data_dir, "content_type", "length_seconds")
+    changes = read_item_changes(spark, data_dir, "id", "content_type", "length_seconds")
     return enriched_store.restate(table, events, catalogue, changes)
 
 
@@ -60,7 +67,7 @@ def refreshed_days(spark: SparkSession, data_dir: str, *, since: datetime = EVEN
     catalogue = read_catalogue(spark, data_dir)
     store = RevisableDays(spark, scratch_path(spark, "days"), enriched_store.ENRICHED_BY_DAY)
     enriched_store.fill_days(store, read_events(spark, data_dir), catalogue)
-    messages = archived_topic(data_dir, "event_cdc_log").read(spark).where(F.col("log_ts") >= since)
+    messages = read_messages(spark, data_dir, "event_cdc_log").where(F.col("log_ts") >= since)
     return enriched_store.refresh_days(store, decode_changes(messages, EVENT), catalogue)
 
 
@@ -120,18 +127,20 @@ def appended_events(spark: SparkSession, data_dir: str, *, now: datetime = LOADE
 
 def dated_copy_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the event table into dated folders; control totals that prove the copy complete."""
-    return maintenance.copy_manifest(maintenance.copy_by_date(read_events(spark, data_dir), scratch_path(spark, "events")))
+    copy = maintenance.copy_by_date(read_events(spark, data_dir), scratch_path(spark, "events"))
+    return maintenance.copy_manifest(copy)
 
 
 def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported event table, brought up to date with the captured inserts, updates and deletes."""
-    changes = decode_changes(archived_topic(data_dir, "event_cdc_log").read(spark), EVENT)
+    changes = read_event_changes(spark, data_dir)
     return maintenance.merge_changes(read_events(spark, data_dir), changes, scratch_path(spark, "events")).rows
 
 
 def compacted_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the event change log to the last message per key; the kept positions and what they replace."""
-    kept = maintenance.compact_topic(archived_topic(data_dir, "event_cdc_log").read(spark), scratch_path(spark, "topic"))
+    messages = archived_topic(data_dir, "event_cdc_log").read(spark)
+    kept = maintenance.compact_topic(messages, scratch_path(spark, "topic"))
     return kept.select(*LOG_POSITION, "log_ts", F.col("msg_value").isNull().alias("is_tombstone"), "superseded")
 
 
@@ -142,12 +151,12 @@ def removed_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replayed_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalogue, rebuilt from its change topic alone."""
-    return snapshot(_item_changes(spark, data_dir, *CONTENT.names[1:]), CONTENT.names)
+    return snapshot(read_item_changes(spark, data_dir), CONTENT.names)
 
 
 def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's history table: one validity period per distinct state of each item."""
-    history = version_history(_item_changes(spark, data_dir, *CONTENT.names[1:]), CONTENT.names)
+    history = version_history(read_item_changes(spark, data_dir), CONTENT.names)
     return publish(history, scratch_path(spark, "history"))
 
 
@@ -158,13 +167,13 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that break a declared key, in the pending catalogue load and in the flat event topic."""
-    logged = _logged_events(spark, data_dir, "id")
+    logged = read_logged_events(spark, data_dir, "id")
     return audits.duplicate_keys(read_catalogue(spark, data_dir), read_content_load(spark, data_dir), logged)
 
 
 def orphaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events on an item that is missing from the catalogue, and why it is missing."""
-    changes = _item_changes(spark, data_dir)
+    changes = read_item_changes(spark, data_dir, "id")
     return audits.orphaned_events(read_events(spark, data_dir), read_catalogue(spark, data_dir), changes)
 
 
@@ -172,35 +181,25 @@ def replica_differences(
     spark: SparkSession, data_dir: str, *, exported_at: datetime = CATALOGUE_EXPORTED_AT
 ) -> DataFrame:
     """For each item, whether replaying the change topic up to the export reproduces the exported row."""
-    changes = _item_changes(spark, data_dir, *CONTENT.names[1:])
+    changes = read_item_changes(spark, data_dir)
     return audits.compare_replica(read_catalogue(spark, data_dir), changes, exported_at)
 
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table against the flat topic, by day: lost, unexported and repeatedly delivered events."""
-    return audits.compare_capture(read_events(spark, data_dir), _logged_events(spark, data_dir, "id", "event_ts"))
+    return audits.compare_capture(read_events(spark, data_dir), read_logged_events(spark, data_dir, "id", "event_ts"))
 
 
 def scoreboard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeats inflate the scoreboard's totals and late events set its last-seen times back."""
-    return audits.scoreboard_drift(item_hits(archived_topic(data_dir, "event_mixed_log").read(spark), "id"))
+    return audits.scoreboard_drift(item_hits(read_messages(spark, data_dir, "event_mixed_log"), "id"))
 
 
 def capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how long database changes took to reach the topic, which reveals capture stalls."""
-    messages = archived_topic(data_dir, "event_cdc_log").read(spark)
-    return audits.capture_lag(decode_changes(messages, only(EVENT, "id")))
+    return audits.capture_lag(read_event_changes(spark, data_dir, "id"))
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> loading.Warehouse:
     exports = read_catalogue(spark, data_dir), read_events(spark, data_dir)
     return loading.Warehouse(spark, scratch_path(spark, "warehouse"), *exports)
-
-
-def _item_changes(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    messages = archived_topic(data_dir, "content_cdc_log").read(spark)
-    return decode_changes(messages, only(CONTENT, "id", *attributes))
-
-
-def _logged_events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return decode_flat(archived_topic(data_dir, "event_json_log").read(spark), only(EVENT, *fields))

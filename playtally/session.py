@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default encoding has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch generates more classes than the default of 100, which would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream gets a class loader of its own and shares no generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

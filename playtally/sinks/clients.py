@@ -1,15 +1,11 @@
-"""Clients for outside systems. They run inside tasks, with one connection per task.
-
-The stand-ins open no connection. They serve dry runs and failure drills.
-"""
+"""Clients for outside systems. They run inside tasks, with one connection per task."""
 
 from __future__ import annotations
 
 import http.client
-import json
 import sys
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 from urllib.parse import urlsplit
@@ -93,52 +89,3 @@ class RedisScoreStore:
                 transaction.execute()
 
             yield put
-
-
-class AcceptingReceiver:
-    """A stand-in that answers every body with status 200."""
-
-    def connect(self) -> AbstractContextManager[Post]:
-        return nullcontext(self.post)
-
-    def post(self, body: str, timeout: float) -> int:
-        return 200
-
-
-class UnreliableReceiver(AcceptingReceiver):
-    """A stand-in that refuses event ids ending in 00, times out on 01 and answers 02 with status 500."""
-
-    def post(self, body: str, timeout: float) -> int:
-        event_id = json.loads(body)["id"]
-        ending = "" if event_id is None else f"{abs(event_id):02d}"[-2:]
-        if ending == "00":
-            raise ConnectionRefusedError("connection refused")
-        if ending == "01":
-            raise TimeoutError(f"no answer within {timeout} s")
-        return 500 if ending == "02" else 200
-
-
-@dataclass(frozen=True)
-class DeviceRejectingReceiver(AcceptingReceiver):
-    """A stand-in that fails every body from one device."""
-
-    device: str
-
-    def post(self, body: str, timeout: float) -> int:
-        if json.loads(body)["device"] == self.device:
-            raise ConnectionResetError("connection reset")
-        return 200
-
-
-@dataclass(frozen=True)
-class RefusingScoreStore:
-    """A stand-in that refuses the items whose id has one of the given endings, like a lost shard."""
-
-    endings: tuple[str, ...]
-
-    def connect(self) -> AbstractContextManager[Put]:
-        return nullcontext(self.put)
-
-    def put(self, content_id: str, total: float, last_ts: int) -> None:
-        if content_id.endswith(self.endings):
-            raise ConnectionRefusedError("shard unavailable")

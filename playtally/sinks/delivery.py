@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from playtally.functions.json_fields import json_object
 from playtally.schemas import LOG_PLACE, LOG_POSITION, OUTBOUND, only, record
 from playtally.sinks.clients import Receiver, ScoreStore
-from playtally.sinks.tables import BatchTable
+from playtally.sinks.tables import BatchLog
 
 POST_TIMEOUT_SECONDS = 2.0
 # The ``source`` member of every posted body.
 BODY_SOURCE = "fanout"
+# The outcomes of a post.
+SENT, FAILED = "sent", "failed"
 
 DELIVERY = record(only(LOG_PLACE, *LOG_POSITION), OUTBOUND, outcome="string", error="string")
 
@@ -34,7 +36,7 @@ def attempt(client: Receiver | ScoreStore, *arguments: Column | str) -> Column:
                         errors.append(None)
                     except Exception as error:
                         errors.append(f"{type(error).__name__}: {error}")
-                        log.info("%s failed for %s: %s", type(client).__name__, values[0], errors[-1])
+                        log.warning("%s failed for %s: %s", type(client).__name__, values[0], errors[-1])
                 yield pa.array(errors, pa.string())
 
     # Marked as nondeterministic so that the optimizer never repeats or moves the calls.
@@ -58,7 +60,7 @@ class Outbox:
         self, spark: SparkSession, path: str, receiver: Receiver, connections: int | None = None
     ) -> None:
         self.path, self.receiver, self.connections = path, receiver, connections
-        self._outcomes = BatchTable(spark, path, DELIVERY)
+        self._outcomes = BatchLog(spark, path, DELIVERY)
 
     def post(self, events: DataFrame, batch_id: int) -> None:
         """Post one body per event. Any answer counts as ``sent``; no answer counts as ``failed``."""
@@ -66,7 +68,7 @@ class Outbox:
         if self.connections:
             bodies = bodies.repartition(self.connections)
         tried = bodies.withColumn("error", attempt(self.receiver, "body", F.lit(POST_TIMEOUT_SECONDS)))
-        outcome = F.when(F.col("error").isNull(), "sent").otherwise("failed")
+        outcome = F.when(F.col("error").isNull(), SENT).otherwise(FAILED)
         self._outcomes.write(tried.withColumn("outcome", outcome), batch_id)
 
     def read(self) -> DataFrame:

@@ -12,13 +12,14 @@ from playtally.operators.changelog import as_initial_changes
 from playtally.operators.enrichment import enrich
 from playtally.schemas import ENRICHED, LOG_POSITION
 from playtally.scratch import scratch_path
-from playtally.sinks.clients import UnreliableReceiver
 from playtally.sinks.delivery import Outbox, outbound_bodies
 from playtally.sinks.files import publish
 from playtally.sinks.json_topics import append_json, read_appended, read_upserted, upsert_json
+from playtally.sinks.stand_ins import UnreliableReceiver
+from playtally.sources.archive import read_messages
 from playtally.sources.envelopes import accepted_messages
 from playtally.sources.tables import read_catalogue, read_events
-from playtally.sources.topics import FileTopic, archived_topic
+from playtally.sources.topics import FileTopic
 
 
 def backfilled_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +59,4 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_messages(archived_topic(data_dir, "event_mixed_log").read(spark))
+    return accepted_messages(read_messages(spark, data_dir, "event_mixed_log"))

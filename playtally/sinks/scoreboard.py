@@ -12,7 +12,7 @@ from playtally.schemas import LOG_PLACE, record
 from playtally.scratch import cached
 from playtally.sinks.clients import ScoreStore
 from playtally.sinks.delivery import attempt
-from playtally.sinks.tables import BatchTable, Transform, matching, summed
+from playtally.sinks.tables import BatchLog, BatchTable, Transform, matching, summed
 
 _TOTAL = record(content_id="string", total="double")
 _LAST_SEEN = record(LOG_PLACE, content_id="string", last_ts="long")
@@ -31,7 +31,7 @@ class Scoreboard:
         self.last_seen = BatchTable(
             spark, f"{path}/last_ts", _LAST_SEEN, lambda rows: last_per_key(rows, ["content_id"])
         )
-        self.refusals = BatchTable(spark, f"{path}/refusals", _REFUSAL)
+        self.refusals = BatchLog(spark, f"{path}/refusals", _REFUSAL)
 
     def add(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Count a batch of events. Returns the events whose scores were stored."""

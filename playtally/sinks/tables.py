@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from playtally.operators.changelog import last_per_key
-from playtally.operators.skew import is_small
+from playtally.operators.joins import lookup_join
+from playtally.operators.sizes import is_small
 from playtally.schemas import LOG_ORDER, LOG_PLACE, record
 from playtally.sinks.files import publish_once
 from playtally.storage import Location, OwnFolders
@@ -30,6 +32,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
+def stacked(*frames: DataFrame) -> DataFrame:
+    """All rows of several frames; a column that one of them lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
 def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     """The rows of any number of Parquet folders, none included."""
     return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
@@ -78,6 +85,25 @@ class AppendTable:
         return f"{self.path}/load-{load}"
 
 
+class BatchLog:
+    """Rows that a stream only ever appends, one folder per micro-batch. Any Parquet reader can open it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows unless they are there already, and return them as stored."""
+        folder = f"{self.path}/batch={batch_id:010d}"
+        publish_once(rows.select(*self.schema.names), folder)
+        return read_folders(self.spark, self.schema, [folder])
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        if not Location(self.spark, self.path).exists():
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+
+
 class _Span(NamedTuple):
     """The micro-batches that one folder holds, both ends included."""
 
@@ -86,7 +112,7 @@ class _Span(NamedTuple):
 
 
 class BatchTable:
-    """A table that a stream adds to, one folder per micro-batch.
+    """State that a stream adds to and reads back, one folder per micro-batch.
 
     ``combine`` folds the rows of several batches into one row per key, for example by summing or by
     keeping the last. It has to be associative. It runs when the table is read, so writing a batch
@@ -171,17 +197,22 @@ class BatchTable:
 
 
 def matching(wanted: DataFrame, *keys: str) -> Transform:
-    """Picks the rows whose ``keys`` occur in ``wanted``.
+    """Picks the rows whose ``keys`` occur in ``wanted``, however many rows share one."""
+    return lambda rows: lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def matching_ids(wanted: DataFrame, key: str = "id") -> Transform:
+    """``matching`` for a serial key.
 
     Serial ids grow with time, so for a large table their range is also handed to the scan, which then
     skips the older files by their statistics.
     """
 
     def pick(rows: DataFrame) -> DataFrame:
-        if isinstance(rows.schema[keys[0]].dataType, LongType) and not is_small(rows):
-            low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-            rows = rows.where(F.col(keys[0]).between(low, high))
-        return rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+        if not is_small(rows):
+            low, high = wanted.agg(F.min(key), F.max(key)).first()
+            rows = rows.where(F.col(key).between(low, high))
+        return rows.join(wanted.select(key).distinct(), key, "left_semi")
 
     return pick
 

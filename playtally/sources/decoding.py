@@ -94,7 +94,8 @@ def classify_upserts(messages: DataFrame, schema: StructType, key: str = "id") -
     parsed = with_document(messages, "_key", "msg_key", text_members(in_key))
     parsed = with_document(parsed, "_value", "msg_value", text_members(in_value))
     rows = parsed.selectExpr("*", *typed_fields("_key.document", in_key), *typed_fields("_value.document", in_value))
-    classified = rows.withColumn("reason", F.expr(f"if(`{key}` IS NULL, 'bad_key', nullif(_value.defect, 'tombstone'))"))
+    reason = f"if(`{key}` IS NULL, 'bad_key', nullif(_value.defect, 'tombstone'))"
+    classified = rows.withColumn("reason", F.expr(reason))
     return classified.selectExpr(*CLASSIFIED, "_value.defect <=> 'tombstone' AS deleted", *schema.names)
 
 

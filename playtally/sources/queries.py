@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from playtally.defaults import CATALOGUE_EXPORTED_AT
 from playtally.schemas import CONTENT, EVENT, LOG_POSITION
-from playtally.sources.decoding import decode_changes, decode_flat, decode_upserts, with_version_time
+from playtally.sources.archive import archived_topic, read_event_changes, read_logged_events, read_messages
+from playtally.sources.decoding import decode_upserts, with_version_time
 from playtally.sources.envelopes import accepted_messages
 from playtally.sources.inspection import as_searchable_text, field_census, partition_report
 from playtally.sources.tables import TABLES, read_table
-from playtally.sources.topics import archived_topic
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,26 +39,24 @@ def topic_scan(spark: SparkSession, data_dir: str, *, since: datetime = CATALOGU
 
 def decoded_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured event changes as typed rows: the old row of a delete, the new row of anything else."""
-    changes = decode_changes(archived_topic(data_dir, "event_cdc_log").read(spark), EVENT)
-    return changes.select(*LOG_POSITION, "log_ts", "op", *EVENT.names)
+    return read_event_changes(spark, data_dir).select(*LOG_POSITION, "log_ts", "op", *EVENT.names)
 
 
 def decoded_item_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed catalogue topic as typed upserts and deletes. A broken message is never a delete."""
-    changes = decode_upserts(archived_topic(data_dir, "content_upsert_log").read(spark), CONTENT)
+    changes = decode_upserts(read_messages(spark, data_dir, "content_upsert_log"), CONTENT)
     op = F.when(F.col("deleted"), "delete").otherwise("upsert")
     return with_version_time(changes).select(*LOG_POSITION, op.alias("op"), "version_ts", *CONTENT.names)
 
 
 def decoded_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat event topic as typed rows, skipping bad documents and nulling bad fields."""
-    events = decode_flat(archived_topic(data_dir, "event_json_log").read(spark), EVENT)
-    return events.select(*LOG_POSITION, *EVENT.names)
+    return read_logged_events(spark, data_dir).select(*LOG_POSITION, *EVENT.names)
 
 
 def normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted messages of the mixed topic in one shape, with epoch time and engagement seconds."""
-    return accepted_messages(archived_topic(data_dir, "event_mixed_log").read(spark)).select(
+    return accepted_messages(read_messages(spark, data_dir, "event_mixed_log")).select(
         *LOG_POSITION,
         "shape",
         "id",
@@ -75,9 +73,9 @@ def normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def searchable_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and value of the mixed topic as text, including null, non-JSON and non-UTF-8 ones."""
-    return as_searchable_text(archived_topic(data_dir, "event_mixed_log").read(spark))
+    return as_searchable_text(read_messages(spark, data_dir, "event_mixed_log"))
 
 
 def topic_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift in the mixed topic: each shape's members and JSON kinds, how often and since when."""
-    return field_census(archived_topic(data_dir, "event_mixed_log").read(spark))
+    return field_census(read_messages(spark, data_dir, "event_mixed_log"))

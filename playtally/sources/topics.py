@@ -14,7 +14,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.schemas import LOG_ORDER, MESSAGE, record
+from playtally.operators.ordered import ROWS_PER_TASK, row_in_task
+from playtally.operators.sizes import across_cores, reusable
+from playtally.schemas import LOG_ORDER, LOG_POSITION, MESSAGE, record
 from playtally.session import shuffle_partitions
 from playtally.sinks.files import publish_once
 from playtally.storage import Location
@@ -25,8 +27,6 @@ Start = Literal["earliest", "latest"] | datetime
 _ORIGIN = record(origin_partition="integer", origin_offset="long")
 _STORED = record(MESSAGE, _ORIGIN)
 _START_OFFSETS = record(log_partition="integer", first_offset="long")
-# Spark numbers the rows of a task in this many bits; each batch gets one such block of offsets.
-_OFFSET_BITS = 33
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_RECORDS_PER_TASK = 500_000
 
@@ -52,7 +52,7 @@ class FileTopic:
         messages = self._all(spark)
         if self.start == "earliest":
             return messages
-        return self._from_offsets(messages, self._start_offsets(spark))
+        return self._from_offsets(messages, reusable(self._start_offsets(spark)))
 
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages as a stream. The start is resolved once and kept in the ``progress`` folder."""
@@ -72,11 +72,10 @@ class FileTopic:
 
     def write(self, messages: DataFrame, batch_id: int, keyed: bool) -> None:
         """Append one batch, exactly once. See ``spread`` for how messages find their partition."""
-        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _OFFSET_BITS) - 1)
         stored = spread(messages, self.partitions, keyed).select(
             "log_ts",
             F.spark_partition_id().alias("log_partition"),
-            (row_in_task + (batch_id << _OFFSET_BITS)).alias("log_offset"),
+            (batch_id * ROWS_PER_TASK + row_in_task()).alias("log_offset"),
             F.lit(posixpath.basename(self.path.rstrip("/"))).alias("topic"),
             "msg_key",
             "msg_value",
@@ -167,9 +166,9 @@ def open_topic(location: str, start: Start = "earliest", batch_limit: int | None
     return FileTopic(location, start, batch_limit)
 
 
-def archived_topic(data_dir: str, name: str, start: Start = "earliest") -> FileTopic:
-    """A topic that is archived in a data folder."""
-    return FileTopic(f"{data_dir}/{name}.parquet", start)
+def for_parsing(messages: DataFrame) -> DataFrame:
+    """Messages, laid out so that decoding them keeps every core busy."""
+    return across_cores(messages, *LOG_POSITION)
 
 
 def spread(messages: DataFrame, partitions: int | None, keyed: bool) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql.types import StructType
 
 from playtally.scratch import scratch_scope
 from playtally.sinks.tables import BatchTable, Transform
-from playtally.sources.topics import Topic
+from playtally.sources.topics import Topic, for_parsing
 from playtally.storage import Location
 
+# Takes one micro-batch and its number.
+Process = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -59,13 +62,12 @@ class Consumer:
             if Location(spark, f"{path}/_writer").text_or_create(identity) != identity:
                 raise ValueError(f"{path} is written by another consumer; give {self.name!r} a new folder")
 
-    def run(
-        self,
-        stream: DataFrame,
-        process: Callable[[DataFrame, int], None],
-        outputs: Iterable[str],
-        mode: str = "append",
-    ) -> StreamingQuery:
+    def follow(self, spark: SparkSession, topic: Topic, process: Process, outputs: Iterable[str]) -> StreamingQuery:
+        """Hand a topic's raw messages to ``process``, batch by batch. It writes to the folders ``outputs``."""
+        stream = self.subscribe(spark, topic)
+        return self.run(stream, lambda messages, batch_id: process(for_parsing(messages), batch_id), outputs)
+
+    def run(self, stream: DataFrame, process: Process, outputs: Iterable[str], mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch and its number to ``process``. Waits for the end unless continuous."""
 
         def process_and_tidy(batch: DataFrame, batch_id: int) -> None:

@@ -1,79 +1,41 @@
 """Streams that enrich events while the catalogue keeps changing.
 
-Each job follows an event topic and a catalogue topic. A micro-batch always takes all catalogue
-messages that are there, whatever the limit on events, and stores them as versions first. An event is
-then matched by time against those versions, so the batch it falls into makes no difference.
+Captured changes meet their item as it stood when they were logged. Flat events meet the version of
+their own time, either at once or after waiting for a watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import replace
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.times import DAY, MICROS_PER_SECOND
+from playtally.functions.times import MICROS_PER_SECOND
 from playtally.operators.changelog import last_per_key
-from playtally.operators.enrichment import ITEM_VERSION, enrich_at_event_time, enriched_columns, with_item_as_of
-from playtally.operators.skew import is_small
+from playtally.operators.enrichment import enrich_at_event_time, enriched_columns, with_item_as_of
 from playtally.schemas import ENRICHED, ENRICHED_WITH_TEXT_TIME, EVENT, LOG_ORDER, LOG_PLACE, only, record
 from playtally.scratch import cached
 from playtally.sinks.json_topics import append_json, upsert_json
-from playtally.sinks.tables import Transform, matching
+from playtally.sinks.tables import Transform
 from playtally.sources.decoding import decode_changes, decode_flat
 from playtally.sources.topics import Topic
 from playtally.sources.versions import versions_by_arrival, versions_by_publication
-from playtally.streaming.consumer import Consumer
+from playtally.streaming.catalogue import VERSION_RETENTION_SECONDS, LiveCatalogue
+from playtally.streaming.consumer import Consumer, Process
 from playtally.streaming.state import WATERMARK_DELAY_SECONDS, Counters, PartitionWatermarks
 
 # The payload plays no part in enrichment, so it is not even decoded.
 _EVENT_FIELDS = only(EVENT, *[name for name in EVENT.names if name != "raw_payload"])
 
 
-class _LiveCatalogue:
-    """The stored versions of a catalogue topic that a consumer follows alongside an event topic."""
-
-    def __init__(self, spark: SparkSession, consumer: Consumer, decode: Transform) -> None:
-        self._spark, self._consumer, self._decode = spark, consumer, decode
-        self._versions = consumer.state(spark, "item_versions", ITEM_VERSION)
-
-    def follow(
-        self,
-        events: Topic,
-        catalogue: Topic,
-        process: Callable[[DataFrame, int], None],
-        outputs: Iterable[str],
-        retain: Callable[[DataFrame, int], DataFrame] = lambda versions, batch_id: versions,
-    ) -> StreamingQuery:
-        """Run ``process`` on the event messages of each batch once its catalogue messages are stored."""
-        event_stream = self._consumer.subscribe(self._spark, events, "events")
-        item_stream = self._consumer.subscribe(self._spark, replace(catalogue, batch_limit=None), "catalogue")
-        both = event_stream.withColumn("is_event", F.lit(True)).unionByName(
-            item_stream.withColumn("is_event", F.lit(False))
-        )
-
-        def split(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                versions = self._decode(batch.where(~F.col("is_event")))
-                self._versions.write(versions, batch_id, lambda stored: retain(stored, batch_id))
-                process(batch.where(F.col("is_event")), batch_id)
-
-        return self._consumer.run(both, split, outputs)
-
-    def versions_for(self, events: DataFrame) -> DataFrame:
-        """The stored versions; of a long history only those that the events can meet are shuffled."""
-        versions = self._versions.read()
-        return versions if is_small(versions) else matching(events, "content_id")(versions)
-
-
 def follow_enriched_changes(
     spark: SparkSession,
     events: Topic,
     catalogue: Topic,
     consumer: Consumer,
-    deliver: Callable[[DataFrame, int], None],
+    deliver: Process,
     outputs: Iterable[str],
     select: Transform = lambda changes: changes,
 ) -> StreamingQuery:
@@ -82,7 +44,7 @@ def follow_enriched_changes(
     Each change meets its item as it stood when the change was logged; later catalogue changes never
     revise it. A malformed envelope on either topic stops the stream.
     """
-    live = _LiveCatalogue(spark, consumer, versions_by_arrival)
+    live = LiveCatalogue(spark, consumer, versions_by_arrival, _earliest_log_time)
 
     def process(messages: DataFrame, batch_id: int) -> None:
         with cached(select(decode_changes(messages, _EVENT_FIELDS).drop("op", "commit_ms"))) as changes:
@@ -129,7 +91,7 @@ def enrich_by_event_time(
 
     Events that are out of order are enriched like any others; the counter ``late_events`` reports them.
     """
-    live = _LiveCatalogue(spark, consumer, versions_by_publication)
+    live = LiveCatalogue(spark, consumer, versions_by_publication)
     watermarks, counters = PartitionWatermarks(spark, consumer), Counters(spark, consumer)
 
     def process(messages: DataFrame, batch_id: int) -> None:
@@ -158,11 +120,12 @@ class WatermarkedEnrichment:
         spark: SparkSession,
         consumer: Consumer,
         delay_seconds: int = WATERMARK_DELAY_SECONDS,
-        retention_seconds: int = 7 * DAY,
+        retention_seconds: int = VERSION_RETENTION_SECONDS,
     ) -> None:
         self._delay = delay_seconds * MICROS_PER_SECOND
-        self._retention = retention_seconds * MICROS_PER_SECOND
-        self._live = _LiveCatalogue(spark, consumer, versions_by_publication)
+        self._live = LiveCatalogue(
+            spark, consumer, versions_by_publication, lambda _, batch_id: self._watermark(batch_id), retention_seconds
+        )
         self._counters = Counters(spark, consumer)
         self._held = consumer.state(
             spark, "held_events", record(LOG_PLACE, _EVENT_FIELDS), lambda rows: last_per_key(rows, ["id"])
@@ -178,7 +141,7 @@ class WatermarkedEnrichment:
             with cached(_timed_events(messages)) as arrived:
                 self._release(arrived, sink, batch_id)
 
-        return self._live.follow(events, catalogue, process, sink.folders, self._unexpired)
+        return self._live.follow(events, catalogue, process, sink.folders)
 
     def waiting(self) -> DataFrame:
         """The events that are still held, enriched with the versions known so far."""
@@ -205,11 +168,6 @@ class WatermarkedEnrichment:
         stored = self._watermarks.read(before).first()
         return stored.micros if stored else self._BEFORE_ALL
 
-    def _unexpired(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        recent = F.unix_micros("version_ts") > self._watermark(before=batch_id) - self._retention
-        in_force = last_per_key(versions.where(~recent), ["content_id"], ["version_ts", *LOG_ORDER])
-        return versions.where(recent).unionByName(in_force)
-
 
 def enrich_behind_watermark(
     spark: SparkSession, events: Topic, catalogue: Topic, sink: Topic, consumer: Consumer
@@ -218,10 +176,14 @@ def enrich_behind_watermark(
     return WatermarkedEnrichment(spark, consumer).run(events, catalogue, sink)
 
 
+def _earliest_log_time(messages: DataFrame, batch_id: int) -> int | None:
+    return messages.agg(F.min(F.unix_micros("log_ts"))).first()[0]
+
+
 def _timed_events(messages: DataFrame) -> DataFrame:
     return decode_flat(messages, _EVENT_FIELDS).dropna(subset=["id", "event_ts"])
 
 
-def _upsert_at_event_time(events: DataFrame, live: _LiveCatalogue, sink: Topic, batch_id: int) -> None:
+def _upsert_at_event_time(events: DataFrame, live: LiveCatalogue, sink: Topic, batch_id: int) -> None:
     enriched = enrich_at_event_time(last_per_key(events, ["id"]), live.versions_for(events), *LOG_ORDER)
     upsert_json(enriched.withColumn("deleted", F.lit(False)), ENRICHED_WITH_TEXT_TIME, sink, batch_id)

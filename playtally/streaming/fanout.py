@@ -14,9 +14,9 @@ from playtally.functions.times import utc_iso_text
 from playtally.operators.changelog import as_initial_changes
 from playtally.schemas import ENRICHED, EVENT, LOG_PLACE, only, record
 from playtally.scratch import cached
-from playtally.sinks.delivery import Outbox
+from playtally.sinks.delivery import SENT, Outbox
 from playtally.sinks.scoreboard import Scoreboard
-from playtally.sinks.tables import KeyedTable, matching
+from playtally.sinks.tables import KeyedTable, matching_ids, stacked
 from playtally.sources.decoding import decode_flat, usable
 from playtally.sources.envelopes import classify_envelopes
 from playtally.sources.topics import Topic, at_origin
@@ -62,7 +62,7 @@ def fan_out(
                 deliver(events, batch_id)
 
     outputs = [sink.path for sink in (scoreboard, outbox, quarantine) if sink]
-    return consumer.run(consumer.subscribe(spark, topic), process, outputs)
+    return consumer.follow(spark, topic, process, outputs)
 
 
 def enrich_then_fan_out(
@@ -128,6 +128,21 @@ def deliver_everywhere(
     return follow_enriched_changes(spark, events, catalogue, consumer, deliver, outputs)
 
 
+def delivery_totals(table: KeyedTable, scoreboard: Scoreboard, outbox: Outbox) -> DataFrame:
+    """Per item, what each sink of ``deliver_everywhere`` holds. What is absent counts 0."""
+    sinks = stacked(
+        table.read().select("content_id", "id", "content_type"),
+        scoreboard.totals.read(),
+        outbox.read().select("content_id", "outcome"),
+    )
+    return sinks.groupBy("content_id").agg(
+        F.count("id").alias("stored_rows"),
+        F.count("content_type").alias("typed_rows"),
+        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
+        F.count_if(F.col("outcome") == SENT).alias("posts"),
+    )
+
+
 class ScoreboardBackfill:
     """Scores an exported history, then continues from a topic of flat events that overlaps with it.
 
@@ -152,10 +167,10 @@ class ScoreboardBackfill:
 
         def process(messages: DataFrame, batch_id: int) -> None:
             new = firsts.admit(decode_flat(messages, self._FIELDS).dropna(subset=["id"]), batch_id)
-            exported = matching(new, "id")(self.history.select("id"))
+            exported = matching_ids(new)(self.history.select("id"))
             self._score(new.join(exported, "id", "left_anti"), batch_id + 1)
 
-        return self.consumer.run(self.consumer.subscribe(self.spark, topic), process, [self.scoreboard.path])
+        return self.consumer.follow(self.spark, topic, process, [self.scoreboard.path])
 
     def _score(self, events: DataFrame, batch_id: int) -> None:
         timed = events.withColumn("ts_epoch", F.unix_seconds(F.coalesce("event_ts", "log_ts")))

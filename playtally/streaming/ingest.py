@@ -13,7 +13,7 @@ from playtally.operators.enrichment import enrich
 from playtally.schemas import ENRICHED, EVENT, LOG_PLACE, LOG_POSITION, only, record
 from playtally.scratch import cached
 from playtally.sinks.dated import DailyArchive
-from playtally.sinks.tables import BatchTable, KeyedTable
+from playtally.sinks.tables import BatchLog, KeyedTable
 from playtally.sources.decoding import classify_flat, classify_upserts, decode_flat, usable
 from playtally.sources.envelopes import ACCEPTED_MESSAGE, accepted_messages, classify_envelopes
 from playtally.sources.topics import Topic
@@ -36,7 +36,7 @@ class MessageSorter:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        self.accepted = BatchTable(spark, f"{path}/accepted", ACCEPTED_MESSAGE)
+        self.accepted = BatchLog(spark, f"{path}/accepted", ACCEPTED_MESSAGE)
         self.rejected = Quarantine(spark, f"{path}/rejected")
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
@@ -45,7 +45,7 @@ class MessageSorter:
                 self.accepted.write(usable(classified), batch_id)
                 self.rejected.add(classified, batch_id)
 
-        return consumer.run(consumer.subscribe(self.spark, topic), process, [self.path])
+        return consumer.follow(self.spark, topic, process, [self.path])
 
 
 class LateEventSorter:
@@ -53,8 +53,8 @@ class LateEventSorter:
 
     def __init__(self, spark: SparkSession, path: str, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> None:
         self.spark, self.path, self.delay_seconds = spark, path, delay_seconds
-        self.on_time = BatchTable(spark, f"{path}/on_time", TIMED_EVENT)
-        self.late = BatchTable(spark, f"{path}/late", record(TIMED_EVENT, late_ms="long"))
+        self.on_time = BatchLog(spark, f"{path}/on_time", TIMED_EVENT)
+        self.late = BatchLog(spark, f"{path}/late", record(TIMED_EVENT, late_ms="long"))
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
         watermarks = PartitionWatermarks(self.spark, consumer, self.delay_seconds)
@@ -68,7 +68,7 @@ class LateEventSorter:
                 self.on_time.write(judged.where(~F.col("late")), batch_id)
                 self.late.write(judged.where(F.col("late")).withColumn("late_ms", late_ms), batch_id)
 
-        return consumer.run(consumer.subscribe(self.spark, topic), process, [self.path])
+        return consumer.follow(self.spark, topic, process, [self.path])
 
 
 class RedeliveryFilter:
@@ -81,7 +81,7 @@ class RedeliveryFilter:
         self, spark: SparkSession, path: str, period_seconds: int = REDELIVERY_PERIOD_SECONDS
     ) -> None:
         self.spark, self.path, self.period_seconds = spark, path, period_seconds
-        self.kept = BatchTable(spark, f"{path}/kept", ACCEPTED_MESSAGE)
+        self.kept = BatchLog(spark, f"{path}/kept", ACCEPTED_MESSAGE)
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
         recent = RecentIds(self.spark, consumer, self.period_seconds)
@@ -93,7 +93,7 @@ class RedeliveryFilter:
                 recent.remember(kept, batch_id)
                 counters.add(kept.agg((events.count() - F.count("*")).alias("dropped")), batch_id)
 
-        return consumer.run(consumer.subscribe(self.spark, topic), process, [self.path])
+        return consumer.follow(self.spark, topic, process, [self.path])
 
 
 class ColumnarLanding:
@@ -114,7 +114,7 @@ class ColumnarLanding:
                 enriched = enrich(usable(classified), catalogue(), *LOG_POSITION)
                 self.store.append(enriched.withColumn("event_date", utc_date("event_ts")), batch_id)
 
-        return consumer.run(consumer.subscribe(self.spark, topic), process, [self.path])
+        return consumer.follow(self.spark, topic, process, [self.path])
 
 
 def merge_upserts(
@@ -128,4 +128,4 @@ def merge_upserts(
             table.apply(usable(classified), batch_id)
             counters.add(classified.agg(F.count("reason").alias("skipped")), batch_id)
 
-    return consumer.run(consumer.subscribe(spark, topic), process, [table.path])
+    return consumer.follow(spark, topic, process, [table.path])

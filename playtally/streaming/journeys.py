@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.metrics import is_event, play_ms
 from playtally.functions.times import HOUR
-from playtally.operators.joins import asof_join
+from playtally.operators.joins import next_join
 from playtally.operators.sequences import SESSION_GAP_SECONDS, sessionize
 from playtally.schemas import EVENT, only, record
 from playtally.sinks.tables import GroupedTable, matching
@@ -52,7 +52,7 @@ class LiveSessions:
             sums = [F.sum(name).alias(name) for name in ("events", "play_ms")]
             self._sessions.replace(sessionize(activity, bounds, *bounds, sums, self.gap_seconds), batch_id)
 
-        return consumer.run(consumer.subscribe(self.spark, topic), process, [self.path])
+        return consumer.follow(self.spark, topic, process, [self.path])
 
     def read(self) -> DataFrame:
         """One row per session."""
@@ -93,22 +93,20 @@ class PlayFinishMatches:
             finishes = new.unionByName(earlier).where(is_event("finish"))
             self._matches.replace(self._match(plays, finishes), batch_id)
 
-        return consumer.run(consumer.subscribe(self.spark, topic), process, [self.path])
+        return consumer.follow(self.spark, topic, process, [self.path])
 
     def read(self) -> DataFrame:
         """One row per play."""
         return self._matches.read()
 
     def _match(self, plays: DataFrame, finishes: DataFrame) -> DataFrame:
-        # Negated times and ids turn "the latest at or before" into "the earliest at or after".
-        followed = asof_join(
+        followed = next_join(
             plays.select(*self._PAIR, F.col("id").alias("play_id"), F.col("event_ts").alias("play_ts")),
             finishes.select(*self._PAIR, F.col("id").alias("finish_id"), F.col("event_ts").alias("finish_ts")),
             self._PAIR,
-            fact_time=-F.unix_millis("play_ts"),
-            version_time=-F.unix_millis("finish_ts"),
-            precedence=F.bitwise_not("finish_id"),
-            attributes=["finish_id", "finish_ts"],
+            fact_ts="play_ts",
+            later_ts="finish_ts",
+            later_id="finish_id",
         )
         wait = F.unix_millis("finish_ts") - F.unix_millis("play_ts")
         in_time = wait <= self.within_seconds * 1000

@@ -7,7 +7,6 @@ and returns what the sinks then hold. Posts go to stand-in receivers.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +14,15 @@ from pyspark.sql import functions as F
 from playtally.defaults import CATALOGUE_EXPORTED_AT
 from playtally.schemas import CONTENT, ENRICHED, ENRICHED_WITH_TEXT_TIME, LOG_POSITION
 from playtally.scratch import materialize, scratch_folder
-from playtally.sinks.clients import AcceptingReceiver, DeviceRejectingReceiver, RefusingScoreStore
 from playtally.sinks.delivery import Outbox
-from playtally.sinks.files import publish
 from playtally.sinks.json_topics import read_appended, read_upserted
 from playtally.sinks.scoreboard import Scoreboard
+from playtally.sinks.stand_ins import AcceptingReceiver, DeviceRejectingReceiver, RefusingScoreStore
 from playtally.sinks.tables import KeyedTable
+from playtally.sources.archive import archived_topic
 from playtally.sources.tables import read_catalogue, read_events
-from playtally.sources.topics import FileTopic, archived_topic
-from playtally.streaming import enrichment, fanout, ingest, journeys, totals, windows
+from playtally.sources.topics import FileTopic
+from playtally.streaming import drills, enrichment, fanout, ingest, journeys, totals, windows
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import Quarantine
 
@@ -88,58 +87,18 @@ def delivered_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
     table = fanout.enriched_table(spark, f"{folder}/enriched")
     scoreboard, outbox = _score_and_post_sinks(spark, folder)
     fanout.deliver_everywhere(spark, *_change_topics(data_dir), consumer, table, scoreboard, outbox)
-    sinks = _stacked(
-        table.read().select("content_id", "id", "content_type"),
-        scoreboard.totals.read(),
-        outbox.read().select("content_id", "outcome"),
-    )
-    return sinks.groupBy("content_id").agg(
-        F.count("id").alias("stored_rows"),
-        F.count("content_type").alias("typed_rows"),
-        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
-        F.count_if(F.col("outcome") == "sent").alias("posts"),
-    )
+    return fanout.delivery_totals(table, scoreboard, outbox)
 
 
 def fanout_failure_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fan-out against a store and a receiver that both fail in part; scores and posts per item."""
-    folder, consumer = _workspace(spark)
-    scoreboard = Scoreboard(spark, f"{folder}/scores", RefusingScoreStore(endings=("e", "f")))
-    outbox = Outbox(spark, f"{folder}/posts", DeviceRejectingReceiver("tv-os"))
-    fanout.fan_out(spark, _mixed(data_dir), consumer, scoreboard, outbox)
-    sinks = _stacked(
-        scoreboard.totals.read(), scoreboard.refusals.read(), outbox.read().select("content_id", "outcome")
-    )
-    return sinks.groupBy("content_id").agg(
-        F.sum(F.coalesce("messages", F.col("total").cast("long"))).alias("messages"),
-        F.sum("total").alias("total"),
-        F.count("outcome").alias("posts_tried"),
-        F.count_if(F.col("outcome") == "failed").alias("posts_failed"),
-    )
-
-
-def fanout_resume_drill(
-    spark: SparkSession, data_dir: str, *, stop_at: datetime = CATALOGUE_EXPORTED_AT
-) -> DataFrame:
-    """Stop the scoreboard stream, resume it, and replay it under a new identity; the scores after each run.
-
-    The archive is handed over in two instalments. ``consumed`` counts what a run itself read.
-    """
-    folder, _ = _workspace(spark)
-    archive, topic = _mixed(data_dir).read(spark), FileTopic(f"{folder}/topic")
+    store, receiver = RefusingScoreStore(endings=("e", "f")), DeviceRejectingReceiver("tv-os")
+    return drills.failure_drill(spark, _mixed(data_dir), scratch_folder(spark, "stream"), store, receiver)
 
-    def run(name: str, identity: str) -> DataFrame:
-        scoreboard = Scoreboard(spark, f"{folder}/scores-{identity}")
-        earlier = scoreboard.totals.read().withColumnRenamed("total", "earlier")
-        fanout.fan_out(spark, topic, Consumer(f"{folder}/progress", identity), scoreboard)
-        consumed = (F.col("total") - F.coalesce("earlier", F.lit(0.0))).cast("long")
-        scores = scoreboard.read().join(earlier, "content_id", "left")
-        return scores.select(F.lit(name).alias("run_name"), "content_id", "total", "last_ts", consumed.alias("consumed"))
 
-    publish(archive.where(F.col("log_ts") < stop_at), f"{topic.path}/before-stop")
-    stopped = run("stopped", "first")
-    publish(archive.where(F.col("log_ts") >= stop_at), f"{topic.path}/after-stop")
-    return _stacked(stopped, run("resumed", "first"), run("replayed", "second"))
+def fanout_resume_drill(spark: SparkSession, data_dir: str, *, stop_at: datetime = CATALOGUE_EXPORTED_AT) -> DataFrame:
+    """Stop the scoreboard stream, resume it, and replay it under a new identity; the scores after each run."""
+    return drills.resume_drill(spark, _mixed(data_dir), scratch_folder(spark, "stream"), stop_at)
 
 
 def backfilled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,10 +217,6 @@ def _score_and_post_sinks(spark: SparkSession, folder: str) -> tuple[Scoreboard,
     return Scoreboard(spark, f"{folder}/scores"), Outbox(spark, f"{folder}/posts", AcceptingReceiver())
 
 
-def _stacked(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
 def _mixed(data_dir: str) -> FileTopic:
     return archived_topic(data_dir, "event_mixed_log")
 

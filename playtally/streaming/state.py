@@ -21,7 +21,7 @@ from playtally.operators.ordered import max_before, with_running
 from playtally.operators.repeats import drop_redeliveries
 from playtally.schemas import LOG_ORDER, LOG_POSITION, REJECTED_MESSAGE, record
 from playtally.scratch import cached
-from playtally.sinks.tables import BatchTable, Transform, matching, summed
+from playtally.sinks.tables import BatchLog, Transform, matching_ids, summed
 from playtally.streaming.consumer import Consumer
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ class RecentIds:
 
     def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The events of a batch that are no redeliveries. Pass them to ``remember`` afterwards."""
-        last_kept = self.remembered.read(before=batch_id, pick=matching(events, "id"))
+        last_kept = self.remembered.read(before=batch_id, pick=matching_ids(events))
         return drop_redeliveries(events, last_kept, self._period_seconds)
 
     def remember(self, kept: DataFrame, batch_id: int) -> None:
@@ -95,7 +95,7 @@ class FirstDeliveries:
     def admit(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The first message, in log order, of each id that no earlier batch had."""
         with cached(first_per_key(events, ["id"])) as firsts:
-            seen = self.events.read(before=batch_id, pick=matching(firsts, "id"))
+            seen = self.events.read(before=batch_id, pick=matching_ids(firsts))
             return self.events.write(firsts.join(seen, "id", "left_anti"), batch_id)
 
 
@@ -104,7 +104,7 @@ class Quarantine:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._messages = BatchTable(spark, path, REJECTED_MESSAGE)
+        self._messages = BatchLog(spark, path, REJECTED_MESSAGE)
 
     def add(self, classified: DataFrame, batch_id: int) -> None:
         """Store the classified messages that have a ``reason``, and log a line for each reason."""

@@ -13,7 +13,7 @@ from playtally.functions.metrics import is_event
 from playtally.operators.scores import tally
 from playtally.schemas import EVENT, only, record
 from playtally.scratch import cached
-from playtally.sinks.tables import GroupedTable, KeyedTable, matching
+from playtally.sinks.tables import GroupedTable, KeyedTable, matching, matching_ids
 from playtally.sources.decoding import decode_changes
 from playtally.sources.envelopes import item_hits
 from playtally.sources.topics import Topic
@@ -67,14 +67,14 @@ class NetScoreboard:
         self._events = KeyedTable(spark, f"{path}/live_events", self._EVENT, "id")
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
-        return consumer.run(consumer.subscribe(self.spark, topic), self._apply, [self.path])
+        return consumer.follow(self.spark, topic, self._apply, [self.path])
 
     def read(self) -> DataFrame:
         """One row per item that has live events."""
         return self._items.read().where(F.col("events") > 0)
 
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        touched = matching(self._events.apply(decode_changes(messages, self._EVENT), batch_id), "id")
+        touched = matching_ids(self._events.apply(decode_changes(messages, self._EVENT), batch_id))
         moves = self._signed(self._events.read(pick=touched), 1, "added_ts").unionByName(
             self._signed(self._events.read(batch_id, touched), -1, "removed_ts"), allowMissingColumns=True
         )
@@ -110,7 +110,7 @@ class NetScoreboard:
             return certain
         of_these_items = matching(doubtful, "content_id")
         # All changes of an id are needed to tell whether it is live, also those on other items.
-        live = self._events.read(pick=lambda rows: matching(of_these_items(rows), "id")(rows))
+        live = self._events.read(pick=lambda rows: matching_ids(of_these_items(rows))(rows))
         newest = live.groupBy("content_id").agg(F.max("event_ts").alias("newest_ts"))
         return certain.unionByName(doubtful.join(newest, "content_id", "left"))
 
@@ -132,7 +132,7 @@ class HeavyHitters:
         self.summary = GroupedTable(spark, path, self._SUMMARY, [])
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
-        return consumer.run(consumer.subscribe(self.spark, topic), self._merge, [self.path])
+        return consumer.follow(self.spark, topic, self._merge, [self.path])
 
     def read(self) -> DataFrame:
         """One row per reported item, with its estimated ``messages`` and the exact ``all_messages``."""

@@ -32,6 +32,8 @@ from playtally.streaming.state import WATERMARK_DELAY_SECONDS
 
 LEADERBOARD_WINDOW_SECONDS = 600
 
+_MOST_NAMED_HOURS = 1000
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -71,13 +73,18 @@ class _Panes:
         window = F.explode(self._windows.starts(F.col("pane"))).alias("window")
         if batch_id == 0:
             return added.select("*", window)
-        # A batch touches few hours, and naming them lets the scan skip the rest of the history.
-        reach = math.ceil(self._windows.length / HOUR)
-        touched = [row.hour for row in added.select("hour").distinct().collect()]
-        hours = {hour + step * HOUR for hour in touched for step in range(-reach, reach + 1)}
-        nearby = self._table.read(pick=lambda rows: rows.where(F.col("hour").isin(hours)))
+        nearby = self._table.read(pick=self._hours_around(added))
         return nearby.select("*", window).join(added.select(window).distinct(), "window", "left_semi")
 
+    def _hours_around(self, added: DataFrame) -> Transform | None:
+        """A batch usually touches few hours, and naming them lets the scan skip the rest of the history."""
+        touched = added.select("hour").distinct().take(_MOST_NAMED_HOURS + 1)
+        if len(touched) > _MOST_NAMED_HOURS:
+            return None
+        reach = math.ceil(self._windows.length / HOUR)
+        hours = {row.hour + step * HOUR for row in touched for step in range(-reach, reach + 1)}
+        return lambda panes: panes.where(F.col("hour").isin(hours))
+
     @staticmethod
     def _by_hour(totals: DataFrame) -> DataFrame:
         return totals.withColumn("hour", floor_to(F.col("pane"), HOUR))
@@ -101,7 +108,7 @@ class _ItemBoards:
             changed = panes.add(hits.groupBy(*keys).agg(F.count("*").alias("messages")), batch_id)
             self._boards.replace(self._rank(changed), batch_id)
 
-        return consumer.run(consumer.subscribe(self.spark, topic), process, [self.path])
+        return consumer.follow(self.spark, topic, process, [self.path])
 
     def read(self) -> DataFrame:
         """The current board of every window."""
@@ -190,7 +197,7 @@ class WindowAudience:
             )
             self._sizes.replace(sizes, batch_id)
 
-        return consumer.run(consumer.subscribe(self.spark, topic), process, [self.path])
+        return consumer.follow(self.spark, topic, process, [self.path])
 
     def read(self) -> DataFrame:
         """One row per window that has messages."""
@@ -229,7 +236,7 @@ class MinuteEngagement:
                 )
                 self._minutes.write(totals, batch_id)
 
-        return consumer.run(consumer.subscribe(self.spark, topic), process, [self.path])
+        return consumer.follow(self.spark, topic, process, [self.path])
 
     def read(self) -> DataFrame:
         """One row per minute and content type that has messages."""

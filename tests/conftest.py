@@ -9,7 +9,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from playtally.operators.skew import HOT_GROUP_ROWS, HOT_GROUP_SHARE, SMALL_INPUT_BYTES
+from playtally.operators.sizes import SMALL_INPUT_BYTES
+from playtally.operators.skew import HOT_GROUP_ROWS, HOT_GROUP_SHARE
 from playtally.scratch import scratch_scope
 from playtally.session import build_session
 from tests.support import settings

@@ -15,9 +15,10 @@ from playtally.plans import enriched_store, loading, maintenance, queries, seedi
 from playtally.schemas import CONTENT, ENRICHED, EVENT, EVENT_TYPES
 from playtally.sinks.dated import RevisableDays
 from playtally.sinks.tables import KeyedTable
+from playtally.sources.archive import archived_topic
 from playtally.sources.decoding import decode_changes
 from playtally.sources.tables import read_catalogue, read_content_load, read_event_load, read_events
-from playtally.sources.topics import FileTopic, archived_topic
+from playtally.sources.topics import FileTopic
 from tests.support import START, at, change, events_frame, frame, iso, messages_frame, rows_of
 
 NOW = datetime(2025, 3, 31, tzinfo=UTC)
