@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 
 import playtally
-from playtally.cli import batch_commands, stream_commands
+from playtally.cli import batch_commands, read_commands, stream_commands
 from playtally.scratch import scratch_scope
 from playtally.session import build_session
 
@@ -17,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that the launcher names")
     parser.add_argument("--quiet", action="store_true", help="leave out the jobs' reports")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*batch_commands.COMMANDS, *stream_commands.COMMANDS):
+    for command in (*read_commands.COMMANDS, *batch_commands.COMMANDS, *stream_commands.COMMANDS):
         command.add_to(commands)
     return parser
 

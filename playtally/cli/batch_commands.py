@@ -7,16 +7,19 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.cli.options import command, instant, option, required
+from playtally.cli.options import command, instant, option, required, switch
 from playtally.defaults import SEED
+from playtally.functions.times import utc_date
+from playtally.operators.enrichment import enrich, enrich_at_event_time
+from playtally.operators.sizes import reusable
 from playtally.plans import enriched_store, loading, maintenance, seeding
-from playtally.registry import ready_made_queries
-from playtally.schemas import CONTENT, CONTENT_LOAD, EVENT, EVENT_LOAD, only
-from playtally.sinks.dated import RevisableDays
+from playtally.schemas import CONTENT, CONTENT_LOAD, ENRICHED, EVENT, EVENT_LOAD, only
 from playtally.sinks.files import publish
+from playtally.sinks.tables import KeyedTable
 from playtally.sources.decoding import decode_changes
 from playtally.sources.tables import read_database_table, read_load, read_table
-from playtally.sources.topics import open_topic
+from playtally.sources.topics import for_parsing, open_topic
+from playtally.sources.versions import versions_by_publication
 
 EVENTS = required("--events", "Parquet table of events")
 CATALOGUE = required("--catalogue", "Parquet table of catalogue items")
@@ -31,18 +34,34 @@ LOAD = (
 )
 
 
+@command(EVENTS, CATALOGUE, OUTPUT, switch("--by-date", "write one folder per event date"))
+def enrich_table(spark: SparkSession, args: Namespace) -> None:
+    """Enrich stored events with the catalogue as it stands."""
+    enriched = enrich(_events(spark, args), _catalogue(spark, args))
+    if args.by_date:
+        enriched = enriched.withColumn("event_date", utc_date("event_ts"))
+    publish(enriched, args.output, args.by_date)
+
+
+@command(EVENTS, required("--catalogue-topic", "topic of keyed catalogue upserts"), OUTPUT)
+def enrich_history(spark: SparkSession, args: Namespace) -> None:
+    """Enrich stored events with the catalogue version of their own time."""
+    versions = reusable(versions_by_publication(_messages(spark, args.catalogue_topic)))
+    publish(enrich_at_event_time(_events(spark, args), versions), args.output)
+
+
 @command(
-    option("name", "one of: %(choices)s", choices=sorted(ready_made_queries()), metavar="NAME"),
-    required("--data", "data folder with one <table>.parquet per table"),
-    option("--output", "folder to create for the result; without it the first rows are shown"),
+    EVENTS,
+    CATALOGUE,
+    required("--catalogue-topic", "topic of captured catalogue changes"),
+    required("--corrections", "folder that the upserts are added to; export lays them over the enriched table"),
 )
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a data folder."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
-        publish(result, args.output)
-    else:
-        result.show(truncate=40)
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the enriched events that catalogue corrections made stale."""
+    table = KeyedTable(spark, args.corrections, ENRICHED, "id")
+    changes = decode_changes(_messages(spark, args.catalogue_topic), CONTENT)
+    stale = enriched_store.restate(table, _events(spark, args), _catalogue(spark, args), changes)
+    print(f"restated {stale.count()} events")
 
 
 @command(WAREHOUSE, CATALOGUE, EVENTS, NOW)
@@ -100,7 +119,7 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 @command(EVENTS, CHANGES, OUTPUT)
 def merge_events(spark: SparkSession, args: Namespace) -> None:
     """Write the event table as it is after the captured changes."""
-    changes = decode_changes(open_topic(args.changes).read(spark), EVENT)
+    changes = decode_changes(_messages(spark, args.changes), EVENT)
     maintenance.merge_changes(_events(spark, args), changes, args.output)
 
 
@@ -132,9 +151,9 @@ def rebuild_sink(spark: SparkSession, args: Namespace) -> None:
 )
 def refresh_days(spark: SparkSession, args: Namespace) -> None:
     """Apply event changes to a store of enriched days, rewriting only the days they touch."""
-    store, catalogue = RevisableDays(spark, args.store, enriched_store.ENRICHED_BY_DAY), _catalogue(spark, args)
+    store, catalogue = enriched_store.enriched_days(spark, args.store), _catalogue(spark, args)
     enriched_store.fill_days(store, _events(spark, args), catalogue)
-    messages = open_topic(args.changes).read(spark).where(F.col("log_ts") >= args.since)
+    messages = _messages(spark, args.changes).where(F.col("log_ts") >= args.since)
     report = enriched_store.refresh_days(store, decode_changes(messages, EVENT), catalogue)
     report.where("rewritten").orderBy("event_date").show(100)
 
@@ -143,6 +162,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> loading.Warehouse:
     return loading.Warehouse(spark, args.warehouse)
 
 
+def _messages(spark: SparkSession, topic: str) -> DataFrame:
+    return for_parsing(open_topic(topic).read(spark))
+
+
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.events, EVENT)
 
@@ -152,7 +175,9 @@ def _catalogue(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 COMMANDS = (
-    query,
+    enrich_table,
+    enrich_history,
+    restate,
     bootstrap,
     seed_content,
     seed_events,

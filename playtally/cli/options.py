@@ -22,17 +22,24 @@ class Command(NamedTuple):
 
     run: Run
     options: tuple[Option, ...]
+    epilog: str | None
 
     def add_to(self, commands: Any) -> None:
         summary = self.run.__doc__
-        parser = commands.add_parser(self.run.__name__.replace("_", "-"), help=summary, description=summary)
+        parser = commands.add_parser(
+            self.run.__name__.replace("_", "-"),
+            help=summary,
+            description=summary,
+            epilog=self.epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for flag, settings in self.options:
             parser.add_argument(flag, **settings)
         parser.set_defaults(run=self.run)
 
 
-def command(*options: Option) -> Callable[[Run], Command]:
-    return lambda run: Command(run, options)
+def command(*options: Option, epilog: str | None = None) -> Callable[[Run], Command]:
+    return lambda run: Command(run, options, epilog)
 
 
 def option(flag: str, meaning: str, **settings: Any) -> Option:

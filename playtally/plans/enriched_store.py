@@ -13,11 +13,12 @@ from playtally.functions.times import utc_date
 from playtally.operators.changelog import last_per_key
 from playtally.operators.enrichment import enrich, enriched_columns, item_versions, with_current_item
 from playtally.operators.joins import lookup_join
+from playtally.operators.picks import matching_ids
 from playtally.operators.sizes import reusable
 from playtally.schemas import ENRICHED, ITEM_ATTRIBUTES, LOG_ORDER, record
 from playtally.scratch import materialize
 from playtally.sinks.dated import RevisableDays
-from playtally.sinks.tables import KeyedTable, matching_ids
+from playtally.sinks.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +95,11 @@ def restate(
     )
 
 
+def enriched_days(spark: SparkSession, path: str) -> RevisableDays:
+    """A store of enriched events in one folder per event date."""
+    return RevisableDays(spark, path, ENRICHED_BY_DAY)
+
+
 def fill_days(store: RevisableDays, events: DataFrame, catalogue: DataFrame) -> None:
     """Give a new store all events, enriched. A store that has been filled is left alone."""
     if not store.exists():

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import utc_date
 from playtally.operators.changelog import compact_log, last_per_key
+from playtally.operators.picks import matching_ids
 from playtally.operators.repeats import collapse_copies, surplus_copies
 from playtally.schemas import MESSAGE
 from playtally.scratch import cached, materialize
 from playtally.sinks.files import publish
-from playtally.sinks.tables import matching_ids
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,11 @@ def merge_changes(table: DataFrame, changes: DataFrame, path: str, key: str = "i
 
 
 def compact_topic(messages: DataFrame, path: str) -> DataFrame:
-    """Write a topic with only the last message per key. Keys, values and offsets stay as they were."""
+    """Write a topic with only the last message per key. Keys, values and offsets stay as they were.
+
+    Of a captured delete only its tombstone is left, which is no change. The result therefore rebuilds
+    a table from nothing, but does not remove rows from an older export.
+    """
     return publish(compact_log(messages.select(*MESSAGE.names)), path)
 
 

@@ -5,7 +5,6 @@ A job that writes does so under a fresh scratch folder and returns what it store
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,6 @@ from playtally.operators.sizes import reusable
 from playtally.plans import audits, enriched_store, loading, maintenance, seeding
 from playtally.schemas import CONTENT, ENRICHED, EVENT, LOG_POSITION
 from playtally.scratch import scratch_path
-from playtally.sinks.dated import RevisableDays
 from playtally.sinks.files import publish
 from playtally.sinks.tables import KeyedTable
 from playtally.sources.archive import (
@@ -46,9 +44,8 @@ def enriched_events_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(enrich_at_event_time(read_events(spark, data_dir), versions), scratch_path(spark, "enriched"))
 
 
-def rebuilt_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuilt_sink(spark: SparkSession, data_dir: str, *, table: str = "playtally_trial_sink") -> DataFrame:
     """Replace the enriched sink with a freshly defined keyed table, and describe it as it is stored."""
-    table = f"enriched_events_{uuid.uuid4().hex}"
     events, catalogue = read_events(spark, data_dir), read_catalogue(spark, data_dir)
     enriched_store.rebuild_sink(events, catalogue, table, scratch_path(spark, "sink"))
     return enriched_store.describe_sink(spark, table)
@@ -65,7 +62,7 @@ def restated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def refreshed_days(spark: SparkSession, data_dir: str, *, since: datetime = EVENTS_EXPORTED_AT) -> DataFrame:
     """Apply the changes logged after the export to a store of enriched days; what each day lost and gained."""
     catalogue = read_catalogue(spark, data_dir)
-    store = RevisableDays(spark, scratch_path(spark, "days"), enriched_store.ENRICHED_BY_DAY)
+    store = enriched_store.enriched_days(spark, scratch_path(spark, "days"))
     enriched_store.fill_days(store, read_events(spark, data_dir), catalogue)
     messages = read_messages(spark, data_dir, "event_cdc_log").where(F.col("log_ts") >= since)
     return enriched_store.refresh_days(store, decode_changes(messages, EVENT), catalogue)

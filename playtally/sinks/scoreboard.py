@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from playtally.operators.changelog import last_per_key
 from playtally.operators.joins import lookup_join
+from playtally.operators.picks import Transform, matching
 from playtally.operators.scores import tally
 from playtally.schemas import LOG_PLACE, record
 from playtally.scratch import cached
 from playtally.sinks.clients import ScoreStore
 from playtally.sinks.delivery import attempt
-from playtally.sinks.tables import BatchLog, BatchTable, Transform, matching, summed
+from playtally.sinks.tables import BatchLog, BatchTable, summed
 
 _TOTAL = record(content_id="string", total="double")
 _LAST_SEEN = record(LOG_PLACE, content_id="string", last_ts="long")

@@ -8,7 +8,7 @@ expects one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.operators.changelog import last_per_key
-from playtally.operators.joins import lookup_join
-from playtally.operators.sizes import is_small
+from playtally.operators.picks import Transform
 from playtally.schemas import LOG_ORDER, LOG_PLACE, record
 from playtally.sinks.files import publish_once
 from playtally.storage import Location, OwnFolders
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
@@ -118,15 +115,22 @@ class BatchTable:
     keeping the last. It has to be associative. It runs when the table is read, so writing a batch
     costs what the batch holds and not what the table holds. Whenever ``FAN_IN`` neighbouring folders
     of equal span are complete they are folded into one, which keeps both the number of folders and
-    the number of times a row is rewritten logarithmic in the number of batches.
+    the number of times a row is rewritten logarithmic in the number of batches. A folded folder is
+    sorted by ``sort_key``, so that reading a range of that column skips most of its files.
     """
 
     FAN_IN = 16
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, combine: Transform | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        combine: Transform | None = None,
+        sort_key: str | None = None,
     ) -> None:
-        self.spark, self.path, self.schema, self.combine = spark, path, schema, combine
+        self.spark, self.path, self.schema = spark, path, schema
+        self.combine, self.sort_key = combine, sort_key
         self._written = OwnFolders()
 
     def write(self, rows: DataFrame, batch_id: int, retain: Transform | None = None) -> DataFrame:
@@ -173,7 +177,13 @@ class BatchTable:
         # Folders replaced by the previous fold have by now had time to lose their readers.
         self._written.remove(self.spark, [self._folder(span) for span in stored if span not in current])
         rows = self._combined([span for span in current if target.first <= span.first <= target.last], None)
-        self._publish((retain(rows) if retain else rows).hint("rebalance"), target)
+        self._publish(self._laid_out(retain(rows) if retain else rows), target)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if self.sort_key is None:
+            return rows.hint("rebalance")
+        # The hash lets rows with one value spread over several files.
+        return rows.repartitionByRange(self.sort_key, F.hash(*rows.columns)).sortWithinPartitions(self.sort_key)
 
     def _publish(self, rows: DataFrame, span: _Span) -> None:
         if publish_once(rows.select(*self.schema.names), self._folder(span)):
@@ -196,27 +206,6 @@ class BatchTable:
         return f"{self.path}/batches-{span.first:010d}-{span.last:010d}"
 
 
-def matching(wanted: DataFrame, *keys: str) -> Transform:
-    """Picks the rows whose ``keys`` occur in ``wanted``, however many rows share one."""
-    return lambda rows: lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
-
-
-def matching_ids(wanted: DataFrame, key: str = "id") -> Transform:
-    """``matching`` for a serial key.
-
-    Serial ids grow with time, so for a large table their range is also handed to the scan, which then
-    skips the older files by their statistics.
-    """
-
-    def pick(rows: DataFrame) -> DataFrame:
-        if not is_small(rows):
-            low, high = wanted.agg(F.min(key), F.max(key)).first()
-            rows = rows.where(F.col(key).between(low, high))
-        return rows.join(wanted.select(key).distinct(), key, "left_semi")
-
-    return pick
-
-
 def summed(keys: Sequence[str], *measures: str) -> Transform:
     """Combines rows by adding up their ``measures``."""
     return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
@@ -232,9 +221,8 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: StructType, key: str, base: DataFrame | None = None
     ) -> None:
         self.path, self.schema, self.key, self.base = path, schema, key, base
-        self._changes = BatchTable(
-            spark, path, record(schema, LOG_PLACE, deleted="boolean"), lambda rows: last_per_key(rows, [key])
-        )
+        change = record(schema, LOG_PLACE, deleted="boolean")
+        self._changes = BatchTable(spark, path, change, lambda rows: last_per_key(rows, [key]), sort_key=key)
 
     def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Apply a change frame. Returns the last change of each key that the batch touched."""

@@ -85,6 +85,11 @@ def decode_flat(messages: DataFrame, schema: StructType) -> DataFrame:
     return parsed.where("_value.defect IS NULL").selectExpr(*LOG_ORDER, _typed_once("_value.document", schema))
 
 
+def decode_timed_events(messages: DataFrame, schema: StructType) -> DataFrame:
+    """The flat events that can be told apart and placed in time: those with an ``id`` and an ``event_ts``."""
+    return decode_flat(messages, schema).dropna(subset=["id", "event_ts"])
+
+
 def classify_upserts(messages: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
     """Every message of a keyed topic as a change; ``reason`` is set if it has to be skipped.
 

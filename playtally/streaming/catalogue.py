@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.times import DAY, MICROS_PER_SECOND
 from playtally.operators.enrichment import ITEM_VERSION, versions_in_force_from
+from playtally.operators.picks import Transform, matching
 from playtally.operators.sizes import is_small
 from playtally.schemas import LOG_ORDER
 from playtally.scratch import cached
-from playtally.sinks.tables import Transform, matching
 from playtally.sources.topics import Topic, for_parsing
 from playtally.streaming.consumer import Consumer, Process
 

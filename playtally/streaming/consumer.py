@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from playtally.operators.picks import Transform
 from playtally.scratch import scratch_scope
-from playtally.sinks.tables import BatchTable, Transform
+from playtally.sinks.tables import BatchTable
 from playtally.sources.topics import Topic, for_parsing
 from playtally.storage import Location
 
@@ -46,10 +47,15 @@ class Consumer:
         return topic.stream(spark, f"{self.folder}/start/{role}")
 
     def state(
-        self, spark: SparkSession, name: str, schema: StructType, combine: Transform | None = None
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        combine: Transform | None = None,
+        sort_key: str | None = None,
     ) -> BatchTable:
         """A table of things to remember between batches. It lives with the progress, not in executors."""
-        return BatchTable(spark, f"{self.folder}/state/{name}", schema, combine)
+        return BatchTable(spark, f"{self.folder}/state/{name}", schema, combine, sort_key)
 
     def claim(self, spark: SparkSession, outputs: Iterable[str]) -> None:
         """Tie output folders to this identity.

@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.functions.times import MICROS_PER_SECOND
 from playtally.operators.changelog import last_per_key
 from playtally.operators.enrichment import enrich_at_event_time, enriched_columns, with_item_as_of
+from playtally.operators.picks import Transform
 from playtally.schemas import ENRICHED, ENRICHED_WITH_TEXT_TIME, EVENT, LOG_ORDER, LOG_PLACE, only, record
 from playtally.scratch import cached
 from playtally.sinks.json_topics import append_json, upsert_json
-from playtally.sinks.tables import Transform
-from playtally.sources.decoding import decode_changes, decode_flat
+from playtally.sources.decoding import decode_changes, decode_timed_events
 from playtally.sources.topics import Topic
 from playtally.sources.versions import versions_by_arrival, versions_by_publication
 from playtally.streaming.catalogue import VERSION_RETENTION_SECONDS, LiveCatalogue
@@ -95,7 +95,7 @@ def enrich_by_event_time(
     watermarks, counters = PartitionWatermarks(spark, consumer), Counters(spark, consumer)
 
     def process(messages: DataFrame, batch_id: int) -> None:
-        with cached(_timed_events(messages)) as arrived:
+        with cached(decode_timed_events(messages, _EVENT_FIELDS)) as arrived:
             judged = watermarks.judge(arrived.select(*LOG_ORDER, "event_ts"), batch_id)
             counters.add(judged.agg(F.count_if("late").alias("late_events")), batch_id)
             _upsert_at_event_time(arrived, live, sink, batch_id)
@@ -138,7 +138,7 @@ class WatermarkedEnrichment:
         """Follow both topics and upsert the released events by id."""
 
         def process(messages: DataFrame, batch_id: int) -> None:
-            with cached(_timed_events(messages)) as arrived:
+            with cached(decode_timed_events(messages, _EVENT_FIELDS)) as arrived:
                 self._release(arrived, sink, batch_id)
 
         return self._live.follow(events, catalogue, process, sink.folders)
@@ -180,10 +180,6 @@ def _earliest_log_time(messages: DataFrame, batch_id: int) -> int | None:
     return messages.agg(F.min(F.unix_micros("log_ts"))).first()[0]
 
 
-def _timed_events(messages: DataFrame) -> DataFrame:
-    return decode_flat(messages, _EVENT_FIELDS).dropna(subset=["id", "event_ts"])
-
-
 def _upsert_at_event_time(events: DataFrame, live: LiveCatalogue, sink: Topic, batch_id: int) -> None:
     enriched = enrich_at_event_time(last_per_key(events, ["id"]), live.versions_for(events), *LOG_ORDER)
     upsert_json(enriched.withColumn("deleted", F.lit(False)), ENRICHED_WITH_TEXT_TIME, sink, batch_id)

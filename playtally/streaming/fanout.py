@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.times import utc_iso_text
 from playtally.operators.changelog import as_initial_changes
+from playtally.operators.picks import matching_ids
 from playtally.schemas import ENRICHED, EVENT, LOG_PLACE, only, record
 from playtally.scratch import cached
 from playtally.sinks.delivery import SENT, Outbox
 from playtally.sinks.scoreboard import Scoreboard
-from playtally.sinks.tables import KeyedTable, matching_ids, stacked
+from playtally.sinks.tables import KeyedTable, stacked
 from playtally.sources.decoding import decode_flat, usable
 from playtally.sources.envelopes import classify_envelopes
 from playtally.sources.topics import Topic, at_origin

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.functions.metrics import is_event, play_ms
 from playtally.functions.times import HOUR
 from playtally.operators.joins import next_join
+from playtally.operators.picks import matching_nearby
 from playtally.operators.sequences import SESSION_GAP_SECONDS, sessionize
+from playtally.operators.sizes import reusable
 from playtally.schemas import EVENT, only, record
-from playtally.sinks.tables import GroupedTable, matching
-from playtally.sources.decoding import decode_flat
+from playtally.sinks.tables import BatchTable, GroupedTable, summed
+from playtally.sources.decoding import decode_timed_events
 from playtally.sources.topics import Topic
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import FirstDeliveries
@@ -24,33 +26,27 @@ from playtally.streaming.state import FirstDeliveries
 class LiveSessions:
     """User sessions that grow, and merge when a late event bridges them.
 
-    A batch's events are merged with their users' stored sessions; old events are not read again.
+    A batch's events are merged with the stored sessions next to them; old events are not read again.
+    Those sessions are taken back with negative figures, and the merged ones are added.
     """
 
+    _FIELDS = only(EVENT, "id", "user_id", "event_type", "event_ts", "duration_ms")
+    _BOUNDS = ("session_start", "session_end")
+    _SUMS = ("events", "play_ms")
+
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
         self.spark, self.path, self.gap_seconds = spark, path, gap_seconds
         schema = record(
             user_id="string", session_start="timestamp", session_end="timestamp", events="long", play_ms="long"
         )
-        self._sessions = GroupedTable(spark, path, schema, ["user_id"])
+        self._sessions = BatchTable(spark, path, schema, self._netted, sort_key="session_end")
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
-        fields = only(EVENT, "id", "user_id", "event_type", "event_ts", "duration_ms")
-        firsts = FirstDeliveries(self.spark, consumer, fields)
+        """Follow a topic of flat events."""
+        firsts = FirstDeliveries(self.spark, consumer, self._FIELDS)
 
         def process(messages: DataFrame, batch_id: int) -> None:
-            events = firsts.admit(decode_flat(messages, fields).dropna(subset=["id", "event_ts"]), batch_id)
-            moments = events.select(
-                "user_id",
-                F.col("event_ts").alias("session_start"),
-                F.col("event_ts").alias("session_end"),
-                F.lit(1).alias("events"),
-                play_ms().alias("play_ms"),
-            )
-            activity = moments.unionByName(self._sessions.read(batch_id, matching(events, "user_id")))
-            bounds = ["session_start", "session_end"]
-            sums = [F.sum(name).alias(name) for name in ("events", "play_ms")]
-            self._sessions.replace(sessionize(activity, bounds, *bounds, sums, self.gap_seconds), batch_id)
+            self._merge(firsts.admit(decode_timed_events(messages, self._FIELDS), batch_id), batch_id)
 
         return consumer.follow(self.spark, topic, process, [self.path])
 
@@ -58,6 +54,23 @@ class LiveSessions:
         """One row per session."""
         return self._sessions.read()
 
+    def _merge(self, events: DataFrame, batch_id: int) -> None:
+        moments = events.select(
+            "user_id",
+            *[F.col("event_ts").alias(name) for name in self._BOUNDS],
+            F.lit(1).alias("events"),
+            play_ms().alias("play_ms"),
+        )
+        stored = self._sessions.read(batch_id, matching_nearby(events, ["user_id"], *self._BOUNDS, self.gap_seconds))
+        stored = reusable(stored)
+        sums = [F.sum(name).alias(name) for name in self._SUMS]
+        merged = sessionize(moments.unionByName(stored), self._BOUNDS, *self._BOUNDS, sums, self.gap_seconds)
+        taken_back = stored.withColumns({name: -F.col(name) for name in self._SUMS})
+        self._sessions.write(self._netted(merged.drop("session_no").unionByName(taken_back)), batch_id)
+
+    def _netted(self, sessions: DataFrame) -> DataFrame:
+        return summed(["user_id", *self._BOUNDS], *self._SUMS)(sessions).where(F.col("events") != 0)
+
 
 class PlayFinishMatches:
     """Each play with the earliest finish of the same user and item that follows within a time limit.
@@ -65,6 +78,7 @@ class PlayFinishMatches:
     A play without one counts as abandoned until such a finish arrives.
     """
 
+    _FIELDS = only(EVENT, "id", "user_id", "content_id", "event_type", "event_ts")
     _PAIR = ["user_id", "content_id"]
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = HOUR) -> None:
@@ -80,18 +94,22 @@ class PlayFinishMatches:
         self._matches = GroupedTable(spark, path, schema, ["play_id"])
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
-        fields = only(EVENT, "id", "user_id", "content_id", "event_type", "event_ts")
-        firsts = FirstDeliveries(self.spark, consumer, fields)
+        """Follow a topic of flat events."""
+        firsts = FirstDeliveries(self.spark, consumer, self._FIELDS)
+        steps = consumer.state(self.spark, "plays_and_finishes", self._FIELDS, sort_key="event_ts")
 
         def process(messages: DataFrame, batch_id: int) -> None:
-            decoded = decode_flat(messages, fields).dropna(subset=["id", "event_ts"])
-            new = firsts.admit(decoded, batch_id).dropna(subset=self._PAIR)
+            events = firsts.admit(decode_timed_events(messages, self._FIELDS), batch_id).dropna(subset=self._PAIR)
+            new = steps.write(events.where(is_event("play") | is_event("finish")), batch_id)
+
+            def with_earlier(event_type: str, near: DataFrame) -> DataFrame:
+                nearby = matching_nearby(near, self._PAIR, "event_ts", "event_ts", self.within_seconds)
+                earlier = reusable(steps.read(batch_id, nearby).where(is_event(event_type)))
+                return new.where(is_event(event_type)).unionByName(earlier)
+
             # Only a new finish can change the match of an earlier play.
-            reopened = firsts.events.read(batch_id, matching(new.where(is_event("finish")), *self._PAIR))
-            earlier = firsts.events.read(batch_id, matching(new, *self._PAIR))
-            plays = new.unionByName(reopened).where(is_event("play"))
-            finishes = new.unionByName(earlier).where(is_event("finish"))
-            self._matches.replace(self._match(plays, finishes), batch_id)
+            plays = with_earlier("play", near=new.where(is_event("finish")))
+            self._matches.replace(self._match(plays, with_earlier("finish", near=plays)), batch_id)
 
         return consumer.follow(self.spark, topic, process, [self.path])
 

@@ -18,10 +18,11 @@ from playtally.functions.times import MICROS_PER_SECOND
 from playtally.operators.changelog import first_per_key
 from playtally.operators.joins import lookup_join
 from playtally.operators.ordered import max_before, with_running
+from playtally.operators.picks import Transform, matching_ids
 from playtally.operators.repeats import drop_redeliveries
 from playtally.schemas import LOG_ORDER, LOG_POSITION, REJECTED_MESSAGE, record
 from playtally.scratch import cached
-from playtally.sinks.tables import BatchLog, Transform, matching_ids, summed
+from playtally.sinks.tables import BatchLog, summed
 from playtally.streaming.consumer import Consumer
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ class RecentIds:
             raise ValueError("the redelivery period must be positive")
         self._period_seconds = period_seconds
         schema = record(id="long", kept_ts="timestamp")
-        self.remembered = consumer.state(spark, "recent_ids", schema, greatest_per("id", "kept_ts"))
+        self.remembered = consumer.state(spark, "recent_ids", schema, greatest_per("id", "kept_ts"), sort_key="id")
 
     def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The events of a batch that are no redeliveries. Pass them to ``remember`` afterwards."""
@@ -90,7 +91,7 @@ class FirstDeliveries:
     """Lets each event id through once, for all time, and keeps the events that it let through."""
 
     def __init__(self, spark: SparkSession, consumer: Consumer, schema: StructType) -> None:
-        self.events = consumer.state(spark, "first_deliveries", schema)
+        self.events = consumer.state(spark, "first_deliveries", schema, sort_key="id")
 
     def admit(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The first message, in log order, of each id that no earlier batch had."""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.metrics import is_event
+from playtally.operators.picks import matching, matching_ids
 from playtally.operators.scores import tally
 from playtally.schemas import EVENT, only, record
 from playtally.scratch import cached
-from playtally.sinks.tables import GroupedTable, KeyedTable, matching, matching_ids
+from playtally.sinks.tables import GroupedTable, KeyedTable
 from playtally.sources.decoding import decode_changes
 from playtally.sources.envelopes import item_hits
 from playtally.sources.topics import Topic

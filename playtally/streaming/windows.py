@@ -18,12 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally.functions import sketches
-from playtally.functions.times import HOUR, MINUTE, floor_to, period_start
+from playtally.functions.times import MINUTE, floor_to, period_start
 from playtally.operators.enrichment import with_current_item
+from playtally.operators.picks import Transform, around, matching
 from playtally.operators.scores import ranked
 from playtally.schemas import EVENT, only, record
 from playtally.scratch import cached
-from playtally.sinks.tables import BatchTable, GroupedTable, Transform, summed
+from playtally.sinks.tables import BatchTable, GroupedTable, summed
 from playtally.sources.decoding import decode_flat
 from playtally.sources.envelopes import item_hits
 from playtally.sources.topics import Topic
@@ -32,8 +33,6 @@ from playtally.streaming.state import WATERMARK_DELAY_SECONDS
 
 LEADERBOARD_WINDOW_SECONDS = 600
 
-_MOST_NAMED_HOURS = 1000
-
 
 @dataclass(frozen=True)
 class Windows:
@@ -63,31 +62,16 @@ class _Panes:
         self, spark: SparkSession, consumer: Consumer, windows: Windows, totals: StructType, combine: Transform
     ) -> None:
         self._windows = windows
-        self._table = consumer.state(
-            spark, "panes", record(totals, pane="long", hour="long"), lambda rows: self._by_hour(combine(rows))
-        )
+        self._table = consumer.state(spark, "panes", record(totals, pane="long"), combine, sort_key="pane")
 
     def add(self, totals: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's totals. Returns all panes of each changed ``window``, by its epoch start."""
-        added = self._table.write(self._by_hour(totals), batch_id)
-        window = F.explode(self._windows.starts(F.col("pane"))).alias("window")
+        added, pane, reach = self._table.write(totals, batch_id), F.col("pane"), self._windows.length
+        window = F.explode(self._windows.starts(pane)).alias("window")
         if batch_id == 0:
             return added.select("*", window)
-        nearby = self._table.read(pick=self._hours_around(added))
-        return nearby.select("*", window).join(added.select(window).distinct(), "window", "left_semi")
-
-    def _hours_around(self, added: DataFrame) -> Transform | None:
-        """A batch usually touches few hours, and naming them lets the scan skip the rest of the history."""
-        touched = added.select("hour").distinct().take(_MOST_NAMED_HOURS + 1)
-        if len(touched) > _MOST_NAMED_HOURS:
-            return None
-        reach = math.ceil(self._windows.length / HOUR)
-        hours = {row.hour + step * HOUR for row in touched for step in range(-reach, reach + 1)}
-        return lambda panes: panes.where(F.col("hour").isin(hours))
-
-    @staticmethod
-    def _by_hour(totals: DataFrame) -> DataFrame:
-        return totals.withColumn("hour", floor_to(F.col("pane"), HOUR))
+        nearby = around(added, pane, lambda first, last: pane.between(first - reach, last + reach))
+        return self._table.read(pick=nearby).select("*", window).transform(matching(added.select(window), "window"))
 
 
 class _ItemBoards:

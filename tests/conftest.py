@@ -9,11 +9,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from playtally.operators.sizes import SMALL_INPUT_BYTES
-from playtally.operators.skew import HOT_GROUP_ROWS, HOT_GROUP_SHARE
 from playtally.scratch import scratch_scope
 from playtally.session import build_session
-from tests.support import settings
+from tests.support import HUGE_INPUT_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     time.tzset()
     session = build_session(
         "playtally-tests",
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's zone, so it is an awkward one.
@@ -50,14 +49,8 @@ def small_data() -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the plans of a large cluster: nothing fits a broadcast and groups run hot."""
-    limits = {
-        SMALL_INPUT_BYTES: "0",
-        HOT_GROUP_ROWS: "8",
-        HOT_GROUP_SHARE: "0.03",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Make a few rows take the plans of a large cluster."""
+    with settings(spark, HUGE_INPUT_SETTINGS):
         yield
 
 

@@ -1,12 +1,13 @@
 """A receiver or score store that writes down what tasks hand to it."""
 
 import json
+import os
 import sys
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -23,3 +24,18 @@ class RecordingClient:
 
     def calls(self) -> list[list]:
         return [json.loads(line) for path in self.folder.iterdir() for line in path.read_text().splitlines()]
+
+
+class DyingOnceClient(RecordingClient):
+    """Takes its worker process down after the first call of every task's first attempt."""
+
+    @contextmanager
+    def connect(self):
+        with RecordingClient.connect(self) as record:
+
+            def call(*arguments):
+                record(*arguments)
+                if TaskContext.get().attemptNumber() == 0:
+                    os._exit(1)
+
+            yield call

@@ -18,10 +18,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally.definitions import sql_definition
+from playtally.operators.sizes import SMALL_INPUT_BYTES
+from playtally.operators.skew import HOT_GROUP_ROWS, HOT_GROUP_SHARE
 from playtally.schemas import EVENT, MESSAGE
 
 START = datetime(2025, 3, 10)
 
+# Under these, no input is small, nothing fits a broadcast, and a group of a few rows is hot.
+HUGE_INPUT_SETTINGS = {
+    SMALL_INPUT_BYTES: "0",
+    HOT_GROUP_ROWS: "8",
+    HOT_GROUP_SHARE: "0.03",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(seconds: float) -> datetime:
     """The instant that many seconds after ``START``."""

@@ -106,7 +106,9 @@ def test_a_delete_is_read_from_before_and_a_tombstone_is_no_change(spark):
     assert rows_of(changes, "op", "deleted", "id", "device") == [("d", True, 1, None), ("u", False, 1, "new")]
 
 
-@pytest.mark.parametrize("value", ['{"op":"c"', "", "[]", change("x", id=1), change("c"), {"op": "d", "after": {"id": 1}}])
+@pytest.mark.parametrize(
+    "value", ['{"op":"c"', "", "[]", change("x", id=1), change("c"), {"op": "d", "after": {"id": 1}}]
+)
 def test_a_malformed_envelope_fails_whatever_is_selected(spark, value):
     changes = decode_changes(messages_frame(spark, [change("c", id=1), value]), EVENT)
     with pytest.raises(PySparkException, match="malformed change envelope at partition 0, offset 1"):
@@ -185,7 +187,8 @@ def test_any_bytes_can_be_shown(spark):
 
 
 def test_the_whole_mixed_topic_can_be_shown(spark, small_data):
-    stored = database(small_data).sql("SELECT msg_key, msg_value FROM event_mixed_log ORDER BY log_partition, log_offset")
+    statement = "SELECT msg_key, msg_value FROM event_mixed_log ORDER BY log_partition, log_offset"
+    stored = database(small_data).sql(statement)
     for (key, value), row in zip(stored.fetchall(), rows_of(searchable_topic(spark, small_data)), strict=True):
         assert_shown(key, *row[2:4])
         assert_shown(value, *row[4:6])

@@ -41,7 +41,8 @@ def assert_close_counts(found, expected, keys):
 
 def test_item_audiences(spark, small_data, exact):
     expected = exact(
-        "SELECT content_id, count(*), count(DISTINCT user_id) FROM engagement_events WHERE content_id NOTNULL GROUP BY 1"
+        """SELECT content_id, count(*), count(DISTINCT user_id)
+        FROM engagement_events WHERE content_id NOTNULL GROUP BY 1"""
     )
     assert_close_counts(rows_of(queries.approx_unique_users(spark, small_data)), expected, keys=2)
 
@@ -82,8 +83,11 @@ def test_device_overlap(spark, small_data, exact, crowd):
 
 
 def test_duration_quantiles(spark, small_data, exact):
-    groups = exact(f"SELECT content_type, event_type, list(duration_ms) FROM {TYPED_EVENTS} WHERE duration_ms NOTNULL GROUP BY ALL")
-    for row, (*key, durations) in zip(rows_of(queries.approx_duration_quantiles(spark, small_data)), groups, strict=True):
+    groups = exact(
+        f"SELECT content_type, event_type, list(duration_ms) FROM {TYPED_EVENTS} WHERE duration_ms NOTNULL GROUP BY ALL"
+    )
+    found = rows_of(queries.approx_duration_quantiles(spark, small_data))
+    for row, (*key, durations) in zip(found, groups, strict=True):
         assert row[:3] == (*key, len(durations))
         for estimate, level in zip(row[3:], (0.5, 0.9, 0.99)):
             assert estimate in durations
@@ -116,7 +120,7 @@ def test_heavy_hitters(spark, small_data, exact):
 
 def test_influence_is_within_a_thousandth_of_its_limit(spark, small_data, exact):
     items, scores = zip(*rows_of(queries.content_influence_rank(spark, small_data)))
-    assert [(item,) for item in items] == exact("SELECT DISTINCT content_id FROM engagement_events WHERE content_id NOTNULL")
+    assert list(zip(items)) == exact("SELECT DISTINCT content_id FROM engagement_events WHERE content_id NOTNULL")
     steps = np.zeros((len(items), len(items)))
     for origin, target, moves, *_ in exact(sql_definition(queries.content_transitions)):
         steps[items.index(origin), items.index(target)] = moves

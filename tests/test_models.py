@@ -110,11 +110,12 @@ def test_recommendations_beat_popularity(events, past, exact):
         hits += bool(later[user] & set(items))
         baseline_hits += bool(later[user] & set([item for item in chart if item not in seen[user]][:10]))
     assert hits > baseline_hits
-    assert model.report == pytest.approx({"hit_rate": hits / len(seen), "popularity_hit_rate": baseline_hits / len(seen)})
+    rates = {"hit_rate": hits / len(seen), "popularity_hit_rate": baseline_hits / len(seen)}
+    assert model.report == pytest.approx(rates)
     assert rows_of(recommendations(past, TRAINING_CUTOFF).rows) == rows_of(model.rows)
 
 
-def test_lists_are_short_only_when_few_items_are_left(spark):
+def test_lists_are_short_only_when_few_items_are_left(spark, either_scale):
     met = {"everything": range(15), "nearly": [*range(3), *range(4, 14)], "newcomer": [14]}
     events = events_frame(spark, ({"user_id": user, "content_id": f"c{n:02d}"} for user in met for n in met[user]))
     rows = rows_of(recommendations(events, TRAINING_CUTOFF).rows, "user_id", "content_id")

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from playtally.analytics.graphs import audience_clusters, similar_items
 from playtally.operators.changelog import snapshot, version_history
 from playtally.operators.components import label_components
 from playtally.operators.inserts import insertable
-from playtally.operators.joins import asof_join, lookup_join
+from playtally.operators.joins import asof_join, lookup_join, next_join
 from playtally.operators.ordered import last_before, max_before, number_rows, sum_before, with_running
 from playtally.operators.random_walk import walk_shares
 from playtally.operators.repeats import drop_redeliveries
@@ -39,6 +39,12 @@ def components_of(nodes, links):
     return [(node, min(group), len(group)) for node, group in groups.items()]
 
 
+def largest_task_share(rows, key):
+    """The greatest share of a key's rows that one task produces."""
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect() if row.key == key)
+    return max(tasks.values()) / tasks.total()
+
+
 def test_only_oversized_groups_are_hot(spark, as_if_huge):
     rows = frame(spark, skewed_rows(1000, 1), KEYED)
     assert set(rows_of(rows.where(hot_groups(rows, ["key"])), "key")) == {("hot",), (None,)}
@@ -67,8 +73,7 @@ def test_running_summaries(spark, either_scale, running, summarise):
 def test_a_hot_group_is_scanned_by_several_tasks(spark, as_if_huge):
     rows = frame(spark, skewed_rows(2000, 3), KEYED)
     scanned = with_running(rows, ["key"], ["time"], "summary", sum_before(F.col("value")))
-    tasks = [task for key, task, _ in scanned.select("key", F.spark_partition_id(), "summary").collect() if key == "hot"]
-    assert max(tasks.count(task) for task in set(tasks)) < 0.7 * len(tasks)
+    assert largest_task_share(scanned, "hot") < 0.7
 
 
 def test_numbering_is_consecutive_and_skips_rows(spark, either_scale):
@@ -107,8 +112,33 @@ def test_asof_takes_the_latest_version_whole(spark, either_scale):
     assert rows_of(joined) == in_order((fact["key"], fact["time"], match(fact)) for fact in facts)
 
 
+def test_a_hot_key_with_few_versions_is_matched_by_all_tasks(spark, as_if_huge):
+    facts = skewed_rows(2000, 11)
+    versions = frame(spark, ({"key": "hot", "time": time, "value": time} for time in (500, 1000, 1500)), KEYED)
+    time = F.col("time")
+    joined = asof_join(frame(spark, facts, KEYED).drop("value"), versions, ["key"], time, time, time, ["value"])
+    expected = [(fact["time"], fact["time"] // 500 * 500 if fact["key"] == "hot" else 0) for fact in facts]
+    assert rows_of(joined.fillna(0), "time", "value") == expected
+    assert largest_task_share(joined, "hot") < 0.5
+
+
+def test_the_next_row_may_be_simultaneous_and_the_least_id_wins(spark, either_scale):
+    facts = [{"key": key, "ts": at(time)} for key, time in [("a", 1), ("a", 5), ("a", 10), ("b", 1), (None, 1)]]
+    later = [("a", 5, 3), ("a", 5, -2), ("a", 9, 1), ("b", 0, 4), (None, 2, 5)]
+    joined = next_join(
+        frame(spark, facts, record(key="string", ts="timestamp")),
+        spark.createDataFrame([(key, at(time), n) for key, time, n in later], "key string, next_ts timestamp, id long"),
+        ["key"],
+        fact_ts="ts",
+        later_ts="next_ts",
+        later_id="id",
+    )
+    assert [row[-1] for row in rows_of(joined, "key", "ts", "id")] == [None, -2, -2, None, None]
+
+
 def test_snapshot_and_history_of_a_changelog(spark, either_scale):
-    steps = [("a", "x"), ("a", "x"), ("a", "-"), ("a", "-"), ("a", "x"), ("a", None), ("b", "-"), ("c", "y"), ("c", "-")]
+    steps = [("a", "x"), ("a", "x"), ("a", "-"), ("a", "-"), ("a", "x"), ("a", None)]
+    steps += [("b", "-"), ("c", "y"), ("c", "-")]
     changes = [
         {"log_ts": at(n), "log_partition": 0, "log_offset": n, "id": key, "state": state, "deleted": state == "-"}
         for n, (key, state) in enumerate(steps + [("a", None)] * 10)
@@ -161,7 +191,9 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, either_scale):
 def test_a_rejected_row_blocks_nothing_however_long_the_chain(spark, either_scale):
     generator = random.Random(9)
     chain = [(f"i{n // 2}", f"s{(n + 1) // 2}") for n in range(24)]
-    tangle = [(f"x{generator.randrange(12)}", generator.choice(["hot", f"y{generator.randrange(12)}"])) for _ in range(40)]
+    tangle = [
+        (f"x{generator.randrange(12)}", generator.choice(["hot", f"y{generator.randrange(12)}"])) for _ in range(40)
+    ]
     offered = [*chain, *tangle, ("stored", "free"), ("free", "stored"), (None, "no id"), ("no slug", None)]
     ids, slugs, expected = {"stored", None}, {"stored", None}, []
     for line, (key, slug) in enumerate(offered):
@@ -176,8 +208,9 @@ def test_a_rejected_row_blocks_nothing_however_long_the_chain(spark, either_scal
     assert rows_of(insertable(lines, existing, ["id", "slug"], "line"), "line") == expected
 
 
-@pytest.mark.parametrize("heavy_users", [1, 6])
-def test_overlaps_stay_exact_around_heavy_users(spark, heavy_users):
+@pytest.mark.parametrize(("heavy_users", "longest_signature"), [(1, 1024), (6, 1024), (6, 3)])
+def test_overlaps_stay_exact_around_heavy_users(spark, monkeypatch, heavy_users, longest_signature):
+    monkeypatch.setattr("playtally.operators.overlap._SIGNATURE_USERS", longest_signature)
     generator, items = random.Random(10), [f"c{number:02d}" for number in range(80)]
     tastes = {f"heavy{n}": generator.sample(items, 75 - 12 * n) for n in range(heavy_users)}
     tastes |= {f"u{n}": generator.sample(items[n % 12 * 5 :][:5], generator.randint(1, 3)) for n in range(400)}

@@ -18,12 +18,12 @@ from playtally.sinks.dated import DailyArchive, RevisableDays
 from playtally.sinks.delivery import Outbox
 from playtally.sinks.files import publish
 from playtally.sinks.json_topics import append_json, read_appended, read_upserted, upsert_json
-from playtally.sinks.tables import AppendTable, BatchTable, GroupedTable, summed
+from playtally.sinks.tables import AppendTable, BatchLog, BatchTable, GroupedTable, summed
 from playtally.sources.envelopes import accepted_messages
 from playtally.sources.tables import read_database_table
 from playtally.sources.topics import FileTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from playtally.storage import Location
-from tests.recorders import RecordingClient
+from tests.recorders import DyingOnceClient, RecordingClient
 from tests.support import at, events_frame, frame, message, messages_frame, rows_of
 
 COUNT = record(key="string", count="long")
@@ -83,6 +83,15 @@ def test_an_append_table_takes_each_load_once_and_keeps_its_definition(spark, tm
         table.append(counts(spark, a=3), "../elsewhere")
 
 
+def test_a_batch_log_takes_each_batch_once_and_is_plain_parquet(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"), COUNT)
+    assert log.read().isEmpty()
+    for batch_id, count in ((0, 1), (1, 2), (1, 3)):
+        log.write(counts(spark, a=count), batch_id)
+    assert rows_of(log.read()) == [("a", 1), ("a", 2)]
+    assert rows_of(spark.read.parquet(log.path)) == [("a", 1, 0), ("a", 2, 1)]
+
+
 def test_batches_fold_without_changing_any_state(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(BatchTable, "FAN_IN", 2)
 
@@ -190,6 +199,15 @@ def test_bodies_have_seven_members_and_are_posted_once(spark, tmp_path):
     assert (json.loads(body), timeout) == (dict.fromkeys(OUTBOUND.names) | filled, 2)
 
 
+def test_a_task_that_is_lost_half_way_leaves_one_outcome_per_event(spark, tmp_path):
+    receiver = DyingOnceClient(tmp_path / "received")
+    outbox = Outbox(spark, str(tmp_path / "posts"), receiver, connections=2)
+    outbox.post(accepted_messages(messages_frame(spark, [{"id": n, "content_id": "a"} for n in range(20)])), 0)
+    assert rows_of(outbox.read(), "id", "outcome") == [(n, "sent") for n in range(20)]
+    posted = [json.loads(body)["id"] for body, _ in receiver.calls()]
+    assert set(posted) == set(range(20)) and len(posted) == 22
+
+
 def test_the_http_receiver_resets_its_connection_after_a_failure():
     with mock.patch.object(http.client, "HTTPConnection") as connection_type:
         connection = connection_type.return_value

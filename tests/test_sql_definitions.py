@@ -1,19 +1,65 @@
 """Every query that has an SQL definition returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playtally.definitions import sql_definition
 from playtally.registry import ready_made_queries
-from tests.support import assert_matches_sql
+from playtally.scratch import scratch_scope
+from tests.datasets import derive, emptied, lopsided
+from tests.support import HUGE_INPUT_SETTINGS, assert_matches_sql, settings
 
 DEFINED = {name: query for name, query in ready_made_queries().items() if sql_definition(query)}
 
+pytestmark = pytest.mark.parametrize("name", DEFINED)
+
+
+def compare_all(request, spark, data_dir):
+    """Run the comparisons of the selected tests that use a fixture. They mostly wait, so they overlap."""
+
+    def compare(query):
+        with scratch_scope(spark):
+            assert_matches_sql(query(spark, data_dir), query, data_dir)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, DEFINED[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_small_data(request, spark, small_data):
+    return compare_all(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def with_huge_plans(request, spark, tiny_data):
+    with settings(spark, HUGE_INPUT_SETTINGS):
+        return compare_all(request, spark, tiny_data)
+
+
+@pytest.fixture(scope="module")
+def on_lopsided_data(request, spark, tiny_data, tmp_path_factory):
+    with settings(spark, HUGE_INPUT_SETTINGS):
+        return compare_all(request, spark, derive(tiny_data, tmp_path_factory.mktemp("lopsided"), lopsided))
+
+
+@pytest.fixture(scope="module")
+def on_empty_data(request, spark, tiny_data, tmp_path_factory):
+    return compare_all(request, spark, derive(tiny_data, tmp_path_factory.mktemp("empty"), emptied))
+
+
+def test_query_matches_its_sql(on_small_data, name):
+    on_small_data[name].result()
+
+
+def test_plans_for_huge_inputs_match_too(with_huge_plans, name):
+    with_huge_plans[name].result()
+
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql(spark, small_data, name):
-    assert_matches_sql(DEFINED[name](spark, small_data), DEFINED[name], small_data)
+def test_copies_nulls_and_ties_change_nothing(on_lopsided_data, name):
+    on_lopsided_data[name].result()
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_plans_for_huge_inputs_match_too(spark, tiny_data, as_if_huge, name):
-    assert_matches_sql(DEFINED[name](spark, tiny_data), DEFINED[name], tiny_data)
+def test_tables_may_be_empty(on_empty_data, name):
+    on_empty_data[name].result()

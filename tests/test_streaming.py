@@ -9,10 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtally.definitions import sql_definition
+from playtally.functions.times import DAY
+from playtally.operators.enrichment import ITEM_VERSION
+from playtally.operators.sizes import SMALL_INPUT_BYTES
 from playtally.registry import ready_made_queries
-from playtally.schemas import CONTENT, ENRICHED_WITH_TEXT_TIME, LOG_ORDER
+from playtally.schemas import CONTENT, ENRICHED, ENRICHED_WITH_TEXT_TIME, LOG_ORDER
 from playtally.sinks.delivery import Outbox
-from playtally.sinks.json_topics import read_upserted
+from playtally.sinks.json_topics import read_appended, read_upserted
 from playtally.sinks.scoreboard import Scoreboard
 from playtally.sinks.tables import BatchTable, KeyedTable
 from playtally.sources.topics import FileTopic
@@ -20,7 +23,7 @@ from playtally.streaming import enrichment, fanout, ingest, journeys, queries, t
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import Counters, RecentIds
 from tests.recorders import RecordingClient
-from tests.support import assert_matches_sql, at, change, deliver, iso, message, rows_of
+from tests.support import assert_matches_sql, at, change, deliver, iso, message, rows_of, settings
 
 STREAMS = {
     name: query
@@ -103,6 +106,14 @@ def test_batch_boundaries_and_a_replayed_batch_change_nothing(spark, data_in_thi
     assert [batch_id for _, batch_id in crashing_batches][-4:] == [0, 1, 2, 2]
 
 
+@pytest.mark.parametrize("name", ["live_sessions", "play_finish_matches", "net_scores", "trending_items"])
+def test_reading_only_the_nearby_part_of_a_large_state_changes_nothing(
+    spark, data_in_thirds, crashing_batches, name
+):
+    with settings(spark, {SMALL_INPUT_BYTES: "0"}):
+        assert_matches_sql(STREAMS[name](spark, data_in_thirds), STREAMS[name], data_in_thirds)
+
+
 def test_a_second_identity_cannot_write_to_the_same_sink(spark, topic, consumer, output):
     send(topic, message(0, {"content_id": "a"}))
     consumer.claim(spark, [output])
@@ -158,6 +169,18 @@ def test_a_malformed_envelope_stops_the_enrichment(spark, topic, catalogue_topic
         enrichment.enrich_changes_to_log(spark, topic, catalogue_topic, FileTopic(output), consumer)
 
 
+def test_versions_that_no_change_can_meet_are_forgotten(spark, topic, catalogue_topic, consumer, output, eager_folding):
+    days = (0, 1, 20, 40)
+    send(catalogue_topic, *(message(day, change("u", id="a", length_seconds=day), seconds=day * DAY) for day in days))
+    for day in (0, 10, 19, 21):
+        send(topic, message(day, change("c", id=day, content_id="a", event_ts=iso(0)), seconds=day * DAY))
+    enrichment.enrich_changes_to_log(spark, topic, catalogue_topic, FileTopic(output), consumer)
+    enriched = read_appended(spark, FileTopic(output), ENRICHED)
+    assert rows_of(enriched, "id", "length_seconds") == [(0, 0), (10, 1), (19, 1), (21, 20)]
+    kept = consumer.state(spark, "item_versions", ITEM_VERSION).read()
+    assert rows_of(kept, "length_seconds") == [(1,), (20,), (40,)]
+
+
 def test_late_events_are_counted_across_a_restart(spark, topic, catalogue_topic, consumer, output):
     send(catalogue_topic, message(0, None, {"id": "a"}))
     for offsets, times in (((0, 1), (100, 95)), ((2, 3), (94.999, 200))):

@@ -157,8 +157,9 @@ def test_an_empty_catalogue_gets_no_events(spark, tmp_path):
 
 def test_maintenance_jobs_find_nothing_to_do_on_their_own_output(spark, tiny_data, tmp_path, events):
     messages = archived_topic(tiny_data, "event_cdc_log").read(spark)
-    once = maintenance.merge_changes(events, decode_changes(messages, EVENT), str(tmp_path / "once"))
-    twice = maintenance.merge_changes(once.rows.drop("origin"), decode_changes(messages, EVENT), str(tmp_path / "twice"))
+    changes = decode_changes(messages, EVENT)
+    once = maintenance.merge_changes(events, changes, str(tmp_path / "once"))
+    twice = maintenance.merge_changes(once.rows.drop("origin"), changes, str(tmp_path / "twice"))
     assert once.rows.count() == events.count() + once.counts["inserted"] - once.counts["deleted"]
     assert rows_of(twice.rows, *EVENT.names) == rows_of(once.rows, *EVENT.names)
 
@@ -198,7 +199,8 @@ def test_a_refresh_leaves_other_days_alone_and_drops_emptied_ones(spark, tmp_pat
         return {path: path.stat().st_mtime_ns for path in Path(store.days()["2025-03-10"]).iterdir()}
 
     untouched = first_day_files()
-    changes = decode_changes(messages_frame(spark, [change("d", id=2), change("u", id=3, event_ts=iso(9 * DAY))]), EVENT)
+    messages = messages_frame(spark, [change("d", id=2), change("u", id=3, event_ts=iso(9 * DAY))])
+    changes = decode_changes(messages, EVENT)
     for _ in range(2):
         enriched_store.refresh_days(store, changes, catalogue)
         assert rows_of(store.read(), "id", "event_ts") == [(1, at(0)), (3, at(9 * DAY))]
