@@ -13,6 +13,7 @@ from playtally.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="playtally", description=playtally.__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that the launcher names")
     parser.add_argument("--quiet", action="store_true", help="leave out the jobs' reports")
@@ -23,6 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and remove the scratch folders that it made."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(playtally.__name__).setLevel(logging.WARNING if args.quiet else logging.INFO)

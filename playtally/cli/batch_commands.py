@@ -70,10 +70,18 @@ def bootstrap(spark: SparkSession, args: Namespace) -> None:
     loading.bootstrap(_warehouse(spark, args), _catalogue(spark, args), _events(spark, args), args.now)
 
 
-@command(WAREHOUSE, option("--count", "items to make", type=int, default=seeding.DEFAULT_ITEM_COUNT), RANDOM_SEED, NOW)
+@command(
+    WAREHOUSE,
+    option("--count", "items to make", type=int, default=seeding.DEFAULT_ITEM_COUNT),
+    option("--if-fewer-than", "do nothing if the catalogue has this many items", type=int),
+    RANDOM_SEED,
+    NOW,
+)
 def seed_content(spark: SparkSession, args: Namespace) -> None:
     """Fill the catalogue with generated items."""
-    seeding.seed_content(_warehouse(spark, args), args.seed, args.now, args.count)
+    warehouse = _warehouse(spark, args)
+    if args.if_fewer_than is None or warehouse.catalogue.settled().count() < args.if_fewer_than:
+        seeding.seed_content(warehouse, args.seed, args.now, args.count)
 
 
 @command(

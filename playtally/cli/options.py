@@ -13,6 +13,8 @@ Run = Callable[[SparkSession, argparse.Namespace], None]
 
 
 class Option(NamedTuple):
+    """A flag or positional argument with its ``argparse`` settings."""
+
     flag: str
     settings: dict[str, Any]
 
@@ -25,6 +27,7 @@ class Command(NamedTuple):
     epilog: str | None
 
     def add_to(self, commands: Any) -> None:
+        """Register the command as a sub-parser."""
         summary = self.run.__doc__
         parser = commands.add_parser(
             self.run.__name__.replace("_", "-"),
@@ -39,18 +42,22 @@ class Command(NamedTuple):
 
 
 def command(*options: Option, epilog: str | None = None) -> Callable[[Run], Command]:
+    """Decorator that turns a function of a session and arguments into a command."""
     return lambda run: Command(run, options, epilog)
 
 
 def option(flag: str, meaning: str, **settings: Any) -> Option:
+    """An argument that may be left out, or a positional one."""
     return Option(flag, {"help": meaning, **settings})
 
 
 def required(flag: str, meaning: str, **settings: Any) -> Option:
+    """A flag that has to be given."""
     return option(flag, meaning, required=True, **settings)
 
 
 def switch(flag: str, meaning: str) -> Option:
+    """A flag without a value."""
     return option(flag, meaning, action="store_true")
 
 

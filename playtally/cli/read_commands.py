@@ -19,7 +19,7 @@ from playtally.sinks.tables import KeyedTable
 from playtally.sources.inspection import as_searchable_text, field_census, partition_report
 from playtally.sources.tables import read_table
 from playtally.sources.topics import for_parsing, open_topic
-from playtally.streaming import journeys, totals, windows
+from playtally.streaming import aggregates, journeys, totals, windows
 
 RESULT = option("--output", "folder to create for the result; without it the first rows are shown")
 
@@ -27,7 +27,8 @@ _TOPIC_REPORTS = {"messages": as_searchable_text, "partitions": partition_report
 # Stored results that consist of changes, which reading puts together. All others are plain Parquet.
 _VIEWS = {
     "scoreboard": Scoreboard,
-    "scores": totals.RunningScores,
+    "scores": aggregates.RunningScores,
+    "health": aggregates.TopicHealth,
     "net-scores": totals.NetScoreboard,
     "heavy-hitters": totals.HeavyHitters,
     "leaderboard": windows.RollingLeaderboard,

@@ -14,7 +14,7 @@ from playtally.sinks.scoreboard import Scoreboard
 from playtally.sinks.tables import KeyedTable
 from playtally.sources.tables import read_table
 from playtally.sources.topics import Topic, open_topic
-from playtally.streaming import enrichment, fanout, ingest, journeys, totals, windows
+from playtally.streaming import aggregates, enrichment, fanout, ingest, journeys, totals, windows
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import REDELIVERY_PERIOD_SECONDS, Quarantine
 
@@ -51,7 +51,8 @@ _VIEWS = {
     "quarantine": ingest.MessageSorter,
     "late-events": ingest.LateEventSorter,
     "deduplicated": ingest.RedeliveryFilter,
-    "scores": totals.RunningScores,
+    "scores": aggregates.RunningScores,
+    "health": aggregates.TopicHealth,
     "net-scores": totals.NetScoreboard,
     "heavy-hitters": totals.HeavyHitters,
     "trending": windows.TrendingItems,

@@ -17,11 +17,13 @@ from playtally.session import shuffle_partitions
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join facts to a dimension that has at most one row per key.
 
-    Spark broadcasts the dimension if its size allows. Otherwise facts with a hot key, null included,
+    The dimension is broadcast if its size allows. Otherwise facts with a hot key, null included,
     skip the shuffle and meet a broadcast of just those keys' rows; the rest is shuffled evenly.
     """
     keys = list(keys)
-    hot = None if is_small(facts) or fits_broadcast(dimension) else hot_groups(facts, keys)
+    if not is_small(facts) and fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    hot = hot_groups(facts, keys)
     if hot is None:
         return facts.join(dimension, keys, how)
     # Hot keys are known by their hash, which depends on the type.

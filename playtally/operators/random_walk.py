@@ -64,7 +64,8 @@ def _pusher(flows: DataFrame) -> Push:
         moved = flows.join(values.hint("shuffle_hash"), ["node"] if hot is None else ["node", "lane"])
         kept = [F.expr(f"sum(if(stays, {column}, 0)) AS {column}") for column in earlier]
         arrived = F.expr(f"sum({earlier[-1]} * chance) AS {name}")
-        return moved.groupBy(F.expr("target AS node")).agg(*kept, arrived)
+        # The next join implies this filter. Stating it makes all steps alike, so they share one shuffle of the edges.
+        return moved.groupBy(F.expr("target AS node")).agg(*kept, arrived).where("node IS NOT NULL")
 
     return push
 

@@ -14,18 +14,17 @@ from playtally.schemas import LOG_ORDER
 from playtally.scratch import materialize
 
 
-def collapse_copies(rows: DataFrame, key: str = "id") -> DataFrame:
-    """One row per group of rows that are equal in all but ``key``: the least key, and its ``copies``."""
-    body = [name for name in rows.columns if name != key]
-    groups = rows.groupBy(*body).agg(F.min(key).alias(key), F.count("*").alias("copies"))
-    return groups.select(*rows.columns, "copies")
-
-
-def surplus_copies(rows: DataFrame, collapsed: DataFrame, key: str = "id") -> DataFrame:
-    """The keys that ``collapse_copies`` dropped, each with the ``kept_id`` and size of its group."""
-    body = F.struct(*[name for name in rows.columns if name != key]).alias("_body")
-    groups = collapsed.where(F.col("copies") > 1).select(body, F.col(key).alias("kept_id"), "copies")
-    members = lookup_join(rows.select(key, body), groups, ["_body"], "inner")
+def surplus_copies(rows: DataFrame, key: str = "id") -> DataFrame:
+    """The rows that equal one with a lesser ``key`` in all else: that ``kept_id``, and the number of ``copies``.
+
+    Hashes single out the few rows that may be copies, and only those are compared in full.
+    """
+    body = F.struct(*[name for name in rows.columns if name != key])
+    hashed = rows.select(key, body.alias("_body"), F.xxhash64(body).alias("_hash"))
+    repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    suspects = materialize(lookup_join(hashed, repeated, ["_hash"], "left_semi"))
+    groups = suspects.groupBy("_body").agg(F.min(key).alias("kept_id"), F.count("*").alias("copies"))
+    members = lookup_join(suspects, groups, ["_body"], "inner")
     return members.where(F.col(key) != F.col("kept_id")).select(key, "kept_id", "copies")
 
 

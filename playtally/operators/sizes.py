@@ -1,6 +1,6 @@
 """How large a frame is, going by the sizes of its files, and the choices that follow from that.
 
-Nothing here runs a job. A source of unknown size, such as a broker or a database, counts as huge.
+A source of unknown size, such as a broker or a database, counts as huge.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ _DEFAULT_SMALL_INPUT_BYTES = 8 * _MIB
 _LEAST_SPLIT_BYTES = 4 * _MIB
 # Parsing this much compressed JSON takes about as long as starting a task.
 _PARSE_BYTES_PER_TASK = 128 * _KIB
+# Dealing rows out pays for its shuffle if it employs this many times as many cores.
+_WORTHWHILE_GAIN = 1.5
+_COUNTED_UP_TO_THRESHOLDS = 6
+_MOST_BROADCAST_ROWS = 1_000_000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -26,9 +30,16 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast ``rows`` of its own accord, under the session's threshold."""
+    """Whether ``rows`` may be sent to every executor, going by the session's broadcast threshold.
+
+    Sparing a fact table its shuffle is worth more than that threshold assumes. Up to a few times its
+    size the rows are therefore counted, and they fit if they are few enough.
+    """
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if estimate <= threshold:
+        return True
+    return estimate <= _COUNTED_UP_TO_THRESHOLDS * threshold and rows.count() <= _MOST_BROADCAST_ROWS
 
 
 def across_cores(rows: DataFrame, *identity: str) -> DataFrame:
@@ -38,8 +49,8 @@ def across_cores(rows: DataFrame, *identity: str) -> DataFrame:
     ``identity`` names columns that tell rows apart.
     """
     size, cores = _input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSE_BYTES_PER_TASK)
-    return rows.repartition(tasks, *identity) if tasks > 1 + size // _LEAST_SPLIT_BYTES else rows
+    splits, tasks = 1 + size // _LEAST_SPLIT_BYTES, min(cores, size // _PARSE_BYTES_PER_TASK)
+    return rows.repartition(tasks, *identity) if tasks >= _WORTHWHILE_GAIN * splits else rows
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.metrics import engagement_pct
 from playtally.functions.times import HOUR, cut_to_millis, period_start, utc_date
 from playtally.operators.changelog import last_per_key, snapshot
-from playtally.operators.constraints import content_rules, event_rules, repeated_values, violations
+from playtally.operators.constraints import Rule, content_rules, event_rules, repeated_values, violations
+from playtally.operators.enrichment import with_current_item, with_item_as_of
 from playtally.operators.joins import lookup_join
 from playtally.operators.quantiles import distribution, percentile
 from playtally.operators.sizes import reusable
@@ -19,10 +21,10 @@ SLOW_CAPTURE_MS = 5000
 
 
 def load_violations(content_lines: DataFrame, event_lines: DataFrame) -> DataFrame:
-    """Every row constraint that a line of either load file breaks."""
+    """Every row constraint that a line of either load file breaks. Lines may come twice."""
 
-    def check(lines: DataFrame, table: str, rules: list) -> DataFrame:
-        return violations(lines.withColumn("table_name", F.lit(table)), rules, "table_name", "line_no")
+    def check(lines: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
+        return violations(lines.withColumn("table_name", F.lit(table)), rules, "table_name", "line_no").distinct()
 
     return check(content_lines, "content_staging", content_rules()).unionByName(
         check(event_lines, "event_staging", event_rules())
@@ -67,6 +69,55 @@ def compare_replica(catalogue: DataFrame, item_changes: DataFrame, exported_at:
     return both.select("id", status.alias("status"), F.when(ours != theirs, differing).alias("differing_columns"))
 
 
+def redelivery_effects(changes: DataFrame) -> DataFrame:
+    """The ids whose changes came more than once or ended out of commit order, and what that does to a replica.
+
+    The ``effect`` is ``none``, or that the row is ``reverted`` to old values, ``revived`` after its
+    delete, or ``lost``.
+    """
+    commit = F.struct("commit_lsn", "op")
+    per_id = changes.groupBy("id").agg(
+        (F.count("commit_lsn") - F.count_distinct("commit_lsn")).alias("repeats"),
+        F.max_by(commit, F.struct(*LOG_ORDER)).alias("applied"),
+        F.max(commit).alias("newest"),
+    )
+    applied, newest = F.col("applied.commit_lsn"), F.col("newest.commit_lsn")
+    is_gone, should_be_gone = F.col("applied.op") == "d", F.col("newest.op") == "d"
+    damage = F.when(is_gone, "lost").when(should_be_gone, "revived").otherwise("reverted")
+    effect = F.when((applied < newest) & ~(is_gone & should_be_gone), damage).otherwise("none")
+    return per_id.select(
+        F.col("id").cast("string"),
+        "repeats",
+        applied.alias("applied_lsn"),
+        newest.alias("newest_lsn"),
+        effect.alias("effect"),
+    ).where("repeats > 0 OR effect != 'none'")
+
+
+def compare_enrichments(events: DataFrame, catalogue: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per day, the events that the catalogue as it is *now* and the version valid *then* enrich differently."""
+    timed = events.select("id", "content_id", "duration_ms", cut_to_millis("event_ts").alias("event_ts"))
+    current = with_current_item(timed, catalogue)
+    current = current.withColumnsRenamed({"content_type": "type_now", "length_seconds": "length_now"})
+
+    def differing(now: Column, then: Column) -> Column:
+        return F.count_if(~now.eqNullSafe(then))
+
+    ratios = [engagement_pct("duration_ms", length) for length in ("length_now", "length_seconds")]
+    return (
+        with_item_as_of(reusable(current), versions, "event_ts")
+        .groupBy(utc_date("event_ts").alias("event_date"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(F.col("type_now").isNull()).alias("untyped_now"),
+            F.count_if(F.col("content_type").isNull()).alias("untyped_then"),
+            differing(F.col("type_now"), F.col("content_type")).alias("other_type"),
+            differing(F.col("length_now"), F.col("length_seconds")).alias("other_length"),
+            differing(*ratios).alias("other_pct"),
+        )
+    )
+
+
 def compare_capture(events: DataFrame, logged_events: DataFrame) -> DataFrame:
     """Per day, the event ids that the table and the topic have, and the topic's extra deliveries."""
     in_table = events.select("id", F.col("event_ts").alias("table_ts"), F.lit(0).alias("messages"))

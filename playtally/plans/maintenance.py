@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.times import utc_date
 from playtally.operators.changelog import compact_log, last_per_key
 from playtally.operators.picks import matching_ids
-from playtally.operators.repeats import collapse_copies, surplus_copies
+from playtally.operators.repeats import surplus_copies
 from playtally.schemas import MESSAGE
 from playtally.scratch import cached, materialize
 from playtally.sinks.files import publish
@@ -80,6 +80,6 @@ def compact_topic(messages: DataFrame, path: str) -> DataFrame:
 
 def remove_retries(events: DataFrame, path: str) -> DataFrame:
     """Write the events without those that repeat another in all but id. Returns the removed ids."""
-    with cached(collapse_copies(events)) as collapsed:
-        publish(collapsed.drop("copies"), path)
-        return materialize(surplus_copies(events, collapsed))
+    removed = materialize(surplus_copies(events))
+    publish(events.join(removed.select("id"), "id", "left_anti"), path)
+    return removed

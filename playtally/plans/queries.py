@@ -14,7 +14,7 @@ from playtally.defaults import CATALOGUE_EXPORTED_AT, EVENTS_EXPORTED_AT, LOADED
 from playtally.operators.changelog import snapshot, version_history
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.operators.sizes import reusable
-from playtally.plans import audits, enriched_store, loading, maintenance, seeding
+from playtally.plans import audits, enriched_store, loading, maintenance, seeding, tuning
 from playtally.schemas import CONTENT, ENRICHED, EVENT, LOG_POSITION
 from playtally.scratch import scratch_path
 from playtally.sinks.files import publish
@@ -28,7 +28,7 @@ from playtally.sources.archive import (
 )
 from playtally.sources.decoding import decode_changes
 from playtally.sources.envelopes import item_hits
-from playtally.sources.tables import read_catalogue, read_content_load, read_event_load, read_events
+from playtally.sources.tables import read_catalogue, read_content_load, read_event_load, read_events, read_named
 from playtally.sources.versions import versions_by_publication
 
 
@@ -40,8 +40,8 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_events_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored event, enriched with the catalogue version that was valid at its own time."""
-    versions = reusable(versions_by_publication(read_messages(spark, data_dir, "content_upsert_log")))
-    return publish(enrich_at_event_time(read_events(spark, data_dir), versions), scratch_path(spark, "enriched"))
+    enriched = enrich_at_event_time(read_events(spark, data_dir), _published_versions(spark, data_dir))
+    return publish(enriched, scratch_path(spark, "enriched"))
 
 
 def rebuilt_sink(spark: SparkSession, data_dir: str, *, table: str = "playtally_trial_sink") -> DataFrame:
@@ -159,7 +159,8 @@ def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of both load files: every row constraint that a line breaks, not only the first."""
-    return audits.load_violations(read_content_load(spark, data_dir), read_event_load(spark, data_dir))
+    lines = [read_named(spark, data_dir, name) for name in ("content_staging", "event_staging")]
+    return audits.load_violations(*lines)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +195,37 @@ def scoreboard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how long database changes took to reach the topic, which reveals capture stalls."""
-    return audits.capture_lag(read_event_changes(spark, data_dir, "id"))
+    return audits.capture_lag(read_event_changes(spark, data_dir, "id", commits=True))
+
+
+def redelivered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items and events whose captured changes came again, and whether that leaves a replica wrong."""
+
+    def check(table: str, changes: DataFrame) -> DataFrame:
+        return audits.redelivery_effects(changes).select(F.lit(table).alias("table_name"), "*")
+
+    items = check("content", read_item_changes(spark, data_dir, "id", commits=True))
+    return items.union(check("events", read_event_changes(spark, data_dir, "id", commits=True)))
+
+
+def enrichment_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much it matters whether events meet the current catalogue or the version of their time."""
+    events, catalogue = read_events(spark, data_dir), read_catalogue(spark, data_dir)
+    return audits.compare_enrichments(events, catalogue, _published_versions(spark, data_dir))
+
+
+def watermark_delay_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flat events would be late under each of several watermark delays."""
+    return tuning.lateness_by_delay(read_logged_events(spark, data_dir, "event_ts"))
+
+
+def redelivery_period_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeated deliveries in the mixed topic each of several de-duplication periods would catch."""
+    return tuning.redeliveries_by_period(item_hits(read_messages(spark, data_dir, "event_mixed_log"), "id"))
+
+
+def _published_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reusable(versions_by_publication(read_messages(spark, data_dir, "content_upsert_log")))
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> loading.Warehouse:

@@ -73,6 +73,7 @@ class RedisScoreStore:
     """
 
     url: str
+    timeout_seconds: float = 5.0
 
     @contextmanager
     def connect(self) -> Iterator[Put]:
@@ -80,7 +81,7 @@ class RedisScoreStore:
             import redis
         except ImportError as error:
             raise RuntimeError("publishing scores to Redis needs the 'redis' package") from error
-        with closing(redis.Redis.from_url(self.url)) as client:
+        with closing(redis.Redis.from_url(self.url, socket_timeout=self.timeout_seconds)) as client:
 
             def put(content_id: str, total: float, last_ts: int) -> None:
                 transaction = client.pipeline()

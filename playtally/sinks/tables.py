@@ -233,9 +233,13 @@ class KeyedTable:
         """The number that follows those applied so far, for a writer that is no stream."""
         return self._changes.next_batch()
 
+    def last_changes(self, before: int | None = None, pick: Transform | None = None) -> DataFrame:
+        """The last change of each key, deletes included."""
+        return self._changes.read(before, pick)
+
     def read(self, before: int | None = None, pick: Transform | None = None) -> DataFrame:
         """The live rows; see ``BatchTable.read`` for the arguments."""
-        changes = self._changes.read(before, pick)
+        changes = self.last_changes(before, pick)
         live = changes.where(~F.col("deleted")).select(*self.schema.names)
         if self.base is None:
             return live

@@ -22,14 +22,16 @@ def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return for_parsing(archived_topic(data_dir, name).read(spark))
 
 
-def read_item_changes(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+def read_item_changes(spark: SparkSession, data_dir: str, *fields: str, commits: bool = False) -> DataFrame:
     """The captured catalogue changes, with the named fields or all."""
-    return decode_changes(read_messages(spark, data_dir, "content_cdc_log"), only(CONTENT, *fields or CONTENT.names))
+    schema = only(CONTENT, *fields or CONTENT.names)
+    return decode_changes(read_messages(spark, data_dir, "content_cdc_log"), schema, commits=commits)
 
 
-def read_event_changes(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+def read_event_changes(spark: SparkSession, data_dir: str, *fields: str, commits: bool = False) -> DataFrame:
     """The captured event changes, with the named fields or all."""
-    return decode_changes(read_messages(spark, data_dir, "event_cdc_log"), only(EVENT, *fields or EVENT.names))
+    schema = only(EVENT, *fields or EVENT.names)
+    return decode_changes(read_messages(spark, data_dir, "event_cdc_log"), schema, commits=commits)
 
 
 def read_logged_events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

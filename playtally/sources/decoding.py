@@ -109,14 +109,17 @@ def decode_upserts(messages: DataFrame, schema: StructType, key: str = "id") ->
     return usable(classify_upserts(messages, schema, key))
 
 
-def decode_changes(messages: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
-    """Captured ``before``/``after`` envelopes as a change frame, with ``op`` and ``commit_ms``.
+def decode_changes(messages: DataFrame, schema: StructType, key: str = "id", commits: bool = False) -> DataFrame:
+    """Captured ``before``/``after`` envelopes as a change frame, with their ``op``.
 
     Tombstones are no changes. A malformed envelope fails the job: skipping it would leave every
-    replica silently wrong.
+    replica silently wrong. With ``commits``, the time ``commit_ms`` and the position ``commit_lsn`` in
+    the database's own log are read as well.
     """
     row_type = f"struct<{text_members(schema)}>"
-    members = f"op: string, before: {row_type}, after: {row_type}, source: struct<ts_ms: string>"
+    members = f"op: string, before: {row_type}, after: {row_type}"
+    if commits:
+        members += ", source: struct<ts_ms: string, lsn: string>"
     parsed = with_document(messages.where("msg_value IS NOT NULL"), "_value", "msg_value", members)
     parsed = parsed.selectExpr(*LOG_ORDER, "_value.document AS envelope")
 
@@ -124,16 +127,17 @@ def decode_changes(messages: DataFrame, schema: StructType, key: str = "id") ->
     # Everything is taken from behind this check, so no later filter can be moved in front of it.
     change = f"""CASE
         WHEN envelope.op IN {CHANGE_OPS} AND {typed_field(f"{row}.`{key}`", schema[key].dataType)} IS NOT NULL
-        THEN struct(envelope.op, envelope.source.ts_ms, {row} AS fields)
+        THEN struct(envelope.op, {row} AS fields)
         ELSE raise_error(
             format_string('malformed change envelope at partition %d, offset %d', log_partition, log_offset)
         )
     END"""
+    source_fields = {"commit_ms": "ts_ms", "commit_lsn": "lsn"} if commits else {}
     return with_evaluated(parsed, "change", F.expr(change)).selectExpr(
         *LOG_ORDER,
         "change.op",
         "change.op = 'd' AS deleted",
-        f"{integer_field('change.ts_ms')} AS commit_ms",
+        *[f"{integer_field(f'envelope.source.{member}')} AS {name}" for name, member in source_fields.items()],
         *typed_fields("change.fields", schema),
     )
 

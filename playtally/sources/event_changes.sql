@@ -9,6 +9,7 @@ WITH envelopes AS (
 )
 SELECT
     log_partition, log_offset, log_ts, op,
+    TRY_CAST(regexp_extract(envelope ->> '$.source.lsn', '^-?[0-9]+$') AS BIGINT) AS commit_lsn,
     TRY_CAST(regexp_extract(envelope ->> '$.source.ts_ms', '^-?[0-9]+$') AS BIGINT) AS commit_ms,
     TRY_CAST(regexp_extract(doc ->> 'id', '^-?[0-9]+$') AS BIGINT) AS id,
     doc ->> 'content_id' AS content_id,

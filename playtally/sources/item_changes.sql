@@ -9,6 +9,7 @@ WITH envelopes AS (
 )
 SELECT
     log_partition, log_offset, log_ts, op,
+    TRY_CAST(regexp_extract(envelope ->> '$.source.lsn', '^-?[0-9]+$') AS BIGINT) AS commit_lsn,
     doc ->> 'id' AS id,
     doc ->> 'slug' AS slug,
     doc ->> 'title' AS title,

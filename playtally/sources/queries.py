@@ -14,14 +14,14 @@ from playtally.sources.archive import archived_topic, read_event_changes, read_l
 from playtally.sources.decoding import decode_upserts, with_version_time
 from playtally.sources.envelopes import accepted_messages
 from playtally.sources.inspection import as_searchable_text, field_census, partition_report
-from playtally.sources.tables import TABLES, read_table
+from playtally.sources.tables import TABLES, read_named
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored rows in each table, topic and load file, as a first check of a delivery."""
 
     def size(name: str) -> DataFrame:
-        table = read_table(spark, f"{data_dir}/{name}.parquet", TABLES[name])
+        table = read_named(spark, data_dir, name)
         return table.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
     return reduce(DataFrame.union, map(size, TABLES))

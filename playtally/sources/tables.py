@@ -41,14 +41,19 @@ def read_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_table(spark, path, schema).distinct()
 
 
+def read_named(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One of the ``TABLES`` of a data folder, as it is stored."""
+    return read_table(spark, f"{data_dir}/{name}.parquet", TABLES[name], columns)
+
+
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported catalogue: one row per item."""
-    return read_table(spark, f"{data_dir}/content_catalog.parquet", CONTENT)
+    return read_named(spark, data_dir, "content_catalog")
 
 
 def read_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The exported telemetry: one row per event, with the named columns or all."""
-    return read_table(spark, f"{data_dir}/engagement_events.parquet", EVENT, columns)
+    return read_named(spark, data_dir, "engagement_events", columns)
 
 
 def read_content_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,11 @@ class Location:
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a file or folder."""
         return self._files.exists(self._handle)
 
     def is_file(self) -> bool:
+        """Whether there is a file."""
         return self._files.isFile(self._handle)
 
     def names(self, prefix: str = "") -> list[str]:
@@ -42,6 +44,7 @@ class Location:
             raise OSError(f"could not rename {self.path} to {path}")
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -78,6 +81,7 @@ class OwnFolders:
         self._paths: set[str] = set()
 
     def add(self, path: str) -> None:
+        """Note that this process creates ``path``."""
         self._paths.add(path)
 
     def remove(self, spark: SparkSession, paths: list[str] | None = None) -> None:

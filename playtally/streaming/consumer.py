@@ -36,6 +36,7 @@ class Consumer:
 
     @property
     def folder(self) -> str:
+        """Where this identity keeps its checkpoint and state."""
         return f"{self.progress}/{self.name}"
 
     def stage(self, name: str) -> Consumer:

@@ -47,7 +47,7 @@ def follow_enriched_changes(
     live = LiveCatalogue(spark, consumer, versions_by_arrival, _earliest_log_time)
 
     def process(messages: DataFrame, batch_id: int) -> None:
-        with cached(select(decode_changes(messages, _EVENT_FIELDS).drop("op", "commit_ms"))) as changes:
+        with cached(select(decode_changes(messages, _EVENT_FIELDS).drop("op"))) as changes:
             matched = with_item_as_of(changes, live.versions_for(changes), "log_ts")
             deliver(enriched_columns(matched, *LOG_ORDER, "deleted"), batch_id)
 

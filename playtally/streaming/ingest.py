@@ -40,6 +40,8 @@ class MessageSorter:
         self.rejected = Quarantine(spark, f"{path}/rejected")
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        """Follow a topic of mixed envelopes."""
+
         def process(messages: DataFrame, batch_id: int) -> None:
             with cached(classify_envelopes(messages)) as classified:
                 self.accepted.write(usable(classified), batch_id)
@@ -57,6 +59,7 @@ class LateEventSorter:
         self.late = BatchLog(spark, f"{path}/late", record(TIMED_EVENT, late_ms="long"))
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        """Follow a topic of flat events."""
         watermarks = PartitionWatermarks(self.spark, consumer, self.delay_seconds)
         late_ms = F.unix_millis("watermark_ts") - F.unix_millis("event_ts")
 
@@ -84,6 +87,7 @@ class RedeliveryFilter:
         self.kept = BatchLog(spark, f"{path}/kept", ACCEPTED_MESSAGE)
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        """Follow a topic of mixed envelopes."""
         recent = RecentIds(self.spark, consumer, self.period_seconds)
         counters = Counters(self.spark, consumer)
 

@@ -22,7 +22,7 @@ from playtally.sinks.tables import KeyedTable
 from playtally.sources.archive import archived_topic
 from playtally.sources.tables import read_catalogue, read_events
 from playtally.sources.topics import FileTopic
-from playtally.streaming import drills, enrichment, fanout, ingest, journeys, totals, windows
+from playtally.streaming import aggregates, drills, enrichment, fanout, ingest, journeys, totals, windows
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import Quarantine
 
@@ -158,7 +158,12 @@ def deduplicated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's total and last-seen time, from a streaming aggregate in Spark's state store."""
-    return _result_of(totals.RunningScores, spark, _mixed(data_dir))
+    return _result_of(aggregates.RunningScores, spark, _mixed(data_dir))
+
+
+def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ten minutes of log time, the mixed topic's accepted and rejected messages and their greatest age."""
+    return _result_of(aggregates.TopicHealth, spark, _mixed(data_dir))
 
 
 def net_scores(spark: SparkSession, data_dir: str) -> DataFrame:

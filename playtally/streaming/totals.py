@@ -1,8 +1,7 @@
-"""Running per-item totals: as delivered, net of corrections, or only for the hottest items."""
+"""Running per-item totals: net of corrections, or only for the hottest items."""
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,44 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.metrics import is_event
+from playtally.operators.changelog import last_per_key
 from playtally.operators.picks import matching, matching_ids
-from playtally.operators.scores import tally
+from playtally.operators.sizes import reusable
 from playtally.schemas import EVENT, only, record
 from playtally.scratch import cached
-from playtally.sinks.tables import GroupedTable, KeyedTable
+from playtally.sinks.tables import GroupedTable, KeyedTable, stacked
 from playtally.sources.decoding import decode_changes
 from playtally.sources.envelopes import item_hits
 from playtally.sources.topics import Topic
 from playtally.streaming.consumer import Consumer
 
-log = logging.getLogger(__name__)
-
-
-class RunningScores:
-    """Each item's total and last-seen time, kept in Spark's state store.
-
-    For a scoreboard with no other sink. It publishes absolute scores, so reading adds nothing up.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
-        schema = record(content_id="string", total="double", last_ts="long")
-        self._scores = GroupedTable(spark, path, schema, ["content_id"])
-
-    def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
-        def publish(changed: DataFrame, batch_id: int) -> None:
-            with cached(changed):
-                # The state store commits only what is read, and the table skips a replayed batch.
-                log.info("batch %d changed the scores of %d items", batch_id, changed.count())
-                self._scores.replace(changed, batch_id)
-
-        scores = tally(item_hits(consumer.subscribe(self.spark, topic)))
-        return consumer.run(scores, publish, [self.path], mode="update")
-
-    def read(self) -> DataFrame:
-        """One row per item."""
-        return self._scores.read()
-
 
 class NetScoreboard:
     """Totals over the events that are live under change capture.
@@ -68,6 +40,7 @@ class NetScoreboard:
         self._events = KeyedTable(spark, f"{path}/live_events", self._EVENT, "id")
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        """Follow a topic of captured event changes."""
         return consumer.follow(self.spark, topic, self._apply, [self.path])
 
     def read(self) -> DataFrame:
@@ -75,13 +48,13 @@ class NetScoreboard:
         return self._items.read().where(F.col("events") > 0)
 
     def _apply(self, messages: DataFrame, batch_id: int) -> None:
-        touched = matching_ids(self._events.apply(decode_changes(messages, self._EVENT), batch_id))
-        moves = self._signed(self._events.read(pick=touched), 1, "added_ts").unionByName(
-            self._signed(self._events.read(batch_id, touched), -1, "removed_ts"), allowMissingColumns=True
-        )
+        arrived = self._events.apply(decode_changes(messages, self._EVENT), batch_id)
+        old = reusable(self._events.last_changes(batch_id, matching_ids(arrived)))
+        new = last_per_key(arrived.unionByName(old), ["id"])
+        moves = stacked(self._signed(new, 1, "added_ts"), self._signed(old, -1, "removed_ts"))
         standing = self._items.read(batch_id, matching(moves, "content_id"))
         totals = (
-            moves.unionByName(standing, allowMissingColumns=True)
+            stacked(moves, standing)
             .groupBy("content_id")
             .agg(
                 *[F.sum(name).alias(name) for name in self._SUMS],
@@ -92,8 +65,8 @@ class NetScoreboard:
             self._items.replace(self._with_newest(totals), batch_id)
 
     @staticmethod
-    def _signed(events: DataFrame, sign: int, time_name: str) -> DataFrame:
-        return events.where(F.col("content_id").isNotNull()).select(
+    def _signed(changes: DataFrame, sign: int, time_name: str) -> DataFrame:
+        return changes.where(~F.col("deleted") & F.col("content_id").isNotNull()).select(
             "content_id",
             F.lit(sign).cast("long").alias("events"),
             (is_event("finish").cast("long") * sign).alias("finishes"),
@@ -133,6 +106,7 @@ class HeavyHitters:
         self.summary = GroupedTable(spark, path, self._SUMMARY, [])
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        """Follow a topic of mixed envelopes."""
         return consumer.follow(self.spark, topic, self._merge, [self.path])
 
     def read(self) -> DataFrame:
@@ -146,14 +120,14 @@ class HeavyHitters:
         seen, undercount = earlier.select("all_messages", "undercount").first() or (0, 0)
         hits = item_hits(messages).select("content_id", F.lit(1).alias("messages"), F.lit(1).alias("new"))
         counters = earlier.where(F.col("content_id").isNotNull()).select("content_id", "messages")
-        merged = hits.unionByName(counters, allowMissingColumns=True).groupBy("content_id")
+        merged = stacked(hits, counters).groupBy("content_id")
         with cached(merged.agg(F.sum("messages").alias("messages"), F.count("new").alias("new"))) as counts:
             (arrived,) = counts.agg(F.coalesce(F.sum("new"), F.lit(0))).first()
             leading = counts.orderBy(F.desc("messages")).select("messages").take(self.counters + 1)
             # Lowering all counts by that of the first one too many leaves at most ``counters`` above 0.
             cut = leading[-1].messages if len(leading) > self.counters else 0
             kept = counts.select("content_id", (F.col("messages") - cut).alias("messages")).where("messages > 0")
-            summary = kept.unionByName(self.spark.range(1).drop("id"), allowMissingColumns=True).withColumns(
+            summary = stacked(kept, self.spark.range(1).drop("id")).withColumns(
                 {
                     "all_messages": F.lit(seen + arrived).cast("long"),
                     "undercount": F.lit(undercount + cut).cast("long"),

@@ -9,6 +9,7 @@ changed. A message is aggregated once, however many windows overlap on it.
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -74,7 +75,7 @@ class _Panes:
         return self._table.read(pick=nearby).select("*", window).transform(matching(added.select(window), "window"))
 
 
-class _ItemBoards:
+class _ItemBoards(ABC):
     """A job that counts accepted messages per item and pane, and publishes a board per window."""
 
     schema: StructType
@@ -84,6 +85,7 @@ class _ItemBoards:
         self._boards = GroupedTable(spark, path, self.schema, ["window_start"])
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        """Follow a topic of mixed envelopes."""
         keys, totals = ["pane", "content_id"], record(content_id="string", messages="long")
         panes = _Panes(self.spark, consumer, self.windows, totals, summed(keys, "messages"))
 
@@ -98,8 +100,9 @@ class _ItemBoards:
         """The current board of every window."""
         return self._boards.read()
 
+    @abstractmethod
     def _rank(self, panes: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The boards of the windows whose panes are given."""
 
 
 class RollingLeaderboard(_ItemBoards):
@@ -141,6 +144,7 @@ class TrendingItems(_ItemBoards):
         super().__init__(spark, path, Windows(2 * period_seconds, period_seconds), k)
 
     def read(self) -> DataFrame:
+        """The current board of every period in which an item gained."""
         # Boards are stored with their losers, so that one whose last gain vanishes is still replaced.
         return super().read().where(F.col("gain") > 0)
 
@@ -164,6 +168,8 @@ class WindowAudience:
         self._sizes = GroupedTable(spark, path, schema, ["window_start"])
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        """Follow a topic of flat events."""
+
         def merged_by(key: str) -> Transform:
             measures = F.sum("messages").alias("messages"), sketches.merged("audience").alias("audience")
             return lambda rows: rows.groupBy(key).agg(*measures)

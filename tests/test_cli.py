@@ -67,6 +67,7 @@ def test_stored_events_are_enriched_and_restated(run, stored, tiny_data):
 def test_a_warehouse_is_bootstrapped_seeded_and_loaded(spark, run, tmp_path, tiny_data, caplog):
     run(f"bootstrap --warehouse ~warehouse {EXPORTS}")
     run("seed-content --warehouse ~warehouse")
+    run("seed-content --warehouse ~warehouse --count 20 --if-fewer-than 5")
     run("seed-events --warehouse ~warehouse")
     run("load-content --warehouse ~warehouse --lines @content_staging --name monday")
     run("load-events --warehouse ~warehouse --lines @event_staging --name monday")
