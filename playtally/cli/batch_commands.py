@@ -13,7 +13,7 @@ from playtally.functions.times import utc_date
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.operators.sizes import reusable
 from playtally.plans import enriched_store, loading, maintenance, seeding
-from playtally.schemas import CONTENT, CONTENT_LOAD, ENRICHED, EVENT, EVENT_LOAD, only
+from playtally.schemas import CONTENT, CONTENT_LOAD, ENRICHED, EVENT, EVENT_LOAD, EVENT_WITHOUT_PAYLOAD, only
 from playtally.sinks.files import publish
 from playtally.sinks.tables import KeyedTable
 from playtally.sources.decoding import decode_changes
@@ -162,7 +162,7 @@ def refresh_days(spark: SparkSession, args: Namespace) -> None:
     store, catalogue = enriched_store.enriched_days(spark, args.store), _catalogue(spark, args)
     enriched_store.fill_days(store, _events(spark, args), catalogue)
     messages = _messages(spark, args.changes).where(F.col("log_ts") >= args.since)
-    report = enriched_store.refresh_days(store, decode_changes(messages, EVENT), catalogue)
+    report = enriched_store.refresh_days(store, decode_changes(messages, EVENT_WITHOUT_PAYLOAD), catalogue)
     report.where("rewritten").orderBy("event_date").show(100)
 
 

@@ -35,6 +35,7 @@ DELIVERY = (
     option("--receiver", "URL that each event is posted to"),
     option("--connections", "number of tasks that post", type=int),
 )
+PARTITIONS = option("--partitions", "partitions of a new file topic, or tasks that write to Kafka", type=int)
 PASS_SECONDS = switch("--pass-seconds", "post a record's own engagement_seconds if it has no duration")
 WINDOWS = (
     option("--window", "window length in seconds", type=int, default=windows.Windows.length),
@@ -67,11 +68,12 @@ _VIEWS = {
     *READING,
     CATALOGUE_TOPIC,
     required("--sink", "topic to write"),
+    PARTITIONS,
 )
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Enrich a topic of events into another topic."""
-    job = _ENRICHMENTS[args.variant]
-    job(spark, _topic(args), open_topic(args.catalogue_topic), open_topic(args.sink), _consumer(args))
+    job, sink = _ENRICHMENTS[args.variant], open_topic(args.sink, partitions=args.partitions)
+    job(spark, _topic(args), open_topic(args.catalogue_topic), sink, _consumer(args))
 
 
 @command(
@@ -99,6 +101,7 @@ def fan_out(spark: SparkSession, args: Namespace) -> None:
     *READING,
     CATALOGUE_TOPIC,
     required("--enriched-topic", "topic between the two stages"),
+    PARTITIONS,
     *DELIVERY,
     option("--redelivery-seconds", "drop repeats within this time", type=int, default=REDELIVERY_PERIOD_SECONDS),
     PASS_SECONDS,
@@ -109,7 +112,7 @@ def enrich_and_fan_out(spark: SparkSession, args: Namespace) -> None:
         spark,
         _topic(args),
         open_topic(args.catalogue_topic),
-        open_topic(args.enriched_topic),
+        open_topic(args.enriched_topic, partitions=args.partitions),
         _consumer(args),
         *_delivery(spark, args),
         redelivery_seconds=args.redelivery_seconds,

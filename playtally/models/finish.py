@@ -1,4 +1,4 @@
-"""Whether a user will finish an item, judged at their first play of it."""
+"""Whether a user will finish an item, estimated at their first play of it."""
 
 from __future__ import annotations
 

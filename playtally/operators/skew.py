@@ -2,7 +2,7 @@
 
 A *hot group* holds more than ``hotGroupShare`` of the rows (by default two tasks' worth) and more
 than ``hotGroupRows`` rows. Operators give hot groups a plan of their own. Both plans give the same
-rows, so a group that is judged wrongly costs time and never changes a result.
+rows, so a group that is sized wrongly costs time and never changes a result.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 -- The outcome of every offered event line, and the serial ids of the inserted ones.
 -- uses: event_lines, stored_events, stored_items
-WITH judged AS (
+WITH checked AS (
     SELECT *,
         CASE
             WHEN NOT regexp_full_match(content_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')
@@ -20,6 +20,6 @@ SELECT
     (SELECT coalesce(max(id), 0) FROM stored_events) + row_number() OVER (ORDER BY line_no) AS id,
     lower(content_id) AS content_id, lower(user_id) AS user_id, event_type,
     coalesce(event_ts, TIMESTAMP '2025-04-02') AS event_ts, duration_ms, device, raw_payload
-FROM judged WHERE outcome = 'inserted'
+FROM checked WHERE outcome = 'inserted'
 UNION ALL BY NAME
-SELECT * FROM judged WHERE outcome <> 'inserted'
+SELECT * FROM checked WHERE outcome <> 'inserted'

@@ -172,8 +172,8 @@ def load_events(warehouse: Warehouse, lines: DataFrame, load: str, now: datetime
         unknown = F.when(F.col("item").isNotNull() & F.col("is_known").isNull(), "unknown_content")
         outcome = F.coalesce(first_violation(event_rules()), unknown, F.lit(INSERTED))
         inserted = F.col("outcome") == INSERTED
-        with cached(linked.select(*lines.columns, outcome.alias("outcome"))) as judged:
-            numbered = with_serial_ids(judged, stored, "line_no", inserted)
+        with cached(linked.select(*lines.columns, outcome.alias("outcome"))) as checked:
+            numbered = with_serial_ids(checked, stored, "line_no", inserted)
         lowered = {name: F.when(inserted, F.lower(name)).otherwise(F.col(name)) for name in ("content_id", "user_id")}
         return numbered.withColumns({**lowered, "event_ts": F.coalesce("event_ts", F.when(inserted, now))})
 

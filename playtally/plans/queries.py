@@ -15,7 +15,7 @@ from playtally.operators.changelog import snapshot, version_history
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.operators.sizes import reusable
 from playtally.plans import audits, enriched_store, loading, maintenance, seeding, tuning
-from playtally.schemas import CONTENT, ENRICHED, EVENT, LOG_POSITION
+from playtally.schemas import CONTENT, ENRICHED, EVENT_WITHOUT_PAYLOAD, LOG_POSITION
 from playtally.scratch import scratch_path
 from playtally.sinks.files import publish
 from playtally.sinks.tables import KeyedTable
@@ -65,7 +65,7 @@ def refreshed_days(spark: SparkSession, data_dir: str, *, since: datetime = EVEN
     store = enriched_store.enriched_days(spark, scratch_path(spark, "days"))
     enriched_store.fill_days(store, read_events(spark, data_dir), catalogue)
     messages = read_messages(spark, data_dir, "event_cdc_log").where(F.col("log_ts") >= since)
-    return enriched_store.refresh_days(store, decode_changes(messages, EVENT), catalogue)
+    return enriched_store.refresh_days(store, decode_changes(messages, EVENT_WITHOUT_PAYLOAD), catalogue)
 
 
 def bootstrapped_catalogue(spark: SparkSession, data_dir: str, *, now: datetime = EVENTS_EXPORTED_AT) -> DataFrame:

@@ -1,6 +1,6 @@
 -- The flat events that each candidate watermark delay would call late.
 -- uses: flat_events
-WITH judged AS (
+WITH marked AS (
     SELECT event_ts, max(event_ts) OVER earlier AS newest, max(least(event_ts, log_ts)) OVER earlier AS newest_capped
     FROM flat_events
     WHERE event_ts IS NOT NULL
@@ -10,7 +10,7 @@ WITH judged AS (
 )
 SELECT
     delay_seconds,
-    (SELECT count(*) FROM judged) AS events,
-    (SELECT count(*) FROM judged WHERE event_ts < newest - to_seconds(delay_seconds)) AS late_events,
-    (SELECT count(*) FROM judged WHERE event_ts < newest_capped - to_seconds(delay_seconds)) AS late_if_capped
+    (SELECT count(*) FROM marked) AS events,
+    (SELECT count(*) FROM marked WHERE event_ts < newest - to_seconds(delay_seconds)) AS late_events,
+    (SELECT count(*) FROM marked WHERE event_ts < newest_capped - to_seconds(delay_seconds)) AS late_if_capped
 FROM unnest([1, 5, 30, 60, 300, 1200, 3600, 21600, 86400, 604800]) AS candidates(delay_seconds)

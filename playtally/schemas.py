@@ -46,6 +46,8 @@ EVENT_BODY = only(EVENT, *EVENT.names[1:])
 CONTENT_LOAD = record(record(line_no="long"), CONTENT)
 EVENT_LOAD = record(record(line_no="long"), EVENT_BODY)
 
+# What enrichment reads of an event. The payload plays no part in it, so it is not even decoded.
+EVENT_WITHOUT_PAYLOAD = only(EVENT, *[name for name in EVENT.names if name != "raw_payload"])
 # What an event takes from its catalogue item.
 ITEM_ATTRIBUTES = only(CONTENT, "content_type", "length_seconds")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.storage import OwnFolders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
@@ -73,7 +74,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from the lineage."""
-    rows.persist()
+    # By default a cached aggregate keeps all its shuffle partitions and is written as that many tiny files.
+    settings = rows.sparkSession.conf
+    usual = settings.get(COALESCE_CACHED_PLANS)
+    settings.set(COALESCE_CACHED_PLANS, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(COALESCE_CACHED_PLANS, usual)
     try:
         yield rows
     finally:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.json_fields import json_object
-from playtally.operators.changelog import snapshot
+from playtally.operators.changelog import last_per_key
 from playtally.schemas import LOG_ORDER
-from playtally.sources.decoding import decode_flat, decode_upserts
+from playtally.sources.decoding import decode_flat
 from playtally.sources.topics import Topic, at_origin
 
 
@@ -38,6 +38,7 @@ def read_appended(spark: SparkSession, topic: Topic, schema: StructType) -> Data
     return decode_flat(topic.read(spark), schema).select(*schema.names)
 
 
-def read_upserted(spark: SparkSession, topic: Topic, schema: StructType, key: str = "id") -> DataFrame:
-    """The table that the messages of ``upsert_json`` add up to."""
-    return snapshot(decode_upserts(at_origin(topic.read(spark)), schema, key), schema.names, key)
+def read_upserted(spark: SparkSession, topic: Topic, schema: StructType) -> DataFrame:
+    """The table that the messages of ``upsert_json`` add up to. Only each key's last value is parsed."""
+    messages = at_origin(topic.read(spark)).select(*LOG_ORDER, "msg_key", "msg_value")
+    return decode_flat(last_per_key(messages, ["msg_key"]), schema).select(*schema.names)

@@ -1,3 +1,3 @@
 -- The captured event changes as typed rows.
 -- uses: event_changes
-SELECT * EXCLUDE (commit_ms) FROM event_changes
+SELECT * EXCLUDE (commit_ms, commit_lsn) FROM event_changes

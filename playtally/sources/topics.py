@@ -39,7 +39,7 @@ class FileTopic:
     start: Start = "earliest"
     # The most files that one micro-batch takes.
     batch_limit: int | None = None
-    # The number of partitions to write; by default one per shuffle partition.
+    # The number of partitions that the first write creates; by default one per shuffle partition.
     partitions: int | None = None
 
     @property
@@ -72,7 +72,7 @@ class FileTopic:
 
     def write(self, messages: DataFrame, batch_id: int, keyed: bool) -> None:
         """Append one batch, exactly once. See ``spread`` for how messages find their partition."""
-        stored = spread(messages, self.partitions, keyed).select(
+        stored = spread(messages, self._partition_count(messages.sparkSession), keyed).select(
             "log_ts",
             F.spark_partition_id().alias("log_partition"),
             (batch_id * ROWS_PER_TASK + row_in_task()).alias("log_offset"),
@@ -84,6 +84,11 @@ class FileTopic:
         )
         publish_once(stored, f"{self.path}/batch-{batch_id:010d}")
 
+    def _partition_count(self, spark: SparkSession) -> int:
+        # The count is stored with the topic, so that a key stays in its partition across restarts.
+        wanted = self.partitions or shuffle_partitions(spark)
+        return int(Location(spark, f"{self.path}/_partitions").text_or_create(str(wanted)))
+
     def _all(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(_STORED).option("recursiveFileLookup", True).parquet(self.path)
 
@@ -156,14 +161,16 @@ class KafkaTopic:
 Topic = FileTopic | KafkaTopic
 
 
-def open_topic(location: str, start: Start = "earliest", batch_limit: int | None = None) -> Topic:
+def open_topic(
+    location: str, start: Start = "earliest", batch_limit: int | None = None, partitions: int | None = None
+) -> Topic:
     """The topic at ``kafka://host:port/name`` or at a file system path."""
     if location.startswith(_KAFKA_SCHEME):
         servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
         if not servers or not name:
             raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, got {location}")
-        return KafkaTopic(servers, name, start, batch_limit)
-    return FileTopic(location, start, batch_limit)
+        return KafkaTopic(servers, name, start, batch_limit, partitions)
+    return FileTopic(location, start, batch_limit, partitions)
 
 
 def for_parsing(messages: DataFrame) -> DataFrame:

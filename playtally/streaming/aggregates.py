@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally.operators.scores import tally
+from playtally.operators.skew import task_rows
 from playtally.schemas import only, record
 from playtally.scratch import cached
 from playtally.sinks.tables import GroupedTable
@@ -48,7 +49,7 @@ class _LiveAggregate(ABC):
         with cached(changed):
             # The state store commits only what is read, and the table skips a replayed batch.
             count = changed.count()
-            self._rows.replace(changed, batch_id)
+            self._rows.replace(changed.coalesce(1 + count // task_rows(changed)), batch_id)
         log.info("batch %d changed %d rows of %s", batch_id, count, self.path)
 
 

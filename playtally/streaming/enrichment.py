@@ -16,7 +16,7 @@ from playtally.functions.times import MICROS_PER_SECOND
 from playtally.operators.changelog import last_per_key
 from playtally.operators.enrichment import enrich_at_event_time, enriched_columns, with_item_as_of
 from playtally.operators.picks import Transform
-from playtally.schemas import ENRICHED, ENRICHED_WITH_TEXT_TIME, EVENT, LOG_ORDER, LOG_PLACE, only, record
+from playtally.schemas import ENRICHED, ENRICHED_WITH_TEXT_TIME, EVENT_WITHOUT_PAYLOAD, LOG_ORDER, LOG_PLACE, record
 from playtally.scratch import cached
 from playtally.sinks.json_topics import append_json, upsert_json
 from playtally.sources.decoding import decode_changes, decode_timed_events
@@ -26,9 +26,6 @@ from playtally.streaming.catalogue import VERSION_RETENTION_SECONDS, LiveCatalog
 from playtally.streaming.consumer import Consumer, Process
 from playtally.streaming.state import WATERMARK_DELAY_SECONDS, Counters, PartitionWatermarks
 
-# The payload plays no part in enrichment, so it is not even decoded.
-_EVENT_FIELDS = only(EVENT, *[name for name in EVENT.names if name != "raw_payload"])
-
 
 def follow_enriched_changes(
     spark: SparkSession,
@@ -47,7 +44,7 @@ def follow_enriched_changes(
     live = LiveCatalogue(spark, consumer, versions_by_arrival, _earliest_log_time)
 
     def process(messages: DataFrame, batch_id: int) -> None:
-        with cached(select(decode_changes(messages, _EVENT_FIELDS).drop("op"))) as changes:
+        with cached(select(decode_changes(messages, EVENT_WITHOUT_PAYLOAD).drop("op"))) as changes:
             matched = with_item_as_of(changes, live.versions_for(changes), "log_ts")
             deliver(enriched_columns(matched, *LOG_ORDER, "deleted"), batch_id)
 
@@ -95,9 +92,9 @@ def enrich_by_event_time(
     watermarks, counters = PartitionWatermarks(spark, consumer), Counters(spark, consumer)
 
     def process(messages: DataFrame, batch_id: int) -> None:
-        with cached(decode_timed_events(messages, _EVENT_FIELDS)) as arrived:
-            judged = watermarks.judge(arrived.select(*LOG_ORDER, "event_ts"), batch_id)
-            counters.add(judged.agg(F.count_if("late").alias("late_events")), batch_id)
+        with cached(decode_timed_events(messages, EVENT_WITHOUT_PAYLOAD)) as arrived:
+            marked = watermarks.mark_late(arrived.select(*LOG_ORDER, "event_ts"), batch_id)
+            counters.add(marked.agg(F.count_if("late").alias("late_events")), batch_id)
             _upsert_at_event_time(arrived, live, sink, batch_id)
 
     return live.follow(events, catalogue, process, sink.folders)
@@ -128,7 +125,7 @@ class WatermarkedEnrichment:
         )
         self._counters = Counters(spark, consumer)
         self._held = consumer.state(
-            spark, "held_events", record(LOG_PLACE, _EVENT_FIELDS), lambda rows: last_per_key(rows, ["id"])
+            spark, "held_events", record(LOG_PLACE, EVENT_WITHOUT_PAYLOAD), lambda rows: last_per_key(rows, ["id"])
         )
         self._watermarks = consumer.state(
             spark, "watermark", record(micros="long"), lambda rows: rows.agg(F.max("micros").alias("micros"))
@@ -138,7 +135,7 @@ class WatermarkedEnrichment:
         """Follow both topics and upsert the released events by id."""
 
         def process(messages: DataFrame, batch_id: int) -> None:
-            with cached(decode_timed_events(messages, _EVENT_FIELDS)) as arrived:
+            with cached(decode_timed_events(messages, EVENT_WITHOUT_PAYLOAD)) as arrived:
                 self._release(arrived, sink, batch_id)
 
         return self._live.follow(events, catalogue, process, sink.folders)

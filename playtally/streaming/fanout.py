@@ -19,7 +19,7 @@ from playtally.sinks.delivery import SENT, Outbox
 from playtally.sinks.scoreboard import Scoreboard
 from playtally.sinks.tables import KeyedTable, stacked
 from playtally.sources.decoding import decode_flat, usable
-from playtally.sources.envelopes import classify_envelopes
+from playtally.sources.envelopes import RECORD_FIELDS, classify_envelopes
 from playtally.sources.topics import Topic, at_origin
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.enrichment import enrich_changes_to_log, follow_enriched_changes
@@ -44,6 +44,7 @@ def fan_out(
     within that period is dropped. The other two options are those of ``classify_envelopes``.
     """
     recent = RecentIds(spark, consumer, redelivery_seconds) if redelivery_seconds else None
+    fields = RECORD_FIELDS if outbox else only(RECORD_FIELDS, "id", "event_ts")
 
     def deliver(events: DataFrame, batch_id: int) -> None:
         scored = scoreboard.add(events, batch_id)
@@ -51,7 +52,7 @@ def fan_out(
             outbox.post(scored, batch_id)
 
     def process(messages: DataFrame, batch_id: int) -> None:
-        parsed = classify_envelopes(at_origin(messages), flat_deletes=flat_deletes, pass_seconds=pass_seconds)
+        parsed = classify_envelopes(at_origin(messages), fields, flat_deletes=flat_deletes, pass_seconds=pass_seconds)
         with cached(parsed) as classified:
             if quarantine:
                 quarantine.add(classified, batch_id)

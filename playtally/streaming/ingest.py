@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.times import utc_date
 from playtally.operators.enrichment import enrich
-from playtally.schemas import ENRICHED, EVENT, LOG_PLACE, LOG_POSITION, only, record
+from playtally.schemas import ENRICHED, EVENT, EVENT_WITHOUT_PAYLOAD, LOG_PLACE, LOG_POSITION, only, record
 from playtally.scratch import cached
 from playtally.sinks.dated import DailyArchive
 from playtally.sinks.tables import BatchLog, KeyedTable
@@ -66,10 +66,10 @@ class LateEventSorter:
         def process(messages: DataFrame, batch_id: int) -> None:
             with (
                 cached(decode_flat(messages, EVENT).dropna(subset=["event_ts"])) as events,
-                cached(watermarks.judge(events, batch_id)) as judged,
+                cached(watermarks.mark_late(events, batch_id)) as marked,
             ):
-                self.on_time.write(judged.where(~F.col("late")), batch_id)
-                self.late.write(judged.where(F.col("late")).withColumn("late_ms", late_ms), batch_id)
+                self.on_time.write(marked.where(~F.col("late")), batch_id)
+                self.late.write(marked.where(F.col("late")).withColumn("late_ms", late_ms), batch_id)
 
         return consumer.follow(self.spark, topic, process, [self.path])
 
@@ -112,8 +112,7 @@ class ColumnarLanding:
         """``catalogue`` is called for every batch, so a long-running job sees new items."""
 
         def process(messages: DataFrame, batch_id: int) -> None:
-            parsed = classify_flat(messages, EVENT, required=["event_ts"]).drop("raw_payload")
-            with cached(parsed) as classified:
+            with cached(classify_flat(messages, EVENT_WITHOUT_PAYLOAD, required=["event_ts"])) as classified:
                 self.rejected.add(classified, batch_id)
                 enriched = enrich(usable(classified), catalogue(), *LOG_POSITION)
                 self.store.append(enriched.withColumn("event_date", utc_date("event_ts")), batch_id)

@@ -1,6 +1,6 @@
 -- Per minute and content type, the messages logged within 5 seconds of its end, and the rest.
 -- uses: flat_events, stored_items
-WITH judged AS (
+WITH timed AS (
     SELECT date_trunc('minute', event_ts) AS minute_start, content_type, duration_ms,
         log_ts < minute_start + INTERVAL 65 SECOND AS on_time
     FROM flat_events AS e LEFT JOIN stored_items AS c ON e.content_id = c.id
@@ -9,5 +9,5 @@ WITH judged AS (
 SELECT
     minute_start, content_type, count(*) FILTER (on_time) AS events, count(*) FILTER (NOT on_time) AS late_events,
     coalesce(sum(duration_ms) FILTER (on_time), 0) / 1000 AS engagement_seconds
-FROM judged
+FROM timed
 GROUP BY ALL

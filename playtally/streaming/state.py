@@ -47,7 +47,7 @@ class PartitionWatermarks:
         schema = record(log_partition="integer", newest_ts="timestamp")
         self._newest = consumer.state(spark, "watermarks", schema, self._per_partition)
 
-    def judge(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def mark_late(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Add the ``watermark_ts`` that each event met, and whether it was ``late``. Reads them twice."""
         times = events.select("log_partition", F.col("event_ts").alias("newest_ts"))
         self._newest.write(self._per_partition(times), batch_id)

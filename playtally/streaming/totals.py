@@ -13,7 +13,7 @@ from playtally.operators.changelog import last_per_key
 from playtally.operators.picks import matching, matching_ids
 from playtally.operators.sizes import reusable
 from playtally.schemas import EVENT, only, record
-from playtally.scratch import cached
+from playtally.scratch import cached, materialize
 from playtally.sinks.tables import GroupedTable, KeyedTable, stacked
 from playtally.sources.decoding import decode_changes
 from playtally.sources.envelopes import item_hits
@@ -61,8 +61,7 @@ class NetScoreboard:
                 *[F.max(name).alias(name) for name in ("newest_ts", "added_ts", "removed_ts")],
             )
         )
-        with cached(totals):
-            self._items.replace(self._with_newest(totals), batch_id)
+        self._items.replace(self._with_newest(materialize(totals)), batch_id)
 
     @staticmethod
     def _signed(changes: DataFrame, sign: int, time_name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playtally import scratch
+from playtally.operators.changelog import snapshot
 from playtally.schemas import EVENT, LOG_PLACE, MESSAGE, OUTBOUND, only, record
 from playtally.sinks.clients import HttpReceiver, RedisScoreStore
 from playtally.sinks.dated import DailyArchive, RevisableDays
@@ -19,6 +20,7 @@ from playtally.sinks.delivery import Outbox
 from playtally.sinks.files import publish
 from playtally.sinks.json_topics import append_json, read_appended, read_upserted, upsert_json
 from playtally.sinks.tables import AppendTable, BatchLog, BatchTable, GroupedTable, summed
+from playtally.sources.decoding import decode_upserts
 from playtally.sources.envelopes import accepted_messages
 from playtally.sources.tables import read_database_table
 from playtally.sources.topics import FileTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
@@ -150,11 +152,13 @@ def test_unkeyed_messages_spread_evenly(spark, tmp_path):
 def test_keyed_messages_keep_their_partition_and_deletes_are_null(spark, tmp_path):
     topic = FileTopic(str(tmp_path), partitions=4)
     upsert_json(logged_rows(spark, [{"id": n, "note": "é", "deleted": False} for n in (1, 2)]), ROW, topic, 0)
-    upsert_json(logged_rows(spark, [{"id": 1, "deleted": True}], first_offset=2), ROW, topic, 1)
+    reopened = FileTopic(topic.path, partitions=7)
+    upsert_json(logged_rows(spark, [{"id": 1, "deleted": True}], first_offset=2), ROW, reopened, 1)
     first, second = topic.read(spark).where(F.col("msg_key") == b'{"id":1}').orderBy("log_offset").collect()
     assert (json.loads(first.msg_value), second.msg_value) == ({"id": 1, "note": "é"}, None)
     assert first.log_partition == second.log_partition
     assert rows_of(read_upserted(spark, topic, ROW)) == [(2, "é")]
+    assert rows_of(snapshot(decode_upserts(topic.read(spark), ROW), ROW.names)) == [(2, "é")]
 
 
 def test_a_time_start_takes_all_later_offsets_even_with_older_times(spark, tmp_path):

@@ -14,6 +14,7 @@ from playtally.operators.enrichment import ITEM_VERSION
 from playtally.operators.sizes import SMALL_INPUT_BYTES
 from playtally.registry import ready_made_queries
 from playtally.schemas import CONTENT, ENRICHED, ENRICHED_WITH_TEXT_TIME, LOG_ORDER
+from playtally.scratch import COALESCE_CACHED_PLANS
 from playtally.sinks.delivery import Outbox
 from playtally.sinks.json_topics import read_appended, read_upserted
 from playtally.sinks.scoreboard import Scoreboard
@@ -130,6 +131,15 @@ def test_a_start_at_the_latest_offset_is_resolved_only_once(spark, topic, consum
     assert rows_of(scoreboard.read(), "content_id", "total") == [("new", 2.0)]
 
 
+def test_a_small_batch_writes_few_files_and_leaves_the_session_alone(spark, topic, consumer, output):
+    send(topic, *(message(offset, {"content_id": str(offset)}) for offset in range(100)))
+    scoreboard = Scoreboard(spark, output)
+    with settings(spark, {"spark.sql.shuffle.partitions": "200", COALESCE_CACHED_PLANS: "false"}):
+        fanout.fan_out(spark, topic, consumer, scoreboard)
+        assert spark.conf.get(COALESCE_CACHED_PLANS) == "false"
+    assert len(scoreboard.totals.read().inputFiles()) == 1
+
+
 def test_a_store_gets_absolute_scores_and_a_late_event_moves_last_seen_back(spark, topic, consumer, output, tmp_path):
     store, epoch = RecordingClient(tmp_path / "store"), int(at(0).timestamp())
     send(topic, message(0, {"content_id": "a", "event_ts": iso(200)}), message(1, {"content_id": "b"}))
