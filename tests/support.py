@@ -6,6 +6,7 @@ import json
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -13,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ from playtally.definitions import sql_definition
 from playtally.operators.sizes import SMALL_INPUT_BYTES
 from playtally.operators.skew import HOT_GROUP_ROWS, HOT_GROUP_SHARE
 from playtally.schemas import EVENT, MESSAGE
+from playtally.scratch import scratch_scope
 
 START = datetime(2025, 3, 10)
 
@@ -128,6 +131,21 @@ def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> Non
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` for the ``name`` of each selected test that uses a fixture, and hold the outcomes.
+
+    Queries on small data mostly wait for Spark to plan them, so several run at once.
+    """
+
+    def tidily(name: str) -> None:
+        with scratch_scope(spark):
+            check(name)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(tidily, name) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

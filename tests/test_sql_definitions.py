@@ -1,14 +1,11 @@
 """Every query that has an SQL definition returns exactly its rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from playtally.definitions import sql_definition
 from playtally.registry import ready_made_queries
-from playtally.scratch import scratch_scope
 from tests.datasets import derive, emptied, lopsided
-from tests.support import HUGE_INPUT_SETTINGS, assert_matches_sql, settings
+from tests.support import HUGE_INPUT_SETTINGS, assert_matches_sql, run_ahead, settings
 
 DEFINED = {name: query for name, query in ready_made_queries().items() if sql_definition(query)}
 
@@ -16,15 +13,10 @@ pytestmark = pytest.mark.parametrize("name", DEFINED)
 
 
 def compare_all(request, spark, data_dir):
-    """Run the comparisons of the selected tests that use a fixture. They mostly wait, so they overlap."""
-
-    def compare(query):
-        with scratch_scope(spark):
-            assert_matches_sql(query(spark, data_dir), query, data_dir)
+    def compare(name):
+        assert_matches_sql(DEFINED[name](spark, data_dir), DEFINED[name], data_dir)
 
-    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(compare, DEFINED[name]) for name in names}
+    return run_ahead(request, spark, compare)
 
 
 @pytest.fixture(scope="module")

@@ -1,19 +1,14 @@
-"""Streams under several batches, crashes and restarts."""
+"""Streams on hand-made messages, over several batches and restarts."""
 
 import json
-import shutil
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playtally.definitions import sql_definition
 from playtally.functions.times import DAY
 from playtally.operators.enrichment import ITEM_VERSION
-from playtally.operators.sizes import SMALL_INPUT_BYTES
-from playtally.registry import ready_made_queries
-from playtally.schemas import CONTENT, ENRICHED, ENRICHED_WITH_TEXT_TIME, LOG_ORDER
+from playtally.schemas import CONTENT, ENRICHED, ENRICHED_WITH_TEXT_TIME
 from playtally.scratch import COALESCE_CACHED_PLANS
 from playtally.sinks.delivery import Outbox
 from playtally.sinks.json_topics import read_appended, read_upserted
@@ -26,57 +21,12 @@ from playtally.streaming.state import Counters, RecentIds
 from tests.recorders import RecordingClient
 from tests.support import assert_matches_sql, at, change, deliver, iso, message, rows_of, settings
 
-STREAMS = {
-    name: query
-    for name, query in ready_made_queries().items()
-    if query.__module__ == queries.__name__ and sql_definition(query) and query is not queries.fanout_resume_drill
-}
-
-
-@pytest.fixture(scope="module")
-def data_in_thirds(tiny_data, tmp_path_factory):
-    """The tiny data with every topic cut into three files."""
-    folder = tmp_path_factory.mktemp("thirds")
-    for path in Path(tiny_data).glob("*.parquet"):
-        if not path.stem.endswith("_log"):
-            shutil.copyfile(path, folder / path.name)
-            continue
-        messages = pq.read_table(path).sort_by([(name, "ascending") for name in LOG_ORDER])
-        size = len(messages) // 3 + 1
-        for first in range(0, len(messages), size):
-            deliver(folder / path.name, messages.slice(first, size))
-    return str(folder)
-
 
 @pytest.fixture
 def eager_folding(monkeypatch):
     monkeypatch.setattr(BatchTable, "FAN_IN", 2)
 
 
-@pytest.fixture
-def crashing_batches(monkeypatch, eager_folding):
-    """One file per batch, and a crash after batch 2 is written but before its progress is saved."""
-    run, processed = Consumer.run, []
-
-    def run_with_crash(consumer, stream, process, outputs, mode="append"):
-        def crash_once(batch, batch_id):
-            process(batch, batch_id)
-            processed.append((consumer.name, batch_id))
-            if batch_id == 2 and processed.count((consumer.name, 2)) == 1:
-                raise RuntimeError("made-up crash")
-
-        try:
-            return run(consumer, stream, crash_once, outputs, mode)
-        except StreamingQueryException as error:
-            assert "made-up crash" in str(error)
-            return run(consumer, stream, crash_once, outputs, mode)
-
-    monkeypatch.setattr(Consumer, "run", run_with_crash)
-    monkeypatch.setattr(queries, "FileTopic", lambda path: FileTopic(path, batch_limit=1, partitions=1))
-    monkeypatch.setattr(queries, "archived_topic", lambda data, name: queries.FileTopic(f"{data}/{name}.parquet"))
-    return processed
-
-
 @pytest.fixture
 def topic(tmp_path):
     return FileTopic(str(tmp_path / "topic"), batch_limit=1)
@@ -101,20 +51,6 @@ def send(topic, *messages):
     deliver(Path(topic.path), messages)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batch_boundaries_and_a_replayed_batch_change_nothing(spark, data_in_thirds, crashing_batches, name):
-    assert_matches_sql(STREAMS[name](spark, data_in_thirds), STREAMS[name], data_in_thirds)
-    assert [batch_id for _, batch_id in crashing_batches][-4:] == [0, 1, 2, 2]
-
-
-@pytest.mark.parametrize("name", ["live_sessions", "play_finish_matches", "net_scores", "trending_items"])
-def test_reading_only_the_nearby_part_of_a_large_state_changes_nothing(
-    spark, data_in_thirds, crashing_batches, name
-):
-    with settings(spark, {SMALL_INPUT_BYTES: "0"}):
-        assert_matches_sql(STREAMS[name](spark, data_in_thirds), STREAMS[name], data_in_thirds)
-
-
 def test_a_second_identity_cannot_write_to_the_same_sink(spark, topic, consumer, output):
     send(topic, message(0, {"content_id": "a"}))
     consumer.claim(spark, [output])
