@@ -6,6 +6,7 @@ takes the row schema, so a job that needs three fields pays for three, and works
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,9 @@ CLASSIFIED = (
     "CASE WHEN reason IS NOT NULL THEN msg_value END AS msg_value",
 )
 
+# A member name that no message can guess, so that none can imitate the wrapper of ``with_document``.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def with_document(rows: DataFrame, name: str, source: str, members: str) -> DataFrame:
     """Read the bytes in the column ``source`` into a struct that has a ``document`` or a ``defect``.
@@ -41,17 +45,18 @@ def with_document(rows: DataFrame, name: str, source: str, members: str) -> Data
     The document is a struct of ``members``. The defect of unreadable bytes is ``tombstone``,
     ``bad_utf8``, ``bad_json`` or ``not_object``.
 
-    The text is parsed inside a wrapper that ends with the text's own hash, so a parse that gets as far
-    as the hash has left nothing over. Only where the parser reported trouble, which may be no more
-    than a member of an unexpected kind, does the syntax get a second look.
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an
+    array that ends with a seal: it was exactly one value if the seal comes second. Only where the
+    parser reported trouble, which may be no more than a member of an unexpected kind, does the syntax
+    get a second look.
     """
-    text, seal = f"string({source})", f"xxhash64({source})"
+    text, values = f"string({source})", f"_parsed.{_SEAL}"
     parse = f"""from_json(
-        concat('{{"documents":[', {text}, '],"seal":', string({seal}), '}}'),
-        'documents array<struct<{members}>>, seal long, trouble string',
+        concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}'),
+        '{_SEAL} array<struct<{members}, {_SEAL}: boolean>>, trouble string',
         map({STRICT_SYNTAX}, 'columnNameOfCorruptRecord', 'trouble')
     )"""
-    clean = f"parsed.trouble IS NULL AND parsed.seal <=> {seal} AND size(parsed.documents) <=> 1"
+    clean = f"_parsed.trouble IS NULL AND get({values}, 1).{_SEAL} IS NOT NULL"
 
     def unreadable(defect: str) -> str:
         return f"struct('{defect}' AS defect, NULL AS document)"
@@ -59,13 +64,11 @@ def with_document(rows: DataFrame, name: str, source: str, members: str) -> Data
     reading = f"""CASE
         WHEN {source} IS NULL THEN {unreadable("tombstone")}
         WHEN NOT is_valid_utf8({text}) THEN {unreadable("bad_utf8")}
-        ELSE transform(array({parse}), parsed -> CASE
-            WHEN NOT (({clean}) OR {is_json(text)}) THEN {unreadable("bad_json")}
-            WHEN get(parsed.documents, 0) IS NULL THEN {unreadable("not_object")}
-            ELSE struct(NULL AS defect, get(parsed.documents, 0) AS document)
-        END)[0]
+        WHEN NOT (({clean}) OR {is_json(text)}) THEN {unreadable("bad_json")}
+        WHEN get({values}, 0) IS NULL THEN {unreadable("not_object")}
+        ELSE struct(NULL AS defect, get({values}, 0) AS document)
     END"""
-    return with_evaluated(rows, name, F.expr(reading))
+    return with_evaluated(rows.withColumn("_parsed", F.expr(parse)), name, F.expr(reading)).drop("_parsed")
 
 
 def classify_flat(messages: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:

@@ -64,6 +64,12 @@ def test_envelopes_are_read_as_a_strict_parser_would(spark):
     assert rows_of(accepted, "log_offset", "content_id") == expected
 
 
+def test_text_that_imitates_the_wrapper_is_unreadable(spark):
+    values = ['{"id":1}]}', '{"id":1}],"seal":"x"}', '{"id":1},{"id":2}', '{"id":1}],"more":[1']
+    values += ['1],"documents":[{"id":1}', '{"id":1},{"seal":true}]}', '{"id":1},null],"more":[1']
+    assert rows_of(classify_flat(messages_frame(spark, values), EVENT), "reason") == [("bad_json",)] * len(values)
+
+
 def test_an_unfit_field_spoils_no_other(spark):
     value = (
         '{"id":"7","Device":"x","device":"a","device":" b ","duration_ms":99999999999,"event_ts":"2025",'
