@@ -1,8 +1,9 @@
 """Item-to-item recommendations.
 
 Two items are neighbours if users took them up shortly after one another. Each of a user's items votes
-for its strongest neighbours, and popularity breaks ties and fills up short lists. Every step is linear
-in the number of user-item pairs: no user is ever scored against the whole catalogue.
+for its strongest neighbours, and an item's score is its votes plus its popularity. The lists are the
+exact best under that score, yet every step is linear in the number of user-item pairs: of the items
+without a vote, only the most popular that a user has not met can make the list.
 """
 
 from __future__ import annotations

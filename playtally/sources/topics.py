@@ -1,7 +1,7 @@
 """Partitioned message logs, in Kafka or archived as Parquet, with one reader for batch and stream.
 
-Every topic yields the columns of ``schemas.MESSAGE``. Messages that a job wrote also carry the
-position of the message they were made from, so a later stage can keep to the original log order.
+Every topic yields the columns of ``schemas.MESSAGE``. Messages that a job wrote also carry the time
+and position of the message they were made from, so a later stage can keep to the original log order.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import posixpath
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +118,8 @@ class KafkaTopic:
     batch_limit: int | None = None
     # The number of tasks that write; by default one per shuffle partition.
     partitions: int | None = None
+    # Names and values for the Kafka client, such as ``security.protocol``.
+    client_settings: tuple[tuple[str, str], ...] = ()
 
     @property
     def folders(self) -> list[str]:
@@ -126,7 +129,7 @@ class KafkaTopic:
     def read_options(self) -> dict[str, str]:
         """Connector options. A busy partition is read by several tasks."""
         options = {
-            "kafka.bootstrap.servers": self.servers,
+            **self._client_options(),
             "subscribe": self.name,
             "includeHeaders": "true",
             "maxRecordsPerPartition": str(_KAFKA_RECORDS_PER_TASK),
@@ -151,12 +154,15 @@ class KafkaTopic:
 
     def write(self, messages: DataFrame, batch_id: int, keyed: bool) -> None:
         """Append one batch, at least once."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = {**self._client_options(), "topic": self.name}
         if not keyed:
             options["kafka.partitioner.class"] = "org.apache.kafka.clients.producer.RoundRobinPartitioner"
         records = to_kafka_records(spread(messages, self.partitions, keyed))
         records.write.format("kafka").options(**options).save()
 
+    def _client_options(self) -> dict[str, str]:
+        return {f"kafka.{name}": value for name, value in (("bootstrap.servers", self.servers), *self.client_settings)}
+
 
 Topic = FileTopic | KafkaTopic
 
@@ -164,12 +170,13 @@ Topic = FileTopic | KafkaTopic
 def open_topic(
     location: str, start: Start = "earliest", batch_limit: int | None = None, partitions: int | None = None
 ) -> Topic:
-    """The topic at ``kafka://host:port/name`` or at a file system path."""
+    """The topic at ``kafka://host:port/name?client.setting=value`` or at a file system path."""
     if location.startswith(_KAFKA_SCHEME):
-        servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
+        address = urlsplit(location)
+        servers, name = address.netloc, address.path.removeprefix("/")
         if not servers or not name:
             raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, got {location}")
-        return KafkaTopic(servers, name, start, batch_limit, partitions)
+        return KafkaTopic(servers, name, start, batch_limit, partitions, tuple(parse_qsl(address.query)))
     return FileTopic(location, start, batch_limit, partitions)
 
 
@@ -203,7 +210,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         return F.get(named, 0)["value"].cast("string")
 
     return records.select(
-        F.col("timestamp").alias("log_ts"),
+        F.coalesce(F.timestamp_micros(header("origin_micros").try_cast("long")), "timestamp").alias("log_ts"),
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         "topic",
@@ -215,11 +222,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the connector's rows, with their origin in headers."""
-
-    def header(name: str, column: str) -> Column:
-        return F.struct(F.lit(name).alias("key"), F.col(column).cast("string").cast("binary").alias("value"))
-
-    headers = F.array(header("origin_partition", "log_partition"), header("origin_offset", "log_offset"))
+    origin = {
+        "origin_micros": F.unix_micros("log_ts"),
+        "origin_partition": F.col("log_partition"),
+        "origin_offset": F.col("log_offset"),
+    }
+    headers = [
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in origin.items()
+    ]
     return messages.select(
-        F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), headers.alias("headers")
+        F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.array(*headers).alias("headers")
     )

@@ -67,8 +67,9 @@ class RecentIds:
         if period_seconds <= 0:
             raise ValueError("the redelivery period must be positive")
         self._period_seconds = period_seconds
+        self._per_id = greatest_per("id", "kept_ts")
         schema = record(id="long", kept_ts="timestamp")
-        self.remembered = consumer.state(spark, "recent_ids", schema, greatest_per("id", "kept_ts"), sort_key="id")
+        self.remembered = consumer.state(spark, "recent_ids", schema, self._per_id, sort_key="id")
 
     def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The events of a batch that are no redeliveries. Pass them to ``remember`` afterwards."""
@@ -76,15 +77,20 @@ class RecentIds:
         return drop_redeliveries(events, last_kept, self._period_seconds)
 
     def remember(self, kept: DataFrame, batch_id: int) -> None:
-        """Store the ids that were let through, and from time to time forget those whose period is over."""
-
-        def still_running(ids: DataFrame) -> DataFrame:
-            # The batch's earliest message is a safe clock even if some partitions lag behind.
-            (now,) = kept.agg(F.min(F.unix_seconds("log_ts"))).first()
-            return ids if now is None else ids.where(F.unix_seconds("kept_ts") >= now - self._period_seconds)
-
-        ids = kept.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("log_ts").alias("kept_ts"))
-        self.remembered.write(ids, batch_id, retain=still_running)
+        """Store the ids that were let through, and forget those whose period is over.
+
+        The clock is that of the partition that lags most, so none of its redeliveries slips through.
+        """
+        time = F.unix_seconds("log_ts")
+        partitions = kept.groupBy("log_partition").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        batch_start, batch_end = partitions.agg(F.min("first"), F.min("last")).first()
+        ids = kept.where(F.col("id").isNotNull()).select("id", F.col("log_ts").alias("kept_ts"))
+        newest = self._per_id(self._still_running(ids, batch_end))
+        # Earlier batches keep all that a replay of this one would need.
+        self.remembered.write(newest, batch_id, retain=lambda earlier: self._still_running(earlier, batch_start))
+
+    def _still_running(self, ids: DataFrame, now: int | None) -> DataFrame:
+        return ids if now is None else ids.where(F.unix_seconds("kept_ts") >= now - self._period_seconds)
 
 
 class FirstDeliveries:

@@ -1,4 +1,4 @@
-"""Column expressions against Python's own arithmetic, calendar and JSON parser."""
+"""Column expressions against Python's own arithmetic, calendar and JSON parser. Broken texts are made up."""
 
 import json
 import math

@@ -170,9 +170,11 @@ def test_a_time_start_takes_all_later_offsets_even_with_older_times(spark, tmp_p
 
 
 def test_kafka_locations_options_and_records(spark):
-    topic = open_topic("kafka://one:9092,two:9092/events", at(0).replace(tzinfo=UTC))
+    topic = open_topic("kafka://one:9092,two:9092/events?security.protocol=SSL", at(0).replace(tzinfo=UTC))
     assert isinstance(topic, KafkaTopic)
     assert topic.read_options().items() >= {"subscribe": "events", "startingTimestamp": "1741564800000"}.items()
+    client = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
+    assert topic.read_options().items() >= client.items()
     with pytest.raises(ValueError):
         open_topic("kafka://one:9092")
 
@@ -180,6 +182,7 @@ def test_kafka_locations_options_and_records(spark):
     placed = {"timestamp": F.current_timestamp(), "partition": F.lit(0), "offset": F.lit(1), "topic": F.lit("events")}
     received = from_kafka_records(records.withColumns(placed))
     assert rows_of(received, "msg_key", "msg_value", "origin_partition", "origin_offset") == [(b"key", b"value", 3, 7)]
+    assert rows_of(received, "log_ts") == [(at(7),)]
 
 
 def test_a_database_table_is_read_in_ranges_up_to_its_present_end(spark):

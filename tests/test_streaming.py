@@ -1,4 +1,4 @@
-"""Streams on hand-made messages, over several batches and restarts."""
+"""Streams on hand-made messages, over several batches and restarts. Broken messages are made up."""
 
 import json
 from pathlib import Path
@@ -185,6 +185,19 @@ def test_redeliveries_are_counted_and_old_ids_forgotten(spark, topic, consumer,
     assert rows_of(RecentIds(spark, consumer).remembered.read(), "id") == [(2,), (3,)]
 
 
+def test_a_backlog_leaves_only_the_ids_that_a_lagging_partition_could_repeat(spark, topic, consumer, output):
+    def event(offset, key, seconds, partition):
+        return message(offset, {"id": key, "content_id": "a"}, seconds=seconds, partition=partition)
+
+    job = ingest.RedeliveryFilter(spark, output, period_seconds=10)
+    send(topic, event(0, 1, 0, 0), event(1, 2, 45, 0), event(2, 3, 100, 0), event(0, 4, 50, 1))
+    job.run(topic, consumer)
+    assert rows_of(RecentIds(spark, consumer).remembered.read(), "id") == [(2,), (3,), (4,)]
+    send(topic, event(1, 2, 51, 1))
+    job.run(topic, consumer)
+    assert Counters(spark, consumer).totals() == {"dropped": 1}
+
+
 def test_skipped_upserts_are_counted(spark, topic, consumer, output):
     send(topic, message(0, {"title": "kept"}, {"id": "a"}), message(1, "", {"id": "a"}), message(2, None))
     table = KeyedTable(spark, output, CONTENT, "id")
