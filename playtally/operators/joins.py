@@ -66,7 +66,8 @@ def asof_join(
     if hot is None:
         matched = with_running_in_one_task(timeline, keys, order, "_match", latest)
     elif timeline.where(hot & ~F.col("_is_fact")).count() <= task_rows(timeline):
-        matched = with_running_in_one_task(_dealt_to_lanes(timeline, hot), [*keys, "_lane"], order, "_match", latest)
+        dealt = _dealt_to_lanes(timeline, keys, hot)
+        matched = with_running_in_one_task(dealt, [*keys, "_lane"], order, "_match", latest)
     else:
         matched = with_running(timeline, keys, order, "_match", latest)
     return matched.where("_is_fact").select(*facts.columns, "_match.*")
@@ -98,10 +99,13 @@ def random_join(facts: DataFrame, dimension: DataFrame, dimension_key: str, draw
     return picked.join(numbered, "_pick").drop("_pick")
 
 
-def _dealt_to_lanes(timeline: DataFrame, hot: Column) -> DataFrame:
-    """Add ``_lane``: one of many for a hot fact, every one for a hot version, and 0 for other keys."""
+def _dealt_to_lanes(timeline: DataFrame, keys: Sequence[str], hot: Column) -> DataFrame:
+    """One ``_lane`` per task: any one for a hot fact, every one for a hot version, else that of the key."""
     lanes = shuffle_partitions(timeline.sparkSession)
-    own = F.array(F.pmod(F.hash(*timeline.columns), F.lit(lanes)))
+
+    def lane_of(columns: Sequence[str]) -> Column:
+        return F.array(F.pmod(F.hash(*columns), F.lit(lanes)))
+
     every = F.sequence(F.lit(0), F.lit(lanes - 1))
-    chosen = F.when(~hot, F.array(F.lit(0))).when(F.col("_is_fact"), own).otherwise(every)
-    return timeline.withColumn("_lane", F.explode(chosen))
+    chosen = F.when(~hot, lane_of(keys)).when(F.col("_is_fact"), lane_of(timeline.columns)).otherwise(every)
+    return timeline.withColumn("_lane", F.explode(chosen)).repartitionById(lanes, "_lane")

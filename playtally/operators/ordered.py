@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.skew import hot_groups
 from playtally.scratch import materialize
+from playtally.session import shuffle_partitions
 
 # Spark's generated ids give each task a block of this many.
 ROWS_PER_TASK = 2**33
@@ -155,7 +156,8 @@ def _scan_ranges(
     within = running.fold(running.value).over(_earlier([*keys, "_range"], order))
     # ``carried`` has at most one row per range plus one per hot group.
     return (
-        ranged.select("*", piece, within.alias("_within"))
+        ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+        .select("*", piece, within.alias("_within"))
         .join(F.broadcast(carried), "_piece")
         .select(*rows.columns, running.combine(F.col("_carried"), F.col("_within")).alias(name))
     )

@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.evaluation import with_evaluated
 from playtally.operators.joins import lookup_join
 from playtally.operators.ordered import top_per_group
 from playtally.operators.sizes import reusable
 from playtally.scratch import materialize
+from playtally.session import shuffle_partitions
 
 # A user with more items than this is heavy.
 HEAVY_USER_ITEMS = 256
@@ -82,20 +84,21 @@ def _through_ordinary_users(members: DataFrame, items: DataFrame, min_ordinary:
 def _through_heavy_users(items: DataFrame, min_shared: int, partners: int, every_signature: bool) -> DataFrame:
     """For each item, the best partners if only heavy users are counted."""
     items = items.where(F.size("signature") >= min_shared)
-    # One more than needed, because an item is among the stand-ins of its own signature.
+    # One more than needed, because an item is among the representatives of its own signature.
     keep, smallest_first = partners + 1, [F.asc("other_audience"), F.asc("other_id")]
-    stand_ins = top_per_group(_as_other(items), ["other_signature"], smallest_first, keep).drop("place")
+    representatives = top_per_group(_as_other(items), ["other_signature"], smallest_first, keep).drop("place")
 
     # Signatures that share n users still share one after each loses its n - 1 heaviest.
     lighter = F.slice("signature", min_shared, _SIGNATURE_USERS)
     probes = items.select("signature").distinct().select("signature", F.explode(lighter).alias("user"))
-    common = F.array_intersect("signature", "other_signature")
+    met = _meet_in_blocks(reusable(probes), "user", "signature", "other_signature", HEAVY_USER_ITEMS)
     related = (
-        _meet_in_blocks(reusable(probes), "user", "signature", "other_signature", HEAVY_USER_ITEMS)
-        .where((F.size(common) >= min_shared) & (F.array_max(common) == F.col("user")))
-        .select("signature", "other_signature", F.size(common).cast("long").alias("shared_users"))
+        with_evaluated(met, "common", F.array_intersect("signature", "other_signature"))
+        # Two signatures may meet at several users, and count only at the lightest.
+        .where((F.size("common") >= min_shared) & (F.array_max("common") == F.col("user")))
+        .select("signature", "other_signature", F.size("common").cast("long").alias("shared_users"))
     )
-    offers = related.join(stand_ins, "other_signature")
+    offers = related.join(representatives, "other_signature")
     if not every_signature:
         offers = top_per_group(offers, ["signature", "shared_users"], smallest_first, keep)
     pairs = items.join(offers, "signature").where(F.col("content_id") != F.col("other_id"))
@@ -108,7 +111,9 @@ def _meet_in_blocks(entries: DataFrame, user: str, own: str, other: str, block_s
     sized = lookup_join(entries, materialize(blocks), [user]).fillna({"blocks": 1})
     in_every_block = sized.select(user, own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     in_one_block = sized.select(user, F.col(own).alias(other), F.pmod(F.hash(own), "blocks").alias("block"))
-    return in_every_block.join(in_one_block, [user, "block"])
+    # The join yields far more than it reads, so Spark must not merge its tasks by the size of their input.
+    tasks, block = shuffle_partitions(entries.sparkSession), [user, "block"]
+    return in_every_block.repartition(tasks, *block).join(in_one_block.repartition(tasks, *block), block)
 
 
 def _as_other(items: DataFrame) -> DataFrame:

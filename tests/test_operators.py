@@ -73,7 +73,7 @@ def test_running_summaries(spark, either_scale, running, summarise):
 def test_a_hot_group_is_scanned_by_several_tasks(spark, as_if_huge):
     rows = frame(spark, skewed_rows(2000, 3), KEYED)
     scanned = with_running(rows, ["key"], ["time"], "summary", sum_before(F.col("value")))
-    assert largest_task_share(scanned, "hot") < 0.7
+    assert largest_task_share(scanned, "hot") < 0.4
 
 
 def test_numbering_is_consecutive_and_skips_rows(spark, either_scale):
@@ -119,7 +119,7 @@ def test_a_hot_key_with_few_versions_is_matched_by_all_tasks(spark, as_if_huge):
     joined = asof_join(frame(spark, facts, KEYED).drop("value"), versions, ["key"], time, time, time, ["value"])
     expected = [(fact["time"], fact["time"] // 500 * 500 if fact["key"] == "hot" else 0) for fact in facts]
     assert rows_of(joined.fillna(0), "time", "value") == expected
-    assert largest_task_share(joined, "hot") < 0.5
+    assert largest_task_share(joined, "hot") < 0.2
 
 
 def test_the_next_row_may_be_simultaneous_and_the_least_id_wins(spark, either_scale):

@@ -55,6 +55,11 @@ def test_charts_are_cut_before_they_are_shuffled(spark, tiny_data, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(reports.top_items(spark, tiny_data)))
 
 
+def test_the_tasks_of_a_join_that_multiplies_rows_are_not_merged(spark, tiny_data, plan_of):
+    plan = plan_of(reports.co_engaged_content(spark, tiny_data))
+    assert re.search(r"hashpartitioning\(user_id.*block.*REPARTITION_BY_NUM", plan)
+
+
 def test_only_inputs_that_would_leave_cores_idle_are_dealt_out(spark):
     tiny, modest, huge = (spark.range(count) for count in (10, 100_000, 10**13))
     assert across_cores(tiny, "id") is tiny and across_cores(huge, "id") is huge
