@@ -34,6 +34,11 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def stretch(values: Column, start: Column, end: Column) -> Column:
+    """One or more elements from ``start`` up to ``end``. Inside a lambda, ``slice`` would copy the whole array."""
+    return F.transform(F.sequence(start, end - 1), lambda at: values[at])
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.columns import bind, or_empty, unused_name, with_least_of_group
+from playtally.llm.columns import bind, or_empty, stretch, unused_name, with_least_of_group
 from playtally.operators.joins import lookup_join
 from playtally.scratch import materialize
 
@@ -89,7 +89,7 @@ def _chunks(evened: Column, chunk_words: int) -> Column:
 
         def between(cuts: Column) -> Column:
             starts, ends = (F.slice(cuts, first, F.size(cuts) - 1) for first in (1, 2))
-            return F.zip_with(starts, ends, lambda start, end: F.concat_ws(" ", F.slice(words, start + 1, end - start)))
+            return F.zip_with(starts, ends, lambda start, end: F.concat_ws(" ", stretch(words, start, end)))
 
         return bind(F.filter(F.sequence(F.lit(0), F.size(words)), is_cut), between)
 

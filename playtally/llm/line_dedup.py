@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.columns import bind, indexes, or_empty, unused_name, with_least_of_group
+from playtally.llm.columns import bind, indexes, or_empty, stretch, unused_name, with_least_of_group
 from playtally.operators.joins import lookup_join
 from playtally.scratch import materialize
 
@@ -83,20 +83,22 @@ def _fingerprints(lines: Column, min_run: int, gram_lines: int) -> Column:
     """Each window's least gram, the rightmost of equals, with the ``nearby`` lines that an extension can reach."""
     window = min_run - gram_lines + 1
 
-    def winnow(grams: Column) -> Column:
-        def described(gram: Column) -> Column:
-            at = -gram["from_right"]
-            first = F.greatest(at - window + 1, F.lit(0))
-            nearby = F.slice(lines, first + 1, at + min_run - first)
-            return F.struct(gram["hash"].alias("fingerprint"), nearby.alias("nearby"))
+    def gram(at: Column) -> Column:
+        return F.struct(F.xxhash64(stretch(lines, at, at + gram_lines)["hash"]).alias("hash"), (-at).alias("minus_at"))
 
-        minima = F.transform(indexes(F.size(grams) - window + 1), lambda at: F.array_min(F.slice(grams, at + 1, window)))
-        return F.transform(F.filter(minima, lambda gram, at: ~gram.eqNullSafe(F.get(minima, at - 1))), described)
+    def window_minima(grams: Column) -> Column:
+        return F.transform(indexes(F.size(grams) - window + 1), lambda at: F.array_min(stretch(grams, at, at + window)))
 
-    def gram(at: Column) -> Column:
-        return F.struct(F.xxhash64(F.slice(lines, at + 1, gram_lines)["hash"]).alias("hash"), (-at).alias("from_right"))
+    def once_each(minima: Column) -> Column:
+        return F.filter(minima, lambda least, number: ~least.eqNullSafe(F.get(minima, number - 1)))
+
+    def described(least: Column) -> Column:
+        at = -least["minus_at"]
+        nearby = stretch(lines, F.greatest(at - window + 1, F.lit(0)), F.least(at + min_run, F.size(lines)))
+        return F.struct(least["hash"].alias("fingerprint"), nearby.alias("nearby"))
 
-    return bind(F.transform(indexes(F.size(lines) - gram_lines + 1), gram), winnow)
+    grams = F.transform(indexes(F.size(lines) - gram_lines + 1), gram)
+    return F.transform(bind(bind(grams, window_minima), once_each), described)
 
 
 def _extensions(positions: DataFrame, min_run: int) -> DataFrame:
