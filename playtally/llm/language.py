@@ -10,6 +10,7 @@ much as in Lui, Lau and Baldwin, "Automatic Detection and Language Identificatio
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,17 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.blocks import (
-    Block,
-    bounds_of,
-    byte_set,
-    in_blocks,
-    lists,
-    map_blocks,
-    ranges,
-    record,
-    runs,
-)
+from playtally.llm.blocks import Block, bounds_of, byte_set, in_blocks, lists, map_blocks, ranges, record, runs
 from playtally.llm.columns import with_fields
 
 UNDETERMINED = "und"
@@ -41,7 +32,7 @@ _SMOOTHING = 0.5
 _MOST_ROUNDS = 50
 _SETTLED = 1e-3
 # Letters and all bytes beyond ASCII stay; everything else separates words.
-_LETTERS_ONLY = np.where(byte_set("abcdefghijklmnopqrstuvwxyz") | (np.arange(256) > 127), np.arange(256), 0).astype("u1")
+_LETTERS_ONLY = np.arange(256, dtype=np.uint8) * (byte_set(string.ascii_lowercase) | (np.arange(256) > 127))
 
 
 @dataclass(frozen=True)
@@ -78,7 +69,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
     counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     counts[0] = 0
     smoothed = counts + _SMOOTHING
-    log_probabilities = np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32)
+    # Multiples of 1/256 add up exactly, so a text's result does not depend on its place in a block.
+    log_probabilities = (np.round(256 * np.log(smoothed / smoothed.sum(axis=0))) / 256).astype(np.float32)
     log_probabilities[0] = 0
     return LanguageModel(languages, log_probabilities)
 

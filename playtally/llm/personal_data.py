@@ -223,11 +223,10 @@ class _Tokens:
         case = np.where(traits & _LOWER, byte_traits[self.starts] & _UPPER | _LOWER, traits & _UPPER)
         shapes = np.where(traits, 256 + 32 * size + np.where(has_digit, traits, case), self.block.data[self.starts])
 
-        words = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(),
-            2 * len(lengths),
-            [None, pa.py_buffer(np.append(0, np.column_stack([self.starts, self.ends]))), pa.py_buffer(self.block.data | 0x20)],
-        )
+        # Gaps and tokens alternate in this view of the bytes, in which letters are in lower case.
+        offsets = np.append(0, np.column_stack([self.starts, self.ends]))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.block.data | 0x20)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         cues = {word.encode(): group for group, line in enumerate(CUE_WORDS) for word in line.split()}
         cue = pc.index_in(words, pa.array(cues, pa.large_binary())).fill_null(-1).to_numpy()[1::2]
         shapes[cue >= 0] = 128 + np.array(list(cues.values()))[cue[cue >= 0]]

@@ -68,7 +68,8 @@ class FourierFeatures:
     def draw(cls, centre: np.ndarray, widths: np.ndarray, count: int, seed: int) -> FourierFeatures:
         """``count`` features for a kernel with one width per statistic."""
         random = np.random.default_rng(seed)
-        return cls(centre, random.normal(size=(len(centre), count)) / widths[:, None], random.uniform(0, 2 * np.pi, count))
+        frequencies = random.normal(size=(len(centre), count)) / widths[:, None]
+        return cls(centre, frequencies, random.uniform(0, 2 * np.pi, count))
 
     def __call__(self, statistics: pa.ListArray) -> np.ndarray:
         """One row of features per list of statistics, with a constant 1 last."""

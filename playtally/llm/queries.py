@@ -40,7 +40,8 @@ def texts_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and its mixture, learned from two thirds of the corpus."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(1, of=3))
-    identified = identify_languages(docs.select("doc_id", "held_out", "text"), fit_languages(docs.where("not held_out")))
+    model = fit_languages(docs.where("not held_out"))
+    identified = identify_languages(docs.select("doc_id", "held_out", "text"), model)
     mixture = F.transform("languages", lambda part: F.format_string("%s:%.3f", part["lang"], part["share"]))
     return identified.select("doc_id", "held_out", "lang_pred", "score", F.array_join(mixture, ",").alias("mixture"))
 

@@ -44,11 +44,12 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
     texts under the loss mask. A digest has to see its parts in order, so they stream past it one by one.
     """
     turns = template.read_turns(F.col("formatted"))
+    said = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = parts.withColumn("turns", turns).select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),
-        F.concat_ws("", F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))).alias("said"),
+        F.concat_ws("", said).alias("said"),
         F.concat_ws("", template.read_masked(F.col("formatted"), F.col("loss_spans"))).alias("masked"),
         F.length("formatted").alias("formatted_chars"),
     )
