@@ -4,33 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.draws import Draws
 from playtally.operators.ordered import last_before, number_rows, with_running, with_running_in_one_task
-from playtally.operators.sizes import fits_broadcast, is_small
+from playtally.operators.sizes import fits_broadcast, is_small, looks_broadcastable
 from playtally.operators.skew import hot_groups, task_rows
 from playtally.session import shuffle_partitions
 
+# Trying a fact against this many versions of its key costs about as much as shuffling and sorting it.
+_MOST_TRIED_VERSIONS = 256
+
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join facts to a dimension that has at most one row per key.
 
-    The dimension is broadcast if its size allows. Otherwise facts with a hot key, null included,
-    skip the shuffle and meet a broadcast of just those keys' rows; the rest is shuffled evenly.
+    The dimension is broadcast if its measured size allows. Otherwise facts with a hot key, null included,
+    are dealt over all tasks, which each get a copy of that key's row. Either way the plan reads the facts once.
     """
     keys = list(keys)
-    if not is_small(facts) and fits_broadcast(dimension):
+    if is_small(facts) and is_small(dimension):
+        return facts.join(dimension, keys, how)
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    # Left to its estimate, Spark would broadcast what has just been measured as too large.
+    if looks_broadcastable(dimension):
+        dimension = dimension.hint("merge")
     hot = hot_groups(facts, keys)
     if hot is None:
         return facts.join(dimension, keys, how)
     # Hot keys are known by their hash, which depends on the type.
     if facts.select(keys).dtypes != dimension.select(keys).dtypes:
         raise TypeError(f"the columns {keys} must have the same types on both sides")
-    ordinary = facts.where(~hot).join(dimension, keys, how)
-    return ordinary.unionByName(facts.where(hot).join(F.broadcast(dimension.where(hot)), keys, how))
+    lane = "_lane".ljust(1 + max(map(len, facts.columns + dimension.columns)), "_")
+    lanes = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    hashable = [facts[at] for at, (_, kind) in enumerate(facts.dtypes) if "map<" not in kind and "variant" not in kind]
+    dealt = facts.withColumn(lane, F.pmod(F.hash(*hashable), lanes))
+    copied = dimension.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*keys, lane], how).drop(lane)
 
 
 def asof_join(
@@ -49,7 +61,8 @@ def asof_join(
     grow with facts times versions. A version travels as a whole: its nulls hide older values.
 
     The facts of a hot key are dealt over all tasks, which each get a copy of its versions. If there
-    are too many of those as well, its timeline is cut into ranges of time instead.
+    are too many of those as well, its timeline is cut into ranges of time instead. Where all versions
+    fit a broadcast and no key has many, the facts are not shuffled at all.
     """
     usable = versions.select(
         *keys,
@@ -58,6 +71,8 @@ def asof_join(
         precedence.alias("_precedence"),
         F.struct(*attributes).alias("_version"),
     ).dropna(subset=[*keys, "_time"])
+    if not is_small(facts) and fits_broadcast(usable) and _has_short_histories(usable, keys):
+        return _join_to_periods(facts.withColumn("_time", fact_time), usable, keys).select(*facts.columns, "_version.*")
     timeline = facts.withColumns({"_time": fact_time, "_is_fact": F.lit(True)}).unionByName(
         usable, allowMissingColumns=True
     )
@@ -99,6 +114,20 @@ def random_join(facts: DataFrame, dimension: DataFrame, dimension_key: str, draw
     return picked.join(numbered, "_pick").drop("_pick")
 
 
+def _has_short_histories(versions: DataFrame, keys: Sequence[str]) -> bool:
+    return versions.groupBy(*keys).count().where(F.col("count") > _MOST_TRIED_VERSIONS).isEmpty()
+
+
+def _join_to_periods(facts: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join facts to a broadcast of the periods in which each version held."""
+    until = F.lead("_time").over(Window.partitionBy(*keys).orderBy("_time", "_precedence"))
+    periods = versions.select(
+        F.struct(*keys).alias("_key"), F.col("_time").alias("_from"), until.alias("_until"), "_version"
+    )
+    within = (F.col("_from") <= F.col("_time")) & (F.col("_until").isNull() | (F.col("_time") < F.col("_until")))
+    return facts.join(F.broadcast(periods), [*(F.col(key) == F.col("_key")[key] for key in keys), within], "left")
+
+
 def _dealt_to_lanes(timeline: DataFrame, keys: Sequence[str], hot: Column) -> DataFrame:
     """One ``_lane`` per task: any one for a hot fact, every one for a hot version, else that of the key."""
     lanes = shuffle_partitions(timeline.sparkSession)

@@ -5,7 +5,9 @@ A source of unknown size, such as a broker or a database, counts as huge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from playtally.scratch import materialize
 
@@ -19,8 +21,11 @@ _LEAST_SPLIT_BYTES = 4 * _MIB
 _PARSE_BYTES_PER_TASK = 128 * _KIB
 # Dealing rows out pays for its shuffle if it employs this many times as many cores.
 _WORTHWHILE_GAIN = 1.5
-_COUNTED_UP_TO_THRESHOLDS = 6
+_MEASURED_UP_TO_THRESHOLDS = 6
 _MOST_BROADCAST_ROWS = 1_000_000
+_MOST_BROADCAST_BYTES = 96 * _MIB
+# What a row in memory spends on any value, besides the bytes of a string.
+_SLOT_BYTES = 8
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -30,16 +35,23 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` may be sent to every executor, going by the session's broadcast threshold.
+    """Whether ``rows`` may be sent to every executor.
 
-    Sparing a fact table its shuffle is worth more than that threshold assumes. Up to a few times its
-    size the rows are therefore counted, and they fit if they are few enough.
+    File sizes only say which frames are worth measuring, as compression can hide any number of bytes.
+    Sparing a fact table its shuffle is worth more than the session's broadcast threshold assumes, so
+    frames up to a few times that size are measured.
     """
+    if not looks_broadcastable(rows, _MEASURED_UP_TO_THRESHOLDS):
+        return False
+    row_bytes = sum(_value_bytes(rows[position], field.dataType) for position, field in enumerate(rows.schema))
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= _MOST_BROADCAST_ROWS and (size or 0) <= _MOST_BROADCAST_BYTES
+
+
+def looks_broadcastable(rows: DataFrame, thresholds: int = 1) -> bool:
+    """Whether Spark's estimate of ``rows`` is within that many times the session's broadcast threshold."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimate <= threshold:
-        return True
-    return estimate <= _COUNTED_UP_TO_THRESHOLDS * threshold and rows.count() <= _MOST_BROADCAST_ROWS
+    return estimate <= thresholds * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def across_cores(rows: DataFrame, *identity: str) -> DataFrame:
@@ -58,6 +70,18 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes in memory."""
+    inside = F.lit(0).cast("long")
+    if isinstance(kind, StructType):
+        inside += sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        inside = F.aggregate(value, inside, lambda total, element: total + _value_bytes(element, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType, MapType, VariantType)):
+        inside += F.octet_length(value.cast("string"))
+    return F.coalesce(inside, F.lit(0)) + _SLOT_BYTES
+
+
 def _input_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
