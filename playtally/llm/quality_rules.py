@@ -46,6 +46,8 @@ class QualityRules:
     max_repeat_percent: int = 30
     max_line_coverage: float = 0.20
     max_ngram_coverage: Mapping[int, float] = field(default_factory=NGRAM_COVERAGE_LIMITS.copy)
+    # About one sentence may always be said again, even where that is a large share of a short text.
+    tolerated_chars: int = 100
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
@@ -56,7 +58,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
     - ``n_repeat_words``: words in any window of ``repeat_window`` words that occurs twice, the first time included;
     - ``line_coverage`` and one ``ngram_coverage_<n>`` per limit;
     - ``base_failed``: too few words, or too many repeat words;
-    - ``kept``: the base rule holds and no coverage exceeds its limit.
+    - ``kept``: the base rule holds and no coverage exceeds both its limit and ``tolerated_chars``.
 
     A null or empty text measures zero throughout. Texts are read whole, and each row is judged alone, so
     repeated rows get equal verdicts. Other columns pass through; one named like a result is replaced.
@@ -71,7 +73,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     kept = ~base_failed
     for name, limit in limits.items():
-        kept &= F.col(name) <= limit
+        kept &= (F.col(name) <= limit) | (F.round(F.col(name) * F.col("word_chars")) <= rules.tolerated_chars)
     return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
 

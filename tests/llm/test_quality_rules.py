@@ -27,7 +27,8 @@ def brute_force(text):
     base_failed = len(words) < 20 or 100 * n_repeat_words > 30 * len(words)
     line_coverage = sum(len(word) for line in again for word in words_of(line)) / max(chars, 1)
     coverage = {n: sum(len(words[at]) for at in covered(n, False)) / max(chars, 1) for n in NGRAM_COVERAGE_LIMITS}
-    within_limits = line_coverage <= 0.2 and all(coverage[n] <= limit for n, limit in NGRAM_COVERAGE_LIMITS.items())
+    limited = [(line_coverage, 0.2), *((coverage[n], limit) for n, limit in NGRAM_COVERAGE_LIMITS.items())]
+    within_limits = all(share <= max(limit, 100 / max(chars, 1)) for share, limit in limited)
     return {
         "n_words": len(words),
         "word_chars": chars,
@@ -74,6 +75,12 @@ def test_coverage_rejects_what_the_base_rule_lets_through(spark):
     assert apply_quality_rules(documents(spark, [refrain]), QualityRules(max_ngram_coverage={})).first().kept
 
 
+def test_one_repeated_line_does_not_sink_a_short_text(spark):
+    line = "seven words that are simply said twice"
+    (row,) = apply_quality_rules(documents(spark, [f"{line}\n{' '.join(made_up_words(9, 4))}\n{line}"])).collect()
+    assert row.line_coverage > 0.2 and row.kept
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_filtering_keeps_repeated_rows_and_clashing_columns(spark, copies):
     good = {"doc_id": None, "text": " ".join(made_up_words(30, 3))}
