@@ -22,6 +22,15 @@ _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 _WALL_CLOCK = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 _ZONE = r"(Z|[-+][0-9]{2}:[0-9]{2})"
+# The inside of a JSON string.
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# In valid JSON: a member name with its colon (group 1), or the quotes around a string value (2 and 3).
+_NAME_OR_STRING_VALUE = rf'("{STRING_BODY}"\s*+:)|("){STRING_BODY}(")'
+
+
+def outline(text: str) -> str:
+    """Valid JSON with every string value emptied, so that the first character of a member's text tells its kind."""
+    return f"regexp_replace({text}, r'{_NAME_OR_STRING_VALUE}', '$1$2$3')"
 
 
 def is_json(text: str) -> str:

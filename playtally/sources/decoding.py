@@ -43,7 +43,8 @@ def with_document(rows: DataFrame, name: str, source: str, members: str) -> Data
     """Read the bytes in the column ``source`` into a struct that has a ``document`` or a ``defect``.
 
     The document is a struct of ``members``. The defect of unreadable bytes is ``tombstone``,
-    ``bad_utf8``, ``bad_json`` or ``not_object``.
+    ``bad_utf8``, ``bad_json`` or ``not_object``. ``has_misfit`` says that some member was not of the
+    declared kind; the parser then keeps any earlier member of that name in its place.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an
     array that ends with a seal: it was exactly one value if the seal comes second. Only where the
@@ -59,14 +60,14 @@ def with_document(rows: DataFrame, name: str, source: str, members: str) -> Data
     clean = f"_parsed.trouble IS NULL AND get({values}, 1).{_SEAL} IS NOT NULL"
 
     def unreadable(defect: str) -> str:
-        return f"struct('{defect}' AS defect, NULL AS document)"
+        return f"struct('{defect}' AS defect, NULL AS document, false AS has_misfit)"
 
     reading = f"""CASE
         WHEN {source} IS NULL THEN {unreadable("tombstone")}
         WHEN NOT is_valid_utf8({text}) THEN {unreadable("bad_utf8")}
         WHEN NOT (({clean}) OR {is_json(text)}) THEN {unreadable("bad_json")}
         WHEN get({values}, 0) IS NULL THEN {unreadable("not_object")}
-        ELSE struct(NULL AS defect, get({values}, 0) AS document)
+        ELSE struct(NULL AS defect, get({values}, 0) AS document, _parsed.trouble IS NOT NULL AS has_misfit)
     END"""
     return with_evaluated(rows.withColumn("_parsed", F.expr(parse)), name, F.expr(reading)).drop("_parsed")
 
@@ -112,12 +113,15 @@ def decode_upserts(messages: DataFrame, schema: StructType, key: str = "id") ->
     return usable(classify_upserts(messages, schema, key))
 
 
-def decode_changes(messages: DataFrame, schema: StructType, key: str = "id", commits: bool = False) -> DataFrame:
+def decode_changes(
+    messages: DataFrame, schema: StructType, key: str = "id", commits: bool = False, previous: Sequence[str] = ()
+) -> DataFrame:
     """Captured ``before``/``after`` envelopes as a change frame, with their ``op``.
 
     Tombstones are no changes. A malformed envelope fails the job: skipping it would leave every
     replica silently wrong. With ``commits``, the time ``commit_ms`` and the position ``commit_lsn`` in
-    the database's own log are read as well.
+    the database's own log are read as well. For each field in ``previous``, ``previous_<field>`` is its value
+    in ``before``, which can be missing.
     """
     row_type = f"struct<{text_members(schema)}>"
     members = f"op: string, before: {row_type}, after: {row_type}"
@@ -142,6 +146,7 @@ def decode_changes(messages: DataFrame, schema: StructType, key: str = "id", com
         "change.op = 'd' AS deleted",
         *[f"{integer_field(f'envelope.source.{member}')} AS {name}" for name, member in source_fields.items()],
         *typed_fields("change.fields", schema),
+        *[f"{typed_field(f'envelope.before.{name}', schema[name].dataType)} AS previous_{name}" for name in previous],
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.functions.json_fields import text_members, time_field, typed_fields
+from playtally.functions.json_fields import outline, text_members, time_field, typed_fields
 from playtally.functions.metrics import posted_seconds
 from playtally.operators.evaluation import with_evaluated
 from playtally.schemas import LOG_PLACE, only, record
@@ -57,16 +57,25 @@ def locate_records(messages: DataFrame, fields: StructType, flat_deletes: bool =
     def refuse(reason: str) -> str:
         return f"struct({reason} AS reason, NULL AS shape, NULL AS record)"
 
+    def is_object(*names: str) -> str:
+        """Whether the last member of that name is an object. Only a message with a misfit is read again."""
+        text = outline("string(msg_value)")
+        for name in names:
+            text = f"from_json({text}, '{name} string').{name}"
+        confirmed = f"NOT has_misfit OR startswith({text}, '{{') IS TRUE" if names else "true"
+        return f"({'.'.join(['document', *names])} IS NOT NULL AND ({confirmed}))"
+
     def take(shape: str) -> str:
         path = ".".join(["document", *SHAPES[shape]])
         values = ", ".join(f"{path}.{name}" for name in ["content_id", *fields.names])
-        return f"WHEN {path} IS NOT NULL THEN struct(NULL AS reason, '{shape}' AS shape, struct({values}) AS record)"
+        taken = f"struct(NULL AS reason, '{shape}' AS shape, struct({values}) AS record)"
+        return f"WHEN {is_object(*SHAPES[shape])} THEN {taken}"
 
     marks = ["document.payload", "document"] if flat_deletes else ["document.payload"]
     deleted = " OR ".join(f"lower({path}.__deleted) = 'true'" for path in marks)
     found = f"""CASE
         WHEN document IS NULL THEN {refuse("defect")}
-        WHEN document.payload IS NULL AND {_NAMES_PAYLOAD} THEN {refuse("'bad_payload'")}
+        WHEN NOT {is_object("payload")} AND {_NAMES_PAYLOAD} THEN {refuse("'bad_payload'")}
         WHEN {deleted} THEN {refuse("'deleted'")}
         {" ".join(map(take, SHAPES))}
     END"""

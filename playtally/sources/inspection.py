@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.json_fields import is_json
+from playtally.functions.json_fields import STRING_BODY, is_json, outline
 from playtally.operators.evaluation import with_evaluated
 from playtally.schemas import EVENT, LOG_POSITION, only
 from playtally.sources.envelopes import RECORD_FIELDS, SHAPES, locate_records
 
-# In valid JSON: a member name with its colon (group 1), or the quotes around a string value (2 and 3).
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NAME_OR_STRING_VALUE = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+# In valid JSON: all that comes before the next number (group 1), and that number (2).
+_UP_TO_NUMBER = rf'\G((?:"{STRING_BODY}"|[^"0-9-]++)*+)([-0-9][-+.0-9eE]*+)'
+# A start of a string that no message can guess.
+_NUMBER_MARK = secrets.token_hex(8)
 
 
 def partition_report(messages: DataFrame) -> DataFrame:
@@ -26,8 +29,8 @@ def partition_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def as_searchable_text(messages: DataFrame) -> DataFrame:
-    """Every key and value with its kind and as text.
+def as_searchable_text(messages: DataFrame, *keep: str) -> DataFrame:
+    """Every key and value with its kind and as text, after the log position and the columns to ``keep``.
 
     ``null`` shows as that word, ``binary`` (not UTF-8) in hexadecimal, ``json`` on one line with
     non-ASCII characters unescaped, and any other ``text`` as it is.
@@ -35,6 +38,7 @@ def as_searchable_text(messages: DataFrame) -> DataFrame:
     kinds = {f"{part}_kind": _kind_of_bytes(f"msg_{part}") for part in ("key", "value")}
     return messages.withColumns(kinds).select(
         *LOG_POSITION,
+        *keep,
         "key_kind",
         _shown(F.col("msg_key"), F.col("key_kind")).alias("key_text"),
         "value_kind",
@@ -46,8 +50,7 @@ def as_searchable_text(messages: DataFrame) -> DataFrame:
 def field_census(messages: DataFrame) -> DataFrame:
     """Which members the records of each shape carry, of which JSON kind, how often and since when."""
     records = locate_records(messages, only(RECORD_FIELDS, "id")).where("found.shape IS NOT NULL")
-    # With every string value emptied, the first character of a member's text tells its kind.
-    outline = F.regexp_replace(F.col("msg_value").cast("string"), _NAME_OR_STRING_VALUE, "$1$2$3")
+    outlined = F.expr(outline("string(msg_value)")).alias("outline")
 
     def members_at(*path: str) -> Column:
         schema = "map<string,string>"
@@ -59,7 +62,7 @@ def field_census(messages: DataFrame) -> DataFrame:
         return members
 
     members = F.coalesce(*[F.when(F.col("shape") == shape, members_at(*path)) for shape, path in SHAPES.items()])
-    listed = with_evaluated(records.select("found.shape", "log_ts", outline.alias("outline")), "members", members)
+    listed = with_evaluated(records.select("found.shape", "log_ts", outlined), "members", members)
     # Of members with the same name the last one counts, which is the first in reverse.
     entries = listed.withColumn("names", F.reverse(F.map_keys("members"))).select(
         "shape", "log_ts", "names", F.posexplode(F.reverse(F.map_values("members"))).alias("index", "text")
@@ -90,8 +93,11 @@ def _kind_of_bytes(raw: str) -> Column:
 
 def _shown(raw: Column, kind: Column) -> Column:
     text = raw.cast("string")
+    # Numbers pass through the parser as marked strings, which keeps every digit.
+    guarded = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     # A wildcard path writes its one match back as JSON, so a string keeps its quotes.
-    rewritten = F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), "$[*]")
+    compact = F.get_json_object(F.concat(F.lit("["), guarded, F.lit("]")), "$[*]")
+    rewritten = F.regexp_replace(compact, f'"{_NUMBER_MARK}([^"]++)"', "$1")
     shown = F.when(kind == "json", rewritten).when(kind == "binary", F.hex(raw)).otherwise(text)
     return F.coalesce(shown, F.lit("null"))
 

@@ -192,6 +192,24 @@ def test_any_bytes_can_be_shown(spark):
         assert_shown(raw, kind, text)
 
 
+def test_numbers_are_shown_as_they_were_sent(spark):
+    values = ['{"a":1e400}', "0.12345678901234567890123", r'[-0.0,"7\"8",{"9":1E+2},true]']
+    shown = as_searchable_text(messages_frame(spark, values))
+    assert rows_of(shown, "log_offset", "value_text") == list(enumerate(values))
+
+
+def test_the_last_of_repeated_envelope_members_counts_whatever_its_kind(spark):
+    cases = {
+        '{"payload":{"content_id":"a"},"payload":5}': ("bad_payload", None),
+        '{"payload":{"content_id":"a"},"payload":"{}"}': ("bad_payload", None),
+        '{"payload":5,"payload":{"content_id":"a"}}': (None, "a"),
+        '{"after":{"content_id":"a"},"after":5,"content_id":"b"}': (None, "b"),
+        '{"payload":{"after":{"content_id":"a"},"after":[{}],"content_id":"b"}}': (None, "b"),
+    }
+    classified = rows_of(classify_envelopes(messages_frame(spark, cases)), "log_offset", "reason", "content_id")
+    assert [row[1:] for row in classified] == list(cases.values())
+
+
 def test_the_whole_mixed_topic_can_be_shown(spark, small_data):
     statement = "SELECT msg_key, msg_value FROM event_mixed_log ORDER BY log_partition, log_offset"
     stored = database(small_data).sql(statement)
