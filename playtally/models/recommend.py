@@ -1,9 +1,12 @@
 """Item-to-item recommendations.
 
-Two items are neighbours if users took them up shortly after one another. Each of a user's items votes
-for its strongest neighbours, and an item's score is its votes plus its popularity. The lists are the
-exact best under that score, yet every step is linear in the number of user-item pairs: of the items
-without a vote, only the most popular that a user has not met can make the list.
+The model is a chain over items: every step from one new item to the next, by any user, makes the two
+neighbours, and an item votes for each neighbour with that neighbour's share of its steps. For a user, an
+item scores the strongest vote from any of their items, plus its popularity.
+
+The lists are the exact best under that score. Only what provably cannot make a list is left out: a user
+with ``n`` items finds ``k`` new ones among the best ``k + n`` neighbours of a voter, so its others are beaten,
+and of the items without a vote only the ``k`` most popular that the user has not met can count.
 """
 
 from __future__ import annotations
@@ -15,16 +18,12 @@ from pyspark.sql import functions as F
 
 from playtally.models.training import Evaluated, reported
 from playtally.operators.joins import lookup_join
-from playtally.operators.ordered import Scan, along_groups, last_before, number_rows, top_per_group
+from playtally.operators.ordered import Scan, along_groups, last_before, number_rows, sum_before, top_per_group
 from playtally.operators.sizes import reusable
 from playtally.scratch import materialize
 
 _PAIR = ["user_id", "content_id"]
-# How many of a user's previous items count as shortly before an item.
-_LOOK_BACK = 3
-# How many neighbours the model keeps per item.
-_NEIGHBOURS = 20
-# An item's votes are damped as if it had this many more neighbours, so rare items are trusted less.
+# An item's votes are damped as if it had this many more steps, so rare items are trusted less.
 _DAMPING = 10
 # Scores are whole multiples of the inverse of this. Their sums, and so the ranking, are then repeatable.
 _SCORE_UNITS = 10**9
@@ -46,12 +45,12 @@ def recommendations(events: DataFrame, cutoff: datetime, k: int = 10) -> Evaluat
     # From here on an item goes by its rank, which is far shorter than its id.
     met = materialize(lookup_join(history, chart, ["content_id"], "inner").select("user_id", "rank", "since"))
     baseline = materialize(lookup_join(_most_popular_unseen(met, items, k), chart, ["rank"], "inner"))
-    votes = lookup_join(met, _neighbours(met, chart), ["rank"], "inner").select("user_id", F.inline("neighbours"))
     scores = (
-        votes.unionByName(baseline.select("user_id", "rank", F.lit(0).alias("vote"), "popularity"))
+        _offers(met, chart, k)
+        .unionByName(baseline.select("user_id", "rank", F.col("popularity").alias("score")))
         .unionByName(met.select("user_id", "rank", F.lit(True).alias("seen")), allowMissingColumns=True)
         .groupBy("user_id", "rank")
-        .agg(((F.sum("vote") + F.max("popularity")) / _SCORE_UNITS).alias("score"), F.max("seen").alias("seen"))
+        .agg((F.max("score") / _SCORE_UNITS).alias("score"), F.max("seen").alias("seen"))
         .where(F.col("seen").isNull())
     )
     best = materialize(top_per_group(scores, ["user_id"], [F.desc("score"), F.asc("rank")], k))
@@ -62,25 +61,38 @@ def recommendations(events: DataFrame, cutoff: datetime, k: int = 10) -> Evaluat
 
 
 def _neighbours(met: DataFrame, chart: DataFrame) -> DataFrame:
-    """Each item's strongest ``neighbours``: their ``rank``, its ``vote`` for them and their ``popularity``."""
-    steps = [f"back_{distance}" for distance in range(1, _LOOK_BACK + 1)]
+    """Every ``voter`` with all its neighbours: their ``rank``, their ``score`` and how many are ``better``."""
+
+    def steps(rows: DataFrame, scan: Scan) -> DataFrame:
+        return scan(rows, "voter", last_before(F.col("rank")))
 
-    def with_previous_items(rows: DataFrame, scan: Scan) -> DataFrame:
-        for name, nearer in zip(steps, ["rank", *steps]):
-            rows = scan(rows, name, last_before(F.col(nearer)))
-        return rows.select("rank", F.explode(F.array(*steps)).alias("voter"))
+    def places(rows: DataFrame, scan: Scan) -> DataFrame:
+        return scan(rows, "better", sum_before(F.lit(1)))
 
-    close = along_groups(met, ["user_id"], ["since", "rank"], with_previous_items).dropna()
+    stepped = along_groups(met, ["user_id"], ["since", "rank"], steps).dropna(subset=["voter"])
     mirrored = F.struct(F.col("voter").alias("rank"), F.col("rank").alias("voter"))
-    both_ways = close.select(F.inline(F.array(F.struct("rank", "voter"), mirrored)))
+    both_ways = stepped.select(F.inline(F.array(F.struct("rank", "voter"), mirrored)))
     counts = materialize(both_ways.groupBy("voter", "rank").count())
 
-    strongest = reusable(top_per_group(counts, ["voter"], [F.desc("count"), F.asc("rank")], _NEIGHBOURS))
-    totals = counts.groupBy("voter").agg(F.sum("count").alias("total"))
-    rated = lookup_join(strongest, chart, ["rank"], "inner").join(totals, "voter")
-    neighbour = F.struct("rank", _units(F.col("count") / (F.col("total") + _DAMPING)).alias("vote"), "popularity")
-    lists = rated.groupBy("voter").agg(F.collect_list(neighbour).alias("neighbours"))
-    return reusable(lists.withColumnRenamed("voter", "rank"))
+    totals = reusable(counts.groupBy("voter").agg(F.sum("count").alias("total")))
+    rated = lookup_join(lookup_join(counts, chart, ["rank"], "inner"), totals, ["voter"], "inner")
+    score = _units(F.col("count") / (F.col("total") + _DAMPING)) + F.col("popularity")
+    scored = rated.select("voter", "rank", score.alias("score"), (-score).alias("weakness"))
+    return reusable(along_groups(scored, ["voter"], ["weakness", "rank"], places))
+
+
+def _offers(met: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """``user_id, rank, score`` for the neighbours of each user's items that could be among the ``k`` best."""
+
+    def band(better: Column) -> Column:
+        """Neighbours are fetched in bands of doubling size, so a user pays for the depth that they need."""
+        return F.length(F.bin(F.shiftright(better, 3)))
+
+    depths = reusable(met.groupBy("user_id").agg((F.count("*") + k).alias("depth")))
+    asked = lookup_join(met.withColumnRenamed("rank", "voter"), depths, ["user_id"], "inner")
+    asked = asked.withColumn("band", F.explode(F.sequence(F.lit(1), band(F.col("depth") - 1))))
+    offered = asked.join(_neighbours(met, chart).withColumn("band", band(F.col("better"))), ["voter", "band"])
+    return offered.where("better < depth").select("user_id", "rank", "score")
 
 
 def _most_popular_unseen(met: DataFrame, items: int, k: int) -> DataFrame:

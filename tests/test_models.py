@@ -1,6 +1,7 @@
 """Models on held-out data: exact labels, useful scores, and no knowledge of the future."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -115,6 +116,29 @@ def test_recommendations_beat_popularity(events, past, exact):
     assert rows_of(recommendations(past, TRAINING_CUTOFF).rows) == rows_of(model.rows)
 
 
+def test_recommendations_are_the_best_of_all_items_under_all_votes(events, exact):
+    histories = exact(
+        f"""SELECT user_id, list(content_id ORDER BY since, audience DESC, content_id) FROM (
+            SELECT user_id, content_id, min(event_ts) AS since, count(*) OVER (PARTITION BY content_id) AS audience
+            FROM engagement_events WHERE event_ts < {CUTOFF} AND user_id || content_id NOTNULL GROUP BY 1, 2
+        ) GROUP BY 1"""
+    )
+    audience, steps = Counter(item for _, items in histories for item in items), defaultdict(Counter)
+    for one, other in (pair for _, items in histories for pair in pairwise(items)):
+        steps[one][other] += 1
+        steps[other][one] += 1
+    expected, pairs = [], audience.total()
+    for user, items in histories:
+        votes = Counter()
+        for voter in items:
+            damped = steps[voter].total() + 10
+            votes |= Counter({item: int(count / damped * 1e9) for item, count in steps[voter].items()})
+        scores = {item: votes[item] + int(audience[item] / pairs * 1e9) for item in audience.keys() - items}
+        best = sorted(scores, key=lambda item: (-scores[item], -audience[item], item))[:10]
+        expected += [(user, place, item, scores[item] / 1e9) for place, item in enumerate(best, 1)]
+    assert rows_of(recommendations(events, TRAINING_CUTOFF).rows) == expected
+
+
 def test_lists_are_short_only_when_few_items_are_left(spark, either_scale):
     met = {"everything": range(15), "nearly": [*range(3), *range(4, 14)], "newcomer": [14]}
     events = events_frame(spark, ({"user_id": user, "content_id": f"c{n:02d}"} for user in met for n in met[user]))
