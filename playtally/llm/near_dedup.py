@@ -6,9 +6,9 @@
    square, and two documents that share fifty keys meet once or twice.
 3. Each circle is settled in a task: signatures are compared, close ones are confirmed on their full
    shingle sets, and pairs that are connected already are skipped. Only a spanning forest comes out.
-4. A circle too large for a task is dealt into bounded tiles. Afterwards only the documents that are still
-   outside its main component are held against the rest of it, again in tiles. Nothing is capped, and a
-   huge group of near copies costs in proportion to its size times its share of outsiders.
+4. A circle too large for a task is dealt into bounded tiles. What those could not see is settled exactly:
+   documents with too few shingles in other components are ruled out, which dissolves the circles that
+   boilerplate makes, and the remaining outsiders of a circle's main component meet the rest in tiles.
 
 Only the texts of documents that are in a circle are read a second time.
 """
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.blocks import dense_codes, group_sums, map_blocks, matrix_rows, ranges, record
+from playtally.llm.blocks import dense_codes, group_sums, lists, map_blocks, matrix_rows, ranges, record
 from playtally.llm.columns import indexes, unused_name, with_fields, with_least_of_group
 from playtally.llm.minhash import MinHashScheme
 from playtally.operators.components import connected_components
@@ -32,7 +32,7 @@ from playtally.operators.skew import hot_groups
 from playtally.scratch import materialize
 
 # A document fills a tile as if it had at least this many shingles, which bounds the documents per tile too.
-_LEAST_WEIGHT = 256
+_LEAST_SHINGLES = 256
 
 
 def find_near_copies(
@@ -62,7 +62,13 @@ def find_near_copies(
     linkable = signed.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     classed = materialize(with_least_of_group(linkable, ["set_digest"], "node").drop("set_digest", "group_size"))
     members = materialize(circles(classed.where("node = least"), scheme))
-    near_links = _links_in_circles(members, classed, texts, scheme, tile_shingles)
+    weights = materialize(
+        classed.join(members.select("node").distinct(), "node")
+        .groupBy("node")
+        .agg((F.greatest(F.max("n_shingles"), F.lit(_LEAST_SHINGLES)) / tile_shingles).alias("weight"))
+    )
+    candidates = lookup_join(texts, weights, ["node"], "left_semi").withColumn("text", F.make_valid_utf8("text"))
+    near_links = _links_in_circles(members.join(weights, "node"), materialize(candidates.distinct()), scheme)
     components = connected_components(classed.select("node", "least").union(near_links))
 
     return lookup_join(signed.select("node", "n_shingles"), components, ["node"]).select(
@@ -112,59 +118,71 @@ def _signed(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     return with_fields(texts, map_blocks("text", result_type, sign)).drop("text")
 
 
-def _links_in_circles(
-    members: DataFrame, signed: DataFrame, texts: DataFrame, scheme: MinHashScheme, tile_shingles: int
-) -> DataFrame:
-    """Confirmed links that connect whatever is linked within any circle."""
+def _links_in_circles(members: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Confirmed links that connect whatever is linked within any circle. A ``weight`` of 1 fills a tile."""
+    sizes = members.groupBy("circle").agg(F.ceil(F.sum("weight")).alias("tiles"))
+    large = materialize(sizes.where("tiles > 1"))
+    seats = lookup_join(members, large, ["circle"]).withColumns(
+        {"tile": _dealt(F.coalesce("tiles", F.lit(1))), "group": F.col("node")}
+    )
+    links = _settle_tiles(seats, texts, scheme)
+    if large.isEmpty():
+        return links
 
-    def tiles_for(weight: Column) -> Column:
-        return F.ceil(weight / tile_shingles).cast("int")
+    in_large = lookup_join(members, large, ["circle"], "left_semi")
+    grouped = lookup_join(in_large, connected_components(links), ["node"])
+    grouped = materialize(grouped.select(*members.columns, F.coalesce("root", "node").alias("group")))
+    undecided = grouped.join(materialize(_could_link_to_another_group(grouped, texts, scheme)), "node")
+    return links.union(_settle_tiles(_seats_across_groups(undecided), texts, scheme))
 
-    def dealt(tiles: Column) -> Column:
-        return F.pmod(F.xxhash64("circle", "node"), tiles).cast("int")
 
-    def settled(seats: DataFrame) -> DataFrame:
-        """Bring each document's text to its seats, moving it once per document and once per seat."""
-        wanted = seats.groupBy("node", "group").agg(F.collect_list(F.struct("circle", "tile")).alias("seats"))
-        seated = candidates.join(wanted, "node").select("group", "text", F.inline("seats"))
-        return materialize(
-            seated.groupBy("circle", "tile").applyInArrow(lambda tile: _forest(tile, scheme), "node long, root long")
-        )
+def _could_link_to_another_group(grouped: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """The nodes that have enough shingles in common with all other groups together."""
 
-    weights = signed.join(members.select("node").distinct(), "node").groupBy("node")
-    weights = materialize(weights.agg(F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight")))
-    candidates = lookup_join(texts, weights, ["node"], "left_semi").withColumn("text", F.make_valid_utf8("text"))
-    candidates = materialize(candidates.distinct())
+    def shingle_lists(block: pa.Array) -> pa.ListArray:
+        shingles, bounds = scheme.shingle_sets(block)
+        return lists(shingles.view(np.int64), bounds)
 
-    weighed = members.join(weights, "node")
-    sizes = weighed.groupBy("circle").agg(tiles_for(F.sum("weight")).alias("tiles"))
-    large = materialize(sizes.where("tiles > 1"))
-    first_tile = dealt(F.coalesce("tiles", F.lit(1))).alias("tile")
-    links = settled(lookup_join(members, large, ["circle"]).select("*", first_tile, F.col("node").alias("group")))
-    if large.isEmpty():
-        return links
+    nodes = texts.join(grouped.select("node", "group").distinct(), "node")
+    sets = materialize(nodes.select("node", "group", map_blocks("text", "array<long>", shingle_lists).alias("set")))
+    held = sets.select("node", "group", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    spread = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("in_several"))
+    shared = lookup_join(held, materialize(spread.where("in_several").select("shingle")), ["shingle"], "left_semi")
+    counts = shared.groupBy("node").agg(F.count("*").alias("common"), F.min("size").alias("size"))
+    return counts.where(scheme.similar(F.col("common"), F.col("size") + F.col("common"))).select("node")
 
-    in_large = lookup_join(weighed, large, ["circle"], "left_semi")
-    grouped = lookup_join(in_large, connected_components(links), ["node"])
-    grouped = materialize(grouped.select("circle", "node", "weight", F.coalesce("root", "node").alias("group")))
+
+def _seats_across_groups(grouped: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a circle meet, unless both are in its main group."""
     layouts = (
         grouped.groupBy("circle", "group")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("circle")
         .agg(
             F.max(F.struct("weight", "group"))["group"].alias("main"),
-            tiles_for(F.max("weight")).alias("main_blocks"),
-            tiles_for(F.sum("weight") - F.max("weight")).alias("outside_blocks"),
+            F.ceil(F.max("weight")).alias("main_blocks"),
+            F.ceil(F.sum("weight") - F.max("weight")).alias("outside_blocks"),
         )
         .where("outside_blocks > 0")
     )
-    # Blocks of outsiders come first. Each meets every other block, while main blocks need not meet each other.
+    # Blocks of outsiders are numbered first. A tile is one of them together with any other block.
     outside, inside, is_main = F.col("outside_blocks"), F.col("main_blocks"), F.col("group") == F.col("main")
-    block = F.when(is_main, outside + dealt(inside)).otherwise(dealt(outside))
+    block = F.when(is_main, outside + _dealt(inside)).otherwise(_dealt(outside))
     partners = indexes(F.when(is_main, outside).otherwise(outside + inside))
     blocks = lookup_join(grouped, materialize(layouts), ["circle"], "inner").withColumn("block", block)
     meetings = blocks.withColumn("partner", F.explode(partners)).where("partner != block")
-    return links.union(settled(meetings.withColumn("tile", F.sort_array(F.array("block", "partner")))))
+    return meetings.withColumn("tile", F.sort_array(F.array("block", "partner")))
+
+
+def _dealt(count: Column) -> Column:
+    """One of ``count`` shares for a member. Each circle deals differently, so overlapping ones tie their tiles up."""
+    return F.pmod(F.xxhash64("circle", "node"), count)
+
+
+def _settle_tiles(seats: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Bring each node's text to its seats, and store the links found in every ``circle`` and ``tile``."""
+    tiles = seats.join(texts, "node").select("circle", "tile", "group", "text").groupBy("circle", "tile")
+    return materialize(tiles.applyInArrow(lambda tile: _forest(tile, scheme), "node long, root long"))
 
 
 def _forest(tile: pa.Table, scheme: MinHashScheme) -> pa.Table:

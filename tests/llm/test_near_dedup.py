@@ -60,6 +60,14 @@ def test_a_group_spread_over_many_tiles_loses_no_link(spark, as_if_huge):
     assert rows_of(find_near_copies(documents(spark, texts), 3, 0.85, tile_shingles=4000)) == expected
 
 
+def test_near_copies_are_found_among_many_texts_that_only_share_a_passage(spark):
+    passage = made_up_words(100, 7)
+    texts = [" ".join(passage + made_up_words(22, 100 + seed % 55)[: 22 - seed // 55]) for seed in range(60)]
+    expected = brute_force(dict(enumerate(texts)))
+    assert sum(kept for *_, kept in expected) == 55
+    assert rows_of(find_near_copies(documents(spark, texts), 3, 0.85, tile_shingles=300)) == expected
+
+
 def test_the_index_joins_all_signatures_within_the_guaranteed_distance(spark):
     draws, rows = np.random.default_rng(5), []
     for pair in range(100):
