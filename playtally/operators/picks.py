@@ -20,12 +20,31 @@ from playtally.operators.sizes import is_small
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The most values that are named to a scan one by one.
+_MOST_NAMED_VALUES = 512
+
 
 def matching(wanted: DataFrame, *keys: str) -> Transform:
     """Picks the rows whose ``keys`` occur in ``wanted``, however many rows share one."""
     return lambda rows: lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def matching_values(wanted: DataFrame, key: str) -> Transform:
+    """``matching`` for a key that a table is sorted by, but whose values do not cluster, such as a UUID.
+
+    A few values are named to the scan, which then skips the files that have none of them.
+    """
+
+    def pick(rows: DataFrame) -> DataFrame:
+        if not is_small(rows):
+            values = wanted.select(key).dropna().distinct().take(_MOST_NAMED_VALUES + 1)
+            if len(values) <= _MOST_NAMED_VALUES:
+                return rows.where(F.col(key).isin([value for (value,) in values]))
+        return matching(wanted, key)(rows)
+
+    return pick
+
+
 def matching_ids(wanted: DataFrame, key: str = "id") -> Transform:
     """``matching`` for a serial key."""
     nearby = around(wanted, F.col(key), F.col(key).between)

@@ -1,10 +1,10 @@
-"""Clients for outside systems. They run inside tasks, with one connection per task."""
+"""Clients for outside systems. They run inside tasks, which open their own connections."""
 
 from __future__ import annotations
 
 import http.client
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from typing import Protocol
@@ -21,12 +21,15 @@ LAST_SEEN_KEY = "hot:last_ts"
 
 # Posts a JSON body within a timeout in seconds and returns the status; raises if no answer came.
 Post = Callable[[str, float], int]
-# Sets an item's total and last-seen time; raises if the store did not take them.
-Put = Callable[[str, float, int], None]
+# Sets the total and last-seen time of several items, and gives for each None or the reason why the store
+# did not take them. Raises if it took none.
+Put = Callable[[Sequence[tuple[str, float, int]]], list[Exception | None]]
 
 
 class Receiver(Protocol):
-    """Something that takes one JSON body per event."""
+    """Something that takes one JSON body per event, over ``in_flight`` connections per task."""
+
+    in_flight: int
 
     def connect(self) -> AbstractContextManager[Post]: ...
 
@@ -39,9 +42,10 @@ class ScoreStore(Protocol):
 
 @dataclass(frozen=True)
 class HttpReceiver:
-    """Posts to a URL over one kept-alive connection."""
+    """Posts to a URL over kept-alive connections."""
 
     url: str
+    in_flight: int = 8
 
     @contextmanager
     def connect(self) -> Iterator[Post]:
@@ -69,7 +73,7 @@ class HttpReceiver:
 class RedisScoreStore:
     """Keeps the scores in two Redis sorted sets. Needs the ``redis`` package on the executors.
 
-    Scores are set, not incremented, so a repeated task leaves them right.
+    Scores are set, not incremented, so a repeated task leaves them right. Many items share one round trip.
     """
 
     url: str
@@ -83,10 +87,13 @@ class RedisScoreStore:
             raise RuntimeError("publishing scores to Redis needs the 'redis' package") from error
         with closing(redis.Redis.from_url(self.url, socket_timeout=self.timeout_seconds)) as client:
 
-            def put(content_id: str, total: float, last_ts: int) -> None:
+            def put(scores: Sequence[tuple[str, float, int]]) -> list[Exception | None]:
                 transaction = client.pipeline()
-                transaction.zadd(TOTALS_KEY, {content_id: total})
-                transaction.zadd(LAST_SEEN_KEY, {content_id: last_ts})
-                transaction.execute()
+                for content_id, total, last_ts in scores:
+                    transaction.zadd(TOTALS_KEY, {content_id: total})
+                    transaction.zadd(LAST_SEEN_KEY, {content_id: last_ts})
+                replies = transaction.execute(raise_on_error=False)
+                errors = [reply if isinstance(reply, Exception) else None for reply in replies]
+                return [first or second for first, second in zip(errors[::2], errors[1::2])]
 
             yield put

@@ -1,18 +1,26 @@
-"""Calls to outside systems, one per row, with the outcome of each recorded."""
+"""Calls to outside systems, with the outcome for each row recorded. A failure is logged, not retried."""
 
 import logging
+import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.json_fields import json_object
 from playtally.schemas import LOG_PLACE, LOG_POSITION, OUTBOUND, only, record
-from playtally.sinks.clients import Receiver, ScoreStore
+from playtally.sinks.clients import Post, Receiver, ScoreStore
 from playtally.sinks.tables import BatchLog
 
+# Ship these few definitions with each task, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 POST_TIMEOUT_SECONDS = 2.0
+SCORES_PER_ROUND_TRIP = 1000
 # The ``source`` member of every posted body.
 BODY_SOURCE = "fanout"
 # The outcomes of a post.
@@ -21,26 +29,57 @@ SENT, FAILED = "sent", "failed"
 DELIVERY = record(only(LOG_PLACE, *LOG_POSITION), OUTBOUND, outcome="string", error="string")
 
 
-def attempt(client: Receiver | ScoreStore, *arguments: Column | str) -> Column:
-    """Call a client once per row. Gives null, or the error as text; a failure is logged, not retried."""
+def post_errors(receiver: Receiver) -> Column:
+    """Post each row of ``outbound_bodies``. Gives null, or the error as text.
+
+    A task posts over several connections at once. Its bodies of one event id share one and keep their order.
+    """
+
+    def post_in_turn(post: Post, rows: list[dict]) -> None:
+        for row in rows:
+            try:
+                post(row["body"], POST_TIMEOUT_SECONDS)
+            except Exception as error:
+                row["error"] = _logged(error, f"post of partition {row['log_partition']} offset {row['log_offset']}")
+
+    @F.arrow_udf("string")
+    def post_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with ExitStack() as connections, ThreadPoolExecutor(receiver.in_flight) as pool:
+            posts = [connections.enter_context(receiver.connect()) for _ in range(receiver.in_flight)]
+            for batch in batches:
+                rows = batch.to_pylist()
+                shares = [[row for row in rows if row["connection"] == number] for number in range(len(posts))]
+                list(pool.map(post_in_turn, posts, shares))
+                yield pa.array([row.get("error") for row in rows], pa.string())
+
+    connection = F.pmod(F.xxhash64(F.coalesce("id", "log_offset")), F.lit(receiver.in_flight)).alias("connection")
+    # Marked as nondeterministic so that the optimizer never repeats or moves the calls.
+    return post_all.asNondeterministic()(F.struct(*LOG_POSITION, "body", connection))
+
+
+def put_errors(store: ScoreStore) -> Column:
+    """Put each row's ``content_id``, ``total`` and ``last_ts``, many at a time. Gives null, or the error as text."""
 
     @F.arrow_udf("string")
-    def call_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        log = logging.getLogger(__name__)
-        with client.connect() as call:
+    def put_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with store.connect() as put:
             for batch in batches:
-                errors = []
-                for values in zip(*(column.to_pylist() for column in batch.flatten())):
+                for first in range(0, len(batch), SCORES_PER_ROUND_TRIP):
+                    scores = [tuple(row.values()) for row in batch.slice(first, SCORES_PER_ROUND_TRIP).to_pylist()]
                     try:
-                        call(*values)
-                        errors.append(None)
+                        errors = put(scores)
                     except Exception as error:
-                        errors.append(f"{type(error).__name__}: {error}")
-                        log.warning("%s failed for %s: %s", type(client).__name__, values[0], errors[-1])
-                yield pa.array(errors, pa.string())
+                        errors = [error] * len(scores)
+                    texts = [error and _logged(error, f"put of {item}") for error, (item, *_) in zip(errors, scores)]
+                    yield pa.array(texts, pa.string())
 
-    # Marked as nondeterministic so that the optimizer never repeats or moves the calls.
-    return call_all.asNondeterministic()(F.struct(*arguments))
+    return put_all.asNondeterministic()(F.struct("content_id", "total", "last_ts"))
+
+
+def _logged(error: Exception, call: str) -> str:
+    text = f"{type(error).__name__}: {error}"
+    logging.getLogger(__name__).warning("%s failed: %s", call, text)
+    return text
 
 
 def outbound_bodies(events: DataFrame) -> DataFrame:
@@ -67,7 +106,7 @@ class Outbox:
         bodies = outbound_bodies(events)
         if self.connections:
             bodies = bodies.repartition(self.connections)
-        tried = bodies.withColumn("error", attempt(self.receiver, "body", F.lit(POST_TIMEOUT_SECONDS)))
+        tried = bodies.withColumn("error", post_errors(self.receiver))
         outcome = F.when(F.col("error").isNull(), SENT).otherwise(FAILED)
         self._outcomes.write(tried.withColumn("outcome", outcome), batch_id)
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from playtally.operators.changelog import last_per_key
 from playtally.operators.joins import lookup_join
-from playtally.operators.picks import Transform, matching
+from playtally.operators.picks import Transform, matching_values
 from playtally.operators.scores import tally
 from playtally.schemas import LOG_PLACE, record
 from playtally.scratch import cached
 from playtally.sinks.clients import ScoreStore
-from playtally.sinks.delivery import attempt
+from playtally.sinks.delivery import put_errors
 from playtally.sinks.tables import BatchLog, BatchTable, summed
 
 _TOTAL = record(content_id="string", total="double")
@@ -28,9 +28,9 @@ class Scoreboard:
 
     def __init__(self, spark: SparkSession, path: str, store: ScoreStore | None = None) -> None:
         self.path, self.store = path, store
-        self.totals = BatchTable(spark, f"{path}/totals", _TOTAL, summed(["content_id"], "total"))
+        self.totals = BatchTable(spark, f"{path}/totals", _TOTAL, summed(["content_id"], "total"), "content_id")
         self.last_seen = BatchTable(
-            spark, f"{path}/last_ts", _LAST_SEEN, lambda rows: last_per_key(rows, ["content_id"])
+            spark, f"{path}/last_ts", _LAST_SEEN, lambda rows: last_per_key(rows, ["content_id"]), "content_id"
         )
         self.refusals = BatchLog(spark, f"{path}/refusals", _REFUSAL)
 
@@ -58,7 +58,7 @@ class Scoreboard:
 
     def _offer(self, gains: DataFrame, batch_id: int) -> DataFrame:
         """Send the changed items' new scores to the store, and give the ones that it refuses."""
-        earlier = self._scores(batch_id, matching(gains, "content_id"))
+        earlier = self._scores(batch_id, matching_values(gains, "content_id"))
         both = gains.withColumn("messages", F.col("total").cast("long")).unionByName(
             earlier, allowMissingColumns=True
         )
@@ -67,5 +67,5 @@ class Scoreboard:
             F.max_by("last_ts", F.struct(*LOG_PLACE.names)).alias("last_ts"),
             F.sum("messages").alias("messages"),
         )
-        tried = scores.withColumn("error", attempt(self.store, "content_id", "total", "last_ts"))
+        tried = scores.withColumn("error", put_errors(self.store))
         return tried.where(F.col("error").isNotNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class AcceptingReceiver:
     """Answers every body with status 200."""
 
+    in_flight = 1
+
     def connect(self) -> AbstractContextManager[Post]:
         return nullcontext(self.post)
 
@@ -59,6 +62,6 @@ class RefusingScoreStore:
     def connect(self) -> AbstractContextManager[Put]:
         return nullcontext(self.put)
 
-    def put(self, content_id: str, total: float, last_ts: int) -> None:
-        if content_id.endswith(self.endings):
-            raise ConnectionRefusedError("shard unavailable")
+    def put(self, scores: Sequence[tuple[str, float, int]]) -> list[Exception | None]:
+        refusal = ConnectionRefusedError("shard unavailable")
+        return [refusal if content_id.endswith(self.endings) else None for content_id, *_ in scores]
