@@ -60,30 +60,30 @@ def describe_sink(spark: SparkSession, table: str) -> DataFrame:
     return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def stale_events(events: DataFrame, catalogue: DataFrame, item_changes: DataFrame) -> DataFrame:
-    """The events whose item ends up with another type or length than it has in ``catalogue``.
-
-    They carry the new attributes, the old ones under the prefix ``old_``, and the log place of the
-    change that decided.
-    """
-    old_names = {name: f"old_{name}" for name in ITEM_ATTRIBUTES.names}
-    latest = last_per_key(item_versions(item_changes, "log_ts").drop("version_ts"), ["content_id"])
-    packed = latest.select("content_id", *LOG_ORDER, F.struct(*old_names).alias("new"))
-    compared = with_current_item(reusable(packed), catalogue).where(F.col("new") != F.struct(*old_names))
-    corrected = compared.withColumnsRenamed(old_names).select("*", "new.*").drop("new")
-    return lookup_join(events.drop("raw_payload"), reusable(corrected), ["content_id"], "inner")
-
-
-def restate(
-    table: KeyedTable, events: DataFrame, catalogue: DataFrame, item_changes: DataFrame
-) -> DataFrame:
+def restate(table: KeyedTable, events: DataFrame, catalogue: DataFrame, item_changes: DataFrame) -> DataFrame:
     """Upsert the stale events, and only those, into a table that was enriched from ``catalogue``.
 
-    Returns their attributes and ratio before and after.
+    A stored row is stale if its item's last change gives another type or length. That also takes back
+    an earlier correction that no longer holds, and a second run with the same changes upserts nothing.
+    Returns the events that now differ from ``catalogue``, with their attributes and ratio before and after.
     """
-    stale = materialize(stale_events(events, catalogue, item_changes))
-    table.apply(enriched_columns(stale, *LOG_ORDER).withColumn("deleted", F.lit(False)), table.next_batch())
-    return stale.select(
+    attributes, corrections = ITEM_ATTRIBUTES.names, table.last_changes()
+    latest = last_per_key(item_versions(item_changes, "log_ts").drop("version_ts"), ["content_id"])
+    packed = latest.select("content_id", *LOG_ORDER, F.struct(*attributes).alias("new"))
+    corrected_before = corrections.select("content_id", F.lit(True).alias("was_corrected")).distinct()
+    items = (
+        with_current_item(reusable(packed), catalogue)
+        .join(corrected_before, "content_id", "left")
+        .withColumn("old", F.struct(*attributes))
+        .where((F.col("new") != F.col("old")) | F.col("was_corrected"))
+        .withColumnsRenamed({name: f"old_{name}" for name in attributes})
+        .select("*", "new.*")
+    )
+    concerned = materialize(lookup_join(events.drop("raw_payload"), reusable(items), ["content_id"], "inner"))
+    stored = corrections.select("id", F.struct(*attributes).alias("stored"))
+    due = concerned.join(stored, "id", "left").where(F.col("new") != F.coalesce("stored", "old"))
+    table.apply(enriched_columns(due, *LOG_ORDER).withColumn("deleted", F.lit(False)), table.next_batch())
+    return concerned.where(F.col("new") != F.col("old")).select(
         "id",
         "content_id",
         "old_content_type",
@@ -130,6 +130,8 @@ def refresh_days(store: RevisableDays, event_changes: DataFrame, catalogue: Data
     if touched:
         survivors = stored.where(F.col("event_date").isin(touched)).join(latest, "id", "left_anti")
         store.revise(survivors.unionByName(added), touched)
+    else:
+        store.archive_superseded()
     return report
 
 

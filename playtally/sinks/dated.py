@@ -65,7 +65,8 @@ class RevisableDays(_DayFolders):
     """A store whose days can be replaced or removed, several in one atomic step.
 
     A numbered manifest names the current part of each day. A revision writes new parts and then the
-    next manifest; files that exist are never touched, so readers and earlier revisions stay intact.
+    next manifest. What that no longer names is then archived under ``_superseded``, which Parquet readers
+    skip, so between revisions any of them sees the current rows. Archived files are never deleted.
     """
 
     def days(self) -> dict[str, str]:
@@ -77,7 +78,7 @@ class RevisableDays(_DayFolders):
         return self._manifest()[0] > 0
 
     def read(self) -> DataFrame:
-        """The current rows; later revisions do not show up in the returned frame."""
+        """The current rows. The returned frame is good until the next revision."""
         return self._read(list(self.days().values()))
 
     def revise(self, rows: DataFrame, replaced: Iterable[date] = ()) -> None:
@@ -90,6 +91,18 @@ class RevisableDays(_DayFolders):
         parts.update(dict.fromkeys(self._add_parts(rows, part), part))
         manifest = Location(self.spark, f"{self.path}/_manifests/days-{revision + 1:06d}.json")
         manifest.write_text(json.dumps(parts, indent=1, sort_keys=True))
+        self.archive_superseded()
+
+    def archive_superseded(self) -> None:
+        """Archive the days and parts that the manifest does not name, also those of an interrupted revision."""
+        parts = self._manifest()[1]
+        archive = f"{self.path}/_superseded/{uuid.uuid4().hex}"
+        for folder in Location(self.spark, self.path).names(_DAY_PREFIX):
+            current = parts.get(folder.removeprefix(_DAY_PREFIX))
+            names = Location(self.spark, f"{self.path}/{folder}").names()
+            old = [name for name in names if name.startswith("part=revision-") and name != f"part={current}"]
+            for place in [folder] if old == names else [f"{folder}/{name}" for name in old]:
+                Location(self.spark, f"{self.path}/{place}").move_to(f"{archive}/{place}")
 
     def _manifest(self) -> tuple[int, dict[str, str]]:
         names = Location(self.spark, f"{self.path}/_manifests").names("days-")

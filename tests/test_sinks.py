@@ -19,13 +19,14 @@ from playtally.sinks.dated import DailyArchive, RevisableDays
 from playtally.sinks.delivery import Outbox
 from playtally.sinks.files import publish
 from playtally.sinks.json_topics import append_json, read_appended, read_upserted, upsert_json
+from playtally.sinks.scoreboard import Scoreboard
 from playtally.sinks.tables import AppendTable, BatchLog, BatchTable, GroupedTable, summed
 from playtally.sources.decoding import decode_upserts
 from playtally.sources.envelopes import accepted_messages
 from playtally.sources.tables import read_database_table
 from playtally.sources.topics import FileTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from playtally.storage import Location
-from tests.recorders import DyingOnceClient, RecordingClient
+from tests.recorders import DyingOnceClient, MeetingReceiver, RecordingClient, RecordingStore
 from tests.support import at, events_frame, frame, message, messages_frame, rows_of
 
 COUNT = record(key="string", count="long")
@@ -137,7 +138,7 @@ def test_a_revision_that_stops_early_changes_nothing(spark, tmp_path):
         store.revise(dated(spark, 2, 2, 3), [date(2025, 3, 1)])
     assert rows_of(store.read(), "id") == [(1,), (2,)]
     store.revise(dated(spark, 3), [date(2025, 3, 1)])
-    assert rows_of(store.read(), "id") == [(2,), (3,)]
+    assert rows_of(store.read(), "id") == rows_of(spark.read.parquet(store.path), "id") == [(2,), (3,)]
 
 
 def test_unkeyed_messages_spread_evenly(spark, tmp_path):
@@ -215,6 +216,21 @@ def test_a_task_that_is_lost_half_way_leaves_one_outcome_per_event(spark, tmp_pa
     assert set(posted) == set(range(20)) and len(posted) == 22
 
 
+def test_a_task_has_several_posts_in_flight_and_a_failure_spoils_no_other(spark, tmp_path):
+    receiver = MeetingReceiver(tmp_path / "received")
+    outbox = Outbox(spark, str(tmp_path / "posts"), receiver, connections=1)
+    outbox.post(accepted_messages(messages_frame(spark, [{"id": n, "content_id": "a"} for n in range(60)])), 0)
+    assert rows_of(outbox.read(), "id", "outcome") == [(n, "failed" if n == 7 else "sent") for n in range(60)]
+    assert len(receiver.calls()) == 59
+
+
+def test_scores_share_round_trips(spark, tmp_path):
+    store = RecordingStore(tmp_path / "store")
+    events = accepted_messages(messages_frame(spark, [{"content_id": str(n)} for n in range(500)]))
+    Scoreboard(spark, str(tmp_path / "scores"), store).add(events, 0)
+    assert len(store.calls()) <= 8 and sum(map(len, store.calls())) == 500
+
+
 def test_the_http_receiver_resets_its_connection_after_a_failure():
     with mock.patch.object(http.client, "HTTPConnection") as connection_type:
         connection = connection_type.return_value
@@ -232,10 +248,14 @@ def test_the_http_receiver_resets_its_connection_after_a_failure():
 def test_the_redis_store_sets_both_scores_in_one_transaction(monkeypatch):
     redis = mock.Mock()
     monkeypatch.setitem(sys.modules, "redis", redis)
+    transaction, refusal = redis.Redis.from_url.return_value.pipeline.return_value, MemoryError()
+    transaction.execute.return_value = [1, 1, 0, refusal]
     with RedisScoreStore("redis://store.invalid").connect() as put:
-        put("a", 3.0, 100)
-    assert redis.Redis.from_url.return_value.pipeline.return_value.mock_calls == [
+        assert put([("a", 3.0, 100), ("b", 1.0, 200)]) == [None, refusal]
+    assert transaction.mock_calls == [
         mock.call.zadd("hot:totals", {"a": 3.0}),
         mock.call.zadd("hot:last_ts", {"a": 100}),
-        mock.call.execute(),
+        mock.call.zadd("hot:totals", {"b": 1.0}),
+        mock.call.zadd("hot:last_ts", {"b": 200}),
+        mock.call.execute(raise_on_error=False),
     ]

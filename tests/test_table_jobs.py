@@ -191,6 +191,17 @@ def test_restating_upserts_only_the_stale_rows(spark, tmp_path):
     assert rows_of(KeyedTable(spark, str(tmp_path), ENRICHED, "id").read(), "id") == [(1,), (3,)]
 
 
+def test_a_correction_that_is_taken_back_is_restated_too(spark, tmp_path):
+    catalogue = frame(spark, [{"id": "a", "length_seconds": 60}], CONTENT)
+    events = events_frame(spark, [{"content_id": "a", "duration_ms": 5000}])
+    table = KeyedTable(spark, str(tmp_path), ENRICHED, "id", base=enrich(events, catalogue))
+    for lengths in ([120], [120, 60]):
+        changes = messages_frame(spark, [change("u", id="a", length_seconds=length) for length in lengths])
+        differing = enriched_store.restate(table, events, catalogue, decode_changes(changes, CONTENT))
+        assert rows_of(table.read(), "length_seconds") == [(lengths[-1],)]
+    assert differing.isEmpty()
+
+
 def test_a_refresh_leaves_other_days_alone_and_drops_emptied_ones(spark, tmp_path, catalogue):
     store = RevisableDays(spark, str(tmp_path), enriched_store.ENRICHED_BY_DAY)
     enriched_store.fill_days(store, events_frame(spark, ({"event_ts": at(n * DAY)} for n in range(3))), catalogue)
@@ -206,3 +217,5 @@ def test_a_refresh_leaves_other_days_alone_and_drops_emptied_ones(spark, tmp_pat
         assert rows_of(store.read(), "id", "event_ts") == [(1, at(0)), (3, at(9 * DAY))]
         assert list(store.days()) == ["2025-03-10", "2025-03-19"]
         assert first_day_files() == untouched
+        assert sorted(path.name[-2:] for path in tmp_path.glob("event_date=*")) == ["10", "19"]
+        assert rows_of(spark.read.parquet(store.path).drop("part")) == rows_of(store.read())
