@@ -13,14 +13,14 @@ from playtally.sources.decoding import decode_flat
 from playtally.sources.topics import Topic, at_origin
 
 
-def append_json(rows: DataFrame, schema: StructType, topic: Topic, batch_id: int) -> None:
-    """Write one unkeyed message per row, spread evenly over the topic's partitions."""
+def append_json(rows: DataFrame, schema: StructType, topic: Topic, batch_id: int, key: str | None = None) -> None:
+    """Write one message per row: unkeyed and spread evenly, or by a ``key`` whose rows have to stay in order."""
     messages = rows.select(
         *LOG_ORDER,
-        F.lit(None).cast("binary").alias("msg_key"),
+        (json_object(key) if key else F.lit(None)).cast("binary").alias("msg_key"),
         json_object(*schema.names).cast("binary").alias("msg_value"),
     )
-    topic.write(messages, batch_id, keyed=False)
+    topic.write(messages, batch_id, keyed=key is not None)
 
 
 def upsert_json(changes: DataFrame, schema: StructType, topic: Topic, batch_id: int, key: str = "id") -> None:
@@ -39,6 +39,11 @@ def read_appended(spark: SparkSession, topic: Topic, schema: StructType) -> Data
 
 
 def read_upserted(spark: SparkSession, topic: Topic, schema: StructType) -> DataFrame:
-    """The table that the messages of ``upsert_json`` add up to. Only each key's last value is parsed."""
-    messages = at_origin(topic.read(spark)).select(*LOG_ORDER, "msg_key", "msg_value")
-    return decode_flat(last_per_key(messages, ["msg_key"]), schema).select(*schema.names)
+    """The table that the messages of ``upsert_json`` add up to. Only each key's last value is parsed.
+
+    Of several messages that were made from the same one, the last written counts.
+    """
+    order = [*LOG_ORDER, "written"]
+    messages = at_origin(topic.read(spark).withColumn("written", F.col("log_offset")))
+    latest = last_per_key(messages.select(*order, "msg_key", "msg_value"), ["msg_key"], order)
+    return decode_flat(latest, schema).select(*schema.names)

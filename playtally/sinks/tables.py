@@ -140,9 +140,12 @@ class BatchTable:
         """
         if batch_id and batch_id % self.FAN_IN == 0:
             self._fold_before(batch_id, retain)
-        span = _Span(batch_id, batch_id)
-        self._publish(rows, span)
-        return read_folders(self.spark, self.schema, [self._folder(span)])
+        self._publish(rows, _Span(batch_id, batch_id))
+        return self.read_batch(batch_id)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that the running batch has written."""
+        return read_folders(self.spark, self.schema, [self._folder(_Span(batch_id, batch_id))])
 
     def read(self, before: int | None = None, pick: Transform | None = None) -> DataFrame:
         """The combined rows of all batches, or of those ``before`` a batch id.

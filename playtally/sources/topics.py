@@ -30,6 +30,11 @@ _STORED = record(MESSAGE, _ORIGIN)
 _START_OFFSETS = record(log_partition="integer", first_offset="long")
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_RECORDS_PER_TASK = 500_000
+# Unless told otherwise, a micro-batch takes about one task's worth per shuffle partition and defers the rest.
+_FILE_BYTES_PER_TASK = 64 * 1024 * 1024
+
+# The ``batch_limit`` of a topic whose every message has to be in the next micro-batch.
+UNLIMITED = 0
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,8 @@ class FileTopic:
         reader = spark.readStream.schema(_STORED).option("recursiveFileLookup", True)
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
+        elif self.batch_limit is None:
+            reader = reader.option("maxBytesPerTrigger", _FILE_BYTES_PER_TASK * shuffle_partitions(spark))
         messages = reader.parquet(path)
         if self.start == "earliest":
             return messages
@@ -148,8 +155,9 @@ class KafkaTopic:
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
         """The messages as a stream. The connector keeps the resolved start in the checkpoint itself."""
         reader = spark.readStream.format("kafka").options(**self.read_options())
-        if self.batch_limit:
-            reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
+        if self.batch_limit != UNLIMITED:
+            limit = self.batch_limit or _KAFKA_RECORDS_PER_TASK * shuffle_partitions(spark)
+            reader = reader.option("maxOffsetsPerTrigger", limit)
         return from_kafka_records(reader.load())
 
     def write(self, messages: DataFrame, batch_id: int, keyed: bool) -> None:

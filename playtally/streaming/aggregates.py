@@ -1,20 +1,18 @@
-"""Live views that are a single streaming aggregate, kept in Spark's state store."""
+"""Live views that are a single aggregate over a topic of mixed envelopes."""
 
 from __future__ import annotations
 
 import logging
-from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from playtally.operators.scores import tally
 from playtally.operators.skew import task_rows
 from playtally.schemas import only, record
 from playtally.scratch import cached
-from playtally.sinks.tables import GroupedTable
+from playtally.sinks.tables import BatchTable, GroupedTable
 from playtally.sources.envelopes import RECORD_FIELDS, classify_envelopes, item_hits
 from playtally.sources.topics import Topic
 from playtally.streaming.consumer import Consumer
@@ -22,29 +20,27 @@ from playtally.streaming.consumer import Consumer
 log = logging.getLogger(__name__)
 
 
-class _LiveAggregate(ABC):
-    """Publishes the rows of an aggregate that each batch changes. They are absolute, so reading adds nothing up."""
+class RunningScores:
+    """Each item's total and last-seen time in Spark's state store, for a scoreboard with no other sink.
 
-    schema: StructType
-    keys: tuple[str, ...]
+    The rows that a batch changes are published. They are absolute, so reading adds nothing up.
+    """
+
+    schema = record(content_id="string", total="double", last_ts="long")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        self._rows = GroupedTable(spark, path, self.schema, self.keys)
+        self._rows = GroupedTable(spark, path, self.schema, ["content_id"])
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
         """Follow a topic of mixed envelopes."""
-        totals = self._aggregate(consumer.subscribe(self.spark, topic))
+        totals = tally(item_hits(consumer.subscribe(self.spark, topic)))
         return consumer.run(totals, self._publish, [self.path], mode="update")
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every item."""
         return self._rows.read()
 
-    @abstractmethod
-    def _aggregate(self, messages: DataFrame) -> DataFrame:
-        """The streaming aggregate over the raw messages."""
-
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
             # The state store commits only what is read, and the table skips a replayed batch.
@@ -53,31 +49,38 @@ class _LiveAggregate(ABC):
         log.info("batch %d changed %d rows of %s", batch_id, count, self.path)
 
 
-class RunningScores(_LiveAggregate):
-    """Each item's total and last-seen time, for a scoreboard with no other sink."""
+class TopicHealth:
+    """Per ten minutes of log time, the messages that were accepted or rejected for each reason.
 
-    schema = record(content_id="string", total="double", last_ts="long")
-    keys = ("content_id",)
+    ``max_age_seconds`` is how old the oldest of them was when it was logged. Every batch stores its own
+    totals and no period is ever closed, so a partition is counted however long it has stalled.
+    """
 
-    def _aggregate(self, messages: DataFrame) -> DataFrame:
-        return tally(item_hits(messages))
+    schema = record(window_start="timestamp", verdict="string", messages="long", max_age_seconds="long")
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._periods = BatchTable(spark, path, self.schema, self._added_up, sort_key="window_start")
 
-class TopicHealth(_LiveAggregate):
-    """Per ten minutes of log time, the messages that were accepted or rejected for each reason.
+    def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        """Follow a topic of mixed envelopes."""
+        return consumer.follow(self.spark, topic, self._count, [self.path])
 
-    ``max_age_seconds`` is how old the oldest of them was when it was logged. A watermark on log time
-    drops a period from the state a day after its end; a partition that lags further is not counted.
-    """
+    def read(self) -> DataFrame:
+        """The totals of every period and verdict."""
+        return self._periods.read()
+
+    def _count(self, messages: DataFrame, batch_id: int) -> None:
+        singles = classify_envelopes(messages, only(RECORD_FIELDS, "event_ts")).select(
+            F.window("log_ts", "10 minutes")["start"].alias("window_start"),
+            F.coalesce("reason", F.lit("accepted")).alias("verdict"),
+            F.lit(1).alias("messages"),
+            (F.unix_seconds("log_ts") - F.col("ts_epoch")).alias("max_age_seconds"),
+        )
+        self._periods.write(self._added_up(singles), batch_id)
 
-    schema = record(window_start="timestamp", verdict="string", messages="long", max_age_seconds="long")
-    keys = ("window_start", "verdict")
-
-    def _aggregate(self, messages: DataFrame) -> DataFrame:
-        classified = classify_envelopes(messages, only(RECORD_FIELDS, "event_ts")).withWatermark("log_ts", "1 day")
-        verdict = F.coalesce("reason", F.lit("accepted")).alias("verdict")
-        periods = classified.groupBy(F.window("log_ts", "10 minutes"), verdict).agg(
-            F.count("*").alias("messages"),
-            F.max(F.unix_seconds("log_ts") - F.col("ts_epoch")).alias("max_age_seconds"),
+    @staticmethod
+    def _added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "verdict").agg(
+            F.sum("messages").alias("messages"), F.max("max_age_seconds").alias("max_age_seconds")
         )
-        return periods.withColumn("window_start", F.col("window.start"))

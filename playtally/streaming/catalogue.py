@@ -14,39 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.times import DAY, MICROS_PER_SECOND
 from playtally.operators.enrichment import ITEM_VERSION, versions_in_force_from
-from playtally.operators.picks import Transform, matching
+from playtally.operators.picks import Transform, matching_values
 from playtally.operators.sizes import is_small
 from playtally.schemas import LOG_ORDER
 from playtally.scratch import cached
-from playtally.sources.topics import Topic, for_parsing
+from playtally.sources.topics import UNLIMITED, Topic, for_parsing
 from playtally.streaming.consumer import Consumer, Process
 
-# How long a version is kept after the stream has passed its successor.
-VERSION_RETENTION_SECONDS = 7 * DAY
-
-# Given a batch's event messages and its number: how far the stream has come, in epoch microseconds.
-Progress = Callable[[DataFrame, int], int | None]
+# Given a batch number: the time, in epoch microseconds, before which no event will need a version any more.
+Horizon = Callable[[int], int]
 
 
 class LiveCatalogue:
     """The stored versions of a catalogue topic. ``decode`` turns its messages into versions.
 
-    Without ``progress`` the whole history is kept.
+    Without a ``horizon`` the whole history is kept, so a partition may lag by any time.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        consumer: Consumer,
-        decode: Transform,
-        progress: Progress | None = None,
-        retention_seconds: int = VERSION_RETENTION_SECONDS,
+        self, spark: SparkSession, consumer: Consumer, decode: Transform, horizon: Horizon | None = None
     ) -> None:
-        self._spark, self._consumer, self._decode, self._progress = spark, consumer, decode, progress
-        self._retention = retention_seconds * MICROS_PER_SECOND
-        self.versions = consumer.state(spark, "item_versions", ITEM_VERSION)
+        self._spark, self._consumer, self._decode, self._horizon = spark, consumer, decode, horizon
+        self.versions = consumer.state(spark, "item_versions", ITEM_VERSION, sort_key="content_id")
 
     def follow(self, events: Topic, catalogue: Topic, process: Process, outputs: Iterable[str]) -> StreamingQuery:
         """Run ``process`` on the event messages of each batch once its catalogue messages are stored."""
@@ -57,19 +47,17 @@ class LiveCatalogue:
 
         def split(messages: DataFrame, batch_id: int) -> None:
             with cached(for_parsing(messages)) as batch:
-                event_messages = batch.where("is_event")
                 new = self._decode(batch.where("NOT is_event"))
-                self.versions.write(new, batch_id, lambda stored: self._unexpired(stored, event_messages, batch_id))
-                process(event_messages, batch_id)
+                self.versions.write(new, batch_id, lambda stored: self._unexpired(stored, batch_id))
+                process(batch.where("is_event"), batch_id)
 
-        both = subscribe(events, "events").union(subscribe(replace(catalogue, batch_limit=None), "catalogue"))
+        both = subscribe(events, "events").union(subscribe(replace(catalogue, batch_limit=UNLIMITED), "catalogue"))
         return self._consumer.run(both, split, outputs)
 
     def versions_for(self, events: DataFrame) -> DataFrame:
-        """The stored versions; of a long history only those that the events can meet are shuffled."""
+        """The stored versions; of a long history only those that the events can meet are read."""
         versions = self.versions.read()
-        return versions if is_small(versions) else matching(events, "content_id")(versions)
+        return versions if is_small(versions) else matching_values(events, "content_id")(versions)
 
-    def _unexpired(self, versions: DataFrame, event_messages: DataFrame, batch_id: int) -> DataFrame:
-        reached = self._progress(event_messages, batch_id) if self._progress else None
-        return versions if reached is None else versions_in_force_from(versions, reached - self._retention)
+    def _unexpired(self, versions: DataFrame, batch_id: int) -> DataFrame:
+        return versions_in_force_from(versions, self._horizon(batch_id)) if self._horizon else versions

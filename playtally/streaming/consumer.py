@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +59,12 @@ class Consumer:
         """A table of things to remember between batches. It lives with the progress, not in executors."""
         return BatchTable(spark, f"{self.folder}/state/{name}", schema, combine, sort_key)
 
+    def begin_run(self, spark: SparkSession) -> int:
+        """Record another start of this identity, and return its number, from 1."""
+        number = len(Location(spark, f"{self.folder}/runs").names("run-")) + 1
+        Location(spark, f"{self.folder}/runs/run-{number}").write_text(datetime.now(UTC).isoformat())
+        return number
+
     def claim(self, spark: SparkSession, outputs: Iterable[str]) -> None:
         """Tie output folders to this identity.
 

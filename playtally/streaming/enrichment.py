@@ -12,20 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.times import MICROS_PER_SECOND
+from playtally.functions.times import DAY, MICROS_PER_SECOND
 from playtally.operators.changelog import last_per_key
 from playtally.operators.enrichment import enrich_at_event_time, enriched_columns, with_item_as_of
-from playtally.operators.picks import Transform
+from playtally.operators.joins import lookup_join
+from playtally.operators.picks import Transform, matching_ids, matching_values
+from playtally.operators.sizes import reusable
 from playtally.schemas import ENRICHED, ENRICHED_WITH_TEXT_TIME, EVENT_WITHOUT_PAYLOAD, LOG_ORDER, LOG_PLACE, record
 from playtally.scratch import cached
 from playtally.sinks.json_topics import append_json, upsert_json
+from playtally.sinks.tables import BatchLog
 from playtally.sources.decoding import decode_changes, decode_timed_events
 from playtally.sources.topics import Topic
 from playtally.sources.versions import versions_by_arrival, versions_by_publication
-from playtally.streaming.catalogue import VERSION_RETENTION_SECONDS, LiveCatalogue
+from playtally.streaming.catalogue import LiveCatalogue
 from playtally.streaming.consumer import Consumer, Process
 from playtally.streaming.state import WATERMARK_DELAY_SECONDS, Counters, PartitionWatermarks
 
+# How long the watermarked job keeps a version after the watermark has passed its successor.
+VERSION_RETENTION_SECONDS = 7 * DAY
+
+_LOGGED_EVENT = record(LOG_PLACE, EVENT_WITHOUT_PAYLOAD)
+_EVENT_OF_ITEM = record(content_id="string", event_ts="timestamp", id="long")
+
 
 def follow_enriched_changes(
     spark: SparkSession,
@@ -41,7 +50,7 @@ def follow_enriched_changes(
     Each change meets its item as it stood when the change was logged; later catalogue changes never
     revise it. A malformed envelope on either topic stops the stream.
     """
-    live = LiveCatalogue(spark, consumer, versions_by_arrival, _earliest_log_time)
+    live = LiveCatalogue(spark, consumer, versions_by_arrival)
 
     def process(messages: DataFrame, batch_id: int) -> None:
         with cached(select(decode_changes(messages, EVENT_WITHOUT_PAYLOAD).drop("op"))) as changes:
@@ -67,15 +76,15 @@ def enrich_changes_to_keyed_topic(
 
 
 def enrich_changes_to_log(
-    spark: SparkSession, events: Topic, catalogue: Topic, sink: Topic, consumer: Consumer
+    spark: SparkSession, events: Topic, catalogue: Topic, sink: Topic, consumer: Consumer, key: str | None = None
 ) -> StreamingQuery:
-    """Append one unkeyed message for every insert and update. Deletes leave no trace."""
+    """Append one message, unkeyed by default, for every insert and update. Deletes leave no trace."""
     return follow_enriched_changes(
         spark,
         events,
         catalogue,
         consumer,
-        lambda changes, batch_id: append_json(changes, ENRICHED, sink, batch_id),
+        lambda changes, batch_id: append_json(changes, ENRICHED, sink, batch_id, key),
         sink.folders,
         select=lambda changes: changes.where(~F.col("deleted")),
     )
@@ -87,15 +96,29 @@ def enrich_by_event_time(
     """Enrich flat events at once with the version of their own time, and upsert them by id.
 
     Events that are out of order are enriched like any others; the counter ``late_events`` reports them.
+    A version can be logged long after it took effect. The events that it covers are then upserted again,
+    so the topic ends in the same state wherever the job was stopped.
     """
     live = LiveCatalogue(spark, consumer, versions_by_publication)
     watermarks, counters = PartitionWatermarks(spark, consumer), Counters(spark, consumer)
+    latest = consumer.state(spark, "latest_events", _LOGGED_EVENT, _last_per_id, sort_key="id")
+    by_item = consumer.state(spark, "events_by_item", _EVENT_OF_ITEM, sort_key="content_id")
+
+    def covered_ids(batch_id: int) -> DataFrame:
+        since = live.versions.read_batch(batch_id).groupBy("content_id").agg(F.min("version_ts").alias("since"))
+        earlier = by_item.read(before=batch_id, pick=matching_values(since, "content_id"))
+        return lookup_join(earlier, since, ["content_id"], "inner").where("event_ts >= since").select("id")
 
     def process(messages: DataFrame, batch_id: int) -> None:
         with cached(decode_timed_events(messages, EVENT_WITHOUT_PAYLOAD)) as arrived:
             marked = watermarks.mark_late(arrived.select(*LOG_ORDER, "event_ts"), batch_id)
             counters.add(marked.agg(F.count_if("late").alias("late_events")), batch_id)
-            _upsert_at_event_time(arrived, live, sink, batch_id)
+            due = latest.write(_last_per_id(arrived), batch_id)
+        by_item.write(due.dropna(subset=["content_id"]), batch_id)
+        if batch_id:
+            ids = reusable(due.select("id").union(covered_ids(batch_id)))
+            due = reusable(latest.read(before=batch_id + 1, pick=matching_ids(ids)))
+        _upsert_at_event_time(due, live, sink, batch_id)
 
     return live.follow(events, catalogue, process, sink.folders)
 
@@ -107,7 +130,8 @@ class WatermarkedEnrichment:
     event still counts. The watermark follows the events alone, because a quiet catalogue would stall
     it, and never runs ahead of log time, because one fast client clock would make everyone late.
     A version expires ``retention_seconds`` after the watermark has passed its successor. An event
-    that is later still is written without item attributes.
+    that is later still may have lost its version. It never reaches the sink, where it could replace a
+    good row, but is kept in ``expired`` and counted as ``expired_events``.
     """
 
     _BEFORE_ALL = -(2**62)
@@ -119,14 +143,11 @@ class WatermarkedEnrichment:
         delay_seconds: int = WATERMARK_DELAY_SECONDS,
         retention_seconds: int = VERSION_RETENTION_SECONDS,
     ) -> None:
-        self._delay = delay_seconds * MICROS_PER_SECOND
-        self._live = LiveCatalogue(
-            spark, consumer, versions_by_publication, lambda _, batch_id: self._watermark(batch_id), retention_seconds
-        )
+        self._delay, self._retention = delay_seconds * MICROS_PER_SECOND, retention_seconds * MICROS_PER_SECOND
+        self._live = LiveCatalogue(spark, consumer, versions_by_publication, self._horizon)
         self._counters = Counters(spark, consumer)
-        self._held = consumer.state(
-            spark, "held_events", record(LOG_PLACE, EVENT_WITHOUT_PAYLOAD), lambda rows: last_per_key(rows, ["id"])
-        )
+        self.expired = BatchLog(spark, f"{consumer.folder}/expired_events", _LOGGED_EVENT)
+        self._held = consumer.state(spark, "held_events", _LOGGED_EVENT, _last_per_id)
         self._watermarks = consumer.state(
             spark, "watermark", record(micros="long"), lambda rows: rows.agg(F.max("micros").alias("micros"))
         )
@@ -151,16 +172,22 @@ class WatermarkedEnrichment:
         advanced = F.max(F.least(time, F.unix_micros("log_ts"))) - self._delay
         proposal = arrived.agg(F.greatest(advanced, F.lit(previous)).alias("micros"))
         (watermark,) = self._watermarks.write(proposal, batch_id).first()
-        self._counters.add(arrived.agg(F.count_if(time <= previous).alias("late_events")), batch_id)
+        too_old = time < previous - self._retention
+        counts = F.count_if(time <= previous).alias("late_events"), F.count_if(too_old).alias("expired_events")
+        self._counters.add(arrived.agg(*counts), batch_id)
+        self.expired.write(arrived.where(too_old), batch_id)
 
         # A correction takes the place of a held event, whether or not it has to wait itself.
         held = self._held.read(before=batch_id).where(time > previous)
-        with cached(last_per_key(arrived.unionByName(held), ["id"])) as latest:
+        with cached(_last_per_id(arrived.where(~too_old).unionByName(held))) as latest:
             ready = latest.where(time <= watermark)
             noted = latest.where(time > watermark).unionByName(ready.join(held, "id", "left_semi"))
             self._held.write(noted, batch_id, retain=lambda rows: rows.where(time > previous))
             _upsert_at_event_time(ready, self._live, sink, batch_id)
 
+    def _horizon(self, batch_id: int) -> int:
+        return self._watermark(before=batch_id) - self._retention
+
     def _watermark(self, before: int | None = None) -> int:
         stored = self._watermarks.read(before).first()
         return stored.micros if stored else self._BEFORE_ALL
@@ -173,10 +200,10 @@ def enrich_behind_watermark(
     return WatermarkedEnrichment(spark, consumer).run(events, catalogue, sink)
 
 
-def _earliest_log_time(messages: DataFrame, batch_id: int) -> int | None:
-    return messages.agg(F.min(F.unix_micros("log_ts"))).first()[0]
+def _last_per_id(events: DataFrame) -> DataFrame:
+    return last_per_key(events, ["id"])
 
 
 def _upsert_at_event_time(events: DataFrame, live: LiveCatalogue, sink: Topic, batch_id: int) -> None:
-    enriched = enrich_at_event_time(last_per_key(events, ["id"]), live.versions_for(events), *LOG_ORDER)
+    enriched = enrich_at_event_time(events, live.versions_for(events), *LOG_ORDER)
     upsert_json(enriched.withColumn("deleted", F.lit(False)), ENRICHED_WITH_TEXT_TIME, sink, batch_id)

@@ -60,7 +60,7 @@ def fan_out(
                 deliver(usable(classified), batch_id)
                 return
             with cached(recent.unseen(usable(classified), batch_id)) as events:
-                recent.remember(events, batch_id)
+                recent.remember(events, messages, batch_id)
                 deliver(events, batch_id)
 
     outputs = [sink.path for sink in (scoreboard, outbox, quarantine) if sink]
@@ -81,10 +81,11 @@ def enrich_then_fan_out(
 ) -> list[StreamingQuery]:
     """Two streams in a chain: one fills the ``enriched`` topic, the other fans it out without repeats.
 
+    The topic is keyed by event id, which keeps an id's repeats in order however the second stream is batched.
     Enriched records carry no duration, so their bodies have null seconds unless ``pass_seconds``.
     """
     return [
-        enrich_changes_to_log(spark, events, catalogue, enriched, consumer.stage("enrich")),
+        enrich_changes_to_log(spark, events, catalogue, enriched, consumer.stage("enrich"), key="id"),
         fan_out(
             spark,
             enriched,

@@ -16,6 +16,7 @@ from playtally.sinks.dated import DailyArchive
 from playtally.sinks.tables import BatchLog, KeyedTable
 from playtally.sources.decoding import classify_flat, classify_upserts, decode_flat, usable
 from playtally.sources.envelopes import ACCEPTED_MESSAGE, accepted_messages, classify_envelopes
+from playtally.sources.inspection import as_searchable_text
 from playtally.sources.topics import Topic
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import (
@@ -31,6 +32,38 @@ ARCHIVED_EVENT = record(only(LOG_PLACE, *LOG_POSITION), record(event_date="date"
 TIMED_EVENT = record(LOG_PLACE, EVENT, watermark_ts="timestamp")
 
 
+class SearchableTopic:
+    """Appends every message of a raw topic, however broken, to a plain Parquet table of text.
+
+    ``run_no`` tells which start of the consumer appended a row, and ``read_at`` when.
+    """
+
+    schema = record(
+        only(LOG_PLACE, *LOG_POSITION, "log_ts"),
+        run_no="integer",
+        read_at="timestamp",
+        key_text="string",
+        value_text="string",
+    )
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+        self._texts = BatchLog(spark, path, self.schema)
+
+    def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
+        """Follow any topic from where the consumer stopped."""
+        stamps = {"run_no": F.lit(consumer.begin_run(self.spark)), "read_at": F.current_timestamp()}
+
+        def process(messages: DataFrame, batch_id: int) -> None:
+            self._texts.write(as_searchable_text(messages, "log_ts").withColumns(stamps), batch_id)
+
+        return consumer.follow(self.spark, topic, process, [self.path])
+
+    def read(self) -> DataFrame:
+        """One row per message."""
+        return self._texts.read()
+
+
 class MessageSorter:
     """Puts every message of a mixed topic into one of two tables, ``accepted`` or ``rejected``."""
 
@@ -94,7 +127,7 @@ class RedeliveryFilter:
         def process(messages: DataFrame, batch_id: int) -> None:
             with cached(accepted_messages(messages)) as events:
                 kept = self.kept.write(recent.unseen(events, batch_id), batch_id)
-                recent.remember(kept, batch_id)
+                recent.remember(kept, messages, batch_id)
                 counters.add(kept.agg((events.count() - F.count("*")).alias("dropped")), batch_id)
 
         return consumer.follow(self.spark, topic, process, [self.path])

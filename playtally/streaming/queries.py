@@ -15,6 +15,7 @@ from playtally.defaults import CATALOGUE_EXPORTED_AT
 from playtally.schemas import CONTENT, ENRICHED, ENRICHED_WITH_TEXT_TIME, LOG_POSITION
 from playtally.scratch import materialize, scratch_folder
 from playtally.sinks.delivery import Outbox
+from playtally.sinks.files import publish
 from playtally.sinks.json_topics import read_appended, read_upserted
 from playtally.sinks.scoreboard import Scoreboard
 from playtally.sinks.stand_ins import AcceptingReceiver, DeviceRejectingReceiver, RefusingScoreStore
@@ -101,6 +102,17 @@ def fanout_resume_drill(spark: SparkSession, data_dir: str, *, stop_at: datetime
     return drills.resume_drill(spark, _mixed(data_dir), scratch_folder(spark, "stream"), stop_at)
 
 
+def followed_raw_topic(spark: SparkSession, data_dir: str, *, stop_at: datetime = CATALOGUE_EXPORTED_AT) -> DataFrame:
+    """Follow the flat topic into a table of searchable text, stopping once and resuming when it has grown."""
+    folder, consumer = _workspace(spark)
+    messages, growing = _flat(data_dir).read(spark), FileTopic(f"{folder}/topic")
+    job, is_early = ingest.SearchableTopic(spark, f"{folder}/texts"), F.col("log_ts") < stop_at
+    for name, arriving in (("before-stop", is_early), ("after-stop", ~is_early)):
+        publish(messages.where(arriving), f"{growing.path}/{name}")
+        job.run(growing, consumer)
+    return job.read()
+
+
 def backfilled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the scoreboard from the export and continue from the overlapping topic; each item's two parts."""
     folder, consumer = _workspace(spark)

@@ -3,7 +3,7 @@
 Spark's own watermark is global and moves only between micro-batches, and its de-duplication keeps an
 arbitrary copy, so their results change with the batch boundaries. These steps decide message by
 message in log order. Each reads its state as it was before the running batch, which makes a replay
-decide the same way. They expect batches to arrive in log order.
+decide the same way. They expect the messages of one key to arrive in log order; partitions may lag.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 WATERMARK_DELAY_SECONDS = 5
 REDELIVERY_PERIOD_SECONDS = 1200
 
+# A batch logs this many bad messages one by one. The quarantine table has them all.
+_MOST_LOGGED_MESSAGES = 1000
+
 
 def greatest_per(key: str, column: str) -> Transform:
     """Combines rows by keeping each key's greatest value."""
@@ -70,26 +73,33 @@ class RecentIds:
         self._per_id = greatest_per("id", "kept_ts")
         schema = record(id="long", kept_ts="timestamp")
         self.remembered = consumer.state(spark, "recent_ids", schema, self._per_id, sort_key="id")
+        clock = record(log_partition="integer", origin_partition="integer", log_ts="timestamp")
+        self._clocks = consumer.state(spark, "partition_clocks", clock, self._per_partition)
 
     def unseen(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The events of a batch that are no redeliveries. Pass them to ``remember`` afterwards."""
         last_kept = self.remembered.read(before=batch_id, pick=matching_ids(events))
         return drop_redeliveries(events, last_kept, self._period_seconds)
 
-    def remember(self, kept: DataFrame, batch_id: int) -> None:
+    def remember(self, kept: DataFrame, messages: DataFrame, batch_id: int) -> None:
         """Store the ids that were let through, and forget those whose period is over.
 
-        The clock is that of the partition that lags most, so none of its redeliveries slips through.
+        ``messages`` is the whole raw batch. The clock is that of the partition that lags most, whether or
+        not it has messages in this batch, so none of its redeliveries slips through.
         """
-        time = F.unix_seconds("log_ts")
-        partitions = kept.groupBy("log_partition").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        batch_start, batch_end = partitions.agg(F.min("first"), F.min("last")).first()
+        self._clocks.write(self._per_partition(messages), batch_id)
         ids = kept.where(F.col("id").isNotNull()).select("id", F.col("log_ts").alias("kept_ts"))
-        newest = self._per_id(self._still_running(ids, batch_end))
+        newest = self._per_id(self._still_running(ids, before=batch_id + 1))
         # Earlier batches keep all that a replay of this one would need.
-        self.remembered.write(newest, batch_id, retain=lambda earlier: self._still_running(earlier, batch_start))
+        self.remembered.write(newest, batch_id, retain=lambda earlier: self._still_running(earlier, before=batch_id))
+
+    @staticmethod
+    def _per_partition(messages: DataFrame) -> DataFrame:
+        # A derived topic carries the times of its source, whose partitions can lag as well.
+        return messages.groupBy("log_partition", "origin_partition").agg(F.max("log_ts").alias("log_ts"))
 
-    def _still_running(self, ids: DataFrame, now: int | None) -> DataFrame:
+    def _still_running(self, ids: DataFrame, before: int) -> DataFrame:
+        (now,) = self._clocks.read(before).agg(F.min(F.unix_seconds("log_ts"))).first()
         return ids if now is None else ids.where(F.unix_seconds("kept_ts") >= now - self._period_seconds)
 
 
@@ -114,12 +124,13 @@ class Quarantine:
         self._messages = BatchLog(spark, path, REJECTED_MESSAGE)
 
     def add(self, classified: DataFrame, batch_id: int) -> None:
-        """Store the classified messages that have a ``reason``, and log a line for each reason."""
+        """Store the classified messages that have a ``reason``, and log their counts and positions."""
         stored = self._messages.write(classified.where(F.col("reason").isNotNull()), batch_id)
         if log.isEnabledFor(logging.INFO):
-            summary = stored.groupBy("reason").agg(F.count("*"), F.min(F.struct(*LOG_POSITION)))
-            for reason, count, first in summary.collect():
-                log.info("set aside %d x %s in %s, from partition %d offset %d", count, reason, self.path, *first)
+            for reason, count in stored.groupBy("reason").count().collect():
+                log.info("set aside %d x %s in %s", count, reason, self.path)
+            for row in stored.select("reason", *LOG_POSITION).orderBy(*LOG_POSITION).take(_MOST_LOGGED_MESSAGES):
+                log.info("%s at partition %d offset %d", *row)
 
     def read(self) -> DataFrame:
         """All messages that were set aside."""

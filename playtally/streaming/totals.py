@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.metrics import is_event
 from playtally.operators.changelog import last_per_key
-from playtally.operators.picks import matching, matching_ids
+from playtally.operators.picks import matching, matching_ids, matching_values
 from playtally.operators.sizes import reusable
 from playtally.schemas import EVENT, only, record
 from playtally.scratch import cached, materialize
-from playtally.sinks.tables import GroupedTable, KeyedTable, stacked
+from playtally.sinks.tables import BatchTable, GroupedTable, KeyedTable, stacked, summed
 from playtally.sources.decoding import decode_changes
 from playtally.sources.envelopes import item_hits
 from playtally.sources.topics import Topic
@@ -38,6 +38,8 @@ class NetScoreboard:
         )
         self._items = GroupedTable(spark, f"{path}/items", schema, ["content_id"])
         self._events = KeyedTable(spark, f"{path}/live_events", self._EVENT, "id")
+        moment = record(content_id="string", event_ts="timestamp", events="long")
+        self._moments = BatchTable(spark, f"{path}/moments", moment, self._net_per_moment, sort_key="content_id")
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
         """Follow a topic of captured event changes."""
@@ -52,6 +54,8 @@ class NetScoreboard:
         old = reusable(self._events.last_changes(batch_id, matching_ids(arrived)))
         new = last_per_key(arrived.unionByName(old), ["id"])
         moves = stacked(self._signed(new, 1, "added_ts"), self._signed(old, -1, "removed_ts"))
+        moments = moves.withColumn("event_ts", F.coalesce("added_ts", "removed_ts"))
+        self._moments.write(self._net_per_moment(moments), batch_id)
         standing = self._items.read(batch_id, matching(moves, "content_id"))
         totals = (
             stacked(moves, standing)
@@ -63,6 +67,10 @@ class NetScoreboard:
         )
         self._items.replace(self._with_newest(materialize(totals)), batch_id)
 
+    @staticmethod
+    def _net_per_moment(rows: DataFrame) -> DataFrame:
+        return summed(["content_id", "event_ts"], "events")(rows).where(F.col("events") != 0)
+
     @staticmethod
     def _signed(changes: DataFrame, sign: int, time_name: str) -> DataFrame:
         return changes.where(~F.col("deleted") & F.col("content_id").isNotNull()).select(
@@ -81,9 +89,7 @@ class NetScoreboard:
         doubtful = totals.where(in_doubt).drop("newest_ts")
         if doubtful.isEmpty():
             return certain
-        of_these_items = matching(doubtful, "content_id")
-        # All changes of an id are needed to tell whether it is live, also those on other items.
-        live = self._events.read(pick=lambda rows: matching_ids(of_these_items(rows))(rows))
+        live = self._moments.read(pick=matching_values(doubtful, "content_id"))
         newest = live.groupBy("content_id").agg(F.max("event_ts").alias("newest_ts"))
         return certain.unionByName(doubtful.join(newest, "content_id", "left"))
 

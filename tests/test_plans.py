@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.analytics import queries as reports
-from playtally.operators.enrichment import enrich
-from playtally.operators.picks import matching_ids, matching_nearby, occupied_ranges
-from playtally.operators.sizes import across_cores
+from playtally.operators.enrichment import enrich, enrich_at_event_time
+from playtally.operators.joins import lookup_join
+from playtally.operators.picks import matching_ids, matching_nearby, matching_values, occupied_ranges
+from playtally.operators.sizes import SMALL_INPUT_BYTES, across_cores, fits_broadcast
+from playtally.plans.queries import enriched_events_by_version
 from playtally.schemas import EVENT, record
+from playtally.scratch import materialize
 from playtally.sinks.files import publish
 from playtally.sinks.tables import BatchTable
-from playtally.sources.archive import read_logged_events
+from playtally.sources.archive import read_logged_events, read_messages
 from playtally.sources.tables import read_catalogue, read_events
-from tests.support import at, events_frame, frame, rows_of, settings
+from playtally.sources.versions import versions_by_publication
+from tests.support import assert_matches_sql, at, events_frame, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -33,11 +37,29 @@ def test_enrichment_neither_shuffles_events_nor_reads_unused_columns(spark, tiny
     assert not re.search("hashpartitioning|raw_payload|title|Python", plan)
 
 
-def test_of_a_large_catalogue_only_the_hot_items_are_broadcast(spark, tiny_data, as_if_huge, plan_of):
-    plan = plan_of(enrich(read_events(spark, tiny_data), read_catalogue(spark, tiny_data)))
-    assert "SortMergeJoin" in plan
-    (broadcast_input,) = re.findall("BroadcastExchange(.*?)FileScan", plan, re.DOTALL)
-    assert re.search(r"Filter.*xxhash64\(id", broadcast_input)
+def test_chained_joins_with_hot_keys_scan_the_facts_once_and_stay_balanced(spark, as_if_huge, plan_of):
+    keys = [f"if(id % 3 = {number}, 0, id) AS key{number}" for number in range(3)]
+    joined = materialize(spark.range(6000).selectExpr("id AS fact", *keys))
+    for number in range(3):
+        joined = lookup_join(joined, spark.range(6000).toDF(f"key{number}"), [f"key{number}"], "inner")
+    assert plan_of(joined).count("FileScan") == 1 and "Broadcast" not in plan_of(joined)
+    shares = [rows for _, rows in rows_of(joined.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
+    assert sum(shares) == 6000 and max(shares) < 1500
+
+
+def test_bodies_that_only_compress_well_are_refused_a_broadcast(spark, plan_of):
+    bodies = materialize(spark.range(5000).select("id", F.struct(F.repeat(F.lit("x"), 30_000)).alias("body")))
+    assert fits_broadcast(bodies.select("id")) and not fits_broadcast(bodies)
+    assert "Broadcast" not in plan_of(lookup_join(spark.range(2_000_000), bodies, ["id"]))
+
+
+def test_events_are_not_shuffled_to_meet_versions_that_fit_a_broadcast(spark, small_data, plan_of):
+    versions = materialize(versions_by_publication(read_messages(spark, small_data, "content_upsert_log")))
+    with settings(spark, {SMALL_INPUT_BYTES: "0"}):
+        enriched = enrich_at_event_time(read_events(spark, small_data), versions)
+    event_side, _ = plan_of(enriched).split("BroadcastExchange")
+    assert "engagement_events" in event_side and "Exchange" not in event_side
+    assert_matches_sql(enriched, enriched_events_by_version, small_data)
 
 
 def test_filters_reach_the_scan(spark, tiny_data, plan_of):
@@ -87,6 +109,16 @@ def test_a_batch_looks_up_its_ids_in_few_files_of_a_long_history(spark, tmp_path
     assert "And(GreaterThanOrEqual(id,7),LessThanOrEqual(id,7))" in plan_of(found)
 
 
+def test_forty_restarts_leave_few_folders_to_read_and_the_keys_reach_the_scan(spark, tmp_path, plan_of):
+    for batch_id in range(41):
+        table = BatchTable(spark, str(tmp_path), record(item="string"), sort_key="item")
+        table.write(spark.sql("SELECT :item AS item", {"item": f"i{batch_id}"}), batch_id)
+    assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 2 + 9
+    with settings(spark, {SMALL_INPUT_BYTES: "0"}):
+        found = table.read(pick=matching_values(spark.sql("VALUES 'i3', 'i40', 'i99'").toDF("item"), "item"))
+    assert rows_of(found) == [("i3",), ("i40",)] and "PushedFilters: [In(item" in plan_of(found)
+
+
 def test_a_batch_reads_only_the_stored_rows_within_reach_of_its_times(spark, tmp_path, as_if_huge):
     times = [0, 89.999, 90, 100, 110, 110.001, 5000]
     stored = publish(events_frame(spark, ({"user_id": "u", "event_ts": at(time)} for time in times)), f"{tmp_path}/all")

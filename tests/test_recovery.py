@@ -1,9 +1,13 @@
-"""Every stream gives the rows of its SQL definition in three batches with a crash in between."""
+"""Every stream gives the rows of its SQL definition in three batches with a crash in between.
+
+Those that need only the order within each partition also do so when one partition lags behind all others.
+"""
 
 import threading
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,25 +29,41 @@ STREAMS = {
     for name, query in ready_made_queries().items()
     if query.__module__ == queries.__name__ and sql_definition(query) and query is not queries.fanout_resume_drill
 }
-
-pytestmark = pytest.mark.parametrize("name", STREAMS)
+# These ask which of two messages came first, even if they are in different partitions.
+NEED_LOG_ORDER = ("backfilled_scores", "deduplicated_messages", "minute_engagement")
 
 
-@pytest.fixture(scope="module")
-def data_in_thirds(tiny_data, tmp_path_factory):
-    """The tiny data with every topic cut into three files."""
-    folder = tmp_path_factory.mktemp("thirds")
+def cut_topics(data_dir, folder, cut):
+    """A copy of a data folder in which every topic is delivered as the files that ``cut`` makes of it."""
     for name, schema in TABLES.items():
-        table, path = pq.read_table(Path(tiny_data, f"{name}.parquet")), folder / f"{name}.parquet"
+        table, path = pq.read_table(Path(data_dir, f"{name}.parquet")), folder / f"{name}.parquet"
         if schema is not MESSAGE:
             pq.write_table(table, path)
             continue
-        messages, size = table.sort_by([(column, "ascending") for column in LOG_ORDER]), len(table) // 3 + 1
-        for first in range(0, len(messages), size):
-            deliver(path, messages.slice(first, size))
+        for messages in cut(table.sort_by([(column, "ascending") for column in LOG_ORDER])):
+            deliver(path, messages)
     return str(folder)
 
 
+def in_pieces(messages, count):
+    size = len(messages) // count + 1
+    return [messages.slice(number * size, size) for number in range(count)]
+
+
+@pytest.fixture(scope="module")
+def data_in_thirds(tiny_data, tmp_path_factory):
+    return cut_topics(tiny_data, tmp_path_factory.mktemp("thirds"), lambda messages: in_pieces(messages, 3))
+
+
+@pytest.fixture(scope="module")
+def lagging_data(tiny_data, tmp_path_factory):
+    def first_partition_last(messages):
+        lags = pc.field("log_partition") == pc.min(messages["log_partition"])
+        return [*in_pieces(messages.filter(~lags), 2), messages.filter(lags)]
+
+    return cut_topics(tiny_data, tmp_path_factory.mktemp("lagging"), first_partition_last)
+
+
 @contextmanager
 def crashing_check(spark, data_dir):
     """A check with one file per batch, and a crash after batch 2 is written but before its progress is saved."""
@@ -64,13 +84,13 @@ def crashing_check(spark, data_dir):
 
     def check(name):
         assert_matches_sql(STREAMS[name](spark, data_dir), STREAMS[name], data_dir)
-        # A stream with one of Spark's own watermarks ends with an empty batch that expires its state.
-        assert vars(current).pop("processed") in ([0, 1, 2, 2], [0, 1, 2, 2, 3])
+        # The second stream of a chain gets one batch per partition of each batch of the first.
+        assert vars(current).pop("processed") in ([0, 1, 2, 2], [0, 1, 2, *range(2, 12)])
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchTable, "FAN_IN", 2)
         patch.setattr(Consumer, "run", run_with_crash)
-        patch.setattr(queries, "FileTopic", lambda path: FileTopic(path, batch_limit=1, partitions=1))
+        patch.setattr(queries, "FileTopic", lambda path: FileTopic(path, batch_limit=1, partitions=4))
         patch.setattr(queries, "archived_topic", lambda data, name: queries.FileTopic(f"{data}/{name}.parquet"))
         yield check
 
@@ -87,9 +107,22 @@ def with_large_state(request, spark, data_in_thirds):
         return run_ahead(request, spark, check)
 
 
+@pytest.fixture(scope="module")
+def with_lagging_partition(request, spark, lagging_data):
+    with crashing_check(spark, lagging_data) as check:
+        return run_ahead(request, spark, check)
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if name not in NEED_LOG_ORDER])
+def test_a_lagging_partition_changes_nothing(with_lagging_partition, name):
+    with_lagging_partition[name].result()
+
+
+@pytest.mark.parametrize("name", STREAMS)
 def test_batch_boundaries_and_a_replayed_batch_change_nothing(with_small_state, name):
     with_small_state[name].result()
 
 
+@pytest.mark.parametrize("name", STREAMS)
 def test_reading_only_the_nearby_part_of_a_large_state_changes_nothing(with_large_state, name):
     with_large_state[name].result()

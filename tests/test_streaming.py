@@ -1,13 +1,16 @@
 """Streams on hand-made messages, over several batches and restarts. Broken messages are made up."""
 
 import json
+from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playtally.defaults import CATALOGUE_EXPORTED_AT
 from playtally.functions.times import DAY
-from playtally.operators.enrichment import ITEM_VERSION
 from playtally.schemas import CONTENT, ENRICHED, ENRICHED_WITH_TEXT_TIME
 from playtally.scratch import COALESCE_CACHED_PLANS
 from playtally.sinks.delivery import Outbox
@@ -18,7 +21,7 @@ from playtally.sources.topics import FileTopic
 from playtally.streaming import enrichment, fanout, ingest, journeys, queries, totals, windows
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import Counters, RecentIds
-from tests.recorders import RecordingClient
+from tests.recorders import RecordingClient, RecordingStore
 from tests.support import assert_matches_sql, at, change, deliver, iso, message, rows_of, settings
 
 
@@ -77,11 +80,12 @@ def test_a_small_batch_writes_few_files_and_leaves_the_session_alone(spark, topi
 
 
 def test_a_store_gets_absolute_scores_and_a_late_event_moves_last_seen_back(spark, topic, consumer, output, tmp_path):
-    store, epoch = RecordingClient(tmp_path / "store"), int(at(0).timestamp())
+    store, epoch = RecordingStore(tmp_path / "store"), int(at(0).timestamp())
     send(topic, message(0, {"content_id": "a", "event_ts": iso(200)}), message(1, {"content_id": "b"}))
     send(topic, message(2, {"content_id": "a", "event_ts": iso(100)}))
     fanout.fan_out(spark, topic, consumer, Scoreboard(spark, output, store))
-    assert sorted(store.calls()) == [["a", 1, epoch + 200], ["a", 2, epoch + 100], ["b", 1, epoch + 1]]
+    scores = sorted(score for call in store.calls() for score in call)
+    assert scores == [["a", 1, epoch + 200], ["a", 2, epoch + 100], ["b", 1, epoch + 1]]
 
 
 @pytest.mark.parametrize(("pass_seconds", "posted"), [(False, None), (True, 2.68)])
@@ -115,16 +119,43 @@ def test_a_malformed_envelope_stops_the_enrichment(spark, topic, catalogue_topic
         enrichment.enrich_changes_to_log(spark, topic, catalogue_topic, FileTopic(output), consumer)
 
 
-def test_versions_that_no_change_can_meet_are_forgotten(spark, topic, catalogue_topic, consumer, output, eager_folding):
-    days = (0, 1, 20, 40)
+def test_a_partition_a_month_behind_meets_its_versions(spark, topic, catalogue_topic, consumer, output, eager_folding):
+    days = (0, 1, 20, 60)
     send(catalogue_topic, *(message(day, change("u", id="a", length_seconds=day), seconds=day * DAY) for day in days))
-    for day in (0, 10, 19, 21):
-        send(topic, message(day, change("c", id=day, content_id="a", event_ts=iso(0)), seconds=day * DAY))
+    for partition, day in ((0, 0), (0, 41), (0, 42), (1, 10)):
+        inserted = change("c", id=day, content_id="a", event_ts=iso(0))
+        send(topic, message(day, inserted, seconds=day * DAY, partition=partition))
     enrichment.enrich_changes_to_log(spark, topic, catalogue_topic, FileTopic(output), consumer)
     enriched = read_appended(spark, FileTopic(output), ENRICHED)
-    assert rows_of(enriched, "id", "length_seconds") == [(0, 0), (10, 1), (19, 1), (21, 20)]
-    kept = consumer.state(spark, "item_versions", ITEM_VERSION).read()
-    assert rows_of(kept, "length_seconds") == [(1,), (20,), (40,)]
+    assert rows_of(enriched, "id", "length_seconds") == [(0, 0), (10, 1), (41, 20), (42, 20)]
+
+
+def test_both_topics_cut_at_several_times_end_in_the_state_of_one_run(
+    spark, small_data, topic, catalogue_topic, consumer, output, eager_folding
+):
+    for start, end in pairwise(CATALOGUE_EXPORTED_AT + timedelta(days) for days in (-999, -1, 0, 1, 999)):
+        for growing, name in ((topic, "event_json_log"), (catalogue_topic, "content_upsert_log")):
+            period = [("log_ts", ">=", start), ("log_ts", "<", end)]
+            deliver(Path(growing.path), pq.read_table(f"{small_data}/{name}.parquet", filters=period))
+        enrichment.enrich_by_event_time(spark, topic, catalogue_topic, FileTopic(output), consumer)
+    final = read_upserted(spark, FileTopic(output), ENRICHED_WITH_TEXT_TIME)
+    assert_matches_sql(final, queries.enriched_by_event_time, small_data)
+
+
+def test_a_raw_topic_is_followed_across_a_stop_without_losing_or_doubling_a_message(spark, tiny_data):
+    followed = queries.followed_raw_topic(spark, tiny_data).dropna()
+    assert rows_of(followed, "log_partition", "log_offset", "run_no") == sorted(
+        (row["log_partition"], row["log_offset"], 1 if row["log_ts"] < CATALOGUE_EXPORTED_AT else 2)
+        for row in pq.read_table(f"{tiny_data}/event_json_log.parquet").to_pylist()
+    )
+
+
+def test_the_default_batch_limit_only_defers_messages(spark, topic, consumer, output, monkeypatch):
+    monkeypatch.setattr("playtally.sources.topics._FILE_BYTES_PER_TASK", 1)
+    for offset in range(3):
+        send(topic, message(offset, "text"))
+    ingest.SearchableTopic(spark, output).run(FileTopic(topic.path), consumer)
+    assert rows_of(spark.read.parquet(output), "log_offset", "batch") == [(0, 0), (1, 1), (2, 2)]
 
 
 def test_late_events_are_counted_across_a_restart(spark, topic, catalogue_topic, consumer, output):
@@ -138,7 +169,7 @@ def test_late_events_are_counted_across_a_restart(spark, topic, catalogue_topic,
 def test_held_events_wait_for_their_version_and_old_versions_expire(
     spark, topic, catalogue_topic, consumer, output, eager_folding
 ):
-    sink, job = FileTopic(output), enrichment.WatermarkedEnrichment(spark, consumer, retention_seconds=0)
+    sink, job = FileTopic(output), enrichment.WatermarkedEnrichment(spark, consumer, retention_seconds=50)
 
     def version(offset, published, length):
         return message(offset, {"publish_ts": iso(published), "length_seconds": length}, {"id": "a"})
@@ -160,9 +191,10 @@ def test_held_events_wait_for_their_version_and_old_versions_expire(
     assert released() == [(1, 10), (2, 20)]
 
     send(topic, event(4, 5, 60, 201), event(5, 3, 150, 202))
-    assert released() == [(1, 10), (2, 20), (3, 20), (5, None)]
+    assert released() == [(1, 10), (2, 20), (3, 20)]
+    assert rows_of(job.expired.read(), "id") == [(5,)]
     assert rows_of(job.waiting(), "id") == [(4,)]
-    assert Counters(spark, consumer).totals() == {"late_events": 2}
+    assert Counters(spark, consumer).totals() == {"late_events": 2, "expired_events": 1}
 
 
 def test_waiting_for_the_watermark_ends_like_not_waiting(spark, small_data):
