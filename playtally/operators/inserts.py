@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -56,12 +57,15 @@ def _first_come(claims: DataFrame, unique: Sequence[str], order: str) -> DataFra
     """
     winners: list[DataFrame] = []
     pending = materialize(claims)
-    while True:
-        for settle in (_earliest_for_all_values, _replay_chains):
-            winners.append(materialize(settle(pending, unique, order)))
-            pending = materialize(_not_blocked_by(pending, winners[-1], unique))
-            if pending.isEmpty():
-                return reduce(DataFrame.unionByName, winners)
+    for settle in cycle((_earliest_for_all_values, _replay_chains)):
+        winners.append(materialize(settle(pending, unique, order)))
+        pending = materialize(_not_blocked_by(pending, winners[-1], unique))
+        if pending.isEmpty():
+            break
+        # Settling never joins two chains, so they are found only once.
+        if len(winners) == 1:
+            pending = _in_chains(pending, unique, order)
+    return reduce(DataFrame.unionByName, winners)
 
 
 def _earliest_for_all_values(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
@@ -69,27 +73,25 @@ def _earliest_for_all_values(claims: DataFrame, unique: Sequence[str], order: st
     return reduce(lambda left, right: left.join(right, order), earliest)
 
 
-def _chain_heads(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
-    """Claims under a ``_chain`` that collisions do not cross, each chain cut to what one task can hold.
-
-    No decision depends on a later claim, so a chain that is too long is settled from its beginning,
-    and its remainder stays open for the next pass.
-    """
+def _in_chains(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
+    """Claims under a ``_chain`` that collisions do not cross."""
     if claims.count() <= task_rows(claims):
-        return claims.select(F.lit(0).alias("_chain"), order, *unique)
+        return claims.withColumn("_chain", F.lit(0))
     links = [
         lookup_join(claims, claims.groupBy(name).agg(F.min(order).alias("_rival")), [name]).select(order, "_rival")
         for name in unique
     ]
     chains = connected_components(reduce(DataFrame.unionByName, links)).toDF(order, "_chain")
-    chained = claims.join(chains, order, "left").withColumn("_chain", F.coalesce("_chain", order))
-    counted = with_running(chained, ["_chain"], [order], "_earlier", sum_before(F.lit(1)))
-    return counted.where(F.col("_earlier") < task_rows(claims)).select("_chain", order, *unique)
+    return materialize(claims.join(chains, order, "left").withColumn("_chain", F.coalesce("_chain", order)))
 
 
 def _replay_chains(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
-    """The winners among the earliest claims of every chain."""
-    heads = _chain_heads(claims, unique, order)
+    """The winners among as many of every chain's earliest claims as one task can hold.
+
+    No decision depends on a later claim, so the remainder of a long chain just stays open for the next pass.
+    """
+    counted = with_running(claims, ["_chain"], [order], "_earlier", sum_before(F.lit(1)))
+    heads = counted.where(F.col("_earlier") < task_rows(claims)).select("_chain", order, *unique)
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, set()
