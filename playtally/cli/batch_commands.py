@@ -12,9 +12,10 @@ from playtally.defaults import SEED
 from playtally.functions.times import utc_date
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.operators.sizes import reusable
-from playtally.plans import enriched_store, loading, maintenance, seeding
+from playtally.plans import database_load, enriched_store, erasure, loading, maintenance, seeding
 from playtally.schemas import CONTENT, CONTENT_LOAD, ENRICHED, EVENT, EVENT_LOAD, EVENT_WITHOUT_PAYLOAD, only
-from playtally.sinks.files import publish
+from playtally.sinks.database import JdbcDatabase
+from playtally.sinks.files import keyed_by, publish
 from playtally.sinks.tables import KeyedTable
 from playtally.sources.decoding import decode_changes
 from playtally.sources.tables import read_database_table, read_load, read_table
@@ -47,7 +48,7 @@ def enrich_table(spark: SparkSession, args: Namespace) -> None:
 def enrich_history(spark: SparkSession, args: Namespace) -> None:
     """Enrich stored events with the catalogue version of their own time."""
     versions = reusable(versions_by_publication(_messages(spark, args.catalogue_topic)))
-    publish(enrich_at_event_time(_events(spark, args), versions), args.output)
+    publish(keyed_by(enrich_at_event_time(_events(spark, args), versions), "id"), args.output)
 
 
 @command(
@@ -108,6 +109,30 @@ def load_events(spark: SparkSession, args: Namespace) -> None:
     loading.load_events(_warehouse(spark, args), read_load(spark, args.lines, EVENT_LOAD), args.name, args.now)
 
 
+@command(
+    required("--jdbc-url", "database to load"),
+    option("--connections", "most connections at a time", type=int, default=JdbcDatabase.connections),
+    required("--journal", "folder for outcomes, quarantine and progress"),
+    required("--item-lines", "Parquet file of offered items with a line_no"),
+    required("--event-lines", "Parquet file of offered events with a line_no"),
+    LOAD[1],
+    NOW,
+)
+def load_database(spark: SparkSession, args: Namespace) -> None:
+    """Load items and then events into the source database."""
+    database = JdbcDatabase(spark, args.jdbc_url, args.connections)
+    warehouse = database_load.DatabaseWarehouse(spark, args.journal, database)
+    lines = read_load(spark, args.item_lines, CONTENT_LOAD), read_load(spark, args.event_lines, EVENT_LOAD)
+    print(f"inserted {database_load.load_both(warehouse, *lines, args.name, args.now)}")
+
+
+@command(EVENTS, CHANGES, required("--topic", "stored topic to purge"), OUTPUT)
+def erase_users(spark: SparkSession, args: Namespace) -> None:
+    """Write the events and a topic without the users whom the database has erased."""
+    changes, messages = _messages(spark, args.changes), _messages(spark, args.topic)
+    print(f"erased {erasure.erase_users(changes, _events(spark, args), messages, args.output).count()} users")
+
+
 @command(
     required("--events", "Parquet table of events, or with --jdbc-url the name of a database table"),
     option("--jdbc-url", "database to read from"),
@@ -191,6 +216,8 @@ COMMANDS = (
     seed_events,
     load_content,
     load_events,
+    load_database,
+    erase_users,
     snapshot,
     merge_events,
     remove_retries,

@@ -23,7 +23,7 @@ READING = (
     required("--progress", "folder for saved progress and state"),
     option("--consumer", "consumer identity; a new one starts over", default="default"),
     option("--start", "where a new identity starts: earliest, latest or a time", type=start, default="earliest"),
-    option("--batch-limit", "most files or Kafka messages per batch", type=int),
+    option("--batch-limit", "most files or Kafka messages per batch, or 0 for all that are there", type=int),
     switch("--continuous", "keep running instead of stopping at the end of the topic"),
 )
 OUTPUT = required("--output", "folder for the job's tables")
@@ -49,6 +49,7 @@ _ENRICHMENTS = {
     "watermarked": enrichment.enrich_behind_watermark,
 }
 _VIEWS = {
+    "raw-text": ingest.SearchableTopic,
     "quarantine": ingest.MessageSorter,
     "late-events": ingest.LateEventSorter,
     "deduplicated": ingest.RedeliveryFilter,

@@ -14,10 +14,11 @@ from playtally.defaults import CATALOGUE_EXPORTED_AT, EVENTS_EXPORTED_AT, LOADED
 from playtally.operators.changelog import snapshot, version_history
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.operators.sizes import reusable
-from playtally.plans import audits, enriched_store, loading, maintenance, seeding, tuning
+from playtally.plans import audits, database_load, enriched_store, erasure, loading, maintenance, seeding, tuning
 from playtally.schemas import CONTENT, ENRICHED, EVENT_WITHOUT_PAYLOAD, LOG_POSITION
 from playtally.scratch import scratch_path
-from playtally.sinks.files import publish
+from playtally.sinks.database import EVENT_TABLE, ITEM_TABLE, FolderDatabase
+from playtally.sinks.files import keyed_by, publish
 from playtally.sinks.tables import KeyedTable
 from playtally.sources.archive import (
     archived_topic,
@@ -41,7 +42,7 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_events_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored event, enriched with the catalogue version that was valid at its own time."""
     enriched = enrich_at_event_time(read_events(spark, data_dir), _published_versions(spark, data_dir))
-    return publish(enriched, scratch_path(spark, "enriched"))
+    return publish(keyed_by(enriched, "id"), scratch_path(spark, "enriched"))
 
 
 def rebuilt_sink(spark: SparkSession, data_dir: str, *, table: str = "playtally_trial_sink") -> DataFrame:
@@ -54,7 +55,8 @@ def rebuilt_sink(spark: SparkSession, data_dir: str, *, table: str = "playtally_
 def restated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the enriched events that catalogue corrections made stale, and list their old and new values."""
     events, catalogue = read_events(spark, data_dir), read_catalogue(spark, data_dir)
-    table = KeyedTable(spark, scratch_path(spark, "enriched"), ENRICHED, "id", base=enrich(events, catalogue))
+    enriched = publish(enrich(events, catalogue), scratch_path(spark, "enriched"))
+    table = KeyedTable(spark, scratch_path(spark, "corrections"), ENRICHED, "id", base=enriched)
     changes = read_item_changes(spark, data_dir, "id", "content_type", "length_seconds")
     return enriched_store.restate(table, events, catalogue, changes)
 
@@ -94,19 +96,27 @@ def seeded_events(
     return seeding.seed_events(warehouse, seed, now, count=warehouse.events.read().count())
 
 
-def seeded_live_traffic(
-    spark: SparkSession, data_dir: str, *, seed: int = SEED, now: datetime = EVENTS_EXPORTED_AT
-) -> DataFrame:
-    """Double the event table with a burst that has the type mix and durations of live traffic."""
-    warehouse = _warehouse(spark, data_dir)
-    return seeding.seed_events(warehouse, seed, now, warehouse.events.read().count(), seeding.live_traffic)
-
-
 def content_load(spark: SparkSession, data_dir: str, *, now: datetime = LOADED_AT) -> DataFrame:
     """Load the offered catalogue rows under the table's constraints; every line with its outcome."""
     return loading.load_content(_warehouse(spark, data_dir), read_content_load(spark, data_dir), "staging", now)
 
 
+def loaded_database(spark: SparkSession, data_dir: str, *, now: datetime = LOADED_AT) -> DataFrame:
+    """Load both load files into a stand-in for the source database; its items with their event counts."""
+    exports = {ITEM_TABLE: read_catalogue(spark, data_dir), EVENT_TABLE: read_events(spark, data_dir)}
+    database = FolderDatabase(spark, scratch_path(spark, "database"), exports)
+    warehouse = database_load.DatabaseWarehouse(spark, scratch_path(spark, "journal"), database)
+    lines = read_content_load(spark, data_dir), read_event_load(spark, data_dir)
+    database_load.load_both(warehouse, *lines, "staging", now)
+    return database_load.catalogue_after(warehouse, "staging")
+
+
+def erased_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the events and the mixed topic without the users whom the database erased; what each of them lost."""
+    changes, messages = (read_messages(spark, data_dir, name) for name in ("event_cdc_log", "event_mixed_log"))
+    return erasure.erase_users(changes, read_events(spark, data_dir), messages, scratch_path(spark, "erased"))
+
+
 def event_load(spark: SparkSession, data_dir: str, *, now: datetime = LOADED_AT) -> DataFrame:
     """Load the offered events under the table's constraints; every line with its outcome and new id."""
     return loading.load_events(_warehouse(spark, data_dir), read_event_load(spark, data_dir), "staging", now)

@@ -13,6 +13,11 @@ from playtally.storage import Location, draft_path
 DATE_COLUMN = "event_date"
 
 
+def keyed_by(rows: DataFrame, key: str) -> DataFrame:
+    """Declare the column that identifies a row. The mark is stored with the schema of a table."""
+    return rows.withMetadata(key, {"primary_key": True})
+
+
 def write_draft(rows: DataFrame, path: str, by_date: bool = False) -> Location:
     """Write rows to a hidden folder beside ``path``, optionally in one subfolder per ``event_date``."""
     draft = draft_path(path)

@@ -92,5 +92,9 @@ def read_database_table(
         numPartitions=connections or shuffle_partitions(spark),
         fetchsize=10_000,
     )
-    typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
-    return rows.where(F.col(split_column) <= F.lit(high)).select(*typed)
+    return as_declared(rows.where(F.col(split_column) <= F.lit(high)), schema)
+
+
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` with its types, whatever types the source gave them."""
+    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
