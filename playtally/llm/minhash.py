@@ -10,7 +10,6 @@ enumerates where that error may be, so all such pairs are guaranteed to share a
 from __future__ import annotations
 
 import itertools
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 

@@ -20,35 +20,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.blocks import Block, byte_set, code_points_before, map_blocks, owners
+from playtally.llm.blocks import map_blocks
 from playtally.llm.columns import bind
-from playtally.llm.crf import FEATURE_BITS, ChainModel
-
-# Words that often announce personal data. Those of one line share a shape.
-CUE_WORDS = (
-    "token key secret password passwd bearer",
-    "phone tel telephone mobile cell fax call",
-    "mr mrs ms dr prof herr frau mme sr sra",
-    "ssn passport",
-    "at",
-    "dot",
-)
+from playtally.llm.crf import ChainModel
+from playtally.llm.word_shapes import ShapedTokens
+
 MOST_KINDS = 32
 
-# Each feature joins the shapes at these distances from a token.
-_TEMPLATES = ((), (0,), (-1, 0), (0, 1), (-2, -1, 0), (-1, 0, 1), (0, 1, 2), (-3, 0), (-2, 0), (0, 2))
-_REACH = max(abs(distance) for template in _TEMPLATES for distance in template)
-_UPPER, _DIGIT, _HEX_LETTER, _OTHER_LETTER, _LOWER = 1, 2, 4, 8, 16
-_TRAITS = (
-    _UPPER * byte_set(string.ascii_uppercase)
-    + _DIGIT * byte_set(string.digits)
-    + _HEX_LETTER * byte_set("abcdefABCDEF")
-    + _OTHER_LETTER * (byte_set(string.ascii_letters) & ~byte_set(string.hexdigits) | (np.arange(256) > 127))
-    + _LOWER * byte_set(string.ascii_lowercase)
-).astype(np.uint8)
-# Words of these lengths begin a new class. Numbers are told apart more finely than other words.
-_NUMBER_LENGTHS = (2, 3, 4, 5, 6, 9, 12, 20)
-_WORD_LENGTHS = (2, 20)
+# Viterbi takes one step per token of the longest line, so large blocks spread that cost over many lines.
 _DECODED_BYTES = 1 << 21
 
 
@@ -118,7 +97,7 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 5000, max_example_chars:
     if len(kinds) > MOST_KINDS:
         raise ValueError(f"more than {MOST_KINDS} kinds of span")
 
-    tokens = _Tokens(pa.array([row["text"] for row in examples], pa.string()))
+    tokens = ShapedTokens(pa.array([row["text"] for row in examples], pa.string()))
     starts = tokens.in_text(tokens.starts)[1]
     labels, bounds = np.zeros(len(starts), np.intp), tokens.block.per_text(tokens.starts)
     for first, last, own in zip(bounds, bounds[1:], spans):
@@ -181,7 +160,7 @@ def _matched_spans(texts: pa.Array) -> Iterator[tuple[int, Span]]:
 
 def _tagged_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, Span]]:
     """The longest runs of one label within a line."""
-    tokens = _Tokens(texts)
+    tokens = ShapedTokens(texts)
     labels = tagger.chain.decode(tokens.features, tokens.line_bounds)
     begins = np.diff(labels, prepend=-1, append=-1) != 0
     begins[tokens.line_bounds] = True
@@ -189,59 +168,3 @@ def _tagged_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[int, Span]]
     (rows, starts), (_, ends) = tokens.in_text(tokens.starts[firsts]), tokens.in_text(tokens.ends[lasts])
     for row, label, start, end in zip(rows, labels[firsts], starts, ends):
         yield row, Span(tagger.kinds[label - 1], start, end, by_pattern=False)
-
-
-class _Tokens:
-    """The runs of letters and digits and the single marks of some texts, with their features. A line is a sequence."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        self.block = Block(texts)
-        data = self.block.data
-        traits = _TRAITS[data]
-        in_word, visible = traits > 0, data > 0x20
-        continues = np.append(False, in_word[1:] & in_word[:-1])[: len(data)]
-        self.starts = np.flatnonzero(visible & ~continues)
-        self.ends = np.flatnonzero(visible & ~np.roll(continues, -1)) + 1
-        self.line_bounds = np.searchsorted(self.starts, np.append(self.block.lines()[0], len(data)))
-        glued = visible[self.starts - 1]
-        self.features = self._features(2 * self._shapes(traits) + glued)
-
-    def in_text(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For positions in the block, their texts and their code points within those."""
-        rows = np.searchsorted(self.block.bounds, positions, side="right") - 1
-        inside, origins = code_points_before(self.block.data, np.stack([positions, self.block.bounds[rows]]))
-        return rows, inside - origins
-
-    def _shapes(self, byte_traits: np.ndarray) -> np.ndarray:
-        """A mark is its own shape, and so is a cue. Other words are told apart by what they hold and by length."""
-        lengths = self.ends - self.starts
-        traits = np.bitwise_or.reduceat(byte_traits, self.starts).astype(np.uint32)
-        has_digit = (traits & _DIGIT) > 0
-        capped = np.arange(max(*_NUMBER_LENGTHS, *_WORD_LENGTHS) + 1)
-        sizes = np.stack([np.digitize(capped, _WORD_LENGTHS), np.digitize(capped, _NUMBER_LENGTHS)]).astype(np.uint32)
-        size = sizes[has_digit.view(np.uint8), np.minimum(lengths, capped[-1])]
-        case = np.where(traits & _LOWER, byte_traits[self.starts] & _UPPER | _LOWER, traits & _UPPER)
-        shapes = np.where(traits, 256 + 32 * size + np.where(has_digit, traits, case), self.block.data[self.starts])
-
-        # Gaps and tokens alternate in this view of the bytes, in which letters are in lower case.
-        offsets = np.append(0, np.column_stack([self.starts, self.ends]))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.block.data | 0x20)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-        cues = {word.encode(): group for group, line in enumerate(CUE_WORDS) for word in line.split()}
-        cue = pc.index_in(words, pa.array(cues, pa.large_binary())).fill_null(-1).to_numpy()[1::2]
-        shapes[cue >= 0] = 128 + np.array(list(cues.values()))[cue[cue >= 0]]
-        return shapes
-
-    def _features(self, shapes: np.ndarray) -> np.ndarray:
-        """One hashed feature per template and token. Beyond the ends of a line the shape is 0."""
-        at = np.arange(len(shapes)) + _REACH * owners(self.line_bounds)
-        width = len(shapes) + _REACH * len(self.line_bounds)
-        spaced = np.zeros(width + 2 * _REACH, np.uint32)
-        spaced[at + _REACH] = shapes
-        features = np.empty((len(_TEMPLATES), len(shapes)), np.uint32)
-        for number, template in enumerate(_TEMPLATES):
-            mixed = np.full(width, number + 1, np.uint32)
-            for distance in template:
-                mixed = ((mixed << 11 ^ mixed >> 15) + spaced[_REACH + distance :][:width]) * np.uint32(0x9E3779B1)
-            features[number] = (mixed >> (32 - FEATURE_BITS))[at]
-        return features

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from playtally.llm.blocks import (
     ROLL,
     Block,
-    bounds_of,
     byte_set,
     code_points_before,
     dense_codes,
