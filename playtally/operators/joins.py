@@ -18,7 +18,7 @@ _MOST_TRIED_VERSIONS = 256
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join facts to a dimension that has at most one row per key.
+    """Equi-join facts to a dimension that has one row, or a few, per key.
 
     The dimension is broadcast if its measured size allows. Otherwise facts with a hot key, null included,
     are dealt over all tasks, which each get a copy of that key's row. Either way the plan reads the facts once.

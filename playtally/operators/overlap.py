@@ -101,7 +101,7 @@ def _through_heavy_users(items: DataFrame, min_shared: int, partners: int, every
     offers = related.join(representatives, "other_signature")
     if not every_signature:
         offers = top_per_group(offers, ["signature", "shared_users"], smallest_first, keep)
-    pairs = items.join(offers, "signature").where(F.col("content_id") != F.col("other_id"))
+    pairs = lookup_join(items, reusable(offers), ["signature"], "inner").where(F.col("content_id") != F.col("other_id"))
     return pairs.select(*_PAIR, "shared_users")
 
 

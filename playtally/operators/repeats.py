@@ -24,7 +24,8 @@ def surplus_copies(rows: DataFrame, key: str = "id") -> DataFrame:
     repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
     suspects = materialize(lookup_join(hashed, repeated, ["_hash"], "left_semi"))
     groups = suspects.groupBy("_body").agg(F.min(key).alias("kept_id"), F.count("*").alias("copies"))
-    members = lookup_join(suspects, groups, ["_body"], "inner")
+    # Bodies compress so well that Spark must not broadcast them by its own estimate.
+    members = lookup_join(suspects, groups.hint("merge"), ["_body"], "inner")
     return members.where(F.col(key) != F.col("kept_id")).select(key, "kept_id", "copies")
 
 
