@@ -9,17 +9,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.defaults import CATALOGUE_EXPORTED_AT, EVENTS_EXPORTED_AT, LOADED_AT, SEED
 from playtally.operators.changelog import snapshot, version_history
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.operators.sizes import reusable
 from playtally.plans import audits, database_load, enriched_store, erasure, loading, maintenance, seeding, tuning
-from playtally.schemas import CONTENT, ENRICHED, EVENT_WITHOUT_PAYLOAD, LOG_POSITION
+from playtally.schemas import CONTENT, ENRICHED, EVENT, EVENT_WITHOUT_PAYLOAD, LOG_POSITION, only
 from playtally.scratch import scratch_path
 from playtally.sinks.database import EVENT_TABLE, ITEM_TABLE, FolderDatabase
 from playtally.sinks.files import keyed_by, publish
-from playtally.sinks.tables import KeyedTable
+from playtally.sinks.tables import KeyedTable, stacked
 from playtally.sources.archive import (
     archived_topic,
     read_event_changes,
@@ -211,11 +212,13 @@ def capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and events whose captured changes came again, and whether that leaves a replica wrong."""
 
-    def check(table: str, changes: DataFrame) -> DataFrame:
-        return audits.redelivery_effects(changes).select(F.lit(table).alias("table_name"), "*")
+    def check(topic: str, schema: StructType) -> DataFrame:
+        changes = decode_changes(read_messages(spark, data_dir, topic), only(schema, "id"), commits=True)
+        return audits.redelivery_effects(changes).select(F.lit(topic).alias("topic"), "*")
 
-    items = check("content", read_item_changes(spark, data_dir, "id", commits=True))
-    return items.union(check("events", read_event_changes(spark, data_dir, "id", commits=True)))
+    items = [check(topic, CONTENT) for topic in ("content_cdc_log", "content_redelivery_log")]
+    events = [check(topic, EVENT) for topic in ("event_cdc_log", "event_redelivery_log")]
+    return stacked(*items, *events)
 
 
 def enrichment_differences(spark: SparkSession, data_dir: str) -> DataFrame:

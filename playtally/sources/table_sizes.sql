@@ -8,3 +8,5 @@ UNION ALL SELECT 'event_json_log', count(*) FROM event_json_log
 UNION ALL SELECT 'event_mixed_log', count(*) FROM event_mixed_log
 UNION ALL SELECT 'content_staging', count(*) FROM content_staging
 UNION ALL SELECT 'event_staging', count(*) FROM event_staging
+UNION ALL SELECT 'content_redelivery_log', count(*) FROM content_redelivery_log
+UNION ALL SELECT 'event_redelivery_log', count(*) FROM event_redelivery_log

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from playtally.schemas import CONTENT, CONTENT_LOAD, EVENT, EVENT_LOAD, MESSAGE, only
 from playtally.session import shuffle_partitions
 
-# What a data folder holds: two exports, two load files and five archived topics.
+# What a data folder holds: two exports, two load files and seven archived topics.
 TABLES = {
     "content_catalog": CONTENT,
     "engagement_events": EVENT,
@@ -25,6 +25,8 @@ TABLES = {
     "event_cdc_log": MESSAGE,
     "event_json_log": MESSAGE,
     "event_mixed_log": MESSAGE,
+    "content_redelivery_log": MESSAGE,
+    "event_redelivery_log": MESSAGE,
 }
 
 
