@@ -2,8 +2,8 @@
 
 1. Documents with one and the same shingle set are linked at once; the least of them stands for the rest.
 2. The others are filed under the keys of ``minhash.py``. Documents that share a key are not paired. They
-   join the *circle* of the key's least document, so the result grows with the documents and not with their
-   square, and two documents that share fifty keys meet once or twice.
+   join the *circle* of the key's least document, and a circle joins the least one that its own leader is in.
+   So the result grows with the documents, and those that share fifty keys still meet once or twice.
 3. Each circle is settled in a task: signatures are compared, close ones are confirmed on their full
    shingle sets, and pairs that are connected already are skipped. Only a spanning forest comes out.
 4. A circle too large for a task is dealt into bounded tiles. What those could not see is settled exactly:
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.blocks import dense_codes, group_sums, lists, map_blocks, matrix_rows, ranges, record
-from playtally.llm.columns import indexes, unused_name, with_fields, with_least_of_group
+from playtally.llm.columns import indexes, or_empty, unused_name, with_fields, with_least_of_group
 from playtally.llm.minhash import MinHashScheme
 from playtally.operators.components import connected_components
 from playtally.operators.joins import lookup_join
@@ -62,13 +62,17 @@ def find_near_copies(
     linkable = signed.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     classed = materialize(with_least_of_group(linkable, ["set_digest"], "node").drop("set_digest", "group_size"))
     members = materialize(circles(classed.where("node = least"), scheme))
-    weights = materialize(
-        classed.join(members.select("node").distinct(), "node")
+    nodes = materialize(
+        members.unionByName(classed.select("node", "n_shingles"), allowMissingColumns=True)
         .groupBy("node")
-        .agg((F.greatest(F.max("n_shingles"), F.lit(_LEAST_SHINGLES)) / tile_shingles).alias("weight"))
+        .agg(F.min("circle").alias("home"), F.greatest(F.max("n_shingles"), F.lit(_LEAST_SHINGLES)).alias("weight"))
+        .where(F.col("home").isNotNull())
     )
-    candidates = lookup_join(texts, weights, ["node"], "left_semi").withColumn("text", F.make_valid_utf8("text"))
-    near_links = _links_in_circles(members.join(weights, "node"), materialize(candidates.distinct()), scheme)
+    homes = nodes.select(F.col("node").alias("circle"), "home")
+    merged = lookup_join(members, homes, ["circle"], "inner").select(F.col("home").alias("circle"), "node").distinct()
+    weighed = merged.join(nodes.select("node", (F.col("weight") / tile_shingles).alias("weight")), "node")
+    candidates = lookup_join(texts, nodes.select("node"), ["node"], "left_semi").distinct()
+    near_links = _links_in_circles(materialize(weighed), materialize(candidates), scheme)
     components = connected_components(classed.select("node", "least").union(near_links))
 
     return lookup_join(signed.select("node", "n_shingles"), components, ["node"]).select(
@@ -122,10 +126,11 @@ def _links_in_circles(members: DataFrame, texts: DataFrame, scheme: MinHashSchem
     """Confirmed links that connect whatever is linked within any circle. A ``weight`` of 1 fills a tile."""
     sizes = members.groupBy("circle").agg(F.ceil(F.sum("weight")).alias("tiles"))
     large = materialize(sizes.where("tiles > 1"))
-    seats = lookup_join(members, large, ["circle"]).withColumns(
-        {"tile": _dealt(F.coalesce("tiles", F.lit(1))), "group": F.col("node")}
-    )
-    links = _settle_tiles(seats, texts, scheme)
+    # A large circle is dealt twice, which ties the components of its tiles together.
+    tiles = F.col("tiles")
+    dealt = F.when(tiles > 1, F.array(_dealt(tiles), tiles + _dealt(tiles, dealing=1))).otherwise(F.lit([0]))
+    seats = lookup_join(members, large, ["circle"]).withColumn("tile", F.explode(dealt))
+    links = _settle_tiles(seats.withColumn("group", F.col("node")), texts, scheme)
     if large.isEmpty():
         return links
 
@@ -174,14 +179,15 @@ def _seats_across_groups(grouped: DataFrame) -> DataFrame:
     return meetings.withColumn("tile", F.sort_array(F.array("block", "partner")))
 
 
-def _dealt(count: Column) -> Column:
-    """One of ``count`` shares for a member. Each circle deals differently, so overlapping ones tie their tiles up."""
-    return F.pmod(F.xxhash64("circle", "node"), count)
+def _dealt(count: Column, dealing: int = 0) -> Column:
+    """One of ``count`` shares for a member, independently in every circle and dealing."""
+    return F.pmod(F.xxhash64("circle", "node", F.lit(dealing)), count)
 
 
 def _settle_tiles(seats: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """Bring each node's text to its seats, and store the links found in every ``circle`` and ``tile``."""
-    tiles = seats.join(texts, "node").select("circle", "tile", "group", "text").groupBy("circle", "tile")
+    text = F.make_valid_utf8(or_empty("text")).alias("text")
+    tiles = seats.join(texts, "node").select("circle", "tile", "group", text).groupBy("circle", "tile")
     return materialize(tiles.applyInArrow(lambda tile: _forest(tile, scheme), "node long, root long"))
 
 
