@@ -110,8 +110,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
 
 def _prepared(texts: pa.Array) -> Block:
-    """Lower-case letters with zeros between words, and enough zeros around each text to keep n-grams inside it."""
-    block = Block(pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " " * max(_GRAM_BYTES), ""))
+    """Lower-case letters with zeros between words, and enough zeros before each text that no n-gram spans two."""
+    margin = " " * (max(_GRAM_BYTES) - 1)
+    block = Block(pc.binary_join_element_wise(margin, pc.utf8_lower(texts).cast(pa.string()), ""))
     block.data = _LETTERS_ONLY[block.data]
     return block
 
@@ -127,14 +128,16 @@ def _buckets(block: Block) -> Iterator[np.ndarray]:
 
 def _word_likelihoods(block: Block, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Languages by words, each word scaled to a best of 1, and the words per text."""
-    # A word begins at the gap before it, which tells how it starts.
+    # A word begins at the gap before it, which tells how it starts. A text's first word has the whole margin.
     starts = runs(block.data != 0)[0] - 1
+    word_bounds = block.per_text(starts)
+    starts[word_bounds[:-1]] = block.bounds[:-1]
     buckets = list(_buckets(block))
     by_language = np.ascontiguousarray(log_probabilities.T)
     logs = np.stack([np.add.reduceat(sum(row[each] for each in buckets), starts) for row in by_language])
     # Every byte lies in this many n-grams, and should be evidence once.
     logs /= sum(_GRAM_BYTES)
-    return np.exp(np.maximum(logs - logs.max(axis=0), -30)), np.diff(block.per_text(starts))
+    return np.exp(np.maximum(logs - logs.max(axis=0), -30)), np.diff(word_bounds)
 
 
 def _mixture(likelihoods: np.ndarray, n_words: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
