@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from playtally.operators.joins import lookup_join
 from playtally.operators.skew import task_rows
 from playtally.scratch import materialize
+from playtally.session import shuffle_partitions
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,9 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one type, the two ends of a link.
     """
-    forest = materialize(_contract_in_tasks(links.toDF("node", "root")))
-    while not _is_stars(forest):
-        forest = materialize(_contract_in_tasks(_small_star(materialize(_large_star(forest)))))
+    proper = materialize(links.toDF("node", "root").where(F.col("node") != F.col("root")))
+    # The more links a task holds, the more it contracts, so tasks are filled rather than many.
+    chunks = 1 + proper.count() // task_rows(proper)
+    tasks = min(chunks, shuffle_partitions(links.sparkSession))
+    forest = materialize(_contract_in_tasks(proper, tasks))
+    while chunks > 1 and not _is_stars(forest):
+        forest = materialize(_contract_in_tasks(_small_star(materialize(_large_star(forest))), tasks))
     return forest
 
 
@@ -65,7 +70,7 @@ def _is_stars(forest: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def _contract_in_tasks(links: DataFrame) -> DataFrame:
+def _contract_in_tasks(links: DataFrame, tasks: int) -> DataFrame:
     """Replace each bounded chunk of links by the stars of its own components."""
     chunk_links = task_rows(links)
 
@@ -93,4 +98,5 @@ def _contract_in_tasks(links: DataFrame) -> DataFrame:
             yield stars_of(pa.Table.from_batches(waiting))
 
     proper = links.where(F.col("node") != F.col("root"))
-    return proper.hint("rebalance", "node").mapInArrow(contract, links.schema.toNullable())
+    dealt = proper.coalesce(1) if tasks == 1 else proper.repartition(tasks, "node", "root")
+    return dealt.mapInArrow(contract, links.schema.toNullable())
