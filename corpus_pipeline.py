@@ -42,8 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text again. A null text has no tokens."""
-    ranks = multilingual_ranks()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks), ranks).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), multilingual_ranks()).select(
         "doc_id",
         "lang",
         "source",

@@ -9,7 +9,7 @@ to cross one of its token borders would also happen among the bytes of those two
 encodes a window around the seam again, and doubles it until both of its edges are stable. The tokens
 outside the window are then proved final.
 
-Halves, windows and token pairs recur far more often than words do, so each task remembers them. Nothing is
+Halves, windows and token pairs recur far more often than words do, so each worker remembers them. Nothing is
 shuffled, and only the vocabulary is broadcast.
 """
 
@@ -17,29 +17,31 @@ from __future__ import annotations
 
 import base64
 import heapq
-from array import array
-from collections.abc import Callable, Hashable, Mapping
+import sys
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm.blocks import bounds_of, lists, map_blocks
+from playtally.llm.blocks import bounds_of, lists, map_blocks, record
+from playtally.llm.columns import with_fields
 
 # The split pattern that the public 50k rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_TOKENS = 1 << 21
+MOST_TOKENS = sys.maxunicode
 
 _LEAF_BYTES = 4
-_REMEMBERED_RESULTS = 200_000
+_REMEMBERED_RESULTS = 170_000
 _LONGEST_REMEMBERED = 64
 _DECODED_AT_ONCE = 1 << 18
 
-Tokens = tuple[bytes, ...]
+# One character per token, whose code point is the token's rank. Strings are cheap to cut, join and look up.
+Tokens = str
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,29 +50,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text: str = "text"
-) -> DataFrame:
+def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
     """Every row with its ``token_ids``. Each match of ``pattern`` is encoded alone; no token is special.
 
     A null or empty text has no tokens. Texts are encoded whole and each row alone, so repeated rows get
     equal ids. Other columns pass through; one named like the result is replaced.
     """
-    _check(ranks)
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    encoders: list[TreeEncoder] = []
-
-    def encode_block(texts: pa.Array) -> pa.ListArray:
-        if not encoders:
-            encoders.append(TreeEncoder(vocabulary.value))
-        ids_of = encoders[0].packed_ids.__getitem__
-        packed = [b"".join(map(ids_of, splitter.findall(whole))) for whole in texts.to_pylist()]
-        return lists(np.frombuffer(b"".join(packed), np.int32), bounds_of([len(ids) // 4 for ids in packed]))
-
-    return docs.withColumn("token_ids", map_blocks(text, "array<int>", encode_block))
+    return docs.withColumn("token_ids", map_blocks(text, "array<int>", _encoder(docs.sparkSession, ranks, pattern)))
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_ids") -> DataFrame:
@@ -79,23 +65,20 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_
     Null or no ids give no bytes. A list with an id that is null or not in the vocabulary gives null.
     Other columns pass through; one named like the result is replaced.
     """
-    _check(ranks)
-    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    unknown = len(tokens) - 1
-    vocabulary = rows.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
+    return rows.withColumn("decoded", F.arrow_udf(_decoder(rows.sparkSession, ranks), "binary")(token_ids))
 
-    def concatenate(ids: pa.Array) -> pa.Array:
-        """Halve the rows until their tokens are few, and concatenate on the way back up."""
-        sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
-        if len(ids) > 1 and sizes.sum() > _DECODED_AT_ONCE:
-            return pa.concat_arrays([concatenate(ids[: len(ids) // 2]), concatenate(ids[len(ids) // 2 :])])
-        flat = ids.flatten().fill_null(unknown).to_numpy().astype(np.uint32)
-        leaves = vocabulary.value.take(np.minimum(flat, unknown))
-        return pc.binary_join(lists(leaves, bounds_of(sizes)), pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
-    return rows.withColumn("decoded", F.arrow_udf(concatenate, "binary")(token_ids))
+def encode_and_decode(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text: str = "text"
+) -> DataFrame:
+    """``decode(encode(docs))`` with one Python worker per task instead of two, for checking a round trip."""
+    to_ids, to_bytes = _encoder(docs.sparkSession, ranks, pattern), _decoder(docs.sparkSession, ranks)
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = to_ids(texts)
+        return record(token_ids=ids, decoded=to_bytes(ids))
+
+    return with_fields(docs, map_blocks(text, "token_ids array<int>, decoded binary", both))
 
 
 class TreeEncoder:
@@ -103,38 +86,41 @@ class TreeEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = ranks
-        self._merged = _Memo(lambda data: merge_by_rank(data, ranks))
+        bytes_of = {chr(rank): token for token, rank in ranks.items()}
+        self._merged_again = _Memo(lambda tokens: merge_by_rank(b"".join(map(bytes_of.get, tokens)), ranks))
         self._reduced = _Memo(self.reduce)
-        self.packed_ids = _Memo(self._pack)
+        self._pieces = _Memo(self._encode_piece)
+
+    def encode(self, pieces: Iterable[str]) -> Tokens:
+        """The tokens of each piece in turn."""
+        return "".join(map(self._pieces.__getitem__, pieces))
 
     def reduce(self, data: bytes) -> Tokens:
         """The tokens that merging ``data`` by rank ends in."""
         if len(data) <= _LEAF_BYTES:
-            return self._merged[data]
+            return merge_by_rank(data, self._ranks)
         middle = len(data) // 2
         return self.join(self._reduced[data[:middle]], self._reduced[data[middle:]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of the bytes of two encodings."""
-        merged = self._merged
-        if not left or not right or merged[left[-1] + right[0]] == (left[-1], right[0]):
+        merged_again = self._merged_again
+        if merged_again[seam := left[-1:] + right[:1]] == seam:
             return left + right
         back = ahead = 1
         while True:
-            before, after = left[:-back], right[ahead:]
-            window = merged[b"".join(left[-back:] + right[:ahead])]
-            if before and merged[before[-1] + window[0]] != (before[-1], window[0]):
+            before, window, after = left[:-back], merged_again[left[-back:] + right[:ahead]], right[ahead:]
+            if before and merged_again[edge := before[-1] + window[0]] != edge:
                 back *= 2
-            elif after and merged[window[-1] + after[0]] != (window[-1], after[0]):
+            elif after and merged_again[edge := window[-1] + after[0]] != edge:
                 ahead *= 2
             else:
                 return before + window + after
 
-    def _pack(self, piece: str) -> bytes:
-        """The ids of a piece as 32-bit integers. A piece that is a token is that token, reachable or not."""
+    def _encode_piece(self, piece: str) -> Tokens:
+        """A piece that is a token is that token, whether or not merging would reach it."""
         data = piece.encode()
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
+        return chr(self._ranks[data]) if data in self._ranks else self.reduce(data)
 
 
 def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> Tokens:
@@ -154,7 +140,7 @@ def merge_by_rank(data: bytes, ranks: Mapping[bytes, int]) -> Tokens:
             heapq.heappush(offers, (rank, start_of[start], start, end))
         if end < size and (rank := ranks.get(data[start : end_of[end]])) is not None:
             heapq.heappush(offers, (rank, start, end, end_of[end]))
-    return tuple([data[start:end] for start, end in end_of.items()])
+    return "".join([chr(ranks[data[start:end]]) for start, end in end_of.items()])
 
 
 class _Memo(dict):
@@ -172,6 +158,42 @@ class _Memo(dict):
         return value
 
 
+def _encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
+    _check(ranks)
+    splitter = regex.compile(pattern)
+    if splitter.groups:
+        raise ValueError("the split pattern must not have capturing groups")
+    # A worker keeps a broadcast value from task to task, and with it what the encoder has remembered.
+    shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
+
+    def encode_block(texts: pa.Array) -> pa.Array:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TreeEncoder(shared.value["ranks"])
+        pieces = (splitter.findall(whole, concurrent=False) for whole in texts.to_pylist())
+        encoded = list(map(shared.value["encoder"].encode, pieces))
+        ids = np.frombuffer("".join(encoded).encode("utf-32-le", "surrogatepass"), "<i4")
+        return lists(ids, bounds_of(list(map(len, encoded))))
+
+    return encode_block
+
+
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    _check(ranks)
+    bytes_of, unknown = {rank: token for token, rank in ranks.items()}, max(ranks.values()) + 1
+    vocabulary = spark.sparkContext.broadcast(pa.array(map(bytes_of.get, range(unknown + 1)), pa.binary()))
+
+    def concatenate(ids: pa.Array) -> pa.Array:
+        """Halve the rows until their tokens are few, and concatenate on the way back up."""
+        sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
+        if len(ids) > 1 and sizes.sum() > _DECODED_AT_ONCE:
+            return pa.concat_arrays([concatenate(ids[: len(ids) // 2]), concatenate(ids[len(ids) // 2 :])])
+        flat = ids.flatten().fill_null(unknown).to_numpy()
+        leaves = vocabulary.value.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+        return pc.binary_join(lists(leaves, bounds_of(sizes)), b"")
+
+    return concatenate
+
+
 def _check(ranks: Mapping[bytes, int]) -> None:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must have a token for every byte")

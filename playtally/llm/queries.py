@@ -79,9 +79,8 @@ def near_copies(spark: SparkSession, data_dir: str, shingle_words: int = 3, thre
 
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the bytes that they decode to."""
-    ranks = multilingual_ranks(tokenizer_dir)
-    encoded = bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), ranks).drop("text")
-    return bpe.decode(encoded, ranks).select(
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    return bpe.encode_and_decode(texts, multilingual_ranks(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

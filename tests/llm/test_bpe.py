@@ -31,13 +31,13 @@ def merged_plainly(data, ranks):
     while offers := [(ranks[a + b], at) for at, (a, b) in enumerate(itertools.pairwise(parts)) if a + b in ranks]:
         _, at = min(offers)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return tuple(parts)
+    return "".join(chr(ranks[part]) for part in parts)
 
 
 @given(st.lists(st.sampled_from(SHORT_STRINGS), unique=True, min_size=8), st.text("ab", max_size=60))
 @settings(deadline=None, database=None, max_examples=500)
 def test_joining_halves_equals_merging_the_whole_under_any_ranks(tokens, text):
-    ranks = {token: rank for rank, token in enumerate(tokens)}
+    ranks = {token: rank for rank, token in enumerate([b"a", b"b", *tokens])}
     assert bpe.TreeEncoder(ranks).reduce(text.encode()) == merged_plainly(text.encode(), ranks)
 
 
