@@ -58,13 +58,10 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, with sources weighing 1, 2, 3 in turn."""
     planned = plan_mix(read_documents(spark, data_dir).select("doc_id", "source", "text"), SOURCE_WEIGHTS)
-    copies = F.coalesce(F.max("copy") + 1, F.lit(0))
-    return (
-        emit_copies(planned, keep_unused=True)
-        .groupBy("doc_id", "size", "source_size", "target", "source")
-        .agg((F.col("size") * copies).alias("taken"))
-        .select("doc_id", "size", "source_size", "target", "taken", "source")
-    )
+    # A row's last copy tells how many it has. Grouping the copies instead would merge repeated rows.
+    emitted = F.coalesce(F.col("copy") + 1, F.lit(0))
+    last = emit_copies(planned, keep_unused=True).where(emitted == F.col("copies"))
+    return last.select("doc_id", "size", "source_size", "target", (F.col("size") * emitted).alias("taken"), "source")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,13 @@ def test_sources_come_near_their_targets_under_any_partitioning(spark):
     assert rows_of(mixed, "doc_id") != rows_of(mix_sources(docs, weights, seed=1), "doc_id")
 
 
+def test_the_query_reports_every_repeated_row(spark, tmp_path):
+    rows = [{"doc_id": 1, "source": "a", "text": "w w"}] * 3 + [{"doc_id": 2, "source": "b", "text": None}]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = mixed_sources(spark, str(tmp_path))
+    assert rows_of(report, "doc_id", "target", "taken") == [(1, 6.0, 2)] * 3 + [(2, 0.0, 0)]
+
+
 def test_a_budget_beyond_all_caps_stops_at_them_and_unweighted_sources_go(spark):
     docs = documents(spark, [{"source": "a", "text": "w"}, {"source": None, "text": "w"}])
     assert rows_of(mix_sources(docs, named_weights({"a": 1}), budget_share=10), "source") == [("a",)] * 3
