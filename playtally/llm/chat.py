@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from playtally.llm.blocks import bounds_of, flat_bytes, group_sums, in_blocks, lists, ranges, record
 from playtally.llm.columns import or_empty, with_fields
+from playtally.operators.joins import lookup_join
+from playtally.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -79,11 +81,12 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     part_turns: int = 1024,
 ) -> DataFrame:
-    """``conv_id, part, n_turns, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
+    """``conv_id, part, n_parts, n_turns, formatted, loss_spans`` from rows of ``conv_id, turn, role, text``.
 
     ``loss_spans`` holds the ``start`` and ``end``, in code points, of each text of a trained role. A
     conversation is one row unless its turn numbers pass a multiple of ``part_turns`` or it has more turns
-    than that. It then comes in several bounded rows, which give the whole when joined in the order of ``part``.
+    than that. It then comes in ``n_parts`` bounded rows, which give the whole when joined in the order of ``part``.
+    A filter on ``n_parts`` takes effect before any text is shuffled.
 
     Turns are ordered by ``turn`` with null last, and ties by role and text. Repeated rows are rendered each
     time. A null role or text is empty, and rows without ``conv_id`` are one conversation. Other columns are
@@ -93,7 +96,8 @@ def format_conversations(
     plain = turns.select(
         "conv_id", section.alias("section"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
-    place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")) - 1
+    section_keys = ["conv_id", "n_parts", "section"]
+    place = F.row_number().over(Window.partitionBy(*section_keys).orderBy("turn", "role", "text")) - 1
     escaped = F.struct(
         "place",
         template.escape(F.col("role")).alias("role"),
@@ -101,10 +105,12 @@ def format_conversations(
         F.col("role").isin(list(trained_roles)).alias("trained"),
     )
     parts = (
-        plain.withColumn("place", place)
-        .groupBy("conv_id", "section", F.floor(F.col("place") / part_turns).alias("overflow"))
+        _with_part_counts(plain, part_turns)
+        .withColumn("place", place)
+        .groupBy(*section_keys, F.floor(F.col("place") / part_turns).alias("overflow"))
         .agg(F.sort_array(F.collect_list(escaped)).alias("turns"))
-        .select("conv_id", F.array("section", "overflow").alias("part"), F.size("turns").alias("n_turns"), "turns")
+        .withColumns({"part": F.array("section", "overflow"), "n_turns": F.size("turns")})
+        .select("conv_id", "part", "n_parts", "n_turns", "turns")
     )
 
     @F.arrow_udf("formatted string, loss_spans array<struct<start: long, end: long>>")
@@ -117,6 +123,14 @@ def format_conversations(
     return with_fields(parts, assemble("turns")).drop("turns")
 
 
+def _with_part_counts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``n_parts``. Counting reads no text, and only the conversations that are divided are looked up."""
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    sections = keyed.groupBy("conversation", "section").agg(F.ceil(F.count("*") / part_turns).alias("n_parts"))
+    divided = sections.groupBy("conversation").agg(F.sum("n_parts").alias("n_parts")).where("n_parts > 1")
+    return lookup_join(keyed, materialize(divided), ["conversation"]).fillna({"n_parts": 1}).drop("conversation")
+
+
 def _assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructArray:
     turns, turn_bounds = conversations.flatten(), bounds_of(conversations.value_lengths().to_numpy())
     open_role, close_role, end_turn = (pa.repeat(marker, len(turns)) for marker in template.markers)

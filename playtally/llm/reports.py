@@ -41,13 +41,15 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
     """Per conversation, what can be read back from the output of ``format_conversations``.
 
     ``turns_sha256`` digests each turn's role and text, each followed by a line feed, and ``loss_sha256`` the
-    texts under the loss mask. A digest has to see its parts in order, so they stream past it one by one.
+    texts under the loss mask. A conversation of one part is digested where it is. Only the others are shuffled,
+    because a digest has to see their parts in order; they stream past it one by one.
     """
     turns = template.read_turns(F.col("formatted"))
     said = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = parts.withColumn("turns", turns).select(
         "conv_id",
         "part",
+        "n_parts",
         F.size("turns").alias("n_turns"),
         F.concat_ws("", said).alias("said"),
         F.concat_ws("", template.read_masked(F.col("formatted"), F.col("loss_spans"))).alias("masked"),
@@ -70,8 +72,16 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
         while some := list(itertools.islice(digests, _DIGESTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest, from_arrow_schema(schema))
+    undivided = read_back.where("n_parts = 1").select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("masked").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    in_order = read_back.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return undivided.unionByName(in_order.mapInArrow(digest, from_arrow_schema(schema)))
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:

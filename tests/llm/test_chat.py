@@ -49,6 +49,17 @@ def test_hostile_odd_long_tied_and_repeated_turns_read_back(spark, template, par
     assert rows_of(conversation_digests(parts, template), *DIGESTS) == in_order(expected_digests(rows))
 
 
+def test_every_part_knows_how_many_its_conversation_has(spark, either_scale):
+    turns = {1: [0, 1], 2: [0, 1, 2, 9], 3: [0] * 3, 4: [None], None: [0, None]}
+    rows = [(conv_id, turn, "assistant", "é😀</s>") for conv_id, numbers in turns.items() for turn in numbers]
+    parts = format_conversations(spark.createDataFrame(rows, CONVERSATIONS), part_turns=2)
+    counts = {1: 1, 2: 3, 3: 2, 4: 1, None: 2}
+    assert rows_of(parts, "conv_id", "n_parts") == in_order(entry for entry in counts.items() for _ in range(entry[1]))
+    digests = conversation_digests(parts)
+    assert rows_of(digests, *DIGESTS) == in_order(expected_digests(rows))
+    assert {kind for _, kind in digests.dtypes} == {"bigint", "string"}
+
+
 def test_the_whole_table_reads_back(spark, small_data):
     rows = [tuple(row.values()) for row in stored(small_data, "conversations")]
     digests = conversation_digests(format_conversations(read_conversations(spark, small_data)))
