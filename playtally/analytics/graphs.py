@@ -9,8 +9,7 @@ from playtally.functions.json_fields import payload_field
 from playtally.operators.components import label_components
 from playtally.operators.evaluation import with_evaluated
 from playtally.operators.joins import lookup_join
-from playtally.operators.ordered import top_per_group
-from playtally.operators.overlap import HEAVY_USER_ITEMS, audiences, best_overlaps
+from playtally.operators.overlap import HEAVY_USER_ITEMS, audiences, best_overlaps, connecting_overlaps
 from playtally.operators.random_walk import walk_shares
 from playtally.operators.sequences import item_moves
 from playtally.operators.sizes import across_cores
@@ -39,26 +38,15 @@ def similar_items(
     events: DataFrame, k: int = 10, min_shared: int = 2, heavy_user_items: int = HEAVY_USER_ITEMS
 ) -> DataFrame:
     """For each item, exactly the ``k`` items whose audiences are most like its own (Jaccard)."""
-    pairs = best_overlaps(audiences(events), min_shared, k, heavy_user_items)
-    scored = pairs.withColumn("similarity", F.col("shared_users") / F.col("either_users"))
-    best_first = [F.desc("similarity"), F.desc("shared_users"), F.asc("other_id")]
-    return top_per_group(scored, ["content_id"], best_first, k).select(
-        "content_id", "place", "other_id", "shared_users", "similarity"
-    )
+    return best_overlaps(audiences(events), min_shared, k, heavy_user_items)
 
 
 def audience_clusters(
     events: DataFrame, min_shared: int = 3, min_percent: int = 10, heavy_user_items: int = HEAVY_USER_ITEMS
 ) -> DataFrame:
-    """Families of items chained by links: ``min_shared`` users who are ``min_percent`` of both audiences.
-
-    Two items that only heavy users link are both linked to the smallest item of the other's signature,
-    and those two to each other, so the pairs that ``best_overlaps`` leaves out connect nothing new.
-    """
-    pairs = best_overlaps(audiences(events), min_shared, 1, heavy_user_items, every_signature=True)
-    links = pairs.where(F.col("shared_users") * 100 >= F.col("either_users") * min_percent)
-    items = _distinct(events, "content_id")
-    return label_components(items, links.select("content_id", "other_id"), "cluster_id", "cluster_size")
+    """Families of items chained by links: ``min_shared`` users who are ``min_percent`` of both audiences."""
+    links = connecting_overlaps(audiences(events), min_shared, min_percent, heavy_user_items)
+    return label_components(_distinct(events, "content_id"), links, "cluster_id", "cluster_size")
 
 
 def address_groups(events: DataFrame) -> DataFrame:

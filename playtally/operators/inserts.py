@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import cycle
+from operator import or_
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.operators.changelog import first_per_key
 from playtally.operators.components import connected_components
 from playtally.operators.joins import lookup_join
-from playtally.operators.ordered import number_rows, sum_before, with_running
+from playtally.operators.ordered import number_rows, top_per_group
 from playtally.operators.skew import task_rows
 from playtally.scratch import materialize
 
+# Up to this many first rows of a group, Spark picks them in every map task before it shuffles.
+_MOST_REPLAYED = 1000
+
 
 def insertable(offered: DataFrame, existing: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
     """The offered rows that a table with the given ``unique`` columns takes, in ascending ``order``.
@@ -51,20 +54,21 @@ def _not_blocked_by(rows: DataFrame, holders: DataFrame, unique: Sequence[str])
 def _first_come(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
     """Settle claims on several unique columns, where one decision can hang on a chain of others.
 
-    Two steps alternate until no claim is open. A claim that is the earliest for all of its values
-    wins at once; that settles nearly everything, hot values included. What is left are chains, which
-    are replayed in order, each in a task of its own.
+    Three steps take turns until no claim is open, all in built-in functions. A claim that is the earliest
+    for all of its values wins at once; that settles nearly everything, hot values included. The rest fall
+    into *tangles* of colliding claims, whose beginnings are replayed in order. A plain chain that is longer
+    than that is settled by all tasks together, in rounds that are logarithmic in its length.
     """
     winners: list[DataFrame] = []
     pending = materialize(claims)
-    for settle in cycle((_earliest_for_all_values, _replay_chains)):
+    for settle in cycle((_earliest_for_all_values, _replay_beginnings, _every_other_in_chains)):
         winners.append(materialize(settle(pending, unique, order)))
         pending = materialize(_not_blocked_by(pending, winners[-1], unique))
         if pending.isEmpty():
             break
-        # Settling never joins two chains, so they are found only once.
+        # Settling never joins two tangles, so they are found only once.
         if len(winners) == 1:
-            pending = _in_chains(pending, unique, order)
+            pending = _in_tangles(pending, unique, order)
     return reduce(DataFrame.unionByName, winners)
 
 
@@ -73,37 +77,58 @@ def _earliest_for_all_values(claims: DataFrame, unique: Sequence[str], order: st
     return reduce(lambda left, right: left.join(right, order), earliest)
 
 
-def _in_chains(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
-    """Claims under a ``_chain`` that collisions do not cross."""
-    if claims.count() <= task_rows(claims):
-        return claims.withColumn("_chain", F.lit(0))
+def _in_tangles(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
+    """Claims under a ``_tangle`` that collisions do not cross."""
+    if claims.count() <= _replayed_at_once(claims):
+        return claims.withColumn("_tangle", F.lit(0))
     links = [
         lookup_join(claims, claims.groupBy(name).agg(F.min(order).alias("_rival")), [name]).select(order, "_rival")
         for name in unique
     ]
-    chains = connected_components(reduce(DataFrame.unionByName, links)).toDF(order, "_chain")
-    return materialize(claims.join(chains, order, "left").withColumn("_chain", F.coalesce("_chain", order)))
+    tangles = connected_components(reduce(DataFrame.unionByName, links)).toDF(order, "_tangle")
+    return materialize(claims.join(tangles, order, "left").withColumn("_tangle", F.coalesce("_tangle", order)))
+
+
+def _replay_beginnings(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
+    """The winners among every tangle's earliest claims. No decision depends on a later claim, so those stay open."""
+    packed = claims.select("_tangle", F.struct(order, *unique).alias("claim"))
+    earliest = top_per_group(packed, ["_tangle"], [F.col("claim")[order]], _replayed_at_once(claims))
+    queues = earliest.groupBy("_tangle").agg(F.sort_array(F.collect_list("claim")).alias("queue"))
+
+    def admit(winners: Column, claim: Column) -> Column:
+        blocked = reduce(or_, (F.array_contains(winners[name], claim[name]) for name in unique))
+        return F.when(blocked, winners).otherwise(F.concat(winners, F.array(claim)))
+
+    return queues.select(F.inline(F.aggregate("queue", F.slice("queue", 1, 0), admit)))
+
+
+def _replayed_at_once(claims: DataFrame) -> int:
+    return min(task_rows(claims), _MOST_REPLAYED)
 
 
-def _replay_chains(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
-    """The winners among as many of every chain's earliest claims as one task can hold.
+def _every_other_in_chains(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
+    """The winners of chains that start at an unopposed claim and in which each has one earlier rival.
 
-    No decision depends on a later claim, so the remainder of a long chain just stays open for the next pass.
+    Such a claim wins exactly if its rival loses, that is, at an even distance from the start. Each round
+    doubles how far a claim looks ``ahead``. One that comes upon a claim with several rivals stays open.
     """
-    counted = with_running(claims, ["_chain"], [order], "_earlier", sum_before(F.lit(1)))
-    heads = counted.where(F.col("_earlier") < task_rows(claims)).select("_chain", order, *unique)
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, set()
-        for batch in batches:
-            wins = []
-            for chain, _, *values in zip(*(column.to_pylist() for column in batch.columns)):
-                if chain != current:
-                    current, held = chain, set()
-                wins.append(held.isdisjoint(enumerate(values)))
-                if wins[-1]:
-                    held.update(enumerate(values))
-            yield batch.filter(pa.array(wins, pa.bool_()))
-
-    in_order = heads.repartition("_chain").sortWithinPartitions("_chain", order)
-    return in_order.mapInArrow(replay, heads.schema).drop("_chain")
+    chained = materialize(_with_sole_rivals(claims, unique, order).withColumn("odd", F.isnotnull("ahead")))
+    while not (looking := chained.where("ahead IS NOT NULL")).isEmpty():
+        jumped = looking.join(chained.toDF("ahead", "further", "odd_ahead"), "ahead")
+        jumped = jumped.select("claim", "further", F.col("odd") != F.col("odd_ahead"))
+        chained = materialize(chained.where("ahead IS NULL").union(jumped))
+    won = chained.where("NOT odd").select(F.col("claim").alias(order))
+    return claims.join(won, order, "left_semi").select(order, *unique)
+
+
+def _with_sole_rivals(claims: DataFrame, unique: Sequence[str], order: str) -> DataFrame:
+    """Each ``claim`` that collides with at most one earlier claim, and that one as ``ahead``."""
+
+    def first_two(name: str) -> DataFrame:
+        values = claims.select(F.col(name).alias("value"), F.col(order).alias("claim"))
+        ahead = F.lag("claim").over(Window.partitionBy("value").orderBy("claim"))
+        return top_per_group(values, ["value"], [F.col("claim")], 2).select("claim", ahead.alias("ahead"))
+
+    sole = (F.count("*") == len(unique)) & F.min("ahead").eqNullSafe(F.max("ahead"))
+    by_claim = reduce(DataFrame.union, map(first_two, unique)).groupBy("claim")
+    return by_claim.agg(sole.alias("sole"), F.min("ahead").alias("ahead")).where("sole").drop("sole")

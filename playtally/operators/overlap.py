@@ -1,30 +1,43 @@
 """Exact audience overlaps between items, without pairing up everything that a heavy user touched.
 
 An ordinary user has few items, so counting the item pairs of ordinary users is linear work. A shared
-account or a crawler may have most of the catalogue, and pairing its items would be quadratic.
+account or a crawler may have most of the catalogue, and counting its pairs would be quadratic.
 
-Heavy users are therefore taken out and kept as a *signature* per item, the list of its heavy users.
-Pairs that an ordinary user brings together add the overlap of their signatures. For any other pair
-that overlap is all they share, so among the items of one signature the most similar partners are
-simply those with the smallest audiences. A few such items stand for the whole signature, exactly.
+Heavy users, however many, are therefore ranked with the heaviest first, and an item keeps them as the set
+bits of 64-bit *words*. Pairs that an ordinary user brings together add the bits that they have in common.
+The pairs that share nobody else are searched for under three rules, none of which loses a result:
+
+- *Representatives.* Among items with the same heavy users the best partners are those with the smallest
+  audiences, so only a few of them are listed.
+- *Prefixes* (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). A pair meets at its
+  lightest common user. An item skips the users who, with all heavier ones, are too few for the similarity
+  that it has to beat. Those are the users with the longest lists.
+- *Lengths.* A pair leaves the join only if its common bits and its two audiences allow that similarity.
+
+A trial against a few items of each list first raises the similarities to beat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.evaluation import with_evaluated
+from playtally.operators.components import connected_components
 from playtally.operators.joins import lookup_join
-from playtally.operators.ordered import top_per_group
+from playtally.operators.ordered import number_rows, sum_before, top_per_group, with_running
 from playtally.operators.sizes import reusable
 from playtally.scratch import materialize
 from playtally.session import shuffle_partitions
 
 # A user with more items than this is heavy.
 HEAVY_USER_ITEMS = 256
-# The longest signature. Heavy users beyond this many are counted the ordinary way, split over tasks.
-_SIGNATURE_USERS = 1024
+
+_WORD_USERS = 64
+# A heavy user's list is cut into blocks of about this many items, which go to different tasks.
+_BLOCK_ITEMS = 256
+_TRIAL_BLOCK_ITEMS = 32
 _PAIR = ["content_id", "other_id", "audience", "other_audience"]
 
 
@@ -34,87 +47,201 @@ def audiences(events: DataFrame) -> DataFrame:
 
 
 def best_overlaps(
-    members: DataFrame,
-    min_shared: int,
-    partners: int,
-    heavy_user_items: int = HEAVY_USER_ITEMS,
-    every_signature: bool = False,
+    members: DataFrame, min_shared: int, partners: int, heavy_user_items: int = HEAVY_USER_ITEMS
+) -> DataFrame:
+    """``content_id, place, other_id, shared_users, similarity`` for each item's best ``partners``.
+
+    Pairs need ``min_shared`` users in common. Places go by descending Jaccard similarity, then descending
+    ``shared_users``, then ascending id. ``heavy_user_items`` never changes the result.
+    """
+    search = _OverlapSearch(members, min_shared, 0.0, partners, heavy_user_items)
+
+    def improved(found: DataFrame, pairs: DataFrame) -> DataFrame:
+        # A pair that is found both ways has its full count on the side of the ordinary users.
+        both = found.unionByName(_best(pairs, partners))
+        return _best(both.groupBy(*_PAIR).agg(F.max("shared_users").alias("shared_users")), partners)
+
+    found = _best(_in_both_directions(search.through_ordinary_users()), partners)
+    if search.heavy_users >= min_shared:
+        found = materialize(improved(found, search.trial()))
+        last = found.where(F.col("place") == partners)
+        known = last.select("content_id", F.col("similarity").alias("to_beat"), F.col("content_id").alias("family"))
+        found = improved(found, search.through_heavy_users(known))
+    return found.select("content_id", "place", "other_id", "shared_users", "similarity")
+
+
+def connecting_overlaps(
+    members: DataFrame, min_shared: int, min_percent: int, heavy_user_items: int = HEAVY_USER_ITEMS
 ) -> DataFrame:
-    """Item pairs with at least ``min_shared`` users in common: ``shared_users`` and ``either_users``.
+    """Pairs of items that connect the same items as all links do.
 
-    For each ``content_id`` the result holds at least its ``partners`` best ``other_id``, by descending
-    Jaccard similarity, then descending ``shared_users``, then ascending id. With
-    ``every_signature`` it holds that many from each signature. All counts are exact.
+    Two items are linked by ``min_shared`` common users who are ``min_percent`` of their joint audience. If
+    only heavy users link them, each is linked to the other's representative too, and those to each other.
     """
-    members = materialize(members)
-    activity = members.groupBy("user_id").count().where(F.col("count") > heavy_user_items)
-    heavy = [row.user_id for row in activity.orderBy(F.desc("count"), "user_id").take(_SIGNATURE_USERS)]
-    is_heavy = F.col("user_id").isin(heavy)
-
-    # A signature lists ranks among the heavy users, so its heaviest come first.
-    rank = F.when(is_heavy, F.array_position(F.lit(heavy), F.col("user_id")).cast("short"))
-    signature = F.sort_array(F.collect_list(rank)) if heavy else F.array().cast("array<short>")
-    items = members.groupBy("content_id").agg(F.count("*").alias("audience"), signature.alias("signature"))
-    items = materialize(items.where(F.col("audience") >= min_shared))
-
-    pairs = _through_ordinary_users(members.where(~is_heavy), items, min_shared - len(heavy), heavy_user_items)
-    if len(heavy) >= min_shared:
-        # A pair that is found both ways has its full count on the ordinary side.
-        both = pairs.unionByName(_through_heavy_users(items, min_shared, partners, every_signature))
-        pairs = both.groupBy(*_PAIR).agg(F.max("shared_users").alias("shared_users"))
-    either = F.col("audience") + F.col("other_audience") - F.col("shared_users")
-    qualified = pairs.where(F.col("shared_users") >= min_shared)
-    return qualified.select("content_id", "other_id", "shared_users", either.alias("either_users"))
-
-
-def _through_ordinary_users(members: DataFrame, items: DataFrame, min_ordinary: int, block_items: int) -> DataFrame:
-    """The pairs that share an ordinary user, in both directions, with heavy users counted in."""
-    members = lookup_join(members, items, ["content_id"], "left_semi")
-    met = _meet_in_blocks(members, "user_id", "content_id", "other_id", block_items)
-    together = met.where(F.col("content_id") < F.col("other_id")).groupBy("content_id", "other_id").count()
-    counted = reusable(together.withColumnRenamed("count", "ordinary").where(F.col("ordinary") >= min_ordinary))
-    counted = lookup_join(counted, items, ["content_id"], "inner")
-    counted = lookup_join(counted, _as_other(items), ["other_id"], "inner")
-    shared = F.col("ordinary") + F.size(F.array_intersect("signature", "other_signature"))
+    search = _OverlapSearch(members, min_shared, min_percent / 100, 1, heavy_user_items)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        shared = F.col("shared_users")
+        return pairs.where(shared * 100 >= _either(shared) * min_percent).select("content_id", "other_id")
+
+    links = linked(search.through_ordinary_users())
+    if search.heavy_users < min_shared:
+        return links
+    # Two links per item connect most of a dense family, whose other pairs then need not leave the join.
+    stars = connected_components(links.union(linked(_best(search.trial(), 2)))).toDF("content_id", "family")
+    return linked(search.through_heavy_users(stars.withColumn("to_beat", F.lit(min_percent / 100)))).union(stars)
+
+
+class _OverlapSearch:
+    """Audiences, stored for finding pairs. Every method gives the columns of ``_PAIR`` and ``shared_users``."""
+
+    def __init__(
+        self, members: DataFrame, min_shared: int, min_similarity: float, partners: int, heavy_user_items: int
+    ) -> None:
+        self._min_shared, self._min_similarity, self._partners = min_shared, F.lit(min_similarity), partners
+        # The joins yield far more than they read, so Spark must not merge their tasks by the size of their input.
+        self._tasks = shuffle_partitions(members.sparkSession)
+        members = materialize(members)
+        activity = members.groupBy("user_id").count().where(F.col("count") > heavy_user_items)
+        heaviest_first = activity.select((-F.col("count")).alias("lightness"), "user_id")
+        heavy, self.heavy_users = number_rows(heaviest_first, heaviest_first.columns, "rank")
+        self._members = reusable(lookup_join(members, heavy.drop("lightness"), ["user_id"]))
+
+        rank = F.col("rank")
+        halves = (F.bit_xor(F.when(rank.isNotNull(), F.xxhash64(F.lit(seed), rank))) for seed in range(2))
+        items = self._members.groupBy("content_id").agg(
+            F.count("*").alias("audience"),
+            F.count(rank).alias("heavy"),
+            F.bit_or(F.when(rank < _WORD_USERS, _bit(rank)).otherwise(0)).alias("first_word"),
+            # A 128-bit digest of the set of its heavy users.
+            F.array(*halves).alias("signature"),
+        )
+        self._items = materialize(items.where(F.col("audience") >= min_shared))
+
+    def through_ordinary_users(self) -> DataFrame:
+        """The pairs that share an ordinary user, once each, with all their users counted."""
+        items = self._items.drop("signature")
+        own = self._members.where(F.isnull("rank")).drop("rank").repartition(self._tasks, "user_id")
+        met = own.join(_as_other(own, "user_id"), "user_id").where(F.col("content_id") < F.col("other_id"))
+        ordinary = F.col("count")
+        together = met.groupBy("content_id", "other_id").count()
+        pairs = reusable(together.where(ordinary + self.heavy_users >= self._min_shared))
+        pairs = lookup_join(lookup_join(pairs, items, ["content_id"], "inner"), _as_other(items), ["other_id"], "inner")
+        hopeful = self._suffice(ordinary + F.least("heavy", "other_heavy"), self._min_similarity)
+        return self._counted(pairs.where(hopeful), ordinary)
+
+    def trial(self) -> DataFrame:
+        """Some pairs with their heavy users counted. An item meets one small block per user: linear work."""
+        entries = self._entries.withColumns({"to_beat": self._min_similarity, "family": F.col("content_id")})
+        placed = entries.withColumn("block", _own_block(_TRIAL_BLOCK_ITEMS))
+        return self._meet(placed, placed)
+
+    def through_heavy_users(self, known: DataFrame) -> DataFrame:
+        """Each item with all representatives that it still needs, with their heavy users counted.
+
+        ``known`` may give a ``content_id`` a similarity ``to_beat``, and a ``family`` in which it needs no partner.
+        """
+        entries = lookup_join(self._entries, known, ["content_id"]).withColumns(
+            {"to_beat": F.coalesce("to_beat", self._min_similarity), "family": F.coalesce("family", "content_id")}
+        )
+        every_block = F.explode(F.sequence(F.lit(0), _blocks(_BLOCK_ITEMS) - 1))
+        prefixes = entries.where(F.col("reach") >= F.col("to_beat")).withColumn("block", every_block)
+        return self._meet(prefixes, entries.withColumn("block", _own_block(_BLOCK_ITEMS)))
+
+    @cached_property
+    def _words(self) -> DataFrame:
+        """``content_id, word, bits`` for every word in which an item has a user."""
+        rank = F.col("rank")
+        by_word = self._members.dropna().groupBy("content_id", F.floor(rank / _WORD_USERS).alias("word"))
+        return materialize(by_word.agg(F.bit_or(_bit(rank)).alias("bits")))
+
+    @cached_property
+    def _entries(self) -> DataFrame:
+        """One row per item and heavy user at whom it may meet a partner; ``listed`` marks representatives.
+
+        ``heavier`` counts the item's users in earlier words. ``reach`` is the share of its audience that this
+        user and all heavier ones make up, which no similarity of a pair that meets here can exceed.
+        """
+        items = self._items.where(F.col("heavy") >= self._min_shared)
+        # One more than needed, because an item may be among the representatives of its own signature.
+        smallest = top_per_group(items, ["signature"], [F.asc("audience"), F.asc("content_id")], self._partners + 1)
+        items = items.join(smallest.select("content_id", F.lit(True).alias("listed")), "content_id", "left")
+        words = with_running(self._words, ["content_id"], ["word"], "heavier", sum_before(F.bit_count("bits")))
+        set_bits = F.filter(F.lit(list(range(_WORD_USERS))), lambda bit: F.bit_get("bits", bit) == 1)
+        users = F.col("heavier") + F.col("position") + 1
+        entries = materialize(
+            words.join(items, "content_id")
+            .select("*", F.posexplode(set_bits).alias("position", "bit"))
+            .withColumns({"rank": F.col("word") * _WORD_USERS + F.col("bit"), "reach": users / F.col("audience")})
+            .where((users >= self._min_shared) & (F.col("reach") >= self._min_similarity))
+            .drop("signature", "word", "position")
+        )
+        sizes = entries.where("listed").groupBy("rank").agg(F.count("*").alias("list_size"))
+        return reusable(lookup_join(entries, reusable(sizes), ["rank"], "inner"))
+
+    def _meet(self, seekers: DataFrame, entries: DataFrame) -> DataFrame:
+        """Hold each seeker against the representatives in its ``block`` of a user's list."""
+        keys = ["rank", "block"]
+        listed = _as_other(entries.where("listed"), *keys)
+        met = seekers.repartition(self._tasks, *keys).join(listed.repartition(self._tasks, *keys), keys)
+        common = F.col("bits").bitwiseAND(F.col("other_bits"))
+        lightest_of_word = F.call_function("shiftrightunsigned", common, F.col("bit")) == 1
+        hopeful = self._suffice(F.bit_count(common) + F.least("heavier", "other_heavier"), F.col("to_beat"))
+        strangers = F.col("family") != F.col("other_family")
+        return self._counted(met.where(lightest_of_word & hopeful & strangers), F.lit(0).cast("long"))
+
+    def _suffice(self, users: Column, similarity: Column) -> Column:
+        """Whether that many common users would qualify a pair and give it that similarity."""
+        return (users >= self._min_shared) & (users / _either(users) >= similarity)
+
+    def _counted(self, pairs: DataFrame, ordinary: Column) -> DataFrame:
+        """The pairs that qualify once their heavy users are added to their ``ordinary`` ones."""
+        in_first_word = F.bit_count(F.col("first_word").bitwiseAND(F.col("other_first_word")))
+        pairs = pairs.withColumn("shared_users", ordinary + in_first_word)
+        if self.heavy_users > _WORD_USERS:
+            pairs = self._with_later_words(pairs)
+        return pairs.select(*_PAIR, "shared_users").where(F.col("shared_users") >= self._min_shared)
+
+    def _with_later_words(self, pairs: DataFrame) -> DataFrame:
+        """Look up the words of a pair's sparser item among those of the other, so no item's words are gathered."""
+        later = self._words.where("word > 0")
+        ids = F.array("content_id", "other_id")
+        ids = F.when(F.col("heavy") <= F.col("other_heavy"), ids).otherwise(F.reverse(ids))
+        sided = pairs.select(*_PAIR, "shared_users", ids[0].alias("sparse"), ids[1].alias("dense"))
+        spread = lookup_join(materialize(sided.distinct()), later.toDF("sparse", "word", "sparse_bits"), ["sparse"])
+        matched = lookup_join(spread, later.toDF("dense", "word", "dense_bits"), ["dense", "word"])
+        common = F.coalesce(F.sum(F.bit_count(F.col("sparse_bits").bitwiseAND(F.col("dense_bits")))), F.lit(0))
+        return matched.groupBy(*_PAIR).agg((F.max("shared_users") + common).alias("shared_users"))
+
+
+def _best(pairs: DataFrame, partners: int) -> DataFrame:
+    shared = F.col("shared_users")
+    scored = pairs.withColumn("similarity", shared / _either(shared))
+    return top_per_group(scored, ["content_id"], [F.desc("similarity"), shared.desc(), F.asc("other_id")], partners)
+
+
+def _in_both_directions(pairs: DataFrame) -> DataFrame:
     mirrored = zip(["other_id", "content_id", "other_audience", "audience"], _PAIR)
     directions = F.array(F.struct(*_PAIR), F.struct(*[F.col(old).alias(new) for old, new in mirrored]))
-    return counted.select(F.inline(directions), shared.alias("shared_users"))
-
-
-def _through_heavy_users(items: DataFrame, min_shared: int, partners: int, every_signature: bool) -> DataFrame:
-    """For each item, the best partners if only heavy users are counted."""
-    items = items.where(F.size("signature") >= min_shared)
-    # One more than needed, because an item is among the representatives of its own signature.
-    keep, smallest_first = partners + 1, [F.asc("other_audience"), F.asc("other_id")]
-    representatives = top_per_group(_as_other(items), ["other_signature"], smallest_first, keep).drop("place")
-
-    # Signatures that share n users still share one after each loses its n - 1 heaviest.
-    lighter = F.slice("signature", min_shared, _SIGNATURE_USERS)
-    probes = items.select("signature").distinct().select("signature", F.explode(lighter).alias("user"))
-    met = _meet_in_blocks(reusable(probes), "user", "signature", "other_signature", HEAVY_USER_ITEMS)
-    related = (
-        with_evaluated(met, "common", F.array_intersect("signature", "other_signature"))
-        # Two signatures may meet at several users, and count only at the lightest.
-        .where((F.size("common") >= min_shared) & (F.array_max("common") == F.col("user")))
-        .select("signature", "other_signature", F.size("common").cast("long").alias("shared_users"))
-    )
-    offers = related.join(representatives, "other_signature")
-    if not every_signature:
-        offers = top_per_group(offers, ["signature", "shared_users"], smallest_first, keep)
-    pairs = lookup_join(items, reusable(offers), ["signature"], "inner").where(F.col("content_id") != F.col("other_id"))
-    return pairs.select(*_PAIR, "shared_users")
-
-
-def _meet_in_blocks(entries: DataFrame, user: str, own: str, other: str, block_size: int) -> DataFrame:
-    """Join each entry to the others of its user. A long list is cut into blocks that go to different tasks."""
-    blocks = entries.groupBy(user).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    sized = lookup_join(entries, materialize(blocks), [user]).fillna({"blocks": 1})
-    in_every_block = sized.select(user, own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    in_one_block = sized.select(user, F.col(own).alias(other), F.pmod(F.hash(own), "blocks").alias("block"))
-    # The join yields far more than it reads, so Spark must not merge its tasks by the size of their input.
-    tasks, block = shuffle_partitions(entries.sparkSession), [user, "block"]
-    return in_every_block.repartition(tasks, *block).join(in_one_block.repartition(tasks, *block), block)
-
-
-def _as_other(items: DataFrame) -> DataFrame:
-    return items.toDF("other_id", "other_audience", "other_signature")
+    return pairs.select(F.inline(directions), "shared_users")
+
+
+def _either(shared: Column) -> Column:
+    return F.col("audience") + F.col("other_audience") - shared
+
+
+def _bit(rank: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), (rank % _WORD_USERS).cast("int"))
+
+
+def _blocks(block_items: int) -> Column:
+    return F.ceil(F.col("list_size") / block_items)
+
+
+def _own_block(block_items: int) -> Column:
+    return F.pmod(F.xxhash64("content_id", "rank"), _blocks(block_items))
+
+
+def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows as the second item of a pair: all columns but the keys get the prefix ``other``."""
+    return rows.toDF(*(name if name in keys else f"other_{name.removeprefix('content_')}" for name in rows.columns))

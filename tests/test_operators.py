@@ -208,11 +208,26 @@ def test_a_rejected_row_blocks_nothing_however_long_the_chain(spark, either_scal
     assert rows_of(insertable(lines, existing, ["id", "slug"], "line"), "line") == expected
 
 
-@pytest.mark.parametrize(("heavy_users", "longest_signature"), [(1, 1024), (6, 1024), (6, 3)])
-def test_overlaps_stay_exact_around_heavy_users(spark, monkeypatch, heavy_users, longest_signature):
-    monkeypatch.setattr("playtally.operators.overlap._SIGNATURE_USERS", longest_signature)
+def test_chains_and_ladders_longer_than_one_replay(spark):
+    chain = [(f"i{n // 2}", f"s{(n + 1) // 2}") for n in range(1100)]
+    # Every claim of a ladder has several rivals. This one hangs on the end of the chain.
+    ladder = [(f"i{550 + n // 3}", f"s{549 + n // 3 + n % 3}") for n in range(300)]
+    held, expected = set(), []
+    for line, values in enumerate(chain + ladder):
+        if held.isdisjoint(values):
+            expected.append((line,))
+            held.update(values)
+
+    schema = record(line="long", id="string", slug="string")
+    lines = frame(spark, ({"line": n, "id": key, "slug": slug} for n, (key, slug) in enumerate(chain + ladder)), schema)
+    assert rows_of(insertable(lines, frame(spark, [], schema), ["id", "slug"], "line"), "line") == expected
+
+
+@pytest.mark.parametrize(("heavy_users", "word_users"), [(1, 64), (6, 64), (6, 2), (70, 64)])
+def test_overlaps_stay_exact_around_heavy_users(spark, monkeypatch, heavy_users, word_users):
+    monkeypatch.setattr("playtally.operators.overlap._WORD_USERS", word_users)
     generator, items = random.Random(10), [f"c{number:02d}" for number in range(80)]
-    tastes = {f"heavy{n}": generator.sample(items, 75 - 12 * n) for n in range(heavy_users)}
+    tastes = {f"heavy{n}": generator.sample(items, 75 - 12 * (n % 6)) for n in range(heavy_users)}
     tastes |= {f"u{n}": generator.sample(items[n % 12 * 5 :][:5], generator.randint(1, 3)) for n in range(400)}
     fans = {item: {user for user, taste in tastes.items() if item in taste} for item in items}
     fans = {item: users for item, users in fans.items() if users}
