@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame. All but the last return the columns of
 ``documents``, so stages can be left out or run alone.
+
+Every stage reads whole texts of any length and turns no rows into no rows. In all but the last, further
+columns pass through unchanged whatever their names, and so do nulls in columns that the stage does not use.
 """
 
 from __future__ import annotations
@@ -21,27 +24,42 @@ from playtally.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves, null and empty texts among them."""
+    """Drop documents that are too short or repeat themselves, null and empty texts among them.
+
+    Each row is judged alone, so repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the one with the least id, of those whose texts differ in white space at most."""
+    """Keep one row, the one with the least id, of those whose texts differ in white space at most.
+
+    A null text is empty and a null id comes last. Of rows that tie, a hash of their values picks one.
+    """
     return drop_exact_copies(docs)
 
 
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents that are linked by sharing 80% of their five-word shingles."""
+    """Keep the least id of each group of documents that are linked by sharing 80% of their five-word shingles.
+
+    A row without words or without an id is linked with nothing and stays. Rows that share an id share a verdict.
+    """
     return drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin documents until the sources have their weights. The copies of a document keep its id."""
+    """Repeat or thin documents until the sources have their weights. The copies of a document keep its id.
+
+    Null is the last source, and a null text has no words. Repeated rows all count and get equally many copies.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether they decode to its text again. A null text has no tokens."""
+    """Each row's token ids, and whether they decode to its text again. A null or empty text has no tokens.
+
+    Repeated rows are encoded each time. Of the other columns only ``doc_id``, ``lang`` and ``source`` are kept.
+    """
     return bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), multilingual_ranks()).select(
         "doc_id",
         "lang",
