@@ -9,7 +9,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from playtally.schemas import LOG_ORDER, MESSAGE
 from playtally.sources.tables import TABLES
+from tests.support import deliver
 
 _NULLABLE = "content_id user_id event_type duration_ms device raw_payload content_type length_seconds msg_key".split()
 # The columns that a table's copied rows keep as their own. Catalogue rows stay unique.
@@ -46,3 +48,21 @@ def lopsided(name: str, table: pa.Table) -> pa.Table:
         if "log_ts" in row:
             row["log_ts"] = row["log_ts"].replace(minute=row["log_ts"].minute // 10 * 10, second=0, microsecond=0)
     return pa.Table.from_pylist(rows, table.schema)
+
+
+def cut_topics(data_dir: str, folder: Path, cut: Callable[[pa.Table], list[pa.Table]]) -> str:
+    """A copy of a data folder in which every topic is delivered as the files that ``cut`` makes of it."""
+    for name, schema in TABLES.items():
+        table, path = pq.read_table(Path(data_dir, f"{name}.parquet")), folder / f"{name}.parquet"
+        if schema is not MESSAGE:
+            pq.write_table(table, path)
+            continue
+        for messages in cut(table.sort_by([(column, "ascending") for column in LOG_ORDER])):
+            deliver(path, messages)
+    return str(folder)
+
+
+def in_pieces(messages: pa.Table, count: int) -> list[pa.Table]:
+    """That many consecutive stretches of about one length."""
+    size = len(messages) // count + 1
+    return [messages.slice(number * size, size) for number in range(count)]

@@ -5,23 +5,20 @@ Those that need only the order within each partition also do so when one partiti
 
 import threading
 from contextlib import contextmanager
-from pathlib import Path
 
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtally.definitions import sql_definition
 from playtally.operators.sizes import SMALL_INPUT_BYTES
 from playtally.registry import ready_made_queries
-from playtally.schemas import LOG_ORDER, MESSAGE
 from playtally.sinks.tables import BatchTable
-from playtally.sources.tables import TABLES
 from playtally.sources.topics import FileTopic
 from playtally.streaming import queries
 from playtally.streaming.consumer import Consumer
-from tests.support import assert_matches_sql, deliver, run_ahead, settings
+from tests.datasets import cut_topics, in_pieces
+from tests.support import assert_matches_sql, run_ahead, settings
 
 # The resume drill delivers its topic in instalments of its own.
 STREAMS = {
@@ -33,23 +30,6 @@ STREAMS = {
 NEED_LOG_ORDER = ("backfilled_scores", "deduplicated_messages", "minute_engagement")
 
 
-def cut_topics(data_dir, folder, cut):
-    """A copy of a data folder in which every topic is delivered as the files that ``cut`` makes of it."""
-    for name, schema in TABLES.items():
-        table, path = pq.read_table(Path(data_dir, f"{name}.parquet")), folder / f"{name}.parquet"
-        if schema is not MESSAGE:
-            pq.write_table(table, path)
-            continue
-        for messages in cut(table.sort_by([(column, "ascending") for column in LOG_ORDER])):
-            deliver(path, messages)
-    return str(folder)
-
-
-def in_pieces(messages, count):
-    size = len(messages) // count + 1
-    return [messages.slice(number * size, size) for number in range(count)]
-
-
 @pytest.fixture(scope="module")
 def data_in_thirds(tiny_data, tmp_path_factory):
     return cut_topics(tiny_data, tmp_path_factory.mktemp("thirds"), lambda messages: in_pieces(messages, 3))
