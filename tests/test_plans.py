@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.analytics import queries as reports
+from playtally.analytics.graphs import similar_items
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.operators.joins import lookup_join
 from playtally.operators.picks import matching_ids, matching_nearby, matching_values, occupied_ranges
@@ -79,7 +80,10 @@ def test_charts_are_cut_before_they_are_shuffled(spark, tiny_data, plan_of):
 
 def test_the_tasks_of_a_join_that_multiplies_rows_are_not_merged(spark, tiny_data, plan_of):
     plan = plan_of(reports.co_engaged_content(spark, tiny_data))
-    assert re.search(r"hashpartitioning\(user_id.*block.*REPARTITION_BY_NUM", plan)
+    assert re.search(r"hashpartitioning\(user_id.*REPARTITION_BY_NUM", plan)
+    events = spark.read.parquet(f"{tiny_data}/engagement_events.parquet")
+    around_heavy_users = plan_of(similar_items(events, heavy_user_items=2))
+    assert re.search(r"hashpartitioning\(rank.*block.*REPARTITION_BY_NUM", around_heavy_users)
 
 
 def test_only_inputs_that_would_leave_cores_idle_are_dealt_out(spark):
