@@ -8,7 +8,9 @@ Following Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Docum
 3. The others are extended backwards and forwards, in every way that gives ``min_run`` lines, and each
    extension is matched with the earliest equal one. Positions are never paired with each other, so a
    passage that a third of the corpus quotes costs no more than any other.
-4. Overlapping matches chain into whole runs, which are cut out of their texts.
+4. A line can be a whole paragraph, so every shorter stretch with ``min_words`` words is matched as well.
+   It needs no extending and therefore skips the join.
+5. Overlapping matches chain into whole runs, which are cut out of their texts.
 
 Only hashes and positions are shuffled until the last step.
 """
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.columns import bind, indexes, or_empty, stretch, unused_name, with_least_of_group
+from playtally.llm.columns import bind, indexes, or_empty, stretch, unused_name, with_least_of_group, word_count
 from playtally.operators.joins import lookup_join
 from playtally.scratch import materialize
 
@@ -26,14 +28,20 @@ _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_run: int = 3, gram_lines: int = 1, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_run: int = 3,
+    gram_lines: int = 1,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    min_words: int = 50,
 ) -> DataFrame:
     """Every row with its text cleaned, ``n_lines`` as it came and ``removed_lines``, their numbers from 0.
 
-    A line goes if it is one of ``min_run`` consecutive lines that also start at an earlier place: in a
+    A run is any consecutive lines that number at least ``min_run`` or hold at least ``min_words`` words,
+    which a single line can. A line goes if it is in a run that also starts at an earlier place: in a
     document with a lesser id (null last, ties by a hash of the text), or further up in its own. So the
-    first occurrence of every line stays. Lines are compared by 64-bit hashes, without the white space
-    around them. Blank lines neither count nor interrupt, and go only from inside a run. ``gram_lines``
+    first occurrence of every line stays. Runs are compared by 64-bit hashes, without the white space
+    around lines. Blank lines neither count nor interrupt, and go only from inside a run. ``gram_lines``
     trades the number of fingerprints against their selectivity and never changes the result.
 
     A null text stays null and has no lines; a text may become empty. Rows that agree in id and text are
@@ -44,11 +52,18 @@ def remove_repeated_runs(
     document = F.struct(
         F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash")
     )
-    winnowed = bind(_hashed_lines(text), lambda lines: _fingerprints(lines, min_run, gram_lines))
-    positions = materialize(docs.select(document.alias("document"), text).select("document", F.inline(winnowed)))
-    shared = materialize(positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    extensions = _extensions(lookup_join(positions, shared, ["fingerprint"], "left_semi"), min_run)
-    later = with_least_of_group(materialize(extensions), ["hashes"], "place").where("place != least")
+    marked = bind(
+        _hashed_lines(text),
+        lambda lines: F.concat(
+            _fingerprints(lines, min_run, gram_lines),
+            *[_wordy_stretches(lines, length, min_words) for length in range(1, min_run)],
+        ),
+    )
+    positions = materialize(docs.select(document.alias("document"), text).select("document", F.inline(marked)))
+    winnowed, wordy = positions.where("fingerprint is not null"), positions.where("fingerprint is null")
+    shared = materialize(winnowed.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    extensions = _extensions(lookup_join(winnowed, shared, ["fingerprint"], "left_semi").unionByName(wordy), min_run)
+    later = with_least_of_group(materialize(extensions), ["hash"], "place").where("place != least")
 
     key, removed = unused_name(docs, "document"), unused_name(docs, "removed")
     numbers = later.select(
@@ -70,10 +85,11 @@ def remove_repeated_runs(
 
 
 def _hashed_lines(text: str) -> Column:
-    """The ``number`` and ``hash`` of each line that is not blank."""
+    """The ``number``, ``hash`` and count of ``words`` of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        fields = number.alias("number"), F.xxhash64(line).alias("hash"), word_count(line).alias("words")
+        return F.when(line != "", F.struct(*fields))
 
     trimmed = F.transform(F.split(or_empty(text), "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     return F.array_compact(F.transform(trimmed, hashed))
@@ -101,12 +117,28 @@ def _fingerprints(lines: Column, min_run: int, gram_lines: int) -> Column:
     return F.transform(bind(bind(grams, window_minima), once_each), described)
 
 
+def _wordy_stretches(lines: Column, length: int, min_words: int) -> Column:
+    """Every ``length`` lines that hold ``min_words`` words, as the ``nearby`` lines of a null fingerprint."""
+
+    def described(nearby: Column) -> Column:
+        words = F.aggregate(nearby["words"], F.lit(0).cast("long"), lambda total, count: total + count)
+        position = F.struct(F.lit(None).cast("long").alias("fingerprint"), nearby.alias("nearby"))
+        return F.when(words >= min_words, position)
+
+    stretches = F.transform(indexes(F.size(lines) - length + 1), lambda at: stretch(lines, at, at + length))
+    return F.array_compact(F.transform(stretches, described))
+
+
 def _extensions(positions: DataFrame, min_run: int) -> DataFrame:
-    """The ``place``, ``last_line`` and line ``hashes`` of every ``min_run`` lines around a fingerprint."""
-    stretches = F.transform(indexes(F.size("nearby") - min_run + 1), lambda at: F.slice("nearby", at + 1, min_run))
+    """The ``place``, ``last_line`` and ``hash`` of every ``min_run`` lines around a fingerprint.
+
+    Fewer nearby lines are a run by their words, and are taken whole.
+    """
+    length = F.least(F.size("nearby"), F.lit(min_run))
+    stretches = F.transform(indexes(F.size("nearby") - length + 1), lambda at: F.slice("nearby", at + 1, length))
     lines = F.col("lines")
     return positions.select("document", F.explode(stretches).alias("lines")).select(
         F.struct("document", lines[0]["number"].alias("first_line")).alias("place"),
-        lines[min_run - 1]["number"].alias("last_line"),
-        lines["hash"].alias("hashes"),
+        F.element_at(lines, -1)["number"].alias("last_line"),
+        F.xxhash64(lines["hash"]).alias("hash"),
     )

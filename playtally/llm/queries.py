@@ -32,7 +32,7 @@ def multilingual_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
 
 
 def texts_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that the corpus has had before."""
+    """Each text without the runs of lines that the corpus has had before, from three lines or 50 words up."""
     cleaned = remove_repeated_runs(read_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed_lines"))
 

@@ -6,21 +6,22 @@ import pytest
 
 from playtally.llm.line_dedup import remove_repeated_runs
 from playtally.llm.queries import texts_without_repeated_runs
-from tests.llm.support import ODD_TEXTS, documents, made_up_words, stored, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, made_up_words, stored, with_clashing_columns, words_of
 from tests.support import rows_of
 
 
-def brute_force(texts, min_run=3):
+def brute_force(texts, min_run=3, min_words=50):
     seen, result = set(), []
     for doc_id, text in sorted(texts.items()):
         lines = [] if text is None else text.split("\n")
         filled = [(number, bare) for number, line in enumerate(lines) if (bare := line.strip(" \t\x0b\x0c\r"))]
         removed = set()
-        for at in range(len(filled) - min_run + 1):
-            numbers, stretch = zip(*filled[at : at + min_run])
-            if stretch in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(stretch)
+        for length in range(1, min_run + 1):
+            for at in range(len(filled) - length + 1):
+                numbers, stretch = zip(*filled[at : at + length])
+                if stretch in seen and (length == min_run or len(words_of(" ".join(stretch))) >= min_words):
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(stretch)
         staying = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         result.append((doc_id, text and staying, len(lines), sorted(removed)))
     return result
@@ -37,6 +38,38 @@ def test_winnowing_misses_no_repeated_run(spark, either_scale, min_run, gram_lin
     assert rows_of(cleaned, "doc_id", "text", "n_lines", "removed_lines") == expected
 
 
+def test_long_passages_of_one_or_two_lines_go(spark, either_scale):
+    # All passages are made up for the test.
+    long, short, upper, lower = (" ".join(made_up_words(count, count)) for count in (50, 49, 20, 30))
+    cases = [
+        (f"title\n{long}\nfirst\n{short}\nsecond\n{upper}\n{lower}", []),
+        (f"before\n{long}\nafter", [1]),
+        (long, [0]),
+        (f"title\n {long}\r\nown", [0, 1]),
+        (f"{upper}\n{lower}", [0, 1]),
+        (f"above\n{upper}\n\n{lower}\nbelow", [1, 2, 3]),
+        (short, []),
+        (f"{lower}\n{upper}", []),
+        (f"{lower}\n{upper}", [0, 1]),
+        (f"{long} more\nbetween\n{long} more", [2]),
+    ]
+    cleaned = remove_repeated_runs(documents(spark, [text for text, _ in cases]))
+    assert rows_of(cleaned, "doc_id", "text", "removed_lines") == [
+        (doc_id, "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone), gone)
+        for doc_id, (text, gone) in enumerate(cases)
+    ]
+
+
+@pytest.mark.parametrize(("min_run", "gram_lines", "min_words"), [(3, 1, 6), (5, 2, 11)])
+def test_no_run_with_enough_words_is_missed(spark, min_run, gram_lines, min_words):
+    draws = random.Random(min_run)
+    lines = [" ".join(made_up_words(count, count)) for count in range(9)]
+    texts = ODD_TEXTS + ["\n".join(draws.choices(lines, k=draws.randrange(10))) for _ in range(150)]
+    cleaned = remove_repeated_runs(documents(spark, texts), min_run, gram_lines, min_words=min_words)
+    expected = brute_force(dict(enumerate(texts)), min_run, min_words)
+    assert rows_of(cleaned, "doc_id", "text", "n_lines", "removed_lines") == expected
+
+
 def test_a_run_at_the_end_of_a_very_long_text_goes(spark):
     lines = made_up_words(30_000, 1)
     texts = ["\n".join(lines[-4000:]), "\n".join(lines)]
