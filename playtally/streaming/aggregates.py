@@ -1,18 +1,20 @@
-"""Live views that are a single aggregate over a topic of mixed envelopes."""
+"""Live views that are a single aggregate over a topic."""
 
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playtally.operators.scores import tally
 from playtally.operators.skew import task_rows
 from playtally.schemas import only, record
 from playtally.scratch import cached
-from playtally.sinks.tables import BatchTable, GroupedTable
+from playtally.sinks.tables import GroupedTable
 from playtally.sources.envelopes import RECORD_FIELDS, classify_envelopes, item_hits
 from playtally.sources.topics import Topic
 from playtally.streaming.consumer import Consumer
@@ -20,27 +22,32 @@ from playtally.streaming.consumer import Consumer
 log = logging.getLogger(__name__)
 
 
-class RunningScores:
-    """Each item's total and last-seen time in Spark's state store, for a scoreboard with no other sink.
+class RunningAggregate(ABC):
+    """An aggregate in Spark's state store. It has no watermark, so no message is ever too late.
 
     The rows that a batch changes are published. They are absolute, so reading adds nothing up.
     """
 
-    schema = record(content_id="string", total="double", last_ts="long")
+    schema: StructType
+    _KEYS: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
-        self._rows = GroupedTable(spark, path, self.schema, ["content_id"])
+        self._rows = GroupedTable(spark, path, self.schema, self._KEYS)
 
     def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
-        """Follow a topic of mixed envelopes."""
-        totals = tally(item_hits(consumer.subscribe(self.spark, topic)))
+        """Follow a topic."""
+        totals = self._aggregate(consumer.subscribe(self.spark, topic))
         return consumer.run(totals, self._publish, [self.path], mode="update")
 
     def read(self) -> DataFrame:
-        """The current row of every item."""
+        """The current row of every key."""
         return self._rows.read()
 
+    @abstractmethod
+    def _aggregate(self, messages: DataFrame) -> DataFrame:
+        """One row per key."""
+
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
             # The state store commits only what is read, and the table skips a replayed batch.
@@ -49,38 +56,43 @@ class RunningScores:
         log.info("batch %d changed %d rows of %s", batch_id, count, self.path)
 
 
-class TopicHealth:
-    """Per ten minutes of log time, the messages that were accepted or rejected for each reason.
+class RunningScores(RunningAggregate):
+    """Each item's total and last-seen time in a topic of mixed envelopes, for a scoreboard with no other sink."""
 
-    ``max_age_seconds`` is how old the oldest of them was when it was logged. Every batch stores its own
-    totals and no period is ever closed, so a partition is counted however long it has stalled.
-    """
+    schema = record(content_id="string", total="double", last_ts="long")
+    _KEYS = ("content_id",)
 
-    schema = record(window_start="timestamp", verdict="string", messages="long", max_age_seconds="long")
+    def _aggregate(self, messages: DataFrame) -> DataFrame:
+        return tally(item_hits(messages))
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
-        self._periods = BatchTable(spark, path, self.schema, self._added_up, sort_key="window_start")
 
-    def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
-        """Follow a topic of mixed envelopes."""
-        return consumer.follow(self.spark, topic, self._count, [self.path])
+class TopicHealth(RunningAggregate):
+    """Per ten minutes of log time, the mixed envelopes that were accepted or rejected for each reason.
+
+    ``max_age_seconds`` is how old the oldest of them was when it was logged. No period is ever closed,
+    so a partition is counted however long it has stalled.
+    """
+
+    schema = record(window_start="timestamp", verdict="string", messages="long", max_age_seconds="long")
+    _KEYS = ("window_start", "verdict")
 
     def read(self) -> DataFrame:
         """The totals of every period and verdict."""
-        return self._periods.read()
 
-    def _count(self, messages: DataFrame, batch_id: int) -> None:
+        def absolute(rows: DataFrame) -> DataFrame:
+            # Rows without a batch number would be left out silently.
+            if not rows.where(F.col("batch_id").isNull()).isEmpty():
+                raise ValueError(f"{self.path} holds totals per batch; fill a new folder under a new consumer name")
+            return rows
+
+        return self._rows.read(pick=absolute)
+
+    def _aggregate(self, messages: DataFrame) -> DataFrame:
         singles = classify_envelopes(messages, only(RECORD_FIELDS, "event_ts")).select(
             F.window("log_ts", "10 minutes")["start"].alias("window_start"),
             F.coalesce("reason", F.lit("accepted")).alias("verdict"),
-            F.lit(1).alias("messages"),
-            (F.unix_seconds("log_ts") - F.col("ts_epoch")).alias("max_age_seconds"),
+            (F.unix_seconds("log_ts") - F.col("ts_epoch")).alias("age_seconds"),
         )
-        self._periods.write(self._added_up(singles), batch_id)
-
-    @staticmethod
-    def _added_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "verdict").agg(
-            F.sum("messages").alias("messages"), F.max("max_age_seconds").alias("max_age_seconds")
+        return singles.groupBy(*self._KEYS).agg(
+            F.count("*").alias("messages"), F.max("age_seconds").alias("max_age_seconds")
         )

@@ -1,7 +1,7 @@
 """Live reports over windows of event time.
 
-No message is ever too late: it revises the windows that it belongs to. Spark's state store could
-allow that only by holding every window of all time in the executors. These jobs store each batch's
+No message is ever too late: it revises the windows that it belongs to. Spark's state store gives out only
+the rows that changed, but a ranking needs all items of its window. So the boards store each batch's
 totals per *pane*, a slice of time that windows are made of, and republish just the windows whose panes
 changed. A message is aggregated once, however many windows overlap on it.
 """
@@ -29,6 +29,7 @@ from playtally.sinks.tables import BatchTable, GroupedTable, summed
 from playtally.sources.decoding import decode_flat
 from playtally.sources.envelopes import item_hits
 from playtally.sources.topics import Topic
+from playtally.streaming.aggregates import RunningAggregate
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import WATERMARK_DELAY_SECONDS
 
@@ -159,39 +160,24 @@ class TrendingItems(_ItemBoards):
         return ranked(gains, ["window"], "gain", self.k).withColumn("window_start", start)
 
 
-class WindowAudience:
-    """The number of messages and an estimate of the different users in every sliding window."""
+class WindowAudience(RunningAggregate):
+    """The number of flat events and an estimate of their different users in every sliding window."""
 
-    def __init__(self, spark: SparkSession, path: str, windows: Windows = Windows()) -> None:
-        self.spark, self.path, self.windows = spark, path, windows
-        schema = record(window_start="timestamp", messages="long", users="long")
-        self._sizes = GroupedTable(spark, path, schema, ["window_start"])
-
-    def run(self, topic: Topic, consumer: Consumer) -> StreamingQuery:
-        """Follow a topic of flat events."""
-
-        def merged_by(key: str) -> Transform:
-            measures = F.sum("messages").alias("messages"), sketches.merged("audience").alias("audience")
-            return lambda rows: rows.groupBy(key).agg(*measures)
-
-        totals = record(messages="long", audience="binary")
-        panes = _Panes(self.spark, consumer, self.windows, totals, merged_by("pane"))
-
-        def process(messages: DataFrame, batch_id: int) -> None:
-            visits = decode_flat(messages, only(EVENT, "user_id", "event_ts")).dropna()
-            per_pane = visits.groupBy(self.windows.pane(F.unix_seconds("event_ts")).alias("pane")).agg(
-                F.count("*").alias("messages"), sketches.sketch_of("user_id").alias("audience")
-            )
-            sizes = merged_by("window")(panes.add(per_pane, batch_id)).withColumns(
-                {"window_start": F.timestamp_seconds("window"), "users": sketches.estimate("audience")}
-            )
-            self._sizes.replace(sizes, batch_id)
-
-        return consumer.follow(self.spark, topic, process, [self.path])
+    schema = record(window_start="timestamp", messages="long", users="long")
+    _KEYS = ("window_start",)
 
-    def read(self) -> DataFrame:
-        """One row per window that has messages."""
-        return self._sizes.read()
+    def __init__(self, spark: SparkSession, path: str, windows: Windows = Windows()) -> None:
+        super().__init__(spark, path)
+        self.windows = windows
+
+    def _aggregate(self, messages: DataFrame) -> DataFrame:
+        starts = self.windows.starts(self.windows.pane(F.unix_seconds("event_ts")))
+        visits = decode_flat(messages, only(EVENT, "user_id", "event_ts")).dropna()
+        return (
+            visits.select("user_id", F.explode(starts).alias("start"))
+            .groupBy(F.timestamp_seconds("start").alias("window_start"))
+            .agg(F.count("*").alias("messages"), sketches.estimate(sketches.sketch_of("user_id")).alias("users"))
+        )
 
 
 class MinuteEngagement:

@@ -18,11 +18,11 @@ from playtally.sinks.json_topics import read_appended, read_upserted
 from playtally.sinks.scoreboard import Scoreboard
 from playtally.sinks.tables import BatchTable, KeyedTable
 from playtally.sources.topics import FileTopic
-from playtally.streaming import enrichment, fanout, ingest, journeys, queries, totals, windows
+from playtally.streaming import aggregates, enrichment, fanout, ingest, journeys, queries, totals, windows
 from playtally.streaming.consumer import Consumer
 from playtally.streaming.state import Counters, RecentIds
 from tests.recorders import RecordingClient, RecordingStore
-from tests.support import assert_matches_sql, at, change, deliver, iso, message, rows_of, settings
+from tests.support import assert_matches_sql, at, change, deliver, frame, iso, message, rows_of, settings
 
 
 @pytest.fixture
@@ -266,6 +266,38 @@ def test_windows_need_not_be_a_multiple_of_their_slide(spark, topic, consumer, o
     assert rows_of(job.read(), "window_start", "content_id", "messages") == boards
 
 
+def test_spark_holds_the_topic_health_and_counts_a_stalled_partition(spark, topic, consumer, output):
+    hit = {"content_id": "a", "event_ts": iso(0)}
+    send(topic, message(0, hit, seconds=9), message(1, hit, seconds=30 * DAY))
+    aggregates.TopicHealth(spark, output).run(topic, consumer)
+    send(topic, message(2, hit, seconds=30 * DAY))
+    send(topic, message(0, hit, seconds=5, partition=1))
+    job = aggregates.TopicHealth(spark, output)
+    resumed = job.run(topic, consumer)
+    assert rows_of(job.read()) == [(at(0), "accepted", 2, 9), (at(30 * DAY), "accepted", 2, 30 * DAY)]
+    assert [state.numRowsTotal for state in resumed.lastProgress.stateOperators] == [2]
+
+
+def test_totals_per_batch_are_not_taken_for_the_topic_health(spark, output):
+    job = aggregates.TopicHealth(spark, output)
+    totals = frame(spark, [{"window_start": at(0), "verdict": "accepted", "messages": 1}], job.schema)
+    for batch_id in range(2):
+        BatchTable(spark, output, job.schema).write(totals, batch_id)
+    with pytest.raises(ValueError, match="new consumer"):
+        job.read()
+
+
+def test_spark_holds_the_audience_of_overlapping_windows_across_restarts(spark, topic, consumer, output):
+    for batch, seconds in enumerate((30, 0, 1)):
+        visits = ({"user_id": f"u{3000 * batch + n}", "event_ts": iso(seconds)} for n in range(6000))
+        send(topic, *(message(offset, visit) for offset, visit in enumerate(visits, 6000 * batch)))
+        job = windows.WindowAudience(spark, output, windows.Windows(length=60, slide=30))
+        resumed = job.run(topic, consumer)
+    expected = [(-30, 12_000, 9000), (0, 18_000, 12_000), (30, 6000, 6000)]
+    assert rows_of(job.read()) == [(at(start), count, pytest.approx(users, 0.05)) for start, count, users in expected]
+    assert [state.numRowsTotal for state in resumed.lastProgress.stateOperators] == [3]
+
+
 def test_a_late_event_bridges_two_sessions(spark, topic, consumer, output):
     def event(key, seconds):
         return message(key, {"id": key, "user_id": "u", "event_ts": iso(seconds)})
