@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.json_fields import payload_field
 from playtally.operators.components import label_components
 from playtally.operators.evaluation import with_evaluated
-from playtally.operators.joins import lookup_join
+from playtally.operators.joins import lookup_join, shuffled_lookup
 from playtally.operators.overlap import HEAVY_USER_ITEMS, audiences, best_overlaps, connecting_overlaps
 from playtally.operators.random_walk import walk_shares
 from playtally.operators.sequences import item_moves
@@ -58,7 +58,7 @@ def address_groups(events: DataFrame) -> DataFrame:
     located = with_evaluated(across_cores(events.where(F.col("user_id").isNotNull()), "id"), "ip", payload_field("ip"))
     sightings = materialize(located.where(F.col("ip") != "").select("user_id", "ip").distinct())
     anchors = sightings.groupBy("ip").agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
-    links = lookup_join(sightings, anchors.where(F.col("users") > 1), ["ip"], "inner")
+    links = shuffled_lookup(sightings, anchors.where(F.col("users") > 1), ["ip"], "inner")
     return label_components(_distinct(events, "user_id"), links.select("user_id", "anchor"), "group_id", "group_size")
 
 

@@ -5,6 +5,8 @@ alternate, and neither ever adds links. Each task contracts the links that it ha
 does most of the work without a shuffle. The large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014), join what the tasks could not see and finish
 even a long chain in a number of passes that is polylogarithmic in its length.
+
+What a step looks up is as large as the graph and new in every pass, so it is shuffled and never broadcast.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import lookup_join
+from playtally.operators.joins import shuffled_lookup
 from playtally.operators.skew import task_rows
 from playtally.scratch import materialize
 from playtally.session import shuffle_partitions
@@ -43,8 +45,8 @@ def label_components(nodes: DataFrame, links: DataFrame, label: str, size: str)
     (name,) = nodes.columns
     stars = connected_components(links)
     sizes = stars.groupBy("root").agg((F.count("*") + 1).alias(size))
-    members = lookup_join(stars, sizes, ["root"], "inner").unionByName(sizes.withColumn("node", F.col("root")))
-    return nodes.join(members.withColumnRenamed("node", name), name, "left").select(
+    members = shuffled_lookup(stars, sizes, ["root"], "inner").unionByName(sizes.withColumn("node", F.col("root")))
+    return nodes.join(members.withColumnRenamed("node", name).hint("merge"), name, "left").select(
         name, F.coalesce("root", name).alias(label), F.coalesce(size, F.lit(1)).alias(size)
     )
 
@@ -52,7 +54,7 @@ def label_components(nodes: DataFrame, links: DataFrame, label: str, size: str)
 def _large_star(forest: DataFrame) -> DataFrame:
     """Point each node at the least neighbour of the smaller node that it is linked to."""
     least = forest.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    linked = lookup_join(forest.withColumnRenamed("root", "via"), least, ["via"])
+    linked = shuffled_lookup(forest.withColumnRenamed("root", "via"), least, ["via"])
     return linked.select("node", F.coalesce("least", "via").alias("root")).distinct()
 
 
@@ -60,7 +62,8 @@ def _small_star(forest: DataFrame) -> DataFrame:
     """Point each node and all of its smaller neighbours at the least of them."""
     least = forest.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup_join(forest, least, ["node"], "inner").select(moved.alias("node"), F.col("least").alias("root"))
+    linked = shuffled_lookup(forest, least, ["node"], "inner")
+    return linked.select(moved.alias("node"), F.col("least").alias("root"))
 
 
 def _is_stars(forest: DataFrame) -> bool:

@@ -31,18 +31,15 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     # Left to its estimate, Spark would broadcast what has just been measured as too large.
     if looks_broadcastable(dimension):
         dimension = dimension.hint("merge")
-    hot = hot_groups(facts, keys)
-    if hot is None:
-        return facts.join(dimension, keys, how)
-    # Hot keys are known by their hash, which depends on the type.
-    if facts.select(keys).dtypes != dimension.select(keys).dtypes:
-        raise TypeError(f"the columns {keys} must have the same types on both sides")
-    lane = "_lane".ljust(1 + max(map(len, facts.columns + dimension.columns)), "_")
-    lanes = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
-    hashable = [facts[at] for at, (_, kind) in enumerate(facts.dtypes) if "map<" not in kind and "variant" not in kind]
-    dealt = facts.withColumn(lane, F.pmod(F.hash(*hashable), lanes))
-    copied = dimension.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, lane], how).drop(lane)
+    return _join_in_lanes(facts, dimension, keys, how)
+
+
+def shuffled_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup_join`` for a dimension that grows with the facts, such as one row per node of a graph.
+
+    Neither side is broadcast at any size, since a broadcast first gathers all of its rows in one process.
+    """
+    return _join_in_lanes(facts, dimension.hint("merge"), list(keys), how)
 
 
 def asof_join(
@@ -114,6 +111,22 @@ def random_join(facts: DataFrame, dimension: DataFrame, dimension_key: str, draw
     return picked.join(numbered, "_pick").drop("_pick")
 
 
+def _join_in_lanes(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join with the facts of each hot key dealt over all tasks, which each get a copy of that key's row."""
+    hot = hot_groups(facts, keys)
+    if hot is None:
+        return facts.join(dimension, keys, how)
+    # Hot keys are known by their hash, which depends on the type.
+    if facts.select(keys).dtypes != dimension.select(keys).dtypes:
+        raise TypeError(f"the columns {keys} must have the same types on both sides")
+    lane = "_lane".ljust(1 + max(map(len, facts.columns + dimension.columns)), "_")
+    lanes = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    hashable = [facts[at] for at, (_, kind) in enumerate(facts.dtypes) if "map<" not in kind and "variant" not in kind]
+    dealt = facts.withColumn(lane, F.pmod(F.hash(*hashable), lanes))
+    copied = dimension.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*keys, lane], how).drop(lane)
+
+
 def _has_short_histories(versions: DataFrame, keys: Sequence[str]) -> bool:
     return versions.groupBy(*keys).count().where(F.col("count") > _MOST_TRIED_VERSIONS).isEmpty()
 

@@ -1,16 +1,19 @@
 """What the plans read, shuffle and broadcast."""
 
+import json
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playtally.analytics import queries as reports
-from playtally.analytics.graphs import similar_items
+from playtally.analytics.graphs import address_groups, similar_items
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.operators.joins import lookup_join
 from playtally.operators.picks import matching_ids, matching_nearby, matching_values, occupied_ranges
 from playtally.operators.sizes import SMALL_INPUT_BYTES, across_cores, fits_broadcast
+from playtally.operators.skew import HOT_GROUP_ROWS
 from playtally.plans.queries import enriched_events_by_version
 from playtally.schemas import EVENT, record
 from playtally.scratch import materialize
@@ -32,6 +35,19 @@ def plan_of(spark, capsys):
     return explained
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, plan_of):
+    """The plans of all intermediate results that a test stores."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 def test_enrichment_neither_shuffles_events_nor_reads_unused_columns(spark, tiny_data, plan_of):
     plan = plan_of(enrich(read_events(spark, tiny_data), read_catalogue(spark, tiny_data)))
     assert "BroadcastHashJoin" in plan
@@ -63,6 +79,20 @@ def test_events_are_not_shuffled_to_meet_versions_that_fit_a_broadcast(spark, sm
     assert_matches_sql(enriched, enriched_events_by_version, small_data)
 
 
+def test_no_pass_over_linked_accounts_broadcasts_them(spark, stored_plans, plan_of):
+    # Accounts and addresses are made up for the test: a chain, a crowd behind one gateway, and a loner.
+    chain = [(f"c{number:02d}", f"192.0.2.{number + step}") for number in range(5) for step in range(2)]
+    crowd = [(f"g{number:02d}", "198.51.100.1") for number in range(12)]
+    seen = [*chain, *crowd, ("loner", "")]
+    events = materialize(events_frame(spark, ({"user_id": u, "raw_payload": json.dumps({"ip": ip})} for u, ip in seen)))
+    with settings(spark, {SMALL_INPUT_BYTES: "0", HOT_GROUP_ROWS: "8"}):
+        groups = address_groups(events)
+    expected = {(user, "c00", 5) for user, _ in chain} | {(user, "g00", 12) for user, _ in crowd}
+    assert rows_of(groups) == sorted({*expected, ("loner", "loner", 1)})
+    assert any("min(root" in plan for plan in stored_plans)
+    assert not any("Broadcast" in plan for plan in [*stored_plans, plan_of(groups)])
+
+
 def test_filters_reach_the_scan(spark, tiny_data, plan_of):
     assert "GreaterThan(publish_ts" in plan_of(reports.recent_content_by_type(spark, tiny_data))
     assert "EqualTo(event_type,play)" in plan_of(reports.peak_concurrent_plays(spark, tiny_data))
