@@ -15,6 +15,8 @@ The pairs that share nobody else are searched for under three rules, none of whi
 - *Lengths.* A pair leaves the join only if its common bits and its two audiences allow that similarity.
 
 A trial against a few items of each list first raises the similarities to beat.
+
+Tables with a row per item grow with the events, so they are shuffled and never broadcast.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.components import connected_components
-from playtally.operators.joins import lookup_join
+from playtally.operators.joins import lookup_join, shuffled_lookup
 from playtally.operators.ordered import number_rows, sum_before, top_per_group, with_running
 from playtally.operators.sizes import reusable
 from playtally.scratch import materialize
@@ -121,12 +123,13 @@ class _OverlapSearch:
     def through_ordinary_users(self) -> DataFrame:
         """The pairs that share an ordinary user, once each, with all their users counted."""
         items = self._items.drop("signature")
-        own = self._members.where(F.isnull("rank")).drop("rank").repartition(self._tasks, "user_id")
-        met = own.join(_as_other(own, "user_id"), "user_id").where(F.col("content_id") < F.col("other_id"))
+        # Items are looked up before they are paired, as there are far fewer members than pairs to shuffle.
+        own = shuffled_lookup(self._members.where(F.isnull("rank")).drop("rank"), items, ["content_id"], "inner")
+        own = own.repartition(self._tasks, "user_id")
+        met = own.join(_as_other(own, "user_id"), "user_id").drop("user_id")
+        alike_in_size = self._suffice(F.least("audience", "other_audience"), self._min_similarity)
+        pairs = met.where((F.col("content_id") < F.col("other_id")) & alike_in_size).groupBy(*met.columns).count()
         ordinary = F.col("count")
-        together = met.groupBy("content_id", "other_id").count()
-        pairs = reusable(together.where(ordinary + self.heavy_users >= self._min_shared))
-        pairs = lookup_join(lookup_join(pairs, items, ["content_id"], "inner"), _as_other(items), ["other_id"], "inner")
         hopeful = self._suffice(ordinary + F.least("heavy", "other_heavy"), self._min_similarity)
         return self._counted(pairs.where(hopeful), ordinary)
 
@@ -141,7 +144,7 @@ class _OverlapSearch:
 
         ``known`` may give a ``content_id`` a similarity ``to_beat``, and a ``family`` in which it needs no partner.
         """
-        entries = lookup_join(self._entries, known, ["content_id"]).withColumns(
+        entries = shuffled_lookup(self._entries, known, ["content_id"]).withColumns(
             {"to_beat": F.coalesce("to_beat", self._min_similarity), "family": F.coalesce("family", "content_id")}
         )
         every_block = F.explode(F.sequence(F.lit(0), _blocks(_BLOCK_ITEMS) - 1))
@@ -165,12 +168,13 @@ class _OverlapSearch:
         items = self._items.where(F.col("heavy") >= self._min_shared)
         # One more than needed, because an item may be among the representatives of its own signature.
         smallest = top_per_group(items, ["signature"], [F.asc("audience"), F.asc("content_id")], self._partners + 1)
-        items = items.join(smallest.select("content_id", F.lit(True).alias("listed")), "content_id", "left")
+        listed = smallest.select("content_id", F.lit(True).alias("listed"))
+        items = items.join(listed.hint("merge"), "content_id", "left")
         words = with_running(self._words, ["content_id"], ["word"], "heavier", sum_before(F.bit_count("bits")))
         set_bits = F.filter(F.lit(list(range(_WORD_USERS))), lambda bit: F.bit_get("bits", bit) == 1)
         users = F.col("heavier") + F.col("position") + 1
         entries = materialize(
-            words.join(items, "content_id")
+            words.join(items.hint("merge"), "content_id")
             .select("*", F.posexplode(set_bits).alias("position", "bit"))
             .withColumns({"rank": F.col("word") * _WORD_USERS + F.col("bit"), "reach": users / F.col("audience")})
             .where((users >= self._min_shared) & (F.col("reach") >= self._min_similarity))
@@ -208,8 +212,8 @@ class _OverlapSearch:
         ids = F.array("content_id", "other_id")
         ids = F.when(F.col("heavy") <= F.col("other_heavy"), ids).otherwise(F.reverse(ids))
         sided = pairs.select(*_PAIR, "shared_users", ids[0].alias("sparse"), ids[1].alias("dense"))
-        spread = lookup_join(materialize(sided.distinct()), later.toDF("sparse", "word", "sparse_bits"), ["sparse"])
-        matched = lookup_join(spread, later.toDF("dense", "word", "dense_bits"), ["dense", "word"])
+        spread = shuffled_lookup(materialize(sided.distinct()), later.toDF("sparse", "word", "sparse_bits"), ["sparse"])
+        matched = shuffled_lookup(spread, later.toDF("dense", "word", "dense_bits"), ["dense", "word"])
         common = F.coalesce(F.sum(F.bit_count(F.col("sparse_bits").bitwiseAND(F.col("dense_bits")))), F.lit(0))
         return matched.groupBy(*_PAIR).agg((F.max("shared_users") + common).alias("shared_users"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playtally.analytics import queries as reports
-from playtally.analytics.graphs import address_groups, similar_items
+from playtally.analytics.graphs import address_groups, audience_clusters, similar_items
 from playtally.operators.enrichment import enrich, enrich_at_event_time
 from playtally.operators.joins import lookup_join
 from playtally.operators.picks import matching_ids, matching_nearby, matching_values, occupied_ranges
@@ -93,6 +93,19 @@ def test_no_pass_over_linked_accounts_broadcasts_them(spark, stored_plans, plan_
     assert not any("Broadcast" in plan for plan in [*stored_plans, plan_of(groups)])
 
 
+def test_audience_clusters_broadcast_no_table_of_items(spark, monkeypatch, stored_plans, plan_of):
+    monkeypatch.setattr("playtally.operators.overlap._WORD_USERS", 2)
+    tastes = {"early": "ab", "late": "bc", "heavy": "wxyz"}
+    seen = [(f"{kind}{number}", item) for kind, items in tastes.items() for number in range(3) for item in items]
+    rows = ({"user_id": user, "content_id": item} for user, item in [*seen, ("loner", "m")])
+    with settings(spark, {SMALL_INPUT_BYTES: "0"}):
+        clusters = audience_clusters(materialize(events_frame(spark, rows)), heavy_user_items=3)
+    assert rows_of(clusters) == [(item, items[0], len(items)) for items in ("abc", "m", "wxyz") for item in items]
+    plans = "".join([*stored_plans, plan_of(clusters)])
+    assert "dense_bits" in plans
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plans)) <= {"user_id", "rank"}
+
+
 def test_filters_reach_the_scan(spark, tiny_data, plan_of):
     assert "GreaterThan(publish_ts" in plan_of(reports.recent_content_by_type(spark, tiny_data))
     assert "EqualTo(event_type,play)" in plan_of(reports.peak_concurrent_plays(spark, tiny_data))
